@@ -15,6 +15,9 @@ class Folder:
         self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def names(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, or None if nothing matches."""
         matches = self._files.globStatus(self._entry(pattern))

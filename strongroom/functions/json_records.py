@@ -22,7 +22,7 @@ def member_texts(document: Column, members: Sequence[str]) -> Column:
     """
     names = "|".join(re.escape(member) for member in members)
     # Spark reads a bare fraction through a double; in quotes it keeps every digit.
-    exact = F.regexp_replace(document, rf'("(?:{names})"\s*+:\s*+)({_FRACTION})', '$1"$2"')
+    exact = F.regexp_replace(document, rf'"({names})"\s*+:\s*+({_FRACTION})', '"$1":"$2"')
     fields = [T.StructField(name, T.StringType()) for name in (*members, _END_MARK)]
     return _whole_object(exact, T.StructType(fields))
 

@@ -8,8 +8,8 @@ from strongroom.operators.ordered import Ordered, position
 KEY_RANK = "key_rank"
 BATCH_NO = "batch_no"
 
-# Spark finishes a top-n in a single task, which is right only up to about this many rows.
-_LARGEST_TOP_N = 10_000
+# A top-n sends n rows from every task to a single one, which is right only for a small n.
+_LARGEST_TOP_N = 100
 
 
 def first_n(rows: DataFrame, key: str, n: int) -> DataFrame:

@@ -37,7 +37,9 @@ def connected_groups(edges: DataFrame, source: str, target: str) -> DataFrame:
         # After the first contraction a task holds one edge per node, so no node can be hot.
         stars = materialize(_contracted(_contracted(pairs).repartition("node")))
         members = stars.select(F.explode(F.array("node", "root")).alias("node"), "root")
-        roots = members.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("_max"))
+        roots = members.groupBy("node").agg(
+            F.min("root").alias("root"), F.max("root").alias("_max")
+        )
         if roots.where(F.col("root") != F.col("_max")).isEmpty():
             break
         pairs = _raised(stars)

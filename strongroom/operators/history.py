@@ -11,18 +11,30 @@ from strongroom.operators.ordered import Ordered, following, position, previous,
 from strongroom.operators.relations import each_that_holds, union_all
 
 
-def validity_intervals(versions: DataFrame, table: Satellite) -> DataFrame:
+def timeline(
+    versions: DataFrame,
+    table: Satellite | BusinessSatellite,
+    attributes: Sequence[str],
+    *,
+    keyed_like: DataFrame | None = None,
+) -> Ordered:
+    """Each key's versions in order, with the ``attributes`` that the reader needs."""
+    key, order = [table.hash_key], [LOAD_TIME, table.hashdiff]
+    return Ordered.of(versions.select(*key, *order, *attributes), key, order, keyed_like=keyed_like)
+
+
+def validity_intervals(versions: Ordered) -> DataFrame:
     """Add ``version_no``, ``valid_from``, the exclusive ``valid_to`` and ``is_current``.
 
     Of several versions with one load time, all but the last have an empty interval.
     """
-    numbered = _history(versions, table).add(version_no=position(), valid_to=following(LOAD_TIME))
+    numbered = versions.add(version_no=position(), valid_to=following(LOAD_TIME))
     return numbered.rows.withColumns(
         {"valid_from": F.col(LOAD_TIME), "is_current": F.isnull("valid_to")}
     )
 
 
-def attribute_changes(versions: DataFrame, table: Satellite) -> DataFrame:
+def attribute_changes(versions: Ordered, attributes: Sequence[str]) -> DataFrame:
     """One row per version and changed ``attribute``, with its ``old_value`` and ``new_value``.
 
     An attribute changes when its hash text does, so case and outer spaces do not count.
@@ -33,20 +45,16 @@ def attribute_changes(versions: DataFrame, table: Satellite) -> DataFrame:
         values = [F.lit(name).alias("attribute"), old.alias("old_value"), new.alias("new_value")]
         return ~normalized(old).eqNullSafe(normalized(new)), F.struct(*values)
 
-    payload = F.struct(*table.payload)
-    paired = _history(versions, table).add(version_no=position(), _before=previous(payload)).rows
-    others = [name for name in versions.columns if name not in table.payload]
-    changes = each_that_holds(change(name) for name in table.payload)
-    return paired.where(F.col("version_no") > 1).select(*others, "version_no", changes)
+    paired = versions.add(version_no=position(), _before=previous(F.struct(*attributes))).rows
+    changes = each_that_holds(change(name) for name in attributes)
+    later = paired.where(F.col("version_no") > 1)
+    return later.select(*versions.keys, LOAD_TIME, "version_no", changes)
 
 
-def transitions(
-    versions: DataFrame, table: Satellite | BusinessSatellite, column: str
-) -> DataFrame:
-    """The versions in which ``column`` changes, with the ``old_value`` and its ``old_since``."""
-    narrow = versions.select(table.hash_key, LOAD_TIME, table.hashdiff, column)
-    starts = _history(narrow, table).changes(column)
-    moves = starts.add(old_value=previous(column), old_since=previous(LOAD_TIME)).rows
+def transitions(versions: Ordered, attribute: str) -> DataFrame:
+    """The versions in which an attribute changes, with the ``old_value`` and its ``old_since``."""
+    starts = versions.changes(attribute)
+    moves = starts.add(old_value=previous(attribute), old_since=previous(LOAD_TIME)).rows
     return moves.where(F.isnotnull("old_since"))
 
 
@@ -57,8 +65,8 @@ def effective_periods(records: DataFrame, key: str, partner: str) -> DataFrame:
     load time are taken in the order of their partners.
     """
     sightings = records.select(key, partner, LOAD_TIME)
-    timeline = Ordered.of(sightings.distinct(), [key], [LOAD_TIME, partner], keyed_like=sightings)
-    periods = timeline.changes(partner).add(period_no=position(), effective_to=following(LOAD_TIME))
+    sighted = Ordered.of(sightings.distinct(), [key], [LOAD_TIME, partner], keyed_like=sightings)
+    periods = sighted.changes(partner).add(period_no=position(), effective_to=following(LOAD_TIME))
     return periods.rows.select(
         key,
         "period_no",
@@ -87,13 +95,9 @@ def as_of_join(
         return rows.withColumns(dict(zip(order, values, strict=True)))
 
     changes = placed(versions, LOAD_TIME, False, [table.hashdiff]).select(key, *order, version)
-    timeline = union_all([placed(events, at, True, events.columns), changes])
-    carried = Ordered.of(timeline, [key], order).add(_version=running_max("_version")).rows
+    merged = union_all([placed(events, at, True, events.columns), changes])
+    carried = Ordered.of(merged, [key], order).add(_version=running_max("_version")).rows
     found = F.when(F.isnotnull(at), F.col("_version"))
     return carried.where("_is_event").select(
         *events.columns, *(found[name].alias(name) for name in (LOAD_TIME, *columns))
     )
-
-
-def _history(versions: DataFrame, table: Satellite | BusinessSatellite) -> Ordered:
-    return Ordered.of(versions, [table.hash_key], [LOAD_TIME, table.hashdiff])

@@ -1,4 +1,4 @@
-"""Audits of a landing table, whose rows carry ``ldts``, ``rsrc``, ``filename``, ``file_row_seq``."""
+"""Audits of a landing table, by its ``ldts``, ``rsrc``, ``filename`` and ``file_row_seq``."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 
@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strongroom.functions.bits import bit_at
 from strongroom.functions.instants import epoch_micros
 from strongroom.functions.json_records import member_texts, member_types
 from strongroom.operators.ordered import Ordered, running_min
 from strongroom.operators.relations import each_that_holds, evaluated_once
 from strongroom.operators.staging import json_value
-from strongroom.runtime import reusable
+from strongroom.runtime import materialize, reusable
 
 ROW_IDENTITY = ("filename", "file_row_seq", "ldts")
 
@@ -26,16 +27,22 @@ def file_audit(landed: DataFrame) -> DataFrame:
     A file ``is_late`` if another was loaded strictly after it and yet was wholly visible, by the
     rows' ``visible_at``, strictly before it.
     """
-    position = F.col("file_row_seq")
-    positions = landed.groupBy("filename", position).agg(
-        F.min("ldts").alias("ldts"), F.max("visible_at").alias("visible_at"), F.count("*").alias("n")
+    # Positions are packed into 64-bit words before the shuffle, which so carries few rows per file.
+    position, taken = F.col("file_row_seq"), F.bit_count("_taken")
+    word = [F.shiftright(position, 6), (position >= 1).alias("_is_expected")]
+    words = landed.groupBy("filename", *word).agg(
+        F.bit_or(bit_at(position)).alias("_taken"),
+        F.max(F.greatest(position, F.lit(0))).alias("_last"),
+        F.count("*").alias("_rows"),
+        F.min("ldts").alias("ldts"),
+        F.max("visible_at").alias("visible_at"),
     )
-    files = positions.groupBy("filename").agg(
+    files = words.groupBy("filename").agg(
         F.min("ldts").alias("first_ldts"),
         F.max("visible_at").alias("last_visible_at"),
-        F.sum("n").alias("row_count"),
-        (F.sum("n") - F.count("*")).alias("repeated_rows"),
-        (F.greatest(F.max(position), F.lit(0)) - F.count_if(position >= 1)).alias("missing_rows"),
+        F.sum("_rows").alias("row_count"),
+        F.sum(F.col("_rows") - taken).alias("repeated_rows"),
+        (F.max("_last") - F.sum(taken * F.col("_is_expected").cast("int"))).alias("missing_rows"),
     )
     # Going from the last load to the first, and through equal loads from the last visible to the
     # first, the earliest visibility so far undercuts a file's own only if a later load has it.
@@ -43,7 +50,7 @@ def file_audit(landed: DataFrame) -> DataFrame:
         "_load_age": -epoch_micros(F.col("first_ldts")),
         "_visible_age": -epoch_micros(F.col("last_visible_at")),
     }
-    scanned = Ordered.of(reusable(files).withColumns(newest_first), [], list(newest_first))
+    scanned = Ordered.of(materialize(files).withColumns(newest_first), [], list(newest_first))
     overtaken = scanned.add(_earliest=running_min("last_visible_at")).rows
     is_late = F.col("_earliest") < F.col("last_visible_at")
     return overtaken.select(*files.columns, is_late.alias("is_late"))
@@ -91,7 +98,7 @@ def json_violations(
     max_lengths: Mapping[str, int],
     member_name: Callable[[str], str] = str.upper,
 ) -> DataFrame:
-    """The ``field_name`` and ``fault`` of everything in a JSON column that a strict load refuses."""
+    """The ``field_name`` and ``fault`` of all that a strict load would refuse in a JSON column."""
     members = F.col("_members")
     faults = [(members.isNull(), _fault(column, "not_an_object"))]
     for field in schema:

@@ -16,14 +16,18 @@ def dimension(hub: DataFrame, current_versions: DataFrame, hash_key: str) -> Dat
     return described.withColumnRenamed(LOAD_TIME, EFFECTIVE_TIME)
 
 
-def fact(link: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
+def fact(
+    link: DataFrame, members: Mapping[str, DataFrame], *, keyed_like: DataFrame | None = None
+) -> DataFrame:
     """A link's rows with the columns of the member that each foreign key names.
 
     ``members`` maps foreign keys to tables with one row per hash key: hubs, or whole dimensions.
-    A relationship stays hidden until all of its members have arrived.
+    A relationship stays hidden until all of its members have arrived. ``keyed_like`` is as for
+    ``lookup``.
     """
+    sampled = link if keyed_like is None else keyed_like
     resolved = link.withColumnRenamed(LOAD_TIME, EFFECTIVE_TIME)
     for foreign_key, member in members.items():
         columns = member.drop(*AUDIT_COLUMNS, EFFECTIVE_TIME)
-        resolved = lookup(resolved, columns, [foreign_key], keyed_like=link)
+        resolved = lookup(resolved, columns, [foreign_key], keyed_like=sampled)
     return resolved

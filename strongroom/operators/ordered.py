@@ -17,7 +17,9 @@ from typing import Protocol, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from strongroom.operators.skew import Slicing, slice_hot_keys, sort_position
+from strongroom.operators.relations import sort_position
+from strongroom.operators.skew import HotKeys
+from strongroom.runtime import materialize
 
 _SLICE = "_slice"
 
@@ -119,7 +121,7 @@ class Ordered:
     keys: Sequence[str]
     order: Sequence[str]
     ties: Sequence[str] = ()
-    is_sliced: bool = False
+    hot: HotKeys | None = None
 
     @classmethod
     def of(
@@ -130,18 +132,17 @@ class Ordered:
         *,
         keyed_like: DataFrame | None = None,
     ) -> Self:
-        """Arrange ``rows``, slicing the keys that a sample shows to be hot.
+        """Arrange ``rows``, slicing the hot keys. Without ``keys`` all rows form one sequence.
 
-        When ``rows`` is costly to compute, ``keyed_like`` names a cheaper table to sample instead.
+        When ``rows`` is costly to compute, ``keyed_like`` names a cheaper table with the same keys.
+        Only if that has a hot key are the rows materialized for the extra passes of slicing.
         """
-        sampled = rows if keyed_like is None else keyed_like
-        return cls(rows, keys, order).sliced(slice_hot_keys(sampled, keys, order))
-
-    def sliced(self, slicing: Slicing | None) -> Self:
-        """Use a slicing that was chosen for these keys and a leading part of this order."""
-        if slicing is None:
-            return self
-        return replace(self, frame=self.frame.withColumn(_SLICE, slicing.number), is_sliced=True)
+        if keyed_like is not None:
+            if HotKeys.find(keyed_like, keys) is None:
+                return cls(rows, keys, order)
+            rows = materialize(rows)
+        hot = HotKeys.find(rows, keys) if keys else HotKeys.whole_table(rows)
+        return cls(rows if hot is None else hot.sliced(rows, order, _SLICE), keys, order, hot=hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -161,7 +162,7 @@ class Ordered:
     def add(self, **steps: Step) -> Self:
         """Add one column per step. Successive calls share a single shuffle."""
         order = [F.asc_nulls_last(name) for name in (*self.order, *self.ties)]
-        if not self.is_sliced:
+        if self.hot is None:
             window = Window.partitionBy(*self.keys).orderBy(*order)
             columns = {name: step.within(window) for name, step in steps.items()}
             return replace(self, frame=self.frame.withColumns(columns))
@@ -186,11 +187,13 @@ class Ordered:
         """One row per slice of a hot key, which is a few per shuffle partition at most."""
         place = sort_position(self.order)
         summaries = (
-            self.frame.where(F.col(_SLICE) > 0)
+            self.frame.where(self.hot.covers)
             .groupBy(*self.keys, _SLICE)
             .agg(*(step.summary(place).alias(name) for name, step in steps.items()))
         )
-        slices = Window.partitionBy(*self.keys, F.col(_SLICE) > 0).orderBy(_SLICE)
+        # Without keys the few summaries form one group. Saying so spares the logs Spark's warning
+        # about unpartitioned windows, which is meant for whole tables.
+        slices = Window.partitionBy(*self.keys or [F.col(_SLICE) >= 0]).orderBy(_SLICE)
         values = (step.carried(F.col(name), slices).alias(name) for name, step in steps.items())
         return summaries.select(
             self._address.alias("_address"), F.struct(*values).alias("_carried")

@@ -133,7 +133,7 @@ def freshness(rows: DataFrame, loaded_at: str, now: datetime, warn_after: timede
 
 
 def report(tests: Iterable[DataTest]) -> DataFrame:
-    """One row per test with its number of ``failures``. Every test runs, whatever the others find."""
+    """One row per test with its number of ``failures``. All run, whatever the others find."""
     labels = ["relation", "column_name", "test_name"]
     violations = {(t.relation, t.column_name, t.test_name): t.violations for t in tests}
     counted = census(labels, violations).withColumnRenamed("row_count", "failures")
@@ -144,6 +144,5 @@ def assert_clean(results: DataFrame) -> None:
     """Raise ``DataQualityError`` if any test in a ``report`` failed."""
     failed = sorted(results.where(~F.col("passed")).collect())
     if failed:
-        raise DataQualityError(
-            "; ".join(f"{t.test_name} on {t.relation}.{t.column_name}: {t.failures}" for t in failed)
-        )
+        findings = (f"{t.test_name} on {t.relation}.{t.column_name}: {t.failures}" for t in failed)
+        raise DataQualityError("; ".join(findings))

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from strongroom.model import AUDIT_COLUMNS, LOAD_TIME, RECORD_SOURCE, Hub, Link, RawTable, Satellite
 from strongroom.operators.ordered import Ordered, previous
-from strongroom.operators.relations import first_per_key, require_keys
-from strongroom.operators.skew import Slicing, lookup, slice_hot_keys, sort_position
+from strongroom.operators.relations import first_per_key, require_keys, sort_position, union_all
+from strongroom.operators.sieve import narrowed_to
+from strongroom.operators.skew import HotKeys, lookup
+from strongroom.runtime import materialize
 
 
 def new_rows(staged: DataFrame, table: RawTable, stored: DataFrame | None = None) -> DataFrame:
@@ -22,9 +24,10 @@ def new_rows(staged: DataFrame, table: RawTable, stored: DataFrame | None = None
 
 
 def keyed_records(staged: DataFrame, table: RawTable) -> DataFrame:
-    """The staged rows that a table can use: those with its own key and all of its foreign keys."""
-    foreign_keys = table.foreign_keys if isinstance(table, Link) else ()
-    return require_keys(staged, [table.hash_key, *foreign_keys])
+    """The staged rows that a table can use: for a link and its satellites, only complete ones."""
+    owner = table.parent if isinstance(table, Satellite) else table
+    foreign_keys = owner.foreign_keys if isinstance(owner, Link) else ()
+    return require_keys(staged, [owner.hash_key, *foreign_keys])
 
 
 def hub(staged: DataFrame, table: Hub, stored: DataFrame | None = None) -> DataFrame:
@@ -46,20 +49,21 @@ def satellite(staged: DataFrame, table: Satellite, stored: DataFrame | None = No
     A key's records are ordered by load time, fingerprint, record source and payload, and the first
     is compared with the key's latest stored row. So A, A, B, A stores A, B, A.
     """
-    key, order = [table.hash_key], [LOAD_TIME, table.hashdiff]
+    key, order, ties = [table.hash_key], [LOAD_TIME, table.hashdiff], _tie_breakers(table)
     records = keyed_records(staged, table).select(*satellite_columns(table))
-    latest = None if stored is None else _latest_stored(stored, table)
-    slicing = slice_hot_keys(records, key, order)
-    if slicing is None:
-        return _changes(records, table, latest)
+    latest = None if stored is None else _latest_stored(narrowed_to(stored, records, key), table)
+    hot = HotKeys.find(records, key)
+    if hot is None:
+        return _changes(Ordered(_candidates(records, table, latest), key, order, ties), table)
 
-    # Copies of a record cannot be sliced apart, so hot keys shed theirs before the shuffle. The
-    # broadcast holds one row per hot key.
-    ties = [F.asc_nulls_last(name) for name in _tie_breakers(table)]
-    hot = first_per_key(records.where(slicing.covers), key + order, ties)
-    hot_latest = None if latest is None else F.broadcast(latest.where(slicing.covers))
-    ordinary_changes = _changes(records.where(~slicing.covers), table, latest)
-    return ordinary_changes.unionByName(_changes(hot, table, hot_latest, slicing))
+    # Copies of a record cannot be sliced apart, so hot keys shed theirs first, before any shuffle.
+    # The broadcast holds one row per hot key.
+    hot_latest = None if latest is None else F.broadcast(latest.where(hot.covers))
+    copies = _candidates(records.where(hot.covers), table, hot_latest)
+    distinct = materialize(first_per_key(copies, key + order, [*map(F.asc_nulls_last, ties)]))
+    others = _candidates(records.where(~hot.covers), table, latest)
+    histories = [Ordered(others, key, order, ties), Ordered.of(distinct, key, order)]
+    return union_all(_changes(history, table) for history in histories)
 
 
 def late_records(staged: DataFrame, table: Satellite, stored: DataFrame | None) -> DataFrame:
@@ -67,6 +71,7 @@ def late_records(staged: DataFrame, table: Satellite, stored: DataFrame | None)
     records = keyed_records(staged, table).select(*satellite_columns(table))
     if stored is None:
         return records.where(F.lit(False))
+    stored = narrowed_to(stored, records, [table.hash_key])
     marks = stored.groupBy(table.hash_key).agg(F.max(LOAD_TIME).alias("_stored_time"))
     known = lookup(records, marks, [table.hash_key])
     return known.where(F.col(LOAD_TIME) <= F.col("_stored_time")).drop("_stored_time").distinct()
@@ -91,12 +96,13 @@ def satellite_columns(table: Satellite) -> list[str]:
 def _first_seen(
     keyed: DataFrame, hash_key: str, columns: Sequence[str], stored: DataFrame | None
 ) -> DataFrame:
-    record = F.struct(*columns, *AUDIT_COLUMNS)
-    earliest = F.min_by(record, sort_position([*AUDIT_COLUMNS, *columns]))
-    firsts = keyed.groupBy(hash_key).agg(earliest.alias("_first")).select(hash_key, "_first.*")
+    earliest = F.min(sort_position([*AUDIT_COLUMNS, *columns])).alias("_first")
+    record = [f"_first.{name}" for name in (*columns, *AUDIT_COLUMNS)]
+    firsts = keyed.groupBy(hash_key).agg(earliest).select(hash_key, *record)
     if stored is None:
         return firsts
-    return firsts.join(stored.select(hash_key), hash_key, "left_anti")
+    known = narrowed_to(stored.select(hash_key), keyed, [hash_key])
+    return firsts.join(known, hash_key, "left_anti")
 
 
 def _latest_stored(stored: DataFrame, table: Satellite) -> DataFrame:
@@ -107,20 +113,21 @@ def _latest_stored(stored: DataFrame, table: Satellite) -> DataFrame:
     )
 
 
-def _changes(
-    records: DataFrame, table: Satellite, latest: DataFrame | None, slicing: Slicing | None = None
-) -> DataFrame:
-    before = F.col("_before")
-    if latest is not None:
-        records = records.join(latest, table.hash_key, "left")
-        before = F.coalesce(before, "_stored_hashdiff")
-        if table.source_filter:
-            is_new_key = F.isnull("_stored_hashdiff")
-            records = records.where(is_new_key | (F.col(LOAD_TIME) > F.col("_stored_time")))
-    history = Ordered(records, [table.hash_key], [LOAD_TIME, table.hashdiff], _tie_breakers(table))
-    compared = history.sliced(slicing).add(_before=previous(table.hashdiff)).rows
-    changed = compared.where(~before.eqNullSafe(F.col(table.hashdiff)))
-    return changed.select(*satellite_columns(table))
+def _candidates(records: DataFrame, table: Satellite, latest: DataFrame | None) -> DataFrame:
+    """The records that may be stored, each with the fingerprint of its key's latest stored row."""
+    if latest is None:
+        return records.withColumn("_stored_hashdiff", F.lit(None).cast("binary"))
+    records = records.join(latest, table.hash_key, "left")
+    if not table.source_filter:
+        return records
+    is_new_key = F.isnull("_stored_hashdiff")
+    return records.where(is_new_key | (F.col(LOAD_TIME) > F.col("_stored_time")))
+
+
+def _changes(candidates: Ordered, table: Satellite) -> DataFrame:
+    compared = candidates.add(_before=previous(table.hashdiff)).rows
+    is_same = F.coalesce("_before", "_stored_hashdiff").eqNullSafe(F.col(table.hashdiff))
+    return compared.where(~is_same).select(*satellite_columns(table))
 
 
 def _tie_breakers(table: Satellite) -> list[str]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,12 @@ def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(reduce(lambda a, b: a & b, (F.col(key).isNotNull() for key in keys)))
 
 
+def sort_position(order: Sequence[str]) -> Column:
+    """A struct of the ``order`` columns that compares like them, ascending with nulls last."""
+    fields = ((F.isnull(name).alias(f"{name}_is_null"), F.col(name)) for name in order)
+    return F.struct(*chain.from_iterable(fields))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Each key's first row in ``order``.
 
@@ -47,7 +54,9 @@ def with_hex_hashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: hex_text(name) for name in hashes})
 
 
-def census(labels: Sequence[str], parts: Mapping[tuple, DataFrame], **measures: Column) -> DataFrame:
+def census(
+    labels: Sequence[str], parts: Mapping[tuple, DataFrame], **measures: Column
+) -> DataFrame:
     """One row per part, empty ones included: its labels, ``row_count`` and further aggregates.
 
     ``parts`` is keyed by the labels' values. All parts are measured in a single aggregation.

@@ -1,0 +1,38 @@
+"""Keeping a small load from shuffling a large stored table.
+
+A load needs only the stored rows of the keys that it brings. Their list has no size bound and so
+cannot be broadcast, but a Bloom filter of them can: the scan of the stored table then drops nearly
+all other rows before they reach a shuffle.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from strongroom.functions.bits import bit_at
+from strongroom.runtime import input_bytes, is_small
+
+# The filter is a table of at most this many 64-bit words, with all bits of a key in one word. It
+# lets 1% of the other keys through at 20 million keys and gets less selective beyond that.
+_WORDS = 2**22
+_BITS_PER_KEY = 3
+_WORTHWHILE_SIZE_RATIO = 4
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key may be in ``batch``; all of them unless it is much smaller."""
+    if is_small(stored) or input_bytes(stored) < _WORTHWHILE_SIZE_RATIO * input_bytes(batch):
+        return stored
+    digest = F.xxhash64(*keys)
+    word, mask = F.pmod(digest, _WORDS), _mask(digest)
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_be_in_batch = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return stored.join(F.broadcast(bloom), may_be_in_batch, "left_semi")
+
+
+def _mask(digest: Column) -> Column:
+    """The key's bits within its word, each chosen by six of the digest's leading bits."""
+    bits = (bit_at(F.shiftright(digest, 58 - 6 * i)) for i in range(_BITS_PER_KEY))
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

@@ -54,9 +54,10 @@ def frequent_values(rows: DataFrame, group: str, value: str, share: float) -> Da
     combine = F.call_function("approx_top_k_combine", "_sketch", counters)
     estimate = F.call_function("approx_top_k_estimate", "_sketch", F.lit(int(2 / share) + 1))
     # Merging in two steps keeps any one task from receiving the sketches of all the others.
-    lanes = rows.where(F.isnotnull(value)).withColumn("_lane", F.spark_partition_id() % _MERGE_LANES)
     sketches = (
-        lanes.groupBy(group, "_lane")
+        rows.where(F.isnotnull(value))
+        .withColumn("_lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy(group, "_lane")
         .agg(accumulate.alias("_sketch"), F.count("*").alias("total_rows"))
         .groupBy(group)
         .agg(combine.alias("_sketch"), F.sum("total_rows").alias("total_rows"))

@@ -8,19 +8,101 @@ whatever the size of the data.
 Hot keys are found in a sample. The sample only decides how work is divided, never what comes out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strongroom.operators.relations import sort_position
 from strongroom.runtime import is_small, parallelism, slice_rows
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 _SEED = 1
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """A table's hot keys, by their 64-bit fingerprints, with the slices that each needs."""
+
+    keys: Sequence[str]
+    slices: Mapping[int, int]
+    rows_per_slice: float
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self | None:
+        """Sample the key columns; None if no key is hot."""
+        if is_small(rows):
+            return None
+        rate = min(1.0, _SAMPLES_PER_SLICE / slice_rows(rows.sparkSession))
+        most_slices = _SLICES_PER_PARTITION * parallelism(rows.sparkSession)
+        counts = rows.sample(rate, _SEED).rollup(F.xxhash64(*keys)).count()
+        # The rollup's total has a null fingerprint. Fewer than most_slices keys can each hold more
+        # than one part in most_slices of it, so the limit cuts off no hot key.
+        frequent = counts.where(F.col("count") > _SAMPLES_PER_SLICE).orderBy(F.desc("count"))
+        largest = dict(frequent.take(most_slices + 1))
+        per_slice = max(_SAMPLES_PER_SLICE, largest.pop(None, 0) / most_slices)
+        slices = {key: int(n / per_slice) + 1 for key, n in largest.items() if n > per_slice}
+        return cls(keys, slices, per_slice / rate) if slices else None
+
+    @classmethod
+    def whole_table(cls, rows: DataFrame) -> Self:
+        """All rows as one sequence without a key, which is hot by definition."""
+        slices = _SLICES_PER_PARTITION * parallelism(rows.sparkSession)
+        return cls((), {0: slices}, max(1.0, rows.count() / slices))
+
+    @property
+    def covers(self) -> Column:
+        """True for the rows of the hot keys."""
+        return self._fingerprint.isin(*self.slices)
+
+    def salted(self, rows: DataFrame, *, copies: bool) -> DataFrame:
+        """Add ``_salt``: one of its key's salts to each row, or every one to a copy of it."""
+        widths = pa.table({"_key": list(self.slices), "_salts": list(self.slices.values())})
+        widths = F.broadcast(rows.sparkSession.createDataFrame(widths))
+        salts = F.coalesce("_salts", F.lit(1))
+        if copies:
+            salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        else:
+            # The input partition separates even exact copies of a row, and a task that is run again
+            # after an executor is lost gives its rows the same salt as before.
+            salt = F.pmod(F.spark_partition_id(), salts)
+        sized = rows.withColumn("_key", self._fingerprint).join(widths, "_key", "left")
+        return sized.select(*rows.columns, salt.alias("_salt"))
+
+    def sliced(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+        """Add a slice number that rises along each hot key's ``order`` and is 0 for other keys.
+
+        Rows that tie in the order get the same number. It is found by binary search among sampled
+        cut points, with one projection per step so that the search is compiled with the rest.
+        """
+        place = F.struct(self._fingerprint.alias("key"), sort_position(order).alias("position"))
+        placed = rows.withColumns({"_place": F.when(self.covers, place), name: F.lit(0)})
+        cuts = self._cut_points(placed)
+        cut_list = T.ArrayType(placed.schema["_place"].dataType)
+        for level in reversed(range(len(cuts).bit_length())):
+            midpoints = cuts[2**level - 1 :: 2 ** (level + 1)]
+            literal = F.from_json(F.lit(f"[{','.join(midpoints)}]"), cut_list, _EXACT_JSON)
+            is_beyond = F.get(literal, F.col(name)) < F.col("_place")
+            placed = placed.withColumn(name, F.col(name) * 2 + F.when(is_beyond, 1).otherwise(0))
+        return placed.drop("_place")
+
+    @property
+    def _fingerprint(self) -> Column:
+        return F.xxhash64(*self.keys) if self.keys else F.lit(0)
+
+    def _cut_points(self, placed: DataFrame) -> list[str]:
+        """About one place per slice, ascending, as JSON."""
+        rate = min(1.0, _SAMPLES_PER_SLICE / self.rows_per_slice)
+        places = F.sort_array(F.collect_list("_place"))
+        cuts = F.filter(places, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+        texts = F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_JSON))
+        return placed.sample(rate, _SEED).agg(texts).first()[0]
 
 
 def lookup(
@@ -40,108 +122,8 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied rows of a hot key")
-    sampled = many if keyed_like is None else keyed_like
-    hot = {} if is_small(sampled) else _hot_keys(sampled, keys)
-    if not hot:
+    hot = HotKeys.find(many if keyed_like is None else keyed_like, keys)
+    if hot is None:
         return many.join(one, list(keys), how)
-
-    widths = pa.table({"_fingerprint": list(hot), "_salts": list(hot.values())})
-    widths = F.broadcast(many.sparkSession.createDataFrame(widths))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        rows = rows.withColumn("_fingerprint", F.xxhash64(*keys))
-        rows = rows.join(widths, "_fingerprint", "left").withColumn("_salt", salt)
-        return rows.drop("_fingerprint", "_salts")
-
-    # The input partition makes a good salt: it separates even exact copies of a row, and a task
-    # that is run again after an executor is lost gives its rows the same salt as before.
-    spread = salted(many, F.pmod(F.spark_partition_id(), salts))
-    copied = salted(one, F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread, copied = hot.salted(many, copies=False), hot.salted(one, copies=True)
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-@dataclass(frozen=True)
-class Slicing:
-    """A division of the hot keys' rows into slices that follow one another in a given order.
-
-    ``covers`` is true for the rows of hot keys. ``number`` rises along each hot key's order, is
-    equal for rows that tie in it, and is 0 for all other keys.
-    """
-
-    covers: Column
-    number: Column
-
-
-def sort_position(order: Sequence[str]) -> Column:
-    """A single value that compares like the ``order`` columns, ascending with nulls last."""
-    parts = (part for name in order for part in (F.isnull(name), F.col(name)))
-    return F.struct(*(part.alias(f"_{index}") for index, part in enumerate(parts)))
-
-
-def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing | None:
-    """Choose where to cut the hot keys along ``order``; None if no key is hot.
-
-    Without ``keys`` the whole table is one sequence, which is always sliced.
-    """
-    if keys and is_small(rows):
-        return None
-    spark = rows.sparkSession
-    fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
-    place = F.struct(fingerprint.alias("_fingerprint"), sort_position(order).alias("_position"))
-    smallest_slice = slice_rows(spark)
-    if not keys:
-        smallest_slice = min(smallest_slice, rows.count() // parallelism(spark) + 1)
-
-    sample = _sample(rows, smallest_slice).select(place.alias("_place")).select("_place.*")
-    sample.persist()
-    try:
-        hot, per_slice = _count_slices(sample)
-        if keys and not hot:
-            return None
-        cuts, count = _cut_points(sample.where(F.col("_fingerprint").isin(*hot)), per_slice)
-    finally:
-        sample.unpersist()
-    covers = fingerprint.isin(*hot) if keys else F.lit(True)
-    return Slicing(covers, F.when(covers, _cuts_passed(place, cuts, count) + 1).otherwise(0))
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    sample = _sample(rows, slice_rows(rows.sparkSession))
-    return _count_slices(sample.select(F.xxhash64(*keys).alias("_fingerprint")))[0]
-
-
-def _sample(rows: DataFrame, smallest_slice: int) -> DataFrame:
-    return rows.sample(min(1.0, _SAMPLES_PER_SLICE / smallest_slice), _SEED)
-
-
-def _count_slices(sample: DataFrame) -> tuple[dict[int, int], float]:
-    """The slices that each hot fingerprint needs, and the sampled rows that make one slice."""
-    most_slices = _SLICES_PER_PARTITION * parallelism(sample.sparkSession)
-    counts = sample.rollup("_fingerprint").count().where(F.col("count") > _SAMPLES_PER_SLICE)
-    # The rollup's total has a null fingerprint. No more than most_slices keys can each hold over
-    # one part in most_slices of it, so the limit cuts off no hot key.
-    largest = dict(counts.orderBy(F.desc("count")).limit(most_slices + 1).collect())
-    per_slice = max(_SAMPLES_PER_SLICE, largest.pop(None, 0) / most_slices)
-    slices = {key: int(count / per_slice) + 1 for key, count in largest.items()}
-    return {key: count for key, count in slices.items() if count > 1}, per_slice
-
-
-def _cut_points(sample: DataFrame, per_slice: float) -> tuple[Column, int]:
-    """A sorted array literal with one sampled place per slice, and its length."""
-    thinned = sample.sample(_SAMPLES_PER_SLICE / per_slice, _SEED + 1)
-    places = F.sort_array(F.collect_list(F.struct("*")))
-    cuts = F.filter(places, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    text, count = thinned.agg(F.to_json(cuts, exact), F.size(cuts)).first()
-    return F.sort_array(F.from_json(F.lit(text), T.ArrayType(sample.schema), exact)), count
-
-
-def _cuts_passed(place: Column, cuts: Column, count: int) -> Column:
-    """How many of the sorted cuts lie before ``place``, by binary search."""
-    strides = [1 << bit for bit in range(count.bit_length(), -1, -1)]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) < place, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

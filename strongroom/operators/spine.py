@@ -57,7 +57,7 @@ class Spine:
         return spark.range(0, self.days, 1, 1).select(self._end_of(F.col("id")).alias(AS_OF))
 
     def day_of(self, moment: Column | str) -> Column:
-        """The first day that ends at or after ``moment``; ``days`` if there is none or no moment."""
+        """The first day that ends at or after ``moment``; ``days`` if none does or it is null."""
         moment = F.col(moment) if isinstance(moment, str) else moment
         counted_on = (moment + F.expr("INTERVAL 999 MICROSECONDS")).cast("date")
         day = F.datediff(counted_on, F.lit(self.first_day.isoformat()).cast("date"))
@@ -99,7 +99,7 @@ class Spine:
         return self.until_next(levels, groups)
 
     def each_day(self, periods: DataFrame) -> DataFrame:
-        """Repeat each row for the days of its period, with ``as_of_date`` in place of the period."""
+        """Repeat each row for the days of its period, which ``as_of_date`` replaces."""
         day = F.explode(F.sequence(FROM_DAY, F.col(TO_DAY) - 1)).alias("_day")
         days = _non_empty(periods).select(day, "*")
         dated = days.select(self._end_of(F.col("_day")).alias(AS_OF), "*")
@@ -111,14 +111,18 @@ class Spine:
 
 
 def overlaps(
-    periods: DataFrame, states: DataFrame, key: str, *, may_be_hot: bool = True
+    periods: DataFrame, states: DataFrame, key: str, *, keyed_like: DataFrame | None = None
 ) -> DataFrame:
     """Cut each period along its key's consecutive ``states`` and add each state's columns.
 
-    Pass ``may_be_hot=False`` when the spine already bounds the number of periods per key.
+    Unless the spine bounds the periods per key too, pass a table to sample for hot keys as
+    ``keyed_like``.
     """
     states = states.withColumnsRenamed({FROM_DAY: "_state_from", TO_DAY: "_state_to"})
-    paired = lookup(periods, states, [key]) if may_be_hot else periods.join(states, key)
+    if keyed_like is None:
+        paired = periods.join(states, key)
+    else:
+        paired = lookup(periods, states, [key], keyed_like=keyed_like)
     shared = {FROM_DAY: F.greatest(FROM_DAY, "_state_from"), TO_DAY: F.least(TO_DAY, "_state_to")}
     return _non_empty(paired.withColumns(shared)).drop("_state_from", "_state_to")
 

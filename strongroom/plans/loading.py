@@ -1,7 +1,7 @@
 """Loading declared vault tables into a store."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
 
@@ -14,7 +14,7 @@ from strongroom.operators.business_vault import business_satellite, skipped_vers
 from strongroom.operators.raw_vault import new_rows
 from strongroom.operators.relations import census, labelled_union, with_hex_hashes
 from strongroom.operators.staging import stage_for
-from strongroom.runtime import in_parallel
+from strongroom.runtime import in_parallel, scratch_scope
 from strongroom.sources.store import RUN_NO, Run, Snapshot
 
 RAW_VAULT_LAYER = "raw_vault"
@@ -25,17 +25,18 @@ AUDIT_LAYER = "audit"
 
 @dataclass(frozen=True)
 class Offer:
-    """Staged rows, from a table or a stream, and the vault tables that they feed."""
+    """Staged rows of a table or stream, the tables that they feed, and how they were hashed."""
 
     staged: DataFrame
     tables: Sequence[VaultTable]
+    hashing: HashConfig = STANDARD_HASHING
 
     @classmethod
     def of(
         cls, rows: DataFrame, tables: Sequence[VaultTable], config: HashConfig = STANDARD_HASHING
     ) -> Self:
         """Stage typed rows that have their audit columns."""
-        return cls(stage_for(rows, tables, config), tables)
+        return cls(stage_for(rows, tables, config), tables, config)
 
 
 def load_vault(run: Run, *offers: Offer) -> dict[str, DataFrame]:
@@ -47,13 +48,17 @@ def load_vault(run: Run, *offers: Offer) -> dict[str, DataFrame]:
     names = [table.name for offer in offers for table in offer.tables]
     if len(names) != len(set(names)):
         raise ValueError("a table can take one offer per load; unite the offers' rows instead")
+    for offer in offers:
+        for table in offer.tables:
+            pin_hashing(run, table, offer.hashing)
 
     def append(table: VaultTable, staged: DataFrame) -> DataFrame:
         stored = run.after.find(table.name)
         if isinstance(table, BusinessSatellite):
             rows = business_satellite(run.after.read(table.source.name), table, stored)
             return run.append(table.name, rows, BUSINESS_VAULT_LAYER)
-        return run.append(table.name, new_rows(staged, table, stored), RAW_VAULT_LAYER)
+        with scratch_scope():
+            return run.append(table.name, new_rows(staged, table, stored), RAW_VAULT_LAYER)
 
     appended = {}
     for derived in (False, True):
@@ -67,6 +72,17 @@ def load_vault(run: Run, *offers: Offer) -> dict[str, DataFrame]:
     return appended
 
 
+def pin_hashing(run: Run, table: VaultTable, config: HashConfig) -> None:
+    """Record a table's hash settings, or refuse settings other than the recorded ones.
+
+    Under other settings every key and version would look new and be stored a second time.
+    """
+    offered = {**asdict(config), "algorithm": config.algorithm.upper()}
+    recorded = run.after.notes.setdefault(f"hashing of {table.name}", offered)
+    if recorded != offered:
+        raise ValueError(f"{table.name} is hashed with {recorded}, not {offered}; re-key it first")
+
+
 def catch_up(run: Run, table: BusinessSatellite) -> DataFrame:
     """Append the late versions that a business satellite's high-water mark skipped; return them."""
     versions, stored = run.after.read(table.source.name), run.after.read(table.name)
@@ -74,7 +90,7 @@ def catch_up(run: Run, table: BusinessSatellite) -> DataFrame:
 
 
 def load_report(snapshots: Sequence[Snapshot], tables: Sequence[VaultTable]) -> DataFrame:
-    """For each run and table, the rows ``inserted`` and the ``row_count`` after it, from storage."""
+    """For each run and table, the rows ``inserted`` and the ``row_count`` stored after it."""
     parts = {}
     for snapshot in snapshots:
         for table in tables:

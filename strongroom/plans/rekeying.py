@@ -15,8 +15,8 @@ from strongroom.model import LOAD_TIME, Hub, Link, RawTable, Satellite
 from strongroom.operators.relations import labelled_union
 from strongroom.operators.skew import lookup
 from strongroom.operators.staging import stage_for
-from strongroom.plans.loading import AUDIT_LAYER, RAW_VAULT_LAYER
-from strongroom.runtime import in_parallel, temporary_table
+from strongroom.plans.loading import AUDIT_LAYER, RAW_VAULT_LAYER, pin_hashing
+from strongroom.runtime import in_parallel, materialize, scratch_scope
 from strongroom.sources.store import Run, Snapshot, Store
 
 
@@ -35,13 +35,15 @@ def rekey_vault(
 
 
 def _move(run: Run, old: Snapshot, table: RawTable, config: HashConfig) -> DataFrame:
+    pin_hashing(run, table, config)
     stored = old.read(table.name)
     has_hashdiff = isinstance(table, Satellite)
     hashdiff = F.col(table.hashdiff) if has_hashdiff else F.lit(None).cast("binary")
     keyed = _with_business_key(old, table).withColumns(
         {"old_hk": F.col(table.hash_key), "old_hashdiff": hashdiff}
     )
-    with temporary_table(stage_for(keyed, [table], config)) as rehashed:
+    with scratch_scope():
+        rehashed = materialize(stage_for(keyed, [table], config))
         key_map = rehashed.select(
             "old_hk",
             "old_hashdiff",

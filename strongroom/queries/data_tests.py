@@ -54,7 +54,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links whose customer or order is in no hub, and the customers of unknown nations."""
     warehouse = landed_warehouse(spark, data_dir)
     links, link_key = warehouse.scannable(LINK_CUSTOMER_ORDER), LINK_CUSTOMER_ORDER.hash_key
-    customers = reusable(warehouse.bv_sat_customer().select("customer_hk", "c_nationkey", LOAD_TIME))
+    customers = warehouse.bv_sat_customer().select("customer_hk", "c_nationkey", LOAD_TIME)
 
     def orphans(child: DataFrame, own_key: str, column: str, parent: DataFrame) -> DataFrame:
         found = with_hex_hashes(quality.relationships(child, column, parent))
@@ -65,7 +65,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     tests = {
         "link_to_customer": orphans(links, link_key, "customer_hk", warehouse[HUB_CUSTOMER]),
         "link_to_order": orphans(links, link_key, "order_hk", warehouse[HUB_ORDER]),
-        "customer_to_nation": orphans(customers, "customer_hk", "c_nationkey", nations),
+        "customer_to_nation": orphans(reusable(customers), "customer_hk", "c_nationkey", nations),
     }
     return labelled_union("test_name", tests)
 

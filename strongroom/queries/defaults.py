@@ -18,7 +18,9 @@ CLOCK = datetime(2024, 3, 31, 6)
 SCHEDULE = (datetime(2024, 3, 11), datetime(2024, 3, 21), None)
 
 
-def landed_warehouse(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DerivedWarehouse:
+def landed_warehouse(
+    spark: SparkSession, data_dir: str, clock: datetime = CLOCK
+) -> DerivedWarehouse:
     """The warehouse of all landed rows, derived as far as it is read."""
     return DerivedWarehouse(LandingFeed(spark, data_dir, clock))
 

@@ -13,7 +13,8 @@ _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 def sql_definition(name: str, *more_folders: Path) -> str:
     """One statement that computes ``name``, with the relations that it builds on in front."""
-    files = {path.stem: path for folder in (SQL_FOLDER, *more_folders) for path in folder.glob("*.sql")}
+    folders = (SQL_FOLDER, *more_folders)
+    files = {path.stem: path for folder in folders for path in folder.glob("*.sql")}
     ordered: dict[str, str] = {}
 
     def include(relation: str) -> None:

@@ -21,7 +21,8 @@ def approx_vault_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def daily_keys(staged: DataFrame, table: Hub | Link) -> DataFrame:
         day = F.col(LOAD_TIME).cast("date").alias("load_day")
-        return keyed_records(staged, table).select(day, F.xxhash64(*table.business_key).alias("key"))
+        key = F.xxhash64(*table.business_key).alias("key")
+        return keyed_records(staged, table).select(day, key)
 
     stages = {HUB_CUSTOMER: customers, HUB_ORDER: orders, LINK_CUSTOMER_ORDER: orders}
     keys = {table.name: daily_keys(staged, table) for table, staged in stages.items()}

@@ -20,7 +20,7 @@ from strongroom.sales.warehouse import Warehouse
 def customer_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer satellite as a history dimension, with a validity interval per version."""
     warehouse = landed_warehouse(spark, data_dir)
-    intervals = history.validity_intervals(warehouse.scannable(SAT_CUSTOMER), SAT_CUSTOMER)
+    intervals = history.validity_intervals(warehouse.timeline(SAT_CUSTOMER, SAT_CUSTOMER.payload))
     return _with_customer_id(intervals, warehouse).select(
         "customer_id", "version_no", "valid_from", "valid_to", "is_current", *SAT_CUSTOMER.payload
     )
@@ -29,7 +29,8 @@ def customer_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of single customer attributes, each change with its old and new value."""
     warehouse = landed_warehouse(spark, data_dir)
-    changes = history.attribute_changes(warehouse.scannable(SAT_CUSTOMER), SAT_CUSTOMER)
+    versions = warehouse.timeline(SAT_CUSTOMER, SAT_CUSTOMER.payload)
+    changes = history.attribute_changes(versions, SAT_CUSTOMER.payload)
     named = _with_customer_id(changes, warehouse).withColumnRenamed(LOAD_TIME, "changed_at")
     return named.select(
         "customer_id", "version_no", "attribute", "changed_at", "old_value", "new_value"
@@ -59,7 +60,7 @@ def order_owner_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How orders move between tiers each day, and how long they had stayed in the tier they left."""
+    """How orders move between tiers each day, and how long they had stayed in the old tier."""
     return reports.tier_transitions_daily(landed_warehouse(spark, data_dir))
 
 
@@ -85,5 +86,5 @@ def orphan_backlog_daily(
 
 
 def _with_customer_id(per_version: DataFrame, warehouse: Warehouse) -> DataFrame:
-    versions = warehouse.scannable(SAT_CUSTOMER)
+    versions = warehouse.keyed_like(SAT_CUSTOMER)
     return lookup(per_version, warehouse.customer_ids(), ["customer_hk"], keyed_like=versions)

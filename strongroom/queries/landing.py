@@ -1,7 +1,6 @@
 """Audits of the two landing tables and of what the load makes of them."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from strongroom.operators import anomalies, landing_audit
 from strongroom.operators.lineage import OUTCOMES, load_outcomes, version_lineage
 from strongroom.operators.quality import freshness
 from strongroom.operators.relations import labelled_union, with_hex_hashes
-from strongroom.runtime import in_parallel, materialize
+from strongroom.runtime import materialize
 from strongroom.sales.feeds import LandingFeed
 from strongroom.sales.schemas import CUSTOMER, CUSTOMER_LENGTHS, ORDER
 from strongroom.sales.tables import SAT_CUSTOMER, SAT_ORDER
@@ -27,7 +26,7 @@ def source_freshness(
     now: datetime = datetime(2024, 3, 31, 12),
     warn_after: timedelta = timedelta(hours=24),
 ) -> DataFrame:
-    """The age of each landing table's newest row, with a warning for a feed that has gone silent."""
+    """The age of each landing table's newest row, with a warning for a silent feed."""
     feed = LandingFeed(spark, data_dir)
     ages = {t: freshness(feed.table(t), "ldts", now, warn_after) for t in LANDING_TABLES.values()}
     return labelled_union("source_name", ages)
@@ -36,10 +35,11 @@ def source_freshness(
 def landing_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed field that does not fit its declared type or length, with its file and row."""
     feed = LandingFeed(spark, data_dir)
-    customers, orders = feed.table("landing_customer"), feed.table("landing_orders")
     faults = {
-        "customer": landing_audit.json_violations(customers, "raw_json", CUSTOMER, CUSTOMER_LENGTHS),
-        "orders": landing_audit.number_violations(orders, ORDER),
+        "customer": landing_audit.json_violations(
+            feed.table("landing_customer"), "raw_json", CUSTOMER, CUSTOMER_LENGTHS
+        ),
+        "orders": landing_audit.number_violations(feed.table("landing_orders"), ORDER),
     }
     return labelled_union("feed", faults)
 
@@ -53,8 +53,8 @@ def json_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with its repeated and missing rows, and whether it came out of order."""
     feed = LandingFeed(spark, data_dir)
-    audits = (partial(landing_audit.file_audit, feed.table(t)) for t in LANDING_TABLES.values())
-    return labelled_union("feed", dict(zip(LANDING_TABLES, in_parallel(spark, audits), strict=True)))
+    audits = {name: landing_audit.file_audit(feed.table(t)) for name, t in LANDING_TABLES.items()}
+    return labelled_union("feed", audits)
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +88,9 @@ def order_version_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file, scored by how far its size, nulls and changes are from its sender's."""
     feed = LandingFeed(spark, data_dir)
-    profiles = {name: anomalies.file_profiles(feed.stage_of(t), t) for name, t in _SATELLITES.items()}
+    profiles = {
+        name: anomalies.file_profiles(feed.stage_of(table), table)
+        for name, table in _SATELLITES.items()
+    }
     files, sender = materialize(labelled_union("feed", profiles)), ["feed", "rsrc"]
     return anomalies.score_files(files, anomalies.learn_norms(files, sender), sender)

@@ -5,9 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.model import AUDIT_COLUMNS, Hub, Link, RawTable, Satellite
+from strongroom.operators.raw_vault import satellite
 from strongroom.operators.relations import labelled_union, with_hex_hashes
-from strongroom.plans.loading import Offer, inventory, load_vault
-from strongroom.queries.defaults import SCHEDULE, Schedule, scheduled_store
+from strongroom.plans.loading import Offer, identities, inventory, load_vault
+from strongroom.queries.defaults import SCHEDULE, Schedule, landed_warehouse, scheduled_store
 from strongroom.sales.feeds import LandingFeed
 from strongroom.sales.tables import (
     HUB_CUSTOMER,
@@ -98,6 +99,19 @@ def sat_customer_unfiltered(
     return _with_runs(scheduled_store(spark, data_dir, [table], schedule, only_new=True), table)
 
 
+def sat_replay_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored versions that each rerun would store again if the source filter were off.
+
+    Nothing is appended. An empty result means that the filter can safely be turned off.
+    """
+    warehouse, repeats = landed_warehouse(spark, data_dir), {}
+    for table in (SAT_CUSTOMER, SAT_ORDER):
+        staged, stored = warehouse.feed.stage_of(table), warehouse.scannable(table)
+        again = satellite(staged, replace(table, source_filter=False), stored)
+        repeats[table.name] = identities(again, table)
+    return with_hex_hashes(labelled_union("relation", repeats))
+
+
 def vault_from_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a clerk hub, a three-way link and a status satellite from their declarations alone."""
     store = Store.scratch(spark)

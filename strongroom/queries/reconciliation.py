@@ -48,6 +48,20 @@ def reconcile_feeds(
     return reconcile(sides, exclude)
 
 
+def reconcile_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order keys that only the hub or only the source has, each with a ``finding``.
+
+    A key is ``gone_from_source``, ``awaiting_export`` beyond the highest landed key, or
+    ``never_landed`` below it, where no keyset export will ever pick it up.
+    """
+    warehouse, key = landed_warehouse(spark, data_dir), F.col("o_orderkey")
+    sides = {"hub": warehouse[HUB_ORDER], "source": warehouse.feed.table("source_orders")}
+    mark = warehouse.feed.table("landing_orders").agg(F.max(key)).scalar()
+    finding = F.when(F.col("side") == "hub", "gone_from_source").when(key < mark, "never_landed")
+    unmatched = reconcile({side: rows.select(key) for side, rows in sides.items()})
+    return unmatched.select(key, finding.otherwise("awaiting_export").alias("finding"))
+
+
 def reconcile_hub_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hub keys that differ from what an outside system gets by hashing the landed key text.
 
@@ -63,9 +77,10 @@ def reconcile_hub_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     def differences(hub: Hub, landed: DataFrame) -> DataFrame:
         stored_text = F.col(hub.business_key[0]).cast("string")
         landed_text = normalized(F.col("key").cast("string"))
+        keyed = landed.where(landed_text.isNotNull())
         sides = {
             "hub": warehouse[hub].select(hex_text(hub.hash_key), stored_text),
-            "recipe": landed.where(landed_text.isNotNull()).select(F.sha1(landed_text), landed_text),
+            "recipe": keyed.select(F.sha1(landed_text), landed_text),
         }
         found = reconcile({side: keys.toDF("hk", "key_text") for side, keys in sides.items()})
         return found.select("hk", "side", "key_text")

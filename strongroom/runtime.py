@@ -3,7 +3,8 @@
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.filesystem import ScratchFolder
 
 SLICE_ROWS_SETTING = "spark.strongroom.sliceRows"
-_DEFAULT_SLICE_ROWS = 100_000
-_STORED_BYTES_PER_ROW = 80
+_DEFAULT_SLICE_ROWS = 50_000
+_STORED_BYTES_PER_ROW = 160
+_NARROW_SCAN_BYTES = range(2**19, 2**23)
+_NARROW_SCAN_TASKS = 16
 _MAX_PARALLEL_ACTIONS = 16
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def slice_rows(spark: SparkSession) -> int:
     """The number of rows of one key below which splitting the key is never worth a pass."""
@@ -34,10 +39,22 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the whole input is about one slice, so that no key in it can overload a task."""
+    """Whether the input is only a few slices in all, so that no key can overload a task."""
     return input_bytes(rows) <= slice_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
+def on_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Spread an input that Spark would scan in a task or two, ahead of costly work on each row.
+
+    Parquet packs rows so tightly that parsing and hashing a few megabytes keeps one core busy for
+    seconds. Larger inputs, which scan in parallel anyway, tiny ones and streams are left alone.
+    """
+    if rows.isStreaming or input_bytes(rows) not in _NARROW_SCAN_BYTES:
+        return rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _NARROW_SCAN_TASKS)
+    return rows.repartition(tasks, spread_by)
+
+
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
     """A new folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
@@ -51,8 +68,16 @@ def scratch_folder(spark: SparkSession) -> ScratchFolder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space, where they outlive any executor."""
-    return _written_to(scratch_folder(rows.sparkSession), rows)
+    """Compute ``rows`` once into a table in shared scratch space, where they outlive any executor.
+
+    Unlike a checkpoint, a table can be read column by column and has a size that Spark knows.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.discard)
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -61,13 +86,11 @@ def reusable(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Materialize ``rows`` for the length of a block, so that long-lived jobs leave no litter."""
-    folder = scratch_folder(rows.sparkSession)
-    try:
-        yield _written_to(folder, rows)
-    finally:
-        folder.discard()
+def scratch_scope() -> Iterator[None]:
+    """Discard what a block has materialized when it ends, so that long jobs leave no litter."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -76,12 +99,7 @@ def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> l
     All actions come to an end before the first failure is raised, so none goes on writing behind
     the caller's back.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_MAX_PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [future.result() for future in futures]
-
-
-def _written_to(folder: ScratchFolder, rows: DataFrame) -> DataFrame:
-    path = f"{folder.path}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -64,7 +64,8 @@ def build_warehouse(feed: Feed, clock: datetime, location: str) -> Build:
         load_vault(run, *feed.offers(ORDER_TABLES))
 
     with feed_store(feed, location).run() as run:
-        in_parallel(run.spark, [load_customers, load_orders, partial(refresh_references, run, feed)])
+        load_lookups = partial(refresh_references, run, feed)
+        in_parallel(run.spark, [load_customers, load_orders, load_lookups])
         warehouse = StoredWarehouse(run.after)
         results = run.append("test_results", report(data_tests(warehouse)), AUDIT_LAYER)
         run.append("builds", _status(results, feed.clock), AUDIT_LAYER)

@@ -15,7 +15,6 @@ from strongroom.sales.schemas import LANDED_ORDER
 from strongroom.sales.tables import TIER
 from strongroom.sales.warehouse import StoredWarehouse
 from strongroom.sources.files import LandingTable, adopt, csv_lines, json_lines, land_folder
-from strongroom.sources.store import Run
 
 CUSTOMER_LANDING = LandingTable("landing_customer", CUSTOMER_SOURCE, json_lines("raw_json"))
 ORDER_LANDING = LandingTable("landing_orders", ORDER_SOURCE, csv_lines(LANDED_ORDER))

@@ -15,7 +15,7 @@ from strongroom.functions.instants import as_utc, during
 from strongroom.model import LOAD_TIME, RECORD_SOURCE, VaultTable
 from strongroom.operators.staging import conform, stage_for, unpack_json, with_audit
 from strongroom.plans.loading import Offer
-from strongroom.runtime import reusable
+from strongroom.runtime import on_all_cores, reusable
 from strongroom.sales.schemas import CUSTOMER, INPUTS, ORDER
 from strongroom.sales.tables import CUSTOMER_TABLES, HUB_CUSTOMER, ORDER_TABLES, VAULT_TABLES
 from strongroom.sources.tables import as_declared, read_table
@@ -88,7 +88,7 @@ class Feed(ABC):
     def offers(self, tables: Sequence[VaultTable] = VAULT_TABLES) -> list[Offer]:
         """One offer for each stage that feeds any of ``tables``."""
         groups = [[t for t in tables if _is_fed_by_customers(t) == side] for side in (True, False)]
-        return [Offer(self.stage_of(group[0]), group) for group in groups if group]
+        return [Offer(self.stage_of(group[0]), group, self.hashing) for group in groups if group]
 
     @cached_property
     def _customer_stage(self) -> DataFrame:
@@ -106,10 +106,10 @@ class LandingFeed(Feed):
     name = "landing"
 
     def customers(self) -> DataFrame:
-        return typed_customers(self.table("landing_customer"))
+        return typed_customers(on_all_cores(self.table("landing_customer"), "file_row_seq"))
 
     def orders(self) -> DataFrame:
-        return typed_orders(self.table("landing_orders"))
+        return typed_orders(on_all_cores(self.table("landing_orders"), "file_row_seq"))
 
     def visible(self, since: datetime | None = None, until: datetime | None = None) -> Self:
         """Only the rows that became readable at or after ``since`` and before ``until``."""
@@ -130,10 +130,12 @@ class TableFeed(Feed):
     name = "tables"
 
     def customers(self) -> DataFrame:
-        return with_audit(self.table("source_customer"), CUSTOMER_SOURCE, self.clock)
+        rows = on_all_cores(self.table("source_customer"), "c_custkey")
+        return with_audit(rows, CUSTOMER_SOURCE, self.clock)
 
     def orders(self) -> DataFrame:
-        return with_audit(self.table("source_orders"), ORDER_SOURCE, self.clock)
+        rows = on_all_cores(self.table("source_orders"), "o_orderkey")
+        return with_audit(rows, ORDER_SOURCE, self.clock)
 
     def conforming(self, **tables: DataFrame) -> Self:
         """Like ``using``, for tables whose types differ from the declared ones or lack columns."""

@@ -1,15 +1,14 @@
 """Reports over the marts and the vault's history."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import normalized
 from strongroom.functions.instants import MICROS_PER_HOUR, micros_between
 from strongroom.model import LOAD_TIME
+from strongroom.operators.backlog import orphan_backlog
 from strongroom.operators.history import transitions
 from strongroom.operators.ordered import ranked
-from strongroom.operators.relations import union_all
-from strongroom.operators.skew import lookup
 from strongroom.operators.spine import AS_OF, FROM_DAY, TO_DAY, overlaps
 from strongroom.runtime import reusable
 from strongroom.sales.tables import (
@@ -22,7 +21,7 @@ from strongroom.sales.tables import (
     TIER_1,
     order_tier,
 )
-from strongroom.sales.warehouse import Warehouse
+from strongroom.sales.warehouse import GEOGRAPHY, Warehouse
 
 REPORT_GROUPS = ("region_name", "nation_name", TIER)
 
@@ -50,17 +49,17 @@ def orders_by_region_tier_daily(warehouse: Warehouse) -> DataFrame:
     Counts move only when an order changes tier or a customer changes nation, so they are followed
     from change to change. Only the finished totals are repeated for each day.
     """
-    spine, orders = warehouse.spine, F.col("cnt_orders")
-    links = warehouse.scannable(LINK_CUSTOMER_ORDER)
+    spine, orders, period = warehouse.spine, F.col("cnt_orders"), [FROM_DAY, TO_DAY]
     tiers = spine.periods(warehouse[BV_SAT_ORDER], SAT_ORDER.hash_key, SAT_ORDER.hashdiff)
-    linked = spine.from_then_on(links, LOAD_TIME)
-    tiered = overlaps(linked, tiers.select("order_hk", TIER, FROM_DAY, TO_DAY), "order_hk")
-    per_customer = spine.totals(tiered, ["customer_hk", TIER], {"cnt_orders": F.lit(1)})
-
-    homes = _customer_periods(warehouse).select(
-        "customer_hk", "region_name", "nation_name", FROM_DAY, TO_DAY
+    tiered = overlaps(
+        spine.from_then_on(warehouse[LINK_CUSTOMER_ORDER], LOAD_TIME),
+        tiers.select("order_hk", TIER, *period),
+        "order_hk",
+        keyed_like=warehouse.keyed_like(LINK_CUSTOMER_ORDER),
     )
-    placed = overlaps(per_customer.where(orders > 0), homes, "customer_hk", may_be_hot=False)
+    per_customer = spine.totals(tiered, ["customer_hk", TIER], {"cnt_orders": F.lit(1)})
+    homes = _customer_periods(warehouse).select("customer_hk", *GEOGRAPHY, *period)
+    placed = overlaps(per_customer.where(orders > 0), homes, "customer_hk")
     totals = spine.totals(placed, REPORT_GROUPS, {"cnt_orders": orders})
     return spine.each_day(totals.where(orders > 0))
 
@@ -83,34 +82,9 @@ def segment_balances_daily(warehouse: Warehouse) -> DataFrame:
 
 def orphan_backlog_daily(warehouse: Warehouse) -> DataFrame:
     """For every day: the links so far, and those among them that still lack their customer."""
-    spine = warehouse.spine
-    arrivals = warehouse[HUB_CUSTOMER].select("customer_hk", F.col(LOAD_TIME).alias("_arrival"))
-    daily_links = (
-        warehouse[LINK_CUSTOMER_ORDER]
-        .groupBy("customer_hk", spine.day_of(LOAD_TIME).alias(FROM_DAY))
-        .agg(F.count("*").alias("_links"), F.min(LOAD_TIME).alias("_oldest"))
-        .join(arrivals, "customer_hk", "left")
-    )
-    # Links that began on the same day and were resolved on the same day behave alike from then on.
-    first_day = F.min(FROM_DAY).over(Window.partitionBy("customer_hk"))
-    cohorts = (
-        daily_links.withColumn("_is_first", F.col(FROM_DAY) == first_day)
-        .groupBy(FROM_DAY, spine.day_of("_arrival").alias("_resolved_on"))
-        .agg(
-            F.sum("_links").alias("_links"),
-            F.count_if("_is_first").alias("_customers"),
-            F.min("_oldest").alias("_oldest"),
-        )
-    )
-    whole_spine = cohorts.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias(FROM_DAY))
-    days = spine.each_day(union_all([cohorts, whole_spine]).withColumn(TO_DAY, F.lit(spine.days)))
-    is_waiting = spine.day_of(AS_OF) < F.col("_resolved_on")
-    return days.groupBy(AS_OF).agg(
-        F.coalesce(F.sum("_links"), F.lit(0)).alias("link_rows"),
-        F.sum(F.when(is_waiting, F.col("_links")).otherwise(0)).alias("orphan_links"),
-        F.sum(F.when(is_waiting, F.col("_customers")).otherwise(0)).alias("missing_customers"),
-        F.min(F.when(is_waiting, F.col("_oldest"))).alias("oldest_orphan"),
-    )
+    links, customers = warehouse[LINK_CUSTOMER_ORDER], warehouse[HUB_CUSTOMER]
+    backlog = orphan_backlog(links, customers, HUB_CUSTOMER.hash_key, warehouse.spine)
+    return backlog.withColumnRenamed("missing_keys", "missing_customers")
 
 
 def customer_activity(warehouse: Warehouse) -> DataFrame:
@@ -148,7 +122,7 @@ def customer_order_summary(warehouse: Warehouse) -> DataFrame:
 
 def tier_transitions_daily(warehouse: Warehouse) -> DataFrame:
     """How many orders moved between each pair of tiers per day, and their mean stay before."""
-    moves = transitions(warehouse.scannable(BV_SAT_ORDER), BV_SAT_ORDER, TIER)
+    moves = transitions(warehouse.timeline(BV_SAT_ORDER, [TIER]), TIER)
     stay = micros_between(F.col("old_since"), F.col(LOAD_TIME))
     return moves.groupBy(
         F.col(LOAD_TIME).cast("date").alias("load_day"),
@@ -162,7 +136,7 @@ def tier_transitions_daily(warehouse: Warehouse) -> DataFrame:
 
 
 def price_rounding_loss(warehouse: Warehouse, source_orders: DataFrame) -> DataFrame:
-    """What landing in whole units did to prices and tiers, for orders that differ in no other way."""
+    """What landing in whole units did to the prices and tiers of otherwise unchanged orders."""
     landed, exact = F.col("o_totalprice"), F.col("exact_price")
     prices = source_orders.select("o_orderkey", "o_totalprice").toDF("order_id", "exact_price")
     difference = _as_total(landed - exact)

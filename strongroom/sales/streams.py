@@ -20,7 +20,7 @@ from strongroom.sales.tables import (
     TIER,
     with_tier,
 )
-from strongroom.sales.warehouse import DerivedWarehouse
+from strongroom.sales.warehouse import GEOGRAPHY, DerivedWarehouse
 from strongroom.streaming.landing import stream_monitor
 from strongroom.streaming.marts import (
     COUNT,
@@ -31,6 +31,8 @@ from strongroom.streaming.marts import (
 )
 from strongroom.streaming.sink import StoreSink
 
+_KEY_NAMES = {"o_custkey": "customer_id", "o_orderkey": "order_id"}
+
 
 @dataclass(frozen=True)
 class LiveTable(ABC):
@@ -61,8 +63,8 @@ class CurrentOrders(LiveTable):
         return stream_newest(records, SAT_ORDER, self.name, self.sink)
 
     def read(self) -> DataFrame:
-        order_id, last_seen = F.col("o_orderkey").alias("order_id"), F.col(LOAD_TIME).alias("last_seen")
-        return super().read().select(order_id, *SAT_ORDER.payload, TIER, last_seen, RECORD_SOURCE)
+        named = super().read().withColumnsRenamed({**_KEY_NAMES, LOAD_TIME: "last_seen"})
+        return named.select("order_id", *SAT_ORDER.payload, TIER, "last_seen", RECORD_SOURCE)
 
 
 class CustomerOrders(LiveTable):
@@ -75,11 +77,11 @@ class CustomerOrders(LiveTable):
         return stream_fact(offers, LINK_CUSTOMER_ORDER, self.name, self.sink)
 
     def read(self) -> DataFrame:
-        return super().read().withColumnsRenamed({"o_custkey": "customer_id", "o_orderkey": "order_id"})
+        return super().read().withColumnsRenamed(_KEY_NAMES)
 
 
 class RegionTierCounts(LiveTable):
-    """The order counts by region, nation and tier, as orders change and customers arrive or move."""
+    """The order counts by region, nation and tier, following orders and customers."""
 
     name = "orders_by_region_tier"
 
@@ -87,7 +89,7 @@ class RegionTierCounts(LiveTable):
         located = DerivedWarehouse(self.feed).with_geography
         groupings = [
             Grouping(SAT_ORDER, with_tier, (TIER,)),
-            Grouping(SAT_CUSTOMER, located, ("region_name", "nation_name")),
+            Grouping(SAT_CUSTOMER, located, GEOGRAPHY),
         ]
         offers = self.feed.offers([SAT_CUSTOMER, SAT_ORDER, LINK_CUSTOMER_ORDER])
         return stream_link_counts(offers, LINK_CUSTOMER_ORDER, groupings, self.name, self.sink)

@@ -5,17 +5,19 @@ from a feed on the spot.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.model import LOAD_TIME, RECORD_SOURCE, BusinessSatellite, VaultTable
+from strongroom.model import LOAD_TIME, RECORD_SOURCE, BusinessSatellite, Satellite, VaultTable
 from strongroom.operators.business_vault import business_satellite, enrich, reference_table
+from strongroom.operators.history import timeline
 from strongroom.operators.marts import EFFECTIVE_TIME, dimension, fact
+from strongroom.operators.ordered import Ordered
 from strongroom.operators.point_in_time import point_in_time
-from strongroom.operators.raw_vault import current, new_rows
+from strongroom.operators.raw_vault import current, keyed_records, new_rows
 from strongroom.operators.spine import Spine
 from strongroom.runtime import reusable
 from strongroom.sales.feeds import Feed
@@ -34,7 +36,7 @@ from strongroom.sources.store import Snapshot
 from strongroom.sources.tables import publish_view
 
 _CUSTOMER_ATTRIBUTES = tuple(name for name in SAT_CUSTOMER.payload if name != "c_nationkey")
-_GEOGRAPHY = ("nation_name", "region_name")
+GEOGRAPHY = ("nation_name", "region_name")
 
 
 class Warehouse(ABC):
@@ -57,6 +59,13 @@ class Warehouse(ABC):
         """A vault table for a reader that passes over it more than once."""
         return self[table]
 
+    def keyed_like(self, table: VaultTable) -> DataFrame:
+        """Rows that are cheap to sample and in which a vault table's hot keys are hot as well."""
+        return self[table]
+
+    def timeline(self, table: Satellite | BusinessSatellite, attributes: Sequence[str]) -> Ordered:
+        return timeline(self[table], table, attributes, keyed_like=self.keyed_like(table))
+
     def publish(self, prefix: str = "") -> dict[str, DataFrame]:
         """Register the views for SQL in this session and return them by their plain names."""
         return {name: publish_view(self[name], prefix + name) for name in VIEWS}
@@ -68,7 +77,7 @@ class Warehouse(ABC):
             "customer_hk",
             "customer_id",
             *_CUSTOMER_ATTRIBUTES,
-            *_GEOGRAPHY,
+            *GEOGRAPHY,
             EFFECTIVE_TIME,
             RECORD_SOURCE,
         )
@@ -88,7 +97,8 @@ class Warehouse(ABC):
 
     def facts(self, **members: DataFrame) -> DataFrame:
         """The fact with its hash keys, widened by a table for each foreign key that is named."""
-        return fact(self.scannable(LINK_CUSTOMER_ORDER), members)
+        link = LINK_CUSTOMER_ORDER
+        return fact(self[link], members, keyed_like=self.keyed_like(link))
 
     def with_geography(self, customers: DataFrame) -> DataFrame:
         """Add ``nation_name`` and ``region_name`` by ``c_nationkey``; null where it is unknown."""
@@ -104,7 +114,7 @@ class Warehouse(ABC):
         return self.with_geography(current(versions, SAT_CUSTOMER.hash_key, SAT_CUSTOMER.hashdiff))
 
     def bv_sat_customer(self) -> DataFrame:
-        columns = [LOAD_TIME, *_CUSTOMER_ATTRIBUTES, "c_nationkey", RECORD_SOURCE, *_GEOGRAPHY]
+        columns = [LOAD_TIME, *_CUSTOMER_ATTRIBUTES, "c_nationkey", RECORD_SOURCE, *GEOGRAPHY]
         return self._located(self[SAT_CUSTOMER]).select("customer_hk", *columns)
 
     def dim_customer(self) -> DataFrame:
@@ -166,11 +176,14 @@ class DerivedWarehouse(Warehouse):
             self._scannable.add(table.name)
         return self[table]
 
+    def keyed_like(self, table: VaultTable) -> DataFrame:
+        fed = table.source if isinstance(table, BusinessSatellite) else table
+        return keyed_records(self.feed.stage_of(fed), fed)
+
     @cached_property
     def spine(self) -> Spine:
-        # A satellite starts with its earliest keyed record, which the stage gives without a shuffle.
-        records = self.feed.stage_of(SAT_CUSTOMER).where(F.isnotnull(SAT_CUSTOMER.hash_key))
-        return Spine.covering(records, self.feed.clock.date())
+        # A satellite starts with its earliest keyed record, which takes no shuffle to find.
+        return Spine.covering(self.keyed_like(SAT_CUSTOMER), self.feed.clock.date())
 
     def _derive(self, name: str) -> DataFrame:
         if name in REFERENCE_TABLES:

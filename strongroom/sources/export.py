@@ -1,6 +1,7 @@
 """Unloading a table to CSV files in repeatable batches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strongroom.functions.csv_records import CSV_DIALECT
@@ -11,10 +12,13 @@ def export_batches(rows: DataFrame, key: str, size: int, folder: str) -> None:
     """Write ``rows`` under the new ``folder``, with one subfolder per ``size`` consecutive keys.
 
     Batches follow the order of the unique ``key``, so they never overlap and come out the same
-    when the export is repeated.
+    when the export is repeated. Each is laid out as one delivery, named after ``folder`` and the
+    batch, so that whoever lands the files takes each batch once.
     """
-    batches = numbered_batches(rows, key, size).drop(KEY_RANK)
-    writer = batches.sortWithinPartitions(BATCH_NO, key).write.partitionBy(BATCH_NO)
+    name = F.format_string("%s-%d.csv", F.lit(folder.rstrip("/").rpartition("/")[2]), BATCH_NO)
+    batches = numbered_batches(rows, key, size).drop(KEY_RANK).select("*", name.alias("filename"))
+    layout = [BATCH_NO, "filename"]
+    writer = batches.sortWithinPartitions(*layout, key).write.partitionBy(*layout)
     writer.options(**CSV_DIALECT).csv(folder)
 
 

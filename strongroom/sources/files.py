@@ -2,6 +2,7 @@
 
 A delivery is a UTF-8 file with one record per line. A sender that writes in parallel may instead
 deliver a folder ``filename=<name>`` whose parts, in the order of their names, make up the file.
+The name alone identifies a delivery: the same name in another subfolder is taken for a repeat.
 """
 
 from collections.abc import Callable
@@ -19,7 +20,7 @@ from strongroom.functions.instants import utc_instant
 from strongroom.functions.json_records import is_object
 from strongroom.functions.text_values import plain_value
 from strongroom.operators.relations import evaluated_once
-from strongroom.runtime import in_parallel, temporary_table
+from strongroom.runtime import in_parallel, materialize, scratch_scope
 from strongroom.sources.store import Run
 
 LANDING_LAYER = "landing"
@@ -126,11 +127,10 @@ def land_lines(
     """
     parsed = table.line_format(lines.withColumn("_line", F.monotonically_increasing_id()))
     parsed = parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-    # Storing the parsed lines pins their ids, on which the three writes below must agree.
-    with (
-        temporary_table(parsed) as parsed,
-        temporary_table(_new_blocks(parsed, arrivals, run.after.find(table.ledger))) as blocks,
-    ):
+    with scratch_scope():
+        # Storing the parsed lines pins their ids, on which the three writes below must agree.
+        parsed = materialize(parsed)
+        blocks = materialize(_new_blocks(parsed, arrivals, run.after.find(table.ledger)))
         placed = parsed.join(blocks, ["path", "block"]).withColumns(
             {"rsrc": F.lit(table.record_source), "file_row_seq": F.col("_line") + F.col("_shift")}
         )

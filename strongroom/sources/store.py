@@ -1,8 +1,8 @@
 """Parquet tables that a load publishes together.
 
-Spark appends to one folder at a time, and a job that dies leaves part of its files there. A vault
-cannot recover from that: its loaders would take the fragment for history. So every write goes to a
-new folder, and a run ends by creating one small record of the paths that make up each table:
+Spark appends to one folder at a time, and a job that dies can leave part of its files there. A
+vault cannot recover from that: its loaders would take the fragment for history. So every write goes
+to a new folder, and a run ends by creating one small record of the parts that make up each table:
 
     <root>/<layer>/<table>/<run>-<attempt>/part-*.parquet
     <root>/runs/<run>.json
@@ -16,14 +16,15 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from urllib.parse import unquote
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strongroom.filesystem import Folder
-from strongroom.runtime import scratch_folder, temporary_table
+from strongroom.operators.sieve import narrowed_to
+from strongroom.runtime import materialize, scratch_folder, scratch_scope
 
 RUN_NO = "run_no"
 
@@ -34,39 +35,45 @@ class ConcurrentRunError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableState:
-    """A table's layer, its schema in Spark's JSON form, and the folders or files with its rows."""
+    """A table's layer, its schema in Spark's JSON form, and its subfolders or files with rows."""
 
     layer: str
     schema: dict
-    paths: list[str]
+    parts: list[str]
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables of a store after one run, and the last delivery taken from each stream."""
+    """The tables of a store after one run, and the ``notes`` that jobs keep with them."""
 
     spark: SparkSession
+    root: str
     run_no: int = 0
     tables: dict[str, TableState] = field(default_factory=dict)
-    progress: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, object] = field(default_factory=dict)
 
     def read(self, name: str, *, with_run_no: bool = False) -> DataFrame:
         """A table's rows, optionally with the number of the run that wrote each."""
-        return _scan(self.spark, self.tables[name], with_run_no)
+        return self.read_parts(name, self.tables[name].parts, with_run_no=with_run_no)
 
     def find(self, name: str) -> DataFrame | None:
         """A table's rows, or None if no run has created it."""
         return self.read(name) if name in self.tables else None
 
-    def appended(self, name: str, runs: Collection[int]) -> DataFrame | None:
+    def appended(self, name: str, runs: Collection[int]) -> DataFrame:
         """The rows that the given runs added to an insert-only table; older files stay unopened."""
-        state = self.tables.get(name)
-        if state is None:
-            return None
-        recent = [path for path in state.paths if path.rpartition("/")[2] > f"{min(runs):010d}"]
-        rows = _scan(self.spark, replace(state, paths=recent), with_run_no=True)
+        recent = [part for part in self.tables[name].parts if part > _padded(min(runs))]
+        rows = self.read_parts(name, recent, with_run_no=True)
         return rows.where(F.col(RUN_NO).isin(*runs)).drop(RUN_NO)
 
+    def read_parts(self, name: str, parts: list[str], *, with_run_no: bool = False) -> DataFrame:
+        state = self.tables[name]
+        schema = T.StructType.fromJson(state.schema)
+        if with_run_no:
+            schema = schema.add(RUN_NO, T.IntegerType())
+        paths = (f"{self.root}/{state.layer}/{name}/{part}" for part in parts)
+        return self.spark.read.schema(schema).parquet(*paths)
+
 
 class Store:
     """The tables under one root folder."""
@@ -77,25 +84,25 @@ class Store:
         self.records = Folder(spark, f"{self.root}/runs")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Store":
+    def scratch(cls, spark: SparkSession) -> Self:
         """An empty store in shared scratch space that lasts as long as the application."""
         return cls(spark, scratch_folder(spark).path)
 
     def snapshot(self, run_no: int | None = None) -> Snapshot:
         """The store after the given run, or after the latest."""
-        name = self.records.last_name("*.json") if run_no is None else _record_name(run_no)
+        name = self.records.last_name("*.json") if run_no is None else f"{_padded(run_no)}.json"
         if name is None:
-            return Snapshot(self.spark)
+            return Snapshot(self.spark, self.root)
         record = json.loads(self.records.read_text(name))
         tables = {table: TableState(**state) for table, state in record["tables"].items()}
-        return Snapshot(self.spark, record[RUN_NO], tables, record["progress"])
+        return Snapshot(self.spark, self.root, record[RUN_NO], tables, record["notes"])
 
     def read(self, name: str, *, with_run_no: bool = False) -> DataFrame:
         return self.snapshot().read(name, with_run_no=with_run_no)
 
     def begin(self) -> "Run":
         """Start a run. What it writes counts only once it is published."""
-        return Run(self, self.snapshot())
+        return Run(self.records, self.snapshot())
 
     @contextmanager
     def run(self) -> Iterator["Run"]:
@@ -104,6 +111,20 @@ class Store:
         yield run
         run.publish()
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced tables and abandoned writes, for a retention job to expire.
+
+        Readers of earlier runs may still need them. A run that is under way is not listed.
+        """
+        latest = self.snapshot()
+        live = {part.split("/")[0] for state in latest.tables.values() for part in state.parts}
+        return [
+            f"{self.root}/{state.layer}/{name}/{folder}"
+            for name, state in latest.tables.items()
+            for folder in Folder(self.spark, f"{self.root}/{state.layer}/{name}").names()
+            if folder not in live and folder < _padded(latest.run_no + 1)
+        ]
+
 
 class Run:
     """Writes that become visible together. Different tables may be written from several threads.
@@ -111,19 +132,21 @@ class Run:
     ``before`` is the store as the run found it; ``after`` includes the run's own writes so far.
     """
 
-    def __init__(self, store: Store, before: Snapshot) -> None:
-        self.store = store
-        self.spark = store.spark
+    def __init__(self, records: Folder, before: Snapshot) -> None:
+        self.spark = before.spark
         self.number = before.run_no + 1
         self.before = before
-        self.after = Snapshot(self.spark, self.number, dict(before.tables), dict(before.progress))
+        self.after = replace(
+            before, run_no=self.number, tables=dict(before.tables), notes=dict(before.notes)
+        )
+        self._records = records
 
     def append(self, name: str, rows: DataFrame, layer: str) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns just these rows, as stored."""
         state = self.after.tables.get(name)
         if state is None:
             return self.replace(name, rows, layer)
-        return self._write(name, _matching(name, rows, state), layer, kept=state.paths)
+        return self._write(name, _matching(name, rows, state), state.layer, kept=state.parts)
 
     def replace(self, name: str, rows: DataFrame, layer: str) -> DataFrame:
         """Make ``rows`` the whole content of a table. Returns them as stored."""
@@ -142,52 +165,48 @@ class Run:
         ``merge`` is given stored and new rows together and returns one row per key. Only the files
         that hold one of the keys are rewritten; files are cut by key range to keep those few.
         """
-        state = self.after.tables.get(name)
-        with temporary_table(rows if state is None else _matching(name, rows, state)) as offered:
-            untouched = []
+        state, untouched = self.after.tables.get(name), []
+        with scratch_scope():
+            offered = materialize(rows if state is None else _matching(name, rows, state))
             if state is not None:
                 touched, untouched = _split_files(self.after.read(name), offered, keys)
-                offered = offered.unionByName(_scan(self.spark, replace(state, paths=touched)))
+                offered = offered.unionByName(self.after.read_parts(name, touched))
             merged = merge(offered.repartitionByRange(*keys)).select(*offered.columns)
-            self._write(name, merged, layer, kept=untouched)
+            self._write(name, merged, layer if state is None else state.layer, kept=untouched)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table of many small appends as well-sized files; rows keep their run number."""
-        state = self.after.tables[name]
-        folder = self._new_folder(name, state.layer)
-        self.after.read(name, with_run_no=True).hint("rebalance").write.parquet(folder)
-        self.after.tables[name] = replace(state, paths=[folder])
+    def compact(self, name: str, since_run: int = 1) -> None:
+        """Rewrite the appends from a run on as well-sized files; rows keep their run number."""
+        state, part = self.after.tables[name], self._new_part()
+        older = [old for old in state.parts if old < _padded(since_run)]
+        recent = [new for new in state.parts if new > _padded(since_run)]
+        rows = self.after.read_parts(name, recent, with_run_no=True)
+        rows.hint("rebalance").write.parquet(f"{self.after.root}/{state.layer}/{name}/{part}")
+        self.after.tables[name] = replace(state, parts=[*older, part])
 
     def publish(self) -> None:
         tables = {name: asdict(state) for name, state in self.after.tables.items()}
-        record = {RUN_NO: self.number, "tables": tables, "progress": self.after.progress}
+        record = {RUN_NO: self.number, "tables": tables, "notes": self.after.notes}
         try:
-            self.store.records.create_text(_record_name(self.number), json.dumps(record))
+            self._records.create_text(f"{_padded(self.number)}.json", json.dumps(record))
         except FileExistsError as error:
-            raise ConcurrentRunError(f"run {self.number} of {self.store.root} exists") from error
+            raise ConcurrentRunError(f"run {self.number} of {self.after.root} exists") from error
 
     def _write(self, name: str, rows: DataFrame, layer: str, kept: list[str]) -> DataFrame:
         if RUN_NO in rows.columns:
             raise ValueError(f"{name}: the column name {RUN_NO} is reserved for the store")
-        folder = self._new_folder(name, layer)
-        rows.withColumn(RUN_NO, F.lit(self.number)).write.parquet(folder)
-        written = TableState(layer, rows.schema.jsonValue(), [folder])
-        self.after.tables[name] = replace(written, paths=[*kept, folder])
-        return _scan(self.spark, written)
-
-    def _new_folder(self, name: str, layer: str) -> str:
-        return f"{self.store.root}/{layer}/{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
-
+        part = self._new_part()
+        stamped = rows.withColumn(RUN_NO, F.lit(self.number))
+        stamped.write.parquet(f"{self.after.root}/{layer}/{name}/{part}")
+        self.after.tables[name] = TableState(layer, rows.schema.jsonValue(), [*kept, part])
+        return self.after.read_parts(name, [part])
 
-def _record_name(run_no: int) -> str:
-    return f"{run_no:010d}.json"
+    def _new_part(self) -> str:
+        return f"{_padded(self.number)}-{uuid.uuid4().hex[:12]}"
 
 
-def _scan(spark: SparkSession, state: TableState, with_run_no: bool = False) -> DataFrame:
-    schema = T.StructType.fromJson(state.schema)
-    if with_run_no:
-        schema = schema.add(RUN_NO, T.IntegerType())
-    return spark.read.schema(schema).parquet(*state.paths)
+def _padded(run_no: int) -> str:
+    """A run number as text that sorts like the number."""
+    return f"{run_no:010d}"
 
 
 def _matching(name: str, rows: DataFrame, state: TableState) -> DataFrame:
@@ -202,10 +221,11 @@ def _split_files(
     stored: DataFrame, offered: DataFrame, keys: Sequence[str]
 ) -> tuple[list[str], list[str]]:
     """A table's files that hold one of the offered keys, and its other files."""
-    located = stored.select(*keys, "_metadata.file_name")
+    located = narrowed_to(stored.select(*keys, "_metadata.file_name"), offered, keys)
     hits = located.join(offered, list(keys), "left_semi").select("file_name").distinct()
     names = {row.file_name for row in hits.collect()}
     touched, untouched = [], []
     for path in stored.inputFiles():
-        (touched if path.rpartition("/")[2] in names else untouched).append(unquote(path))
+        *_, folder, file = path.split("/")
+        (touched if file in names else untouched).append(f"{folder}/{file}")
     return touched, untouched

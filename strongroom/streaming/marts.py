@@ -12,16 +12,19 @@ from strongroom.model import LOAD_TIME, RECORD_SOURCE, Link, Satellite
 from strongroom.operators.marts import EFFECTIVE_TIME
 from strongroom.operators.raw_vault import current, newest_records
 from strongroom.operators.relations import union_all
+from strongroom.operators.sieve import narrowed_to
 from strongroom.operators.skew import lookup
 from strongroom.plans.loading import BUSINESS_VAULT_LAYER, MARTS_LAYER, Offer, load_vault
-from strongroom.runtime import in_parallel, temporary_table
+from strongroom.runtime import in_parallel, materialize
 from strongroom.sources.store import RUN_NO, Run
 from strongroom.streaming.sink import StoreSink
 
 COUNT = "link_count"
 
 
-def stream_newest(staged: DataFrame, table: Satellite, name: str, sink: StoreSink) -> StreamingQuery:
+def stream_newest(
+    staged: DataFrame, table: Satellite, name: str, sink: StoreSink
+) -> StreamingQuery:
     """Upsert each business key's newest record. A late, older record never replaces a newer one."""
     keys = table.parent.business_key
     newest = partial(newest_records, table=table, keys=keys)
@@ -52,16 +55,14 @@ def stream_fact(offers: Sequence[Offer], link: Link, name: str, sink: StoreSink)
         for hub, arrival in arrivals.items():
             members = run.after.read(hub.name, with_run_no=True).drop(LOAD_TIME, RECORD_SOURCE)
             members = members.toDF(hub.hash_key, *hub.business_key, arrival)
+            members = narrowed_to(members, candidates, [hub.hash_key])
             resolved = lookup(resolved, members, [hub.hash_key], "left", keyed_like=candidates)
             is_complete &= F.isnotnull(arrival)
-        news = resolved.where(F.greatest(RUN_NO, *arrivals.values()) == run.number)
-        with temporary_table(news) as news:
-            facts = news.where(is_complete).select(
-                *business_keys, F.col(LOAD_TIME).alias(EFFECTIVE_TIME), RECORD_SOURCE
-            )
-            early = news.where(~is_complete & (F.col(RUN_NO) == run.number))
-            run.append(name, facts, MARTS_LAYER)
-            run.append(waiting, early.select(*new_links.columns), BUSINESS_VAULT_LAYER)
+        news = materialize(resolved.where(F.greatest(RUN_NO, *arrivals.values()) == run.number))
+        facts = news.where(is_complete).withColumnRenamed(LOAD_TIME, EFFECTIVE_TIME)
+        early = news.where(~is_complete & (F.col(RUN_NO) == run.number))
+        run.append(name, facts.select(*business_keys, EFFECTIVE_TIME, RECORD_SOURCE), MARTS_LAYER)
+        run.append(waiting, early.select(*new_links.columns), BUSINESS_VAULT_LAYER)
 
     return sink.start_offers(offers, emit)
 
@@ -115,7 +116,8 @@ def _record_moves(run: Run, name: str, grouping: Grouping, versions: DataFrame)
     latest = grouping.label(current(versions, key, satellite.hashdiff))
     moves = latest.select(*columns, F.lit(1).alias(COUNT))
     if (before := run.before.find(table)) is not None:
-        former = before.join(versions.select(key).distinct(), key, "left_semi")
+        changed = versions.select(key)
+        former = narrowed_to(before, changed, [key]).join(changed.distinct(), key, "left_semi")
         moves = moves.unionByName(former.withColumn(COUNT, -F.col(COUNT)))
     return run.append(table, _net(moves, columns), BUSINESS_VAULT_LAYER)
 
@@ -127,6 +129,7 @@ def _labels_table(name: str, grouping: Grouping) -> str:
 def _labelled(counts: DataFrame, labels: DataFrame, key: str) -> DataFrame:
     """Join signed counts to signed labels; a row of the link itself counts as one."""
     count = F.col(COUNT) if COUNT in counts.columns else F.lit(1)
+    counts, labels = narrowed_to(counts, labels, [key]), narrowed_to(labels, counts, [key])
     joined = lookup(counts, labels.withColumnRenamed(COUNT, "_sign"), [key])
     return joined.withColumn(COUNT, count * F.col("_sign"))
 

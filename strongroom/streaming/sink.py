@@ -1,7 +1,7 @@
 """Writing a stream to a store, with every delivery applied exactly once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.operators.relations import union_all
 from strongroom.plans.loading import Offer
-from strongroom.runtime import temporary_table
+from strongroom.runtime import materialize, scratch_scope
 from strongroom.sources.store import Run, Store
 
 # Set by Spark while a delivery is processed. The id is kept in the checkpoint across restarts.
@@ -37,10 +37,11 @@ class StoreSink:
 
         def apply_once(delivery: DataFrame, number: int) -> None:
             query = self.store.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-            run = self.store.begin()
-            if run.before.progress.get(query, -1) < number:
-                apply(run, delivery)
-                run.after.progress[query] = number
+            run, last_delivery = self.store.begin(), f"last delivery of stream {query}"
+            if run.before.notes.get(last_delivery, -1) < number:
+                with scratch_scope():
+                    apply(run, delivery)
+                run.after.notes[last_delivery] = number
                 run.publish()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -59,11 +60,11 @@ class StoreSink:
         boxed = (offer.staged.select(F.struct("*").alias(name)) for name, offer in feeds.items())
 
         def apply_all(run: Run, delivery: DataFrame) -> None:
-            with temporary_table(delivery) as rows:
-                delivered = [
-                    Offer(rows.where(F.isnotnull(name)).select(f"{name}.*"), offer.tables)
-                    for name, offer in feeds.items()
-                ]
-                apply(run, delivered)
+            rows = materialize(delivery)
+            delivered = [
+                replace(offer, staged=rows.where(F.isnotnull(name)).select(f"{name}.*"))
+                for name, offer in feeds.items()
+            ]
+            apply(run, delivered)
 
         return self.start(union_all(boxed), apply_all)

@@ -74,8 +74,9 @@ def stream_business_satellite(
 
     def derive(run: Run, published: DataFrame) -> None:
         numbers = [record[RUN_NO] for record in published.collect()]
-        versions = source.snapshot(max(numbers)).appended(table.source.name, numbers)
-        if versions is not None:
+        snapshot = source.snapshot(max(numbers))
+        if table.source.name in snapshot.tables:
+            versions = snapshot.appended(table.source.name, numbers)
             run.append(table.name, table.derive(versions), BUSINESS_VAULT_LAYER)
 
     source.records.create()
