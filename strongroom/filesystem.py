@@ -29,7 +29,8 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear with its whole content at once; an existing file is an error."""
-        draft, target = self._entry(f".draft-{uuid.uuid4().hex}"), self._entry(name)
+        draft = self._entry(f".draft-{uuid.uuid4().hex}")
+        target = self._entry(name)
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
         if self._files.exists(target) or not self._files.rename(draft, target):

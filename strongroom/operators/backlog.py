@@ -16,14 +16,16 @@ def orphan_backlog(link: DataFrame, hub: DataFrame, key: str, spine: Spine) -> D
     their hub key is. Those steps are summed first, and only the sums are laid out along the spine.
     """
     arrivals = hub.select(key, F.col(LOAD_TIME).alias("_arrival"))
-    start, links = F.col(FROM_DAY), F.col("_links")
+    start = F.col(FROM_DAY)
+    links = F.col("_links")
     cohorts = (
         link.groupBy(key, spine.day_of(LOAD_TIME).alias(FROM_DAY))
         .agg(F.count("*").alias("_links"), F.min(LOAD_TIME).alias("_oldest"))
         .join(arrivals, key, "left")
         .withColumn("_is_first", start == F.min(start).over(Window.partitionBy(key)))
     )
-    resolved, keys = F.greatest(start, spine.day_of("_arrival")), F.col("_is_first").cast("int")
+    resolved = F.greatest(start, spine.day_of("_arrival"))
+    keys = F.col("_is_first").cast("int")
     zero, end = F.lit(0), F.lit(spine.days)
     steps = F.array(
         _step(start, end, [links, links, keys]),

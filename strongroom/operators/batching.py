@@ -26,7 +26,8 @@ def numbered_batches(rows: DataFrame, key: str, size: int, only: int | None = No
         raise ValueError(f"batch size must be positive, not {size}")
     chosen, skipped = rows, 0
     if only is not None:
-        chosen, skipped = batch(rows, key, only, size), (only - 1) * size
+        chosen = batch(rows, key, only, size)
+        skipped = (only - 1) * size
     placed = Ordered.of(chosen, [], [key]).add(**{KEY_RANK: position()}).rows
     ranked = placed.withColumn(KEY_RANK, F.col(KEY_RANK) + skipped)
     number = F.expr(f"({KEY_RANK} - 1) div {size:d} + 1").alias(BATCH_NO)

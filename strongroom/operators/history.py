@@ -19,7 +19,8 @@ def timeline(
     keyed_like: DataFrame | None = None,
 ) -> Ordered:
     """Each key's versions in order, with the ``attributes`` that the reader needs."""
-    key, order = [table.hash_key], [LOAD_TIME, table.hashdiff]
+    key = [table.hash_key]
+    order = [LOAD_TIME, table.hashdiff]
     return Ordered.of(versions.select(*key, *order, *attributes), key, order, keyed_like=keyed_like)
 
 
@@ -41,7 +42,8 @@ def attribute_changes(versions: Ordered, attributes: Sequence[str]) -> DataFrame
     """
 
     def change(name: str) -> tuple[Column, Column]:
-        old, new = F.col("_before")[name].cast("string"), F.col(name).cast("string")
+        old = F.col("_before")[name].cast("string")
+        new = F.col(name).cast("string")
         values = [F.lit(name).alias("attribute"), old.alias("old_value"), new.alias("new_value")]
         return ~normalized(old).eqNullSafe(normalized(new)), F.struct(*values)
 

@@ -28,7 +28,8 @@ def file_audit(landed: DataFrame) -> DataFrame:
     rows' ``visible_at``, strictly before it.
     """
     # Positions are packed into 64-bit words before the shuffle, which so carries few rows per file.
-    position, taken = F.col("file_row_seq"), F.bit_count("_taken")
+    position = F.col("file_row_seq")
+    taken = F.bit_count("_taken")
     word = [F.shiftright(position, 6), (position >= 1).alias("_is_expected")]
     words = landed.groupBy("filename", *word).agg(
         F.bit_or(bit_at(position)).alias("_taken"),

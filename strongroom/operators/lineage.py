@@ -18,8 +18,11 @@ def load_outcomes(staged: DataFrame, table: Satellite, by: Sequence[str] = ()) -
     A record is dropped for lack of a key, stored as its key's first version, stored as a change, or
     absorbed as unchanged. The result has the audit columns and ``by`` to group on.
     """
-    key, order = table.hash_key, [LOAD_TIME, table.hashdiff, RECORD_SOURCE, *by]
-    has_key, hashdiff, copies = F.isnotnull(key), F.col(table.hashdiff), F.col("count")
+    key = table.hash_key
+    order = [LOAD_TIME, table.hashdiff, RECORD_SOURCE, *by]
+    has_key = F.isnotnull(key)
+    hashdiff = F.col(table.hashdiff)
+    copies = F.col("count")
     records = staged.withColumn(table.hashdiff, F.when(has_key, hashdiff))
     history = Ordered.of(records.groupBy(key, *order).count(), [key], order, keyed_like=records)
 
@@ -27,7 +30,8 @@ def load_outcomes(staged: DataFrame, table: Satellite, by: Sequence[str] = ()) -
         return F.when(has_key & condition, 1).otherwise(0).cast("bigint")
 
     no_key = F.when(has_key, 0).otherwise(copies)
-    first, changed = one_if(F.isnull("_before")), one_if(F.col("_before") != hashdiff)
+    first = one_if(F.isnull("_before"))
+    changed = one_if(F.col("_before") != hashdiff)
     counts = (copies, no_key, first, changed, copies - no_key - first - changed)
     return history.add(_before=previous(hashdiff)).rows.select(
         LOAD_TIME,
@@ -43,7 +47,8 @@ def version_lineage(staged: DataFrame, table: Satellite, origin: Sequence[str])
     A version's ``deliveries`` are the records from its own up to the key's next change, and
     ``last_seen`` is their latest load time. The ``origin`` columns are those of the earliest.
     """
-    key, order = table.hash_key, [LOAD_TIME, table.hashdiff]
+    key = table.hash_key
+    order = [LOAD_TIME, table.hashdiff]
     records = require_keys(staged, [key])
     copies = records.groupBy(key, *order).agg(
         F.count("*").alias("_copies"), F.min(F.struct(LOAD_TIME, *origin)).alias("_origin")

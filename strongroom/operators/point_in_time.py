@@ -61,7 +61,8 @@ def state_as_of(
 
 def restatements(old: DataFrame, new: DataFrame, table: Satellite) -> DataFrame:
     """The keys and days of the ``new`` point-in-time table whose pointer was another in ``old``."""
-    grain, pointer = [table.hash_key, AS_OF], F.col(f"{table.name}_ldts")
+    grain = [table.hash_key, AS_OF]
+    pointer = F.col(f"{table.name}_ldts")
     both = old.select(*grain, pointer.alias("old_ldts")).join(
         new.select(*grain, pointer.alias("new_ldts")), grain, "right"
     )

@@ -49,7 +49,9 @@ def satellite(staged: DataFrame, table: Satellite, stored: DataFrame | None = No
     A key's records are ordered by load time, fingerprint, record source and payload, and the first
     is compared with the key's latest stored row. So A, A, B, A stores A, B, A.
     """
-    key, order, ties = [table.hash_key], [LOAD_TIME, table.hashdiff], _tie_breakers(table)
+    key = [table.hash_key]
+    order = [LOAD_TIME, table.hashdiff]
+    ties = _tie_breakers(table)
     records = keyed_records(staged, table).select(*satellite_columns(table))
     latest = None if stored is None else _latest_stored(narrowed_to(stored, records, key), table)
     hot = HotKeys.find(records, key)

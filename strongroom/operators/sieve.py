@@ -26,7 +26,8 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     if is_small(stored) or input_bytes(stored) < _WORTHWHILE_SIZE_RATIO * input_bytes(batch):
         return stored
     digest = F.xxhash64(*keys)
-    word, mask = F.pmod(digest, _WORDS), _mask(digest)
+    word = F.pmod(digest, _WORDS)
+    mask = _mask(digest)
     bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     may_be_in_batch = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
     return stored.join(F.broadcast(bloom), may_be_in_batch, "left_semi")

@@ -125,5 +125,6 @@ def lookup(
     hot = HotKeys.find(many if keyed_like is None else keyed_like, keys)
     if hot is None:
         return many.join(one, list(keys), how)
-    spread, copied = hot.salted(many, copies=False), hot.salted(one, copies=True)
+    spread = hot.salted(many, copies=False)
+    copied = hot.salted(one, copies=True)
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

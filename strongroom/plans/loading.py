@@ -85,7 +85,8 @@ def pin_hashing(run: Run, table: VaultTable, config: HashConfig) -> None:
 
 def catch_up(run: Run, table: BusinessSatellite) -> DataFrame:
     """Append the late versions that a business satellite's high-water mark skipped; return them."""
-    versions, stored = run.after.read(table.source.name), run.after.read(table.name)
+    versions = run.after.read(table.source.name)
+    stored = run.after.read(table.name)
     return run.append(table.name, skipped_versions(versions, table, stored), BUSINESS_VAULT_LAYER)
 
 

@@ -54,7 +54,8 @@ def warehouse_build_from_tables(
 
     While the sources stay the same, only the spine and the point-in-time table grow.
     """
-    location, parts = location or scratch_folder(spark).path, {}
+    location = location or scratch_folder(spark).path
+    parts = {}
     for clock in clocks:
         build = build_warehouse(TableFeed(spark, data_dir), clock, location)
         run_no = build.warehouse.snapshot.run_no
@@ -92,7 +93,8 @@ def vault_backfill_late_customers(
     orphan links into fact rows although the first half of the orders is not loaded again.
     """
     feed = TableFeed(spark, data_dir)
-    customers, orders = feed.table("source_customer"), feed.table("source_orders")
+    customers = feed.table("source_customer")
+    orders = feed.table("source_orders")
     early = first_n(customers, "c_custkey", early_customers)
     lower = first_n(orders, "o_orderkey", (orders.count() + 1) // 2)
     upper = beyond(orders, "o_orderkey", lower)
@@ -155,7 +157,8 @@ def _times(rows: DataFrame) -> DataFrame:
 
 
 def _backfill_measures(warehouse: StoredWarehouse) -> dict[str, DataFrame]:
-    links, customers = warehouse[LINK_CUSTOMER_ORDER], warehouse[HUB_CUSTOMER]
+    links = warehouse[LINK_CUSTOMER_ORDER]
+    customers = warehouse[HUB_CUSTOMER]
     return {
         "hub_customer_rows": customers,
         "hub_order_rows": warehouse[HUB_ORDER],

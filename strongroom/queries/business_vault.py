@@ -118,8 +118,11 @@ def pit_restatements(
     before and after the run for just those customers.
     """
     store = scheduled_store(spark, data_dir, [SAT_CUSTOMER], schedule)
-    last, name, key = store.snapshot(), SAT_CUSTOMER.name, SAT_CUSTOMER.hash_key
-    old, new = store.snapshot(last.run_no - 1).read(name), last.read(name)
+    last = store.snapshot()
+    name = SAT_CUSTOMER.name
+    key = SAT_CUSTOMER.hash_key
+    old = store.snapshot(last.run_no - 1).read(name)
+    new = last.read(name)
     closed_day = schedule[-2].date() - timedelta(days=1)
     past = Spine.covering(new, today).between(date.min, closed_day)
     late = last.appended(name, [last.run_no]).where(past.day_of(LOAD_TIME) < past.days)
@@ -128,7 +131,8 @@ def pit_restatements(
     def pit(versions: DataFrame, spine: Spine) -> DataFrame:
         return point_in_time(affected, {name: versions}, key, spine)
 
-    before, after = pit(old, Spine.covering(old, closed_day)), pit(new, past)
+    before = pit(old, Spine.covering(old, closed_day))
+    after = pit(new, past)
     return with_hex_hashes(restatements(before, after, SAT_CUSTOMER))
 
 

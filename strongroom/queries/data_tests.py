@@ -41,7 +41,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records that a null hash key keeps out of the vault, with their file and row."""
-    feed, link = LandingFeed(spark, data_dir), LINK_CUSTOMER_ORDER
+    feed = LandingFeed(spark, data_dir)
+    link = LINK_CUSTOMER_ORDER
     keyless = {
         "stage_customer": quality.not_null(feed.staged_customers(), HUB_CUSTOMER.hash_key),
         "stage_orders": quality.not_null(feed.staged_orders(), *link.foreign_keys, link.hash_key),
@@ -53,7 +54,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links whose customer or order is in no hub, and the customers of unknown nations."""
     warehouse = landed_warehouse(spark, data_dir)
-    links, link_key = warehouse.scannable(LINK_CUSTOMER_ORDER), LINK_CUSTOMER_ORDER.hash_key
+    links = warehouse.scannable(LINK_CUSTOMER_ORDER)
+    link_key = LINK_CUSTOMER_ORDER.hash_key
     customers = warehouse.bv_sat_customer().select("customer_hk", "c_nationkey", LOAD_TIME)
 
     def orphans(child: DataFrame, own_key: str, column: str, parent: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from strongroom.sales.tables import HUB_CUSTOMER, HUB_ORDER, LINK_CUSTOMER_ORDER
 def approx_vault_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated keys of both hubs and the link, per day and in all, straight from landing."""
     feed = LandingFeed(spark, data_dir)
-    customers, orders = feed.staged_customers(), feed.staged_orders()
+    customers = feed.staged_customers()
+    orders = feed.staged_orders()
 
     def daily_keys(staged: DataFrame, table: Hub | Link) -> DataFrame:
         day = F.col(LOAD_TIME).cast("date").alias("load_day")
@@ -43,7 +44,8 @@ def approx_price_quantiles(
 def approx_hot_keys(spark: SparkSession, data_dir: str, *, share: float = 0.002) -> DataFrame:
     """The business keys that hold at least ``share`` of the landed rows and would skew a load."""
     feed = LandingFeed(spark, data_dir)
-    customers, orders = feed.customers(), feed.orders()
+    customers = feed.customers()
+    orders = feed.orders()
     columns = {"c_custkey": customers, "o_custkey": orders, "o_orderkey": orders}
     values = {name: rows.select(F.col(name).alias("key_value")) for name, rows in columns.items()}
     keys = labelled_union("key_column", values)

@@ -71,7 +71,8 @@ def load_outcome_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, day and sender: the rows dropped, stored as first or changed, and absorbed."""
     feed = LandingFeed(spark, data_dir)
     outcomes = {name: load_outcomes(feed.stage_of(t), t) for name, t in _SATELLITES.items()}
-    day, sender = F.col(LOAD_TIME).cast("date"), F.col(RECORD_SOURCE)
+    day = F.col(LOAD_TIME).cast("date")
+    sender = F.col(RECORD_SOURCE)
     return (
         labelled_union("feed", outcomes)
         .groupBy("feed", day.alias("load_day"), sender.alias("rsrc"))
@@ -92,5 +93,6 @@ def landing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         name: anomalies.file_profiles(feed.stage_of(table), table)
         for name, table in _SATELLITES.items()
     }
-    files, sender = materialize(labelled_union("feed", profiles)), ["feed", "rsrc"]
+    files = materialize(labelled_union("feed", profiles))
+    sender = ["feed", "rsrc"]
     return anomalies.score_files(files, anomalies.learn_norms(files, sender), sender)

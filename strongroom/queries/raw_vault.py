@@ -104,9 +104,11 @@ def sat_replay_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is appended. An empty result means that the filter can safely be turned off.
     """
-    warehouse, repeats = landed_warehouse(spark, data_dir), {}
+    warehouse = landed_warehouse(spark, data_dir)
+    repeats = {}
     for table in (SAT_CUSTOMER, SAT_ORDER):
-        staged, stored = warehouse.feed.stage_of(table), warehouse.scannable(table)
+        staged = warehouse.feed.stage_of(table)
+        stored = warehouse.scannable(table)
         again = satellite(staged, replace(table, source_filter=False), stored)
         repeats[table.name] = identities(again, table)
     return with_hex_hashes(labelled_union("relation", repeats))

@@ -54,7 +54,8 @@ def reconcile_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     A key is ``gone_from_source``, ``awaiting_export`` beyond the highest landed key, or
     ``never_landed`` below it, where no keyset export will ever pick it up.
     """
-    warehouse, key = landed_warehouse(spark, data_dir), F.col("o_orderkey")
+    warehouse = landed_warehouse(spark, data_dir)
+    key = F.col("o_orderkey")
     sides = {"hub": warehouse[HUB_ORDER], "source": warehouse.feed.table("source_orders")}
     mark = warehouse.feed.table("landing_orders").agg(F.max(key)).scalar()
     finding = F.when(F.col("side") == "hub", "gone_from_source").when(key < mark, "never_landed")

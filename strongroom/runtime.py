@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.filesystem import ScratchFolder
 
+MEGABYTE = 2**20
 SLICE_ROWS_SETTING = "spark.strongroom.sliceRows"
 _DEFAULT_SLICE_ROWS = 50_000
 _STORED_BYTES_PER_ROW = 160
-_NARROW_SCAN_BYTES = range(2**19, 2**23)
-_NARROW_SCAN_TASKS = 16
+_MAX_SPREAD_TASKS = 32
 _MAX_PARALLEL_ACTIONS = 16
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -43,16 +43,16 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= slice_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
-def on_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
-    """Spread an input that Spark would scan in a task or two, ahead of costly work on each row.
+def on_all_cores(rows: DataFrame, below_bytes: int = 8 * MEGABYTE) -> DataFrame:
+    """Spread an input that Spark would scan in a few tasks, ahead of costly work on each row.
 
-    Parquet packs rows so tightly that parsing and hashing a few megabytes keeps one core busy for
+    Parquet packs rows so tightly that parsing or hashing a few megabytes keeps one core busy for
     seconds. Larger inputs, which scan in parallel anyway, tiny ones and streams are left alone.
     """
-    if rows.isStreaming or input_bytes(rows) not in _NARROW_SCAN_BYTES:
+    if rows.isStreaming or not MEGABYTE // 2 < input_bytes(rows) < below_bytes:
         return rows
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _NARROW_SCAN_TASKS)
-    return rows.repartition(tasks, spread_by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, _MAX_SPREAD_TASKS))
 
 
 def scratch_folder(spark: SparkSession) -> ScratchFolder:

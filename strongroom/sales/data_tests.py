@@ -35,7 +35,8 @@ def data_tests(warehouse: Warehouse) -> Iterator[DataTest]:
     tiers = warehouse[BV_SAT_ORDER]
     yield DataTest(BV_SAT_ORDER.name, WHOLE_ROW, "tier1_rule", tier_1_violations(tiers))
 
-    pit, customers = warehouse["pit_customer"], warehouse[HUB_CUSTOMER]
+    pit = warehouse["pit_customer"]
+    customers = warehouse[HUB_CUSTOMER]
     repeated_days = quality.unique_combination(pit, [HUB_CUSTOMER.hash_key, AS_OF])
     pointer = f"{SAT_CUSTOMER.name}_pk"
     yield from key_tests("as_of_dates", warehouse["as_of_dates"], AS_OF)

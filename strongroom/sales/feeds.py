@@ -15,7 +15,7 @@ from strongroom.functions.instants import as_utc, during
 from strongroom.model import LOAD_TIME, RECORD_SOURCE, VaultTable
 from strongroom.operators.staging import conform, stage_for, unpack_json, with_audit
 from strongroom.plans.loading import Offer
-from strongroom.runtime import on_all_cores, reusable
+from strongroom.runtime import MEGABYTE, on_all_cores, reusable
 from strongroom.sales.schemas import CUSTOMER, INPUTS, ORDER
 from strongroom.sales.tables import CUSTOMER_TABLES, HUB_CUSTOMER, ORDER_TABLES, VAULT_TABLES
 from strongroom.sources.tables import as_declared, read_table
@@ -106,10 +106,11 @@ class LandingFeed(Feed):
     name = "landing"
 
     def customers(self) -> DataFrame:
-        return typed_customers(on_all_cores(self.table("landing_customer"), "file_row_seq"))
+        landed = on_all_cores(self.table("landing_customer"), below_bytes=64 * MEGABYTE)
+        return typed_customers(landed)
 
     def orders(self) -> DataFrame:
-        return typed_orders(on_all_cores(self.table("landing_orders"), "file_row_seq"))
+        return typed_orders(on_all_cores(self.table("landing_orders")))
 
     def visible(self, since: datetime | None = None, until: datetime | None = None) -> Self:
         """Only the rows that became readable at or after ``since`` and before ``until``."""
@@ -130,12 +131,10 @@ class TableFeed(Feed):
     name = "tables"
 
     def customers(self) -> DataFrame:
-        rows = on_all_cores(self.table("source_customer"), "c_custkey")
-        return with_audit(rows, CUSTOMER_SOURCE, self.clock)
+        return with_audit(on_all_cores(self.table("source_customer")), CUSTOMER_SOURCE, self.clock)
 
     def orders(self) -> DataFrame:
-        rows = on_all_cores(self.table("source_orders"), "o_orderkey")
-        return with_audit(rows, ORDER_SOURCE, self.clock)
+        return with_audit(on_all_cores(self.table("source_orders")), ORDER_SOURCE, self.clock)
 
     def conforming(self, **tables: DataFrame) -> Self:
         """Like ``using``, for tables whose types differ from the declared ones or lack columns."""

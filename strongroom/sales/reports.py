@@ -49,7 +49,9 @@ def orders_by_region_tier_daily(warehouse: Warehouse) -> DataFrame:
     Counts move only when an order changes tier or a customer changes nation, so they are followed
     from change to change. Only the finished totals are repeated for each day.
     """
-    spine, orders, period = warehouse.spine, F.col("cnt_orders"), [FROM_DAY, TO_DAY]
+    spine = warehouse.spine
+    orders = F.col("cnt_orders")
+    period = [FROM_DAY, TO_DAY]
     tiers = spine.periods(warehouse[BV_SAT_ORDER], SAT_ORDER.hash_key, SAT_ORDER.hashdiff)
     tiered = overlaps(
         spine.from_then_on(warehouse[LINK_CUSTOMER_ORDER], LOAD_TIME),
@@ -66,7 +68,8 @@ def orders_by_region_tier_daily(warehouse: Warehouse) -> DataFrame:
 
 def segment_balances_daily(warehouse: Warehouse) -> DataFrame:
     """Customers and their total balance by region and market segment at the end of every day."""
-    spine, groups = warehouse.spine, ["region_name", "segment"]
+    spine = warehouse.spine
+    groups = ["region_name", "segment"]
     periods = _customer_periods(warehouse).withColumn("segment", normalized("c_mktsegment"))
     measures = {
         "customer_count": F.lit(1),
@@ -82,7 +85,8 @@ def segment_balances_daily(warehouse: Warehouse) -> DataFrame:
 
 def orphan_backlog_daily(warehouse: Warehouse) -> DataFrame:
     """For every day: the links so far, and those among them that still lack their customer."""
-    links, customers = warehouse[LINK_CUSTOMER_ORDER], warehouse[HUB_CUSTOMER]
+    links = warehouse[LINK_CUSTOMER_ORDER]
+    customers = warehouse[HUB_CUSTOMER]
     backlog = orphan_backlog(links, customers, HUB_CUSTOMER.hash_key, warehouse.spine)
     return backlog.withColumnRenamed("missing_keys", "missing_customers")
 
@@ -137,7 +141,8 @@ def tier_transitions_daily(warehouse: Warehouse) -> DataFrame:
 
 def price_rounding_loss(warehouse: Warehouse, source_orders: DataFrame) -> DataFrame:
     """What landing in whole units did to the prices and tiers of otherwise unchanged orders."""
-    landed, exact = F.col("o_totalprice"), F.col("exact_price")
+    landed = F.col("o_totalprice")
+    exact = F.col("exact_price")
     prices = source_orders.select("o_orderkey", "o_totalprice").toDF("order_id", "exact_price")
     difference = _as_total(landed - exact)
     return (

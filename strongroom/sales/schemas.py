@@ -7,7 +7,9 @@ def _schema(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
 
 
-_KEY, _TEXT, _TIME = T.LongType(), T.StringType(), T.TimestampNTZType()
+_KEY = T.LongType()
+_TEXT = T.StringType()
+_TIME = T.TimestampNTZType()
 _MONEY = T.DecimalType(12, 2)
 
 CUSTOMER = _schema(

@@ -103,7 +103,8 @@ def land_folder(
 
     ``arrivals`` is as for ``land_lines``.
     """
-    spark, ledger = run.spark, run.after.find(table.ledger)
+    spark = run.spark
+    ledger = run.after.find(table.ledger)
     if ledger is None:
         land_lines(run, read_lines(spark.read, folder), table, arrivals)
         return
@@ -134,7 +135,8 @@ def land_lines(
         placed = parsed.join(blocks, ["path", "block"]).withColumns(
             {"rsrc": F.lit(table.record_source), "file_row_seq": F.col("_line") + F.col("_shift")}
         )
-        good, bad = placed.where(F.isnull("reason")), placed.where(F.isnotnull("reason"))
+        good = placed.where(F.isnull("reason"))
+        bad = placed.where(F.isnotnull("reason"))
         _append_all(
             run,
             {

@@ -165,7 +165,8 @@ class Run:
         ``merge`` is given stored and new rows together and returns one row per key. Only the files
         that hold one of the keys are rewritten; files are cut by key range to keep those few.
         """
-        state, untouched = self.after.tables.get(name), []
+        state = self.after.tables.get(name)
+        untouched = []
         with scratch_scope():
             offered = materialize(rows if state is None else _matching(name, rows, state))
             if state is not None:
@@ -176,7 +177,8 @@ class Run:
 
     def compact(self, name: str, since_run: int = 1) -> None:
         """Rewrite the appends from a run on as well-sized files; rows keep their run number."""
-        state, part = self.after.tables[name], self._new_part()
+        state = self.after.tables[name]
+        part = self._new_part()
         older = [old for old in state.parts if old < _padded(since_run)]
         recent = [new for new in state.parts if new > _padded(since_run)]
         rows = self.after.read_parts(name, recent, with_run_no=True)

@@ -48,7 +48,8 @@ def stream_monitor(
     ``feeds`` gives each feed's typed stream and its key column. A row is delayed if its
     ``visible_at`` is more than ``delayed_after`` past its load time; it still counts in its hour.
     """
-    groups, counts = ["feed", "rsrc", "load_hour"], ["row_count", "no_key_rows", "delayed_rows"]
+    groups = ["feed", "rsrc", "load_hour"]
+    counts = ["row_count", "no_key_rows", "delayed_rows"]
     loaded = F.col(LOAD_TIME)
     deadline = loaded + F.make_dt_interval(secs=F.lit(delayed_after.total_seconds()))
 

@@ -51,7 +51,8 @@ def stream_fact(offers: Sequence[Offer], link: Link, name: str, sink: StoreSink)
         candidates = new_links.withColumn(RUN_NO, F.lit(run.number))
         if waiting in run.before.tables:
             candidates = candidates.unionByName(run.before.read(waiting, with_run_no=True))
-        resolved, is_complete = candidates, F.lit(True)
+        resolved = candidates
+        is_complete = F.lit(True)
         for hub, arrival in arrivals.items():
             members = run.after.read(hub.name, with_run_no=True).drop(LOAD_TIME, RECORD_SOURCE)
             members = members.toDF(hub.hash_key, *hub.business_key, arrival)
@@ -93,7 +94,9 @@ def stream_link_counts(
             run.spark,
             (partial(_record_moves, run, name, g, appended[g.satellite.name]) for g in groupings),
         )
-        columns, table, change = list(link.foreign_keys), link.name, appended[link.name]
+        columns = list(link.foreign_keys)
+        table = link.name
+        change = appended[link.name]
         for grouping, moved in zip(groupings, moves, strict=True):
             key = grouping.satellite.hash_key
             labels = run.after.read(_labels_table(name, grouping))
@@ -111,8 +114,10 @@ def stream_link_counts(
 
 def _record_moves(run: Run, name: str, grouping: Grouping, versions: DataFrame) -> DataFrame:
     """Append +1 for the labels that keys have gained and -1 for those they have lost."""
-    table, satellite = _labels_table(name, grouping), grouping.satellite
-    key, columns = satellite.hash_key, [satellite.hash_key, *grouping.columns]
+    table = _labels_table(name, grouping)
+    satellite = grouping.satellite
+    key = satellite.hash_key
+    columns = [satellite.hash_key, *grouping.columns]
     latest = grouping.label(current(versions, key, satellite.hashdiff))
     moves = latest.select(*columns, F.lit(1).alias(COUNT))
     if (before := run.before.find(table)) is not None:

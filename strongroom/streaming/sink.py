@@ -37,7 +37,8 @@ class StoreSink:
 
         def apply_once(delivery: DataFrame, number: int) -> None:
             query = self.store.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-            run, last_delivery = self.store.begin(), f"last delivery of stream {query}"
+            run = self.store.begin()
+            last_delivery = f"last delivery of stream {query}"
             if run.before.notes.get(last_delivery, -1) < number:
                 with scratch_scope():
                     apply(run, delivery)

@@ -10,6 +10,8 @@ from strongroom.session import session_builder
 from strongroom.sources.store import Store
 from tests.support import settings
 
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> SparkSession:
@@ -18,6 +20,8 @@ def spark() -> SparkSession:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Tests run thousands of tiny jobs, too short for the optimizing compiler to pay off.
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
