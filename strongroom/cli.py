@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.operators.quality import DataQualityError
 from strongroom.queries.landing import source_freshness
 from strongroom.sales.build import build_warehouse
-from strongroom.sales.deliveries import CUSTOMER_LANDING, ORDER_LANDING, load_deliveries
+from strongroom.sales.deliveries import (
+    CUSTOMER_LANDING,
+    ORDER_LANDING,
+    load_deliveries,
+    with_own_landing,
+)
 from strongroom.sales.feeds import LandingFeed, TableFeed
 from strongroom.sales.reports import orders_by_region_tier
 from strongroom.sales.warehouse import StoredWarehouse
@@ -22,7 +27,7 @@ _SHOWN_ROWS = 1000
 
 def build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a feed, rebuild the derived tables and run the data tests."""
-    feed = _FEEDS[options.feed](spark, options.inputs)
+    feed = with_own_landing(_FEEDS[options.feed](spark, options.inputs), options.location)
     result = build_warehouse(feed, options.clock, options.location)
     _show(result.test_results.orderBy("passed", "relation", "column_name", "test_name"))
     result.raise_if_failed()

@@ -4,8 +4,6 @@ There is no header. Double quotes may enclose a field and are doubled inside it,
 ordinary character, spaces belong to the field, and an empty field is null whether quoted or not.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +24,15 @@ def has_fields(line: Column, count: int) -> Column:
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
 
 
-def field_texts(line: Column, names: Sequence[str]) -> Column:
-    """A struct with the text of each field of the line."""
-    return F.from_csv(line, ", ".join(f"`{name}` string" for name in names), CSV_DIALECT)
+def split_fields(line: Column) -> Column:
+    """The fields of a line as they are written, quotes included.
+
+    ``from_csv`` will not do: it ends a line at U+FFFF, and then misreads the row after it too.
+    """
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+
+
+def field_text(field: Column) -> Column:
+    """A field's content without its quotes; null if it is empty."""
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)

@@ -11,9 +11,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from strongroom.runtime import in_parallel
+from strongroom.runtime import in_parallel, is_small
 
+# Few rows have many local optima, and trying more starts on them costs little.
 _KMEANS_STARTS = 3
+_KMEANS_STARTS_IF_SMALL = 8
 _KMEANS_MAX_STEPS = 50
 # In standard deviations. Centres that move less than this hardly reassign a row.
 _KMEANS_TOLERANCE = 0.01
@@ -44,7 +46,8 @@ def with_clusters(rows: DataFrame, features: Sequence[Column], k: int, name: str
         maxIter=_KMEANS_MAX_STEPS,
         tol=_KMEANS_TOLERANCE,
     )
-    starts = (partial(kmeans(seed=seed).fit, located) for seed in range(_KMEANS_STARTS))
+    seeds = range(_KMEANS_STARTS_IF_SMALL if is_small(rows) else _KMEANS_STARTS)
+    starts = (partial(kmeans(seed=seed).fit, located) for seed in seeds)
     best = min(in_parallel(rows.sparkSession, starts), key=lambda model: model.summary.trainingCost)
     return best.transform(located).drop("_point")
 

@@ -63,7 +63,8 @@ def restatements(old: DataFrame, new: DataFrame, table: Satellite) -> DataFrame:
     """The keys and days of the ``new`` point-in-time table whose pointer was another in ``old``."""
     grain = [table.hash_key, AS_OF]
     pointer = F.col(f"{table.name}_ldts")
-    both = old.select(*grain, pointer.alias("old_ldts")).join(
-        new.select(*grain, pointer.alias("new_ldts")), grain, "right"
-    )
+    before = old.select(*grain, pointer.alias("old_ldts"))
+    after = new.select(*grain, pointer.alias("new_ldts"))
+    # Spark's size estimates overlook the expansion to days, so it must not choose to broadcast.
+    both = before.hint("merge").join(after, grain, "right")
     return both.where(~F.col("old_ldts").eqNullSafe(F.col("new_ldts")))

@@ -12,18 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.bits import bit_at
-from strongroom.runtime import input_bytes, is_small
+from strongroom.runtime import is_small
 
 # The filter is a table of at most this many 64-bit words, with all bits of a key in one word. It
-# lets 1% of the other keys through at 20 million keys and gets less selective beyond that.
+# lets about 1% of the other keys through at four keys per word, and about half at thirty-two.
 _WORDS = 2**22
+_MOST_KEYS = 32 * _WORDS
 _BITS_PER_KEY = 3
 _WORTHWHILE_SIZE_RATIO = 4
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key may be in ``batch``; all of them unless it is much smaller."""
-    if is_small(stored) or input_bytes(stored) < _WORTHWHILE_SIZE_RATIO * input_bytes(batch):
+    """The stored rows whose key may be in ``batch``; all of them where a filter would not pay."""
+    if is_small(stored):
+        return stored
+    batch_rows = batch.count()
+    if batch_rows > _MOST_KEYS or stored.count() < _WORTHWHILE_SIZE_RATIO * batch_rows:
         return stored
     digest = F.xxhash64(*keys)
     word = F.pmod(digest, _WORDS)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.filesystem import ScratchFolder
 
-MEGABYTE = 2**20
 SLICE_ROWS_SETTING = "spark.strongroom.sliceRows"
 _DEFAULT_SLICE_ROWS = 50_000
 _STORED_BYTES_PER_ROW = 160
+_MEGABYTE = 2**20
 _MAX_SPREAD_TASKS = 32
 _MAX_PARALLEL_ACTIONS = 16
 
@@ -32,24 +32,18 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest table that ``rows`` reads; huge when Spark cannot tell."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
-
-
 def is_small(rows: DataFrame) -> bool:
     """Whether the input is only a few slices in all, so that no key can overload a task."""
-    return input_bytes(rows) <= slice_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return _input_bytes(rows) <= slice_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
-def on_all_cores(rows: DataFrame, below_bytes: int = 8 * MEGABYTE) -> DataFrame:
+def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread an input that Spark would scan in a few tasks, ahead of costly work on each row.
 
-    Parquet packs rows so tightly that parsing or hashing a few megabytes keeps one core busy for
+    Parquet packs rows so tightly that parsing a few megabytes of JSON keeps one core busy for
     seconds. Larger inputs, which scan in parallel anyway, tiny ones and streams are left alone.
     """
-    if rows.isStreaming or not MEGABYTE // 2 < input_bytes(rows) < below_bytes:
+    if rows.isStreaming or not _MEGABYTE < _input_bytes(rows) < 64 * _MEGABYTE:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(min(cores, _MAX_SPREAD_TASKS))
@@ -103,3 +97,9 @@ def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> l
     with ThreadPoolExecutor(_MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The stored size of the largest table that ``rows`` reads; huge when Spark cannot tell."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))

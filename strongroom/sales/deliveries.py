@@ -10,11 +10,18 @@ from strongroom.operators.marts import EFFECTIVE_TIME
 from strongroom.operators.skew import lookup
 from strongroom.runtime import in_parallel, reusable
 from strongroom.sales.build import feed_store, load_feed
-from strongroom.sales.feeds import CUSTOMER_SOURCE, ORDER_SOURCE, LandingFeed
+from strongroom.sales.feeds import CUSTOMER_SOURCE, ORDER_SOURCE, Feed, LandingFeed
 from strongroom.sales.schemas import LANDED_ORDER
 from strongroom.sales.tables import TIER
 from strongroom.sales.warehouse import StoredWarehouse
-from strongroom.sources.files import LandingTable, adopt, csv_lines, json_lines, land_folder
+from strongroom.sources.files import (
+    LandingTable,
+    adopt,
+    csv_lines,
+    json_lines,
+    land_folder,
+    rows_to_load,
+)
 
 CUSTOMER_LANDING = LandingTable("landing_customer", CUSTOMER_SOURCE, json_lines("raw_json"))
 ORDER_LANDING = LandingTable("landing_orders", ORDER_SOURCE, csv_lines(LANDED_ORDER))
@@ -36,20 +43,29 @@ def load_deliveries(
     feed: LandingFeed,
     location: str,
     folders: Mapping[LandingTable, str],
-    arrivals: DataFrame | None = None,
+    arrivals: Mapping[LandingTable, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """Land the new files in each table's folder, extend the vault, and return the published views.
 
     ``feed`` supplies the lookups and settings; the landing tables are the store's own. Landing and
-    loading are one run, so no file is ever landed without being loaded.
+    loading are one run, so no file is ever landed without being loaded. ``arrivals`` gives the
+    delivery log of each table that has one.
     """
+    logs = arrivals or {}
     with feed_store(feed, location).run() as run:
-        landings = (partial(land_folder, run, path, t, arrivals) for t, path in folders.items())
+        landings = (partial(land_folder, run, path, t, logs.get(t)) for t, path in folders.items())
         in_parallel(run.spark, landings)
-        load_feed(run, feed.using(**{t.name: run.after.read(t.name) for t in LANDING_TABLES}))
+        load_feed(run, feed.using(**{t.name: rows_to_load(run, t) for t in LANDING_TABLES}))
     return StoredWarehouse(run.after).publish(f"{feed.name}_")
 
 
+def with_own_landing(feed: Feed, location: str) -> Feed:
+    """The feed, reading whichever landing tables its store keeps itself from there."""
+    stored = feed_store(feed, location).snapshot()
+    kept = [table.name for table in LANDING_TABLES if table.name in stored.tables]
+    return feed.using(**{name: stored.read(name) for name in kept})
+
+
 def order_star(views: Mapping[str, DataFrame]) -> DataFrame:
     """Each row of the published fact with its customer's and its order's main attributes."""
     customers = views["dim_customer"].select(

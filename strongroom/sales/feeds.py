@@ -15,7 +15,7 @@ from strongroom.functions.instants import as_utc, during
 from strongroom.model import LOAD_TIME, RECORD_SOURCE, VaultTable
 from strongroom.operators.staging import conform, stage_for, unpack_json, with_audit
 from strongroom.plans.loading import Offer
-from strongroom.runtime import MEGABYTE, on_all_cores, reusable
+from strongroom.runtime import on_all_cores, reusable
 from strongroom.sales.schemas import CUSTOMER, INPUTS, ORDER
 from strongroom.sales.tables import CUSTOMER_TABLES, HUB_CUSTOMER, ORDER_TABLES, VAULT_TABLES
 from strongroom.sources.tables import as_declared, read_table
@@ -76,13 +76,15 @@ class Feed(ABC):
         """Order records with their declared types and audit columns."""
 
     def staged_customers(self) -> DataFrame:
+        """Customer records with their hashes, for a reader that passes over them once."""
         return stage_for(self.customers(), CUSTOMER_TABLES, self.hashing)
 
     def staged_orders(self) -> DataFrame:
+        """Order records with their hashes, for a reader that passes over them once."""
         return stage_for(self.orders(), ORDER_TABLES, self.hashing)
 
     def stage_of(self, table: VaultTable) -> DataFrame:
-        """The stage that feeds a vault table, shared among all tables that it feeds."""
+        """The staged records that feed a vault table, prepared to be read by several loaders."""
         return self._customer_stage if _is_fed_by_customers(table) else self._order_stage
 
     def offers(self, tables: Sequence[VaultTable] = VAULT_TABLES) -> list[Offer]:
@@ -106,11 +108,10 @@ class LandingFeed(Feed):
     name = "landing"
 
     def customers(self) -> DataFrame:
-        landed = on_all_cores(self.table("landing_customer"), below_bytes=64 * MEGABYTE)
-        return typed_customers(landed)
+        return typed_customers(on_all_cores(self.table("landing_customer")))
 
     def orders(self) -> DataFrame:
-        return typed_orders(on_all_cores(self.table("landing_orders")))
+        return typed_orders(self.table("landing_orders"))
 
     def visible(self, since: datetime | None = None, until: datetime | None = None) -> Self:
         """Only the rows that became readable at or after ``since`` and before ``until``."""
@@ -131,10 +132,10 @@ class TableFeed(Feed):
     name = "tables"
 
     def customers(self) -> DataFrame:
-        return with_audit(on_all_cores(self.table("source_customer")), CUSTOMER_SOURCE, self.clock)
+        return with_audit(self.table("source_customer"), CUSTOMER_SOURCE, self.clock)
 
     def orders(self) -> DataFrame:
-        return with_audit(on_all_cores(self.table("source_orders")), ORDER_SOURCE, self.clock)
+        return with_audit(self.table("source_orders"), ORDER_SOURCE, self.clock)
 
     def conforming(self, **tables: DataFrame) -> Self:
         """Like ``using``, for tables whose types differ from the declared ones or lack columns."""

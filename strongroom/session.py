@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A build compiles several hundred stages, and every later run or delivery needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every start of a stream gets a class loader of its own and compiles afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

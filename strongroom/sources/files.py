@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from strongroom.functions.csv_records import field_texts, has_fields
-from strongroom.functions.instants import utc_instant
+from strongroom.functions.csv_records import field_text, has_fields, split_fields
+from strongroom.functions.instants import instant, utc_instant
 from strongroom.functions.json_records import is_object
 from strongroom.functions.text_values import plain_value
 from strongroom.operators.relations import evaluated_once
@@ -71,12 +71,12 @@ def csv_lines(schema: T.StructType) -> LineFormat:
         reason = F.when(line == "", "empty_line")
         reason = reason.when(~has_fields(line, len(schema)), "wrong_field_count")
         values = []
-        for field in schema:
-            text = F.col("_fields")[field.name]
+        for index, field in enumerate(schema):
+            text = field_text(F.get("_fields", index))
             values.append(plain_value(text, field.dataType).alias(field.name))
             is_unreadable = text.isNotNull() & F.col("record")[field.name].isNull()
             reason = reason.when(is_unreadable, f"bad_value:{field.name}")
-        split = evaluated_once(lines, "_fields", field_texts(line, schema.names))
+        split = evaluated_once(lines, "_fields", split_fields(line))
         typed = evaluated_once(split, "record", F.struct(*values))
         return typed.withColumn("reason", reason).drop("_fields")
 
@@ -152,6 +152,18 @@ def adopt(run: Run, landed: DataFrame, table: LandingTable) -> None:
     _append_all(run, {table.name: landed, table.ledger: _ledger_rows(landed)})
 
 
+def rows_to_load(run: Run, table: LandingTable) -> DataFrame:
+    """The landed rows that can add to a vault which has loaded all that landed before this run.
+
+    Loading them gives exactly what loading the whole table would. An old record that a satellite
+    absorbed as unchanged counts again only if a new record slips in before it, so the scan can skip
+    everything that was loaded earlier than the run's earliest file.
+    """
+    landed = run.after.read(table.name)
+    earliest = run.after.appended(table.ledger, [run.number]).agg(F.min("ldts")).first()[0]
+    return landed.where(F.lit(False) if earliest is None else F.col("ldts") >= instant(earliest))
+
+
 def _new_blocks(
     lines: DataFrame, arrivals: DataFrame | None, ledger: DataFrame | None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from strongroom.cli import main
 from strongroom.operators.quality import DataQualityError
 from strongroom.sales import streams
-from strongroom.sales.build import build_warehouse
+from strongroom.sales.build import build_warehouse, feed_store
 from strongroom.sales.deliveries import (
     CUSTOMER_LANDING,
     load_deliveries,
@@ -85,6 +85,20 @@ def test_delivered_customer_brings_an_older_order_into_the_star(spark, tmp_path)
     assert_rows(star, [(1, day(1), "Birch")])
 
 
+def test_late_delivery_revives_a_record_that_had_looked_unchanged(spark, tmp_path):
+    customers = [landed_customer(7, "Ash", 1), landed_customer(7, "Ash", 3)]
+    feed = feed_of(LandingFeed, spark, landing_orders=[], landing_customer=customers)
+    inbox, location = tmp_path / "inbox", str(tmp_path / "warehouse")
+    inbox.mkdir()
+    (inbox / "day-2").write_text(landed_customer(7, "Birch", 2)[0])
+    log = table("filename string, delivered_at timestamp_ntz", [("day-2", day(2))])
+    take_over_landing(feed, location)
+    load_deliveries(feed, location, {CUSTOMER_LANDING: str(inbox)}, {CUSTOMER_LANDING: log})
+    versions = feed_store(feed, location).read("sat_customer_details")
+    expected = [("Ash", day(1)), ("Birch", day(2)), ("Ash", day(3))]
+    assert_rows(versions.select("c_name", "load_datetime"), expected)
+
+
 @pytest.mark.parametrize(
     ("kind", "columns", "expected"),
     [
@@ -109,7 +123,7 @@ def test_live_table_follows_the_landing_folders(spark, store, tmp_path, kind, co
     assert sorted(rows_of(live.read(), *columns)) == expected
 
 
-def test_commands_deliver_report_and_warn(data_root: Path, tmp_path, capsys):
+def test_commands_deliver_build_report_and_warn(data_root: Path, tmp_path, capsys):
     inputs = ["--inputs", str(data_root / "sf0.001")]
     location = ["--location", str(tmp_path / "warehouse")]
     lines = {"customer": '{"C_CUSTKEY": 7}', "order": "1,7,O,199999.50,2024-03-31,2-HIGH,,0,"}
@@ -119,6 +133,7 @@ def test_commands_deliver_report_and_warn(data_root: Path, tmp_path, capsys):
         (tmp_path / feed / "delivery").write_text(line)
         folders += [f"--{feed}-files", str(tmp_path / feed)]
     main(["deliver", *inputs, *location, *folders])
+    main(["build", *inputs, *location])
     main(["report", *location])
     main(["freshness", *inputs, "--clock", "2024-04-15"])
     shown = capsys.readouterr().out

@@ -80,3 +80,10 @@ def test_null_is_a_group_but_never_a_value():
     rows = table("group string, value bigint", [(None, 5), (None, None), ("empty", None)])
     assert_rows(sketches.quantiles(rows, "group", "value", [50]), [(None, 1, 50, 5)])
     assert_rows(sketches.frequent_values(rows, "group", "value", 0.1), [(None, 5, 1, 1)])
+
+
+def test_growth_counts_a_returning_key_once():
+    rows = table("kind string, day int, key bigint", [("a", 1, 5), ("a", 1, 5), ("a", 3, 5)])
+    more = table(rows.schema, [("a", 3, -1), ("a", 3, None), ("b", 3, 5)])
+    growth = sketches.key_growth(rows.union(more), "kind", "day", "key")
+    assert_rows(growth, [("a", 1, 1, 1), ("a", 3, 2, 2), ("b", 3, 1, 1)])

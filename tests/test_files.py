@@ -19,6 +19,7 @@ CSV_LINES = {
     '"-2","x,""y""\\",-2.50,': (-2, 'x,"y"\\', Decimal(-3), None),
     ',"","",': (None, None, None, None),
     '007,"""",.4,': (7, '"', Decimal(0), None),
+    '3,"\uffff",,': (3, "\uffff", None, None),
     "": "empty_line",
     "KEY,NOTE,PRICE,DAY": "bad_value:key",
     "export interrupted": "wrong_field_count",

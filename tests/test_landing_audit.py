@@ -4,7 +4,9 @@ from pyspark.sql import types as T
 
 from strongroom.operators import anomalies, landing_audit
 from strongroom.operators.staging import stage_for
-from tests.support import COLOURS, RECORD, assert_rows, day, rows_of, table
+from strongroom.queries.definitions import sql_definition
+from strongroom.queries.landing import landing_anomaly_scores
+from tests.support import COLOURS, RECORD, assert_matches_sql, assert_rows, day, rows_of, table
 
 LANDED = (
     "doc string, filename string, file_row_seq bigint, ldts timestamp_ntz, "
@@ -111,3 +113,13 @@ def test_planted_files_stand_out_for_the_right_reason():
     shop_norms = norms.where("rsrc = 'SHOP'")
     strangers = anomalies.score_files(files.where("rsrc = 'DESK'"), shop_norms, ["rsrc"])
     assert set(rows_of(strangers, "anomaly_score", "is_anomalous")) == {(None, True)}
+
+
+def test_every_landed_file_gets_a_score(spark, data_root):
+    folder = data_root / "sf0.01"
+    scores = landing_anomaly_scores(spark, str(folder)).where("anomaly_score >= 0")
+    files = f"""
+        SELECT feed, rsrc, filename, count(*) AS row_count
+        FROM ({sql_definition("landed_rows")}) GROUP BY ALL
+    """
+    assert_matches_sql(scores.select("feed", "rsrc", "filename", "row_count"), files, folder)

@@ -1,5 +1,6 @@
 import random
 from decimal import Decimal
+from itertools import islice
 
 import pytest
 from pyspark.sql import Window
@@ -100,6 +101,25 @@ def test_no_task_holds_a_whole_hot_key_in_a_lookup(spark, events, as_if_large):
         assert largest_task_share(lookup(scattered, names, ["key"])) < 0.12
 
 
+def read_through_a_lost_executor(rows):
+    """Read half of the result, forget all shuffle output, and read the rest from a second try."""
+    reader = rows.toLocalIterator()
+    first_half = list(islice(reader, 1500))
+    environment = rows.sparkSession.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return [*first_half, *reader]
+
+
+def test_salts_and_slices_are_the_same_after_a_lost_executor(spark, events, as_if_large):
+    names = spark.range(600).select(F.col("id").alias("key"), F.col("id").alias("name"))
+    with settings(UNCOALESCED):
+        scattered = events.repartition(32)
+        salted = lookup(scattered, names, ["key"], "left")
+        sliced = Ordered.of(scattered, ["key"], ["time", "id"]).add(n=ordered.position()).rows
+        for rows in (salted, sliced):
+            assert_rows(rows, read_through_a_lost_executor(rows))
+
+
 def test_lookup_refuses_joins_that_would_repeat_rows(events):
     with pytest.raises(ValueError, match="full"):
         lookup(events, events, ["key"], "full")
