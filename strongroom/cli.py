@@ -52,6 +52,7 @@ def freshness(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Failed data tests end the process with status 1."""
     options = _parser().parse_args(arguments)
     try:
         options.command(session_builder().getOrCreate(), options)

@@ -22,13 +22,18 @@ class Hub:
     hash_key: str
     business_key: tuple[str, ...]
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.hash_key, *self.business_key, *AUDIT_COLUMNS)
+
 
 @dataclass(frozen=True)
 class Link:
     """One row per combination of hub keys, as first seen.
 
     The link's own key hashes the hubs' business keys in the order of ``hubs``, unless
-    ``key_order`` lists the same columns in another order.
+    ``key_order`` lists the same columns in another order. Each hub is declared with the column
+    names that the link's own records use, so it may differ from the stored hub in all but its name.
     """
 
     name: str
@@ -52,6 +57,10 @@ class Link:
     def foreign_keys(self) -> tuple[str, ...]:
         return tuple(hub.hash_key for hub in self.hubs)
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.hash_key, *self.foreign_keys, *AUDIT_COLUMNS)
+
 
 @dataclass(frozen=True)
 class Satellite:
@@ -72,6 +81,10 @@ class Satellite:
     def hash_key(self) -> str:
         return self.parent.hash_key
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.hash_key, self.hashdiff, *self.payload, *AUDIT_COLUMNS)
+
 
 @dataclass(frozen=True)
 class BusinessSatellite:
@@ -92,3 +105,9 @@ class BusinessSatellite:
 
 type RawTable = Hub | Link | Satellite
 type VaultTable = RawTable | BusinessSatellite
+
+
+def required_keys(table: RawTable) -> tuple[str, ...]:
+    """The hash keys that a record must have to enter a table."""
+    owner = table.parent if isinstance(table, Satellite) else table
+    return (owner.hash_key, *(owner.foreign_keys if isinstance(owner, Link) else ()))

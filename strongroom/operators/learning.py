@@ -81,6 +81,7 @@ class LabelRule:
 
     @property
     def commonest(self) -> str | None:
+        """The label with the most examples, which is the baseline for any rule to beat."""
         return self.labels[0].label if self.labels else None
 
     def proposal(self) -> Column:

@@ -9,7 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.model import AUDIT_COLUMNS, LOAD_TIME, RECORD_SOURCE, Hub, Link, RawTable, Satellite
+from strongroom.model import (
+    AUDIT_COLUMNS,
+    LOAD_TIME,
+    RECORD_SOURCE,
+    Hub,
+    Link,
+    RawTable,
+    Satellite,
+    required_keys,
+)
 from strongroom.operators.ordered import Ordered, previous
 from strongroom.operators.relations import first_per_key, require_keys, sort_position, union_all
 from strongroom.operators.sieve import narrowed_to
@@ -25,9 +34,7 @@ def new_rows(staged: DataFrame, table: RawTable, stored: DataFrame | None = None
 
 def keyed_records(staged: DataFrame, table: RawTable) -> DataFrame:
     """The staged rows that a table can use: for a link and its satellites, only complete ones."""
-    owner = table.parent if isinstance(table, Satellite) else table
-    foreign_keys = owner.foreign_keys if isinstance(owner, Link) else ()
-    return require_keys(staged, [owner.hash_key, *foreign_keys])
+    return require_keys(staged, required_keys(table))
 
 
 def hub(staged: DataFrame, table: Hub, stored: DataFrame | None = None) -> DataFrame:
@@ -52,7 +59,7 @@ def satellite(staged: DataFrame, table: Satellite, stored: DataFrame | None = No
     key = [table.hash_key]
     order = [LOAD_TIME, table.hashdiff]
     ties = _tie_breakers(table)
-    records = keyed_records(staged, table).select(*satellite_columns(table))
+    records = keyed_records(staged, table).select(*table.columns)
     latest = None if stored is None else _latest_stored(narrowed_to(stored, records, key), table)
     hot = HotKeys.find(records, key)
     if hot is None:
@@ -70,7 +77,7 @@ def satellite(staged: DataFrame, table: Satellite, stored: DataFrame | None = No
 
 def late_records(staged: DataFrame, table: Satellite, stored: DataFrame | None) -> DataFrame:
     """The distinct records that are not newer than their own key's latest stored row."""
-    records = keyed_records(staged, table).select(*satellite_columns(table))
+    records = keyed_records(staged, table).select(*table.columns)
     if stored is None:
         return records.where(F.lit(False))
     stored = narrowed_to(stored, records, [table.hash_key])
@@ -91,10 +98,6 @@ def newest_records(staged: DataFrame, table: Satellite, keys: Sequence[str]) ->
     return first_per_key(require_keys(staged, keys), keys, order)
 
 
-def satellite_columns(table: Satellite) -> list[str]:
-    return [table.hash_key, table.hashdiff, *table.payload, *AUDIT_COLUMNS]
-
-
 def _first_seen(
     keyed: DataFrame, hash_key: str, columns: Sequence[str], stored: DataFrame | None
 ) -> DataFrame:
@@ -129,7 +132,7 @@ def _candidates(records: DataFrame, table: Satellite, latest: DataFrame | None)
 def _changes(candidates: Ordered, table: Satellite) -> DataFrame:
     compared = candidates.add(_before=previous(table.hashdiff)).rows
     is_same = F.coalesce("_before", "_stored_hashdiff").eqNullSafe(F.col(table.hashdiff))
-    return compared.where(~is_same).select(*satellite_columns(table))
+    return compared.where(~is_same).select(*table.columns)
 
 
 def _tie_breakers(table: Satellite) -> list[str]:

@@ -26,6 +26,11 @@ def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(reduce(lambda a, b: a & b, (F.col(key).isNotNull() for key in keys)))
 
 
+def hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether equal keys of two tables have equal Spark hashes, which takes equal types."""
+    return left.select(*keys).dtypes == right.select(*keys).dtypes
+
+
 def sort_position(order: Sequence[str]) -> Column:
     """A struct of the ``order`` columns that compares like them, ascending with nulls last."""
     fields = ((F.isnull(name).alias(f"{name}_is_null"), F.col(name)) for name in order)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.bits import bit_at
+from strongroom.operators.relations import hash_alike
 from strongroom.runtime import is_small
 
 # The filter is a table of at most this many 64-bit words, with all bits of a key in one word. It
@@ -24,7 +25,7 @@ _WORTHWHILE_SIZE_RATIO = 4
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key may be in ``batch``; all of them where a filter would not pay."""
-    if is_small(stored):
+    if is_small(stored) or not hash_alike(stored, batch, keys):
         return stored
     batch_rows = batch.count()
     if batch_rows > _MOST_KEYS or stored.count() < _WORTHWHILE_SIZE_RATIO * batch_rows:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strongroom.operators.relations import sort_position
+from strongroom.operators.relations import hash_alike, sort_position
 from strongroom.runtime import is_small, parallelism, slice_rows
 
 _SLICES_PER_PARTITION = 4
@@ -116,14 +116,14 @@ def lookup(
     """Join ``many``, in which a key may be hot, to ``one``, which has few rows for any key.
 
     The rows of a hot key are salted over as many tasks as they have slices, and only that key's
-    rows of ``one`` are copied to those tasks. Without hot keys this is a plain join. ``how`` is
-    inner, left, left_semi or left_anti. When ``many`` is costly to compute, ``keyed_like`` names a
-    cheaper table with the same keys to sample instead.
+    rows of ``one`` are copied to those tasks. Without hot keys, or with key types that differ
+    between the sides, this is a plain join. ``how`` is inner, left, left_semi or left_anti. When
+    ``many`` is costly to compute, ``keyed_like`` names a cheaper table to sample instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied rows of a hot key")
     hot = HotKeys.find(many if keyed_like is None else keyed_like, keys)
-    if hot is None:
+    if hot is None or not hash_alike(many, one, keys):
         return many.join(one, list(keys), how)
     spread = hot.salted(many, copies=False)
     copied = hot.salted(one, copies=True)

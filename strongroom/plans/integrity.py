@@ -20,13 +20,14 @@ def key_tests(relation: str, rows: DataFrame, column: str) -> Iterator[DataTest]
 def foreign_key_test(
     relation: str, rows: DataFrame, column: str, parent: DataFrame, parent_column: str
 ) -> DataTest:
+    """The test that every non-null value of a column is in its parent."""
     orphans = quality.relationships(rows, column, parent, parent_column)
     return DataTest(relation, column, "relationships", orphans)
 
 
 def structure_tests(vault: Mapping[RawTable, DataFrame]) -> Iterator[DataTest]:
     """Hubs and links have primary keys, every foreign key resolves, and no version repeats."""
-    by_name = {table.name: rows for table, rows in vault.items()}
+    by_name = {table.name: table for table in vault}
     satellites = {table: rows for table, rows in vault.items() if isinstance(table, Satellite)}
     for table, rows in vault.items():
         if isinstance(table, Satellite):
@@ -36,8 +37,9 @@ def structure_tests(vault: Mapping[RawTable, DataFrame]) -> Iterator[DataTest]:
             yield from key_tests(table.name, rows, table.hash_key)
         for parent in parents:
             key = parent.hash_key
+            stored = by_name[parent.name]
             yield DataTest(table.name, key, "not_null", quality.not_null(rows, key))
-            yield foreign_key_test(table.name, rows, key, by_name[parent.name], key)
+            yield foreign_key_test(table.name, rows, key, vault[stored], stored.hash_key)
     if satellites:
         repeats = quality.duplicate_hashdiffs(satellites)
         yield DataTest("satellites", WHOLE_ROW, "duplicate_hashdiff", repeats)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import STANDARD_HASHING, HashConfig
-from strongroom.model import AUDIT_COLUMNS, BusinessSatellite, Hub, Link, VaultTable
+from strongroom.model import AUDIT_COLUMNS, BusinessSatellite, Hub, Link, VaultTable, required_keys
 from strongroom.operators.business_vault import business_satellite, skipped_versions
 from strongroom.operators.raw_vault import new_rows
 from strongroom.operators.relations import census, labelled_union, with_hex_hashes
@@ -38,6 +38,12 @@ class Offer:
         """Stage typed rows that have their audit columns."""
         return cls(stage_for(rows, tables, config), tables, config)
 
+    def needed(self) -> DataFrame:
+        """The staged rows with only the columns that the tables read, for storing them first."""
+        raw_tables = (table for table in self.tables if not isinstance(table, BusinessSatellite))
+        wanted = {name for table in raw_tables for name in (*table.columns, *required_keys(table))}
+        return self.staged.select(*(name for name in self.staged.columns if name in wanted))
+
 
 def load_vault(run: Run, *offers: Offer) -> dict[str, DataFrame]:
     """Append what is new in the offers and return the appended rows by table name.

@@ -36,7 +36,6 @@ def rekey_vault(
 
 def _move(run: Run, old: Snapshot, table: RawTable, config: HashConfig) -> DataFrame:
     pin_hashing(run, table, config)
-    stored = old.read(table.name)
     has_hashdiff = isinstance(table, Satellite)
     hashdiff = F.col(table.hashdiff) if has_hashdiff else F.lit(None).cast("binary")
     keyed = _with_business_key(old, table).withColumns(
@@ -51,7 +50,7 @@ def _move(run: Run, old: Snapshot, table: RawTable, config: HashConfig) -> DataF
             F.col(table.hash_key).alias("new_hk"),
             hashdiff.alias("new_hashdiff"),
         )
-        run.replace(table.name, rehashed.select(*stored.columns), RAW_VAULT_LAYER)
+        run.replace(table.name, rehashed.select(*table.columns), RAW_VAULT_LAYER)
         return run.replace(f"{table.name}_key_map", key_map, AUDIT_LAYER)
 
 
@@ -59,7 +58,7 @@ def _with_business_key(old: Snapshot, table: RawTable) -> DataFrame:
     """A table's stored rows with the business key columns behind its hash keys."""
     rows = stored = old.read(table.name)
     if isinstance(table, Hub):
-        return rows
+        return stored.toDF(*table.columns)
     for parent in table.hubs if isinstance(table, Link) else [table.parent]:
         keys = _with_business_key(old, parent).select(parent.hash_key, *parent.business_key)
         rows = lookup(rows, keys, [parent.hash_key], "left", keyed_like=stored)

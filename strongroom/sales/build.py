@@ -15,7 +15,7 @@ from strongroom.operators.business_vault import reference_table
 from strongroom.operators.quality import assert_clean, report
 from strongroom.operators.spine import Spine
 from strongroom.plans.loading import AUDIT_LAYER, BUSINESS_VAULT_LAYER, load_vault
-from strongroom.runtime import in_parallel
+from strongroom.runtime import in_parallel, scratch_scope
 from strongroom.sales.data_tests import data_tests
 from strongroom.sales.feeds import Feed, LandingFeed
 from strongroom.sales.tables import (
@@ -44,6 +44,7 @@ class Build:
         return self.views[name] if name in self.views else self.warehouse[name]
 
     def raise_if_failed(self) -> None:
+        """Raise ``DataQualityError`` if any data test of this build failed."""
         assert_clean(self.test_results)
 
 
@@ -67,12 +68,14 @@ def build_warehouse(feed: Feed, clock: datetime, location: str) -> Build:
         load_lookups = partial(refresh_references, run, feed)
         in_parallel(run.spark, [load_customers, load_orders, load_lookups])
         warehouse = StoredWarehouse(run.after)
-        results = run.append("test_results", report(data_tests(warehouse)), AUDIT_LAYER)
+        with scratch_scope():
+            results = run.append("test_results", report(data_tests(warehouse)), AUDIT_LAYER)
         run.append("builds", _status(results, feed.clock), AUDIT_LAYER)
     return Build(warehouse, warehouse.publish(f"{feed.name}_"), results)
 
 
 def feed_store(feed: Feed, location: str) -> Store:
+    """A feed's own store, so that two feeds never share a table."""
     return Store(feed.spark, f"{location}/{feed.name}")
 
 

@@ -9,6 +9,7 @@ from strongroom.operators import quality
 from strongroom.operators.quality import DataTest
 from strongroom.operators.spine import AS_OF
 from strongroom.plans.integrity import WHOLE_ROW, foreign_key_test, key_tests, structure_tests
+from strongroom.runtime import reusable
 from strongroom.sales.tables import (
     BV_SAT_ORDER,
     HUB_CUSTOMER,
@@ -43,8 +44,10 @@ def data_tests(warehouse: Warehouse) -> Iterator[DataTest]:
     yield DataTest("pit_customer", WHOLE_ROW, "unique_combination", repeated_days)
     yield foreign_key_test("pit_customer", pit, pointer, customers, HUB_CUSTOMER.hash_key)
 
-    orders = warehouse.dim_order()
+    # The dimensions are views, so each is evaluated once for all of its tests.
+    orders = reusable(warehouse.dim_order().select("order_id", TIER))
+    customer_ids = reusable(warehouse.dim_customer().select("customer_id"))
     unknown_tiers = quality.accepted_values(orders, {TIER: TIERS})
-    yield from key_tests("dim_customer", warehouse.dim_customer(), "customer_id")
+    yield from key_tests("dim_customer", customer_ids, "customer_id")
     yield from key_tests("dim_order", orders, "order_id")
     yield DataTest("dim_order", TIER, "accepted_values", unknown_tiers)

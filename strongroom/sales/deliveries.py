@@ -14,14 +14,8 @@ from strongroom.sales.feeds import CUSTOMER_SOURCE, ORDER_SOURCE, Feed, LandingF
 from strongroom.sales.schemas import LANDED_ORDER
 from strongroom.sales.tables import TIER
 from strongroom.sales.warehouse import StoredWarehouse
-from strongroom.sources.files import (
-    LandingTable,
-    adopt,
-    csv_lines,
-    json_lines,
-    land_folder,
-    rows_to_load,
-)
+from strongroom.sources.files import LandingTable, adopt, land_folder, rows_to_load
+from strongroom.sources.line_formats import csv_lines, json_lines
 
 CUSTOMER_LANDING = LandingTable("landing_customer", CUSTOMER_SOURCE, json_lines("raw_json"))
 ORDER_LANDING = LandingTable("landing_orders", ORDER_SOURCE, csv_lines(LANDED_ORDER))

@@ -56,6 +56,7 @@ class Feed(ABC):
     supplied: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
+        """An input table by name."""
         if name in self.supplied:
             return self.supplied[name]
         return read_table(self.spark, f"{self.folder}/{name}.parquet", INPUTS[name])
@@ -65,6 +66,7 @@ class Feed(ABC):
         return replace(self, supplied={**self.supplied, **tables})
 
     def at(self, clock: datetime) -> Self:
+        """This feed under another clock reading."""
         return replace(self, clock=as_utc(clock))
 
     @abstractmethod

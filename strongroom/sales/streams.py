@@ -21,14 +21,9 @@ from strongroom.sales.tables import (
     with_tier,
 )
 from strongroom.sales.warehouse import GEOGRAPHY, DerivedWarehouse
+from strongroom.streaming.counts import COUNT, Grouping, stream_link_counts
 from strongroom.streaming.landing import stream_monitor
-from strongroom.streaming.marts import (
-    COUNT,
-    Grouping,
-    stream_fact,
-    stream_link_counts,
-    stream_newest,
-)
+from strongroom.streaming.marts import stream_fact, stream_newest
 from strongroom.streaming.sink import StoreSink
 
 _KEY_NAMES = {"o_custkey": "customer_id", "o_orderkey": "order_id"}

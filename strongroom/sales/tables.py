@@ -20,6 +20,7 @@ TIER = "order_priority_bucket"
 
 
 def meets_tier_1(priority: Column, price: Column) -> Column:
+    """Whether an order is both pressing and large; null where that cannot be told."""
     return priority.isin(*TIER_1_PRIORITIES) & (price >= TIER_1_PRICE)
 
 
@@ -30,6 +31,7 @@ def order_tier(priority: Column, price: Column) -> Column:
 
 
 def with_tier(orders: DataFrame) -> DataFrame:
+    """Add each order's tier as ``order_priority_bucket``."""
     return orders.withColumn(TIER, order_tier(F.col("o_orderpriority"), F.col("o_totalprice")))
 
 

@@ -64,6 +64,7 @@ class Warehouse(ABC):
         return self[table]
 
     def timeline(self, table: Satellite | BusinessSatellite, attributes: Sequence[str]) -> Ordered:
+        """A satellite's versions in order, for the operators in ``history``."""
         return timeline(self[table], table, attributes, keyed_like=self.keyed_like(table))
 
     def publish(self, prefix: str = "") -> dict[str, DataFrame]:
@@ -114,16 +115,20 @@ class Warehouse(ABC):
         return self.with_geography(current(versions, SAT_CUSTOMER.hash_key, SAT_CUSTOMER.hashdiff))
 
     def bv_sat_customer(self) -> DataFrame:
+        """Each customer's current version, by hash key, with nation and region names."""
         columns = [LOAD_TIME, *_CUSTOMER_ATTRIBUTES, "c_nationkey", RECORD_SOURCE, *GEOGRAPHY]
         return self._located(self[SAT_CUSTOMER]).select("customer_hk", *columns)
 
     def dim_customer(self) -> DataFrame:
+        """Each customer's business key and current attributes."""
         return self.customers().drop("customer_hk")
 
     def dim_order(self) -> DataFrame:
+        """Each order's business key, current attributes and tier."""
         return self.orders().drop("order_hk")
 
     def fct_customer_order(self) -> DataFrame:
+        """Each pair of order and customer, once the customer is in its hub."""
         resolved = self.facts(customer_hk=self.customer_ids(), order_hk=self.order_ids())
         return resolved.select("customer_id", "order_id", EFFECTIVE_TIME, RECORD_SOURCE)
 

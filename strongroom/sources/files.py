@@ -5,33 +5,27 @@ deliver a folder ``filename=<name>`` whose parts, in the order of their names, m
 The name alone identifies a delivery: the same name in another subfolder is taken for a repeat.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from strongroom.functions.csv_records import field_text, has_fields, split_fields
 from strongroom.functions.instants import instant, utc_instant
-from strongroom.functions.json_records import is_object
-from strongroom.functions.text_values import plain_value
-from strongroom.operators.relations import evaluated_once
 from strongroom.runtime import in_parallel, materialize, scratch_scope
+from strongroom.sources.line_formats import LineFormat
 from strongroom.sources.store import Run
 
 LANDING_LAYER = "landing"
 LINEAGE_COLUMNS = ("ldts", "rsrc", "filename", "file_row_seq")
 
 _PARTED_FILE = r"/filename=([^/]+)/[^/]+$"
+_GLOB_CHARACTER = r"[*?\[\]{}\\]"
 _FILES_PER_READ = 10_000
 
-# Adds a struct ``record`` and a ``reason``, null for a good line, to rows with a ``line_text``.
-type LineFormat = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class LandingTable:
@@ -52,37 +46,6 @@ class LandingTable:
         return f"{self.name}_files"
 
 
-def json_lines(column: str = "raw_json") -> LineFormat:
-    """Lines that are JSON objects, landed unchanged in one column."""
-
-    def parse(lines: DataFrame) -> DataFrame:
-        line = F.col("line_text")
-        reason = F.when(line == "", "empty_line").when(~is_object(line), "not_an_object")
-        return lines.withColumns({"record": F.struct(line.alias(column)), "reason": reason})
-
-    return parse
-
-
-def csv_lines(schema: T.StructType) -> LineFormat:
-    """Lines with exactly the fields of ``schema``, landed as typed columns."""
-
-    def parse(lines: DataFrame) -> DataFrame:
-        line = F.col("line_text")
-        reason = F.when(line == "", "empty_line")
-        reason = reason.when(~has_fields(line, len(schema)), "wrong_field_count")
-        values = []
-        for index, field in enumerate(schema):
-            text = field_text(F.get("_fields", index))
-            values.append(plain_value(text, field.dataType).alias(field.name))
-            is_unreadable = text.isNotNull() & F.col("record")[field.name].isNull()
-            reason = reason.when(is_unreadable, f"bad_value:{field.name}")
-        split = evaluated_once(lines, "_fields", split_fields(line))
-        typed = evaluated_once(split, "record", F.struct(*values))
-        return typed.withColumn("reason", reason).drop("_fields")
-
-    return parse
-
-
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     """The lines under a path, each with the file and the block of it that it was read from."""
     lines = reader.text(path, lineSep="\n", recursiveFileLookup=True)
@@ -103,19 +66,12 @@ def land_folder(
 
     ``arrivals`` is as for ``land_lines``.
     """
-    spark = run.spark
     ledger = run.after.find(table.ledger)
     if ledger is None:
-        land_lines(run, read_lines(spark.read, folder), table, arrivals)
+        land_lines(run, read_lines(run.spark.read, folder), table, arrivals)
         return
-    listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    delivery = _unescaped(F.regexp_replace(path, _PARTED_FILE, "/filename=$1"))
-    literal_path = F.regexp_replace(delivery, r"([*?\[\]{}\\])", r"\\$1")
-    files = listing.select(_filename(path).alias("filename"), literal_path.alias("path"))
-    deliveries = _not_landed(files, ledger).groupBy("filename").agg(F.min("path").alias("path"))
-    for group in batched(deliveries.toLocalIterator(), _FILES_PER_READ):
-        land_lines(run, read_lines(spark.read, [row.path for row in group]), table, arrivals)
+    for paths in batched(_waiting_paths(folder, ledger), _FILES_PER_READ):
+        land_lines(run, read_lines(run.spark.read, list(paths)), table, arrivals)
 
 
 def land_lines(
@@ -164,6 +120,17 @@ def rows_to_load(run: Run, table: LandingTable) -> DataFrame:
     return landed.where(F.lit(False) if earliest is None else F.col("ldts") >= instant(earliest))
 
 
+def _waiting_paths(folder: str, ledger: DataFrame) -> Iterator[str]:
+    """One path for each delivery that is not in the ledger, found from the listing alone."""
+    listing = ledger.sparkSession.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    file_or_folder = _unescaped(F.regexp_replace(path, _PARTED_FILE, "/filename=$1"))
+    not_a_pattern = F.regexp_replace(file_or_folder, _GLOB_CHARACTER, r"\\$0")
+    files = listing.select(_filename(path).alias("filename"), not_a_pattern.alias("path"))
+    waiting = _not_landed(files, ledger).groupBy("filename").agg(F.min("path").alias("path"))
+    return (row.path for row in waiting.toLocalIterator())
+
+
 def _new_blocks(
     lines: DataFrame, arrivals: DataFrame | None, ledger: DataFrame | None
 ) -> DataFrame:
@@ -211,6 +178,7 @@ def _append_all(run: Run, tables: dict[str, DataFrame]) -> None:
 
 
 def _filename(path: Column) -> Column:
+    """A delivery's name. Paths are URL-encoded, and a folder of parts is encoded once more."""
     parted = _unescaped(F.regexp_extract(path, _PARTED_FILE, 1))
     return _unescaped(F.when(parted != "", parted).otherwise(F.substring_index(path, "/", -1)))
 

@@ -54,6 +54,8 @@ class Snapshot:
 
     def read(self, name: str, *, with_run_no: bool = False) -> DataFrame:
         """A table's rows, optionally with the number of the run that wrote each."""
+        if name not in self.tables:
+            raise LookupError(f"{self.root} has no table {name} after run {self.run_no}")
         return self.read_parts(name, self.tables[name].parts, with_run_no=with_run_no)
 
     def find(self, name: str) -> DataFrame | None:
@@ -67,6 +69,7 @@ class Snapshot:
         return rows.where(F.col(RUN_NO).isin(*runs)).drop(RUN_NO)
 
     def read_parts(self, name: str, parts: list[str], *, with_run_no: bool = False) -> DataFrame:
+        """The rows in some of a table's parts."""
         state = self.tables[name]
         schema = T.StructType.fromJson(state.schema)
         if with_run_no:
@@ -98,6 +101,7 @@ class Store:
         return Snapshot(self.spark, self.root, record[RUN_NO], tables, record["notes"])
 
     def read(self, name: str, *, with_run_no: bool = False) -> DataFrame:
+        """A table as the latest run left it."""
         return self.snapshot().read(name, with_run_no=with_run_no)
 
     def begin(self) -> "Run":
@@ -186,6 +190,7 @@ class Run:
         self.after.tables[name] = replace(state, parts=[*older, part])
 
     def publish(self) -> None:
+        """Make all of the run's writes visible at once."""
         tables = {name: asdict(state) for name, state in self.after.tables.items()}
         record = {RUN_NO: self.number, "tables": tables, "notes": self.after.notes}
         try:

@@ -1,7 +1,6 @@
-"""Marts that are kept up to date from streams."""
+"""Current-state tables and facts that are kept up to date from streams."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,17 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.model import LOAD_TIME, RECORD_SOURCE, Link, Satellite
 from strongroom.operators.marts import EFFECTIVE_TIME
-from strongroom.operators.raw_vault import current, newest_records
-from strongroom.operators.relations import union_all
+from strongroom.operators.raw_vault import newest_records
 from strongroom.operators.sieve import narrowed_to
 from strongroom.operators.skew import lookup
 from strongroom.plans.loading import BUSINESS_VAULT_LAYER, MARTS_LAYER, Offer, load_vault
-from strongroom.runtime import in_parallel, materialize
-from strongroom.sources.store import RUN_NO, Run
+from strongroom.runtime import materialize
+from strongroom.sources.store import RUN_NO, Run, Snapshot
 from strongroom.streaming.sink import StoreSink
 
-COUNT = "link_count"
-
 
 def stream_newest(
     staged: DataFrame, table: Satellite, name: str, sink: StoreSink
@@ -38,106 +34,44 @@ def stream_newest(
 def stream_fact(offers: Sequence[Offer], link: Link, name: str, sink: StoreSink) -> StreamingQuery:
     """Append each relationship, by its business keys, as soon as all of its members have arrived.
 
-    The offers must feed the link and its hubs. Relationships that come early are kept in
+    The offers must feed the link and its hubs. The store may already hold these, but from the first
+    delivery on only this stream may load them. Relationships that come early are kept in
     ``<name>_waiting``. Each is emitted by the one run that stored the last of its parts, so nothing
     has to be rewritten and the fact itself is never read.
     """
     waiting = f"{name}_waiting"
-    arrivals = {hub: f"_{hub.hash_key}_run" for hub in link.hubs}
     business_keys = [column for hub in link.hubs for column in hub.business_key]
 
     def emit(run: Run, delivered: list[Offer]) -> None:
         new_links = load_vault(run, *delivered)[link.name]
-        candidates = new_links.withColumn(RUN_NO, F.lit(run.number))
+        this_run = F.lit(run.number)
         if waiting in run.before.tables:
-            candidates = candidates.unionByName(run.before.read(waiting, with_run_no=True))
-        resolved = candidates
-        is_complete = F.lit(True)
-        for hub, arrival in arrivals.items():
-            members = run.after.read(hub.name, with_run_no=True).drop(LOAD_TIME, RECORD_SOURCE)
-            members = members.toDF(hub.hash_key, *hub.business_key, arrival)
-            members = narrowed_to(members, candidates, [hub.hash_key])
-            resolved = lookup(resolved, members, [hub.hash_key], "left", keyed_like=candidates)
-            is_complete &= F.isnotnull(arrival)
-        news = materialize(resolved.where(F.greatest(RUN_NO, *arrivals.values()) == run.number))
-        facts = news.where(is_complete).withColumnRenamed(LOAD_TIME, EFFECTIVE_TIME)
-        early = news.where(~is_complete & (F.col(RUN_NO) == run.number))
+            earlier = run.before.read(waiting, with_run_no=True)
+            candidates = new_links.withColumn(RUN_NO, this_run).unionByName(earlier)
+        else:
+            candidates = run.after.read(link.name).withColumn(RUN_NO, this_run)
+        resolved = _with_members(candidates, link, run.after)
+        news = materialize(resolved.where(F.col("_latest_run") == this_run))
+        facts = news.where("_is_complete").withColumnRenamed(LOAD_TIME, EFFECTIVE_TIME)
+        early = news.where(~F.col("_is_complete") & (F.col(RUN_NO) == this_run))
         run.append(name, facts.select(*business_keys, EFFECTIVE_TIME, RECORD_SOURCE), MARTS_LAYER)
-        run.append(waiting, early.select(*new_links.columns), BUSINESS_VAULT_LAYER)
+        run.append(waiting, early.select(*link.columns), BUSINESS_VAULT_LAYER)
 
     return sink.start_offers(offers, emit)
 
 
-@dataclass(frozen=True)
-class Grouping:
-    """The report ``columns`` that ``label`` derives from a satellite's current versions."""
-
-    satellite: Satellite
-    label: Callable[[DataFrame], DataFrame]
-    columns: tuple[str, ...]
-
-
-def stream_link_counts(
-    offers: Sequence[Offer], link: Link, groupings: Sequence[Grouping], name: str, sink: StoreSink
-) -> StreamingQuery:
-    """Keep a report of a link's rows, as ``link_count``, by its members' current labels.
-
-    The offers must feed the link and the groupings' satellites. Every intermediate result is an
-    append-only table of signed counts, and a delivery only adds its own effect to each. Members are
-    replaced by their labels in the order of ``groupings``; put those with the most links last, and
-    moving one of them moves a few counts instead of all its links.
-    """
-
-    def update(run: Run, delivered: list[Offer]) -> None:
-        appended = load_vault(run, *delivered)
-        moves = in_parallel(
-            run.spark,
-            (partial(_record_moves, run, name, g, appended[g.satellite.name]) for g in groupings),
-        )
-        columns = list(link.foreign_keys)
-        table = link.name
-        change = appended[link.name]
-        for grouping, moved in zip(groupings, moves, strict=True):
-            key = grouping.satellite.hash_key
-            labels = run.after.read(_labels_table(name, grouping))
-            # New counts take the labels as they are now; earlier counts follow the labels' moves.
-            parts = [(change, labels), (run.before.find(table), moved)]
-            effects = (_labelled(counts, by, key) for counts, by in parts if counts is not None)
-            columns = [*(column for column in columns if column != key), *grouping.columns]
-            table = f"{name}_by_{grouping.satellite.name}"
-            change = run.append(table, _net(union_all(effects), columns), BUSINESS_VAULT_LAYER)
-        totals = [rows for rows in (run.before.find(name), change) if rows is not None]
-        run.replace(name, _net(union_all(totals), columns), MARTS_LAYER)
-
-    return sink.start_offers(offers, update)
-
-
-def _record_moves(run: Run, name: str, grouping: Grouping, versions: DataFrame) -> DataFrame:
-    """Append +1 for the labels that keys have gained and -1 for those they have lost."""
-    table = _labels_table(name, grouping)
-    satellite = grouping.satellite
-    key = satellite.hash_key
-    columns = [satellite.hash_key, *grouping.columns]
-    latest = grouping.label(current(versions, key, satellite.hashdiff))
-    moves = latest.select(*columns, F.lit(1).alias(COUNT))
-    if (before := run.before.find(table)) is not None:
-        changed = versions.select(key)
-        former = narrowed_to(before, changed, [key]).join(changed.distinct(), key, "left_semi")
-        moves = moves.unionByName(former.withColumn(COUNT, -F.col(COUNT)))
-    return run.append(table, _net(moves, columns), BUSINESS_VAULT_LAYER)
-
-
-def _labels_table(name: str, grouping: Grouping) -> str:
-    return f"{name}_labels_of_{grouping.satellite.name}"
-
-
-def _labelled(counts: DataFrame, labels: DataFrame, key: str) -> DataFrame:
-    """Join signed counts to signed labels; a row of the link itself counts as one."""
-    count = F.col(COUNT) if COUNT in counts.columns else F.lit(1)
-    counts, labels = narrowed_to(counts, labels, [key]), narrowed_to(labels, counts, [key])
-    joined = lookup(counts, labels.withColumnRenamed(COUNT, "_sign"), [key])
-    return joined.withColumn(COUNT, count * F.col("_sign"))
-
-
-def _net(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*columns).agg(F.sum(COUNT).alias(COUNT)).where(F.col(COUNT) != 0)
+def _with_members(relationships: DataFrame, link: Link, vault: Snapshot) -> DataFrame:
+    """Add the members' business keys, whether all have arrived, and the run of the latest part."""
+    start = {"_is_complete": F.lit(True), "_latest_run": F.col(RUN_NO)}
+    resolved = relationships.withColumns(start)
+    for hub in link.hubs:
+        key = [hub.hash_key]
+        stored = vault.read(hub.name, with_run_no=True).toDF(*hub.columns, "_arrival")
+        members = narrowed_to(stored.drop(LOAD_TIME, RECORD_SOURCE), relationships, key)
+        progress = {
+            "_is_complete": F.col("_is_complete") & F.isnotnull("_arrival"),
+            "_latest_run": F.greatest("_latest_run", "_arrival"),
+        }
+        joined = lookup(resolved, members, key, "left", keyed_like=relationships)
+        resolved = joined.withColumns(progress).drop("_arrival")
+    return resolved

@@ -58,7 +58,7 @@ class StoreSink:
         own columns. A feed with nothing new is offered as empty.
         """
         feeds = {f"feed_{index}": offer for index, offer in enumerate(offers)}
-        boxed = (offer.staged.select(F.struct("*").alias(name)) for name, offer in feeds.items())
+        boxed = (offer.needed().select(F.struct("*").alias(name)) for name, offer in feeds.items())
 
         def apply_all(run: Run, delivery: DataFrame) -> None:
             rows = materialize(delivery)

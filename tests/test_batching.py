@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.batching import batch, beyond, first_n, numbered_batches
 from strongroom.sources.export import export_batches, read_export
-from strongroom.sources.files import LandingTable, csv_lines, land_folder
+from strongroom.sources.files import LandingTable, land_folder
+from strongroom.sources.line_formats import csv_lines
 from tests.support import assert_rows, rows_of, table
 
 KEYS = [100, -5, 9, 10, 2**40, 0, 33]

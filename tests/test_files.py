@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import types as T
 
-from strongroom.sources.files import LandingTable, csv_lines, json_lines, land_folder
+from strongroom.sources.files import LandingTable, land_folder
+from strongroom.sources.line_formats import csv_lines, json_lines
 from strongroom.streaming.landing import stream_files
 from strongroom.streaming.sink import StoreSink
 from tests.support import assert_rows, day, settings, table
@@ -72,7 +73,7 @@ def test_every_csv_line_is_landed_or_quarantined(store, inbox):
 
 def test_json_lines_land_unchanged_without_their_line_ends(store, inbox):
     # Made up for the test: a byte order mark, Windows line ends and four lines that are no objects.
-    deliver(inbox / "a.json", '﻿{}\r\n\r\n[{}]\r\n{"a":\r\n{} x\r\n {"é":\r1} \r\n')
+    deliver(inbox / "a.json", '\ufeff{}\r\n\r\n[{}]\r\n{"a":\r\n{} x\r\n {"é":\r1} \r\n')
     landed = land(store, inbox).select("raw_json", "file_row_seq")
     assert_rows(landed, [("{}", 1), (' {"é":\r1} ', 6)])
     assert_rows(store.read(JSON.quarantine).select("file_row_seq"), [(2,), (3,), (4,), (5,)])

@@ -1,9 +1,11 @@
 import hashlib
 
-from strongroom import HashConfig, Offer, Satellite, Store, load_vault
+from strongroom import HashConfig, Hub, Link, Offer, Satellite, Store, load_vault
+from strongroom.operators.quality import assert_clean, report
 from strongroom.operators.raw_vault import new_rows
+from strongroom.plans.integrity import structure_tests
 from strongroom.plans.rekeying import rekey_vault
-from tests.support import COLOURS, ITEM, OWNER, OWNERSHIP, assert_rows, rows_of, staged
+from tests.support import COLOURS, ITEM, OWNER, OWNERSHIP, assert_rows, rows_of, sha1, staged
 
 LINK_COLOURS = Satellite("sat_ownership", OWNERSHIP, "link_hashdiff", ("colour",))
 TABLES = (ITEM, OWNER, OWNERSHIP, COLOURS, LINK_COLOURS)
@@ -31,3 +33,12 @@ def test_row_whose_new_key_is_null_is_kept(store):
     _, key_map = rekeyed(store, staged((-1, -1, "a", 1)), TABLES[:3])
     links = key_map.where(key_map.relation == OWNERSHIP.name)
     assert_rows(links.select("old_hk", "new_hk"), [(hashlib.md5(b"-1||-1").digest(), None)])
+
+
+def test_link_may_refer_to_one_hub_twice_under_other_column_names(store):
+    container = Hub(ITEM.name, "container_hk", ("owner",))
+    packing = Link("link_packing", "packing_hk", (ITEM, container))
+    target, _ = rekeyed(store, staged((1, 2, "", 1), (2, None, "", 1)), [ITEM, packing])
+    links = target.read(packing.name).select("packing_hk", "item_hk", "container_hk")
+    assert_rows(links, [(sha1("1^2"), sha1(1), sha1(2))])
+    assert_clean(report(structure_tests({t: target.read(t.name) for t in (ITEM, packing)})))

@@ -131,3 +131,9 @@ def test_sieve_keeps_every_batch_key_and_little_else(spark, as_if_large):
     assert kept >= set(range(0, 200_000, 100))
     assert len(kept) < 2_100
     assert narrowed_to(batch, stored, ["id"]) is batch
+
+
+def test_keys_of_different_types_still_match(spark, events, as_if_large):
+    narrow = table("key int", [(7,)])
+    assert lookup(events, narrow, ["key"]).count() == 1000
+    assert narrowed_to(events, narrow, ["key"]).where("key = 7").count() == 1000

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from strongroom import BusinessSatellite, Offer, Satellite, Store, load_vault
 from strongroom.operators.raw_vault import new_rows
 from strongroom.operators.staging import stage_for
+from strongroom.streaming.counts import Grouping, stream_link_counts
 from strongroom.streaming.landing import stream_monitor
-from strongroom.streaming.marts import Grouping, stream_fact, stream_link_counts, stream_newest
+from strongroom.streaming.marts import stream_fact, stream_newest
 from strongroom.streaming.sink import StoreSink
 from strongroom.streaming.vault import record_outcomes, stream_business_satellite, stream_vault
 from tests.support import (
@@ -27,6 +28,10 @@ from tests.support import (
 )
 
 FLAGS = Satellite("sat_flag", OWNER, "flag_hashdiff", ("colour",))
+GROUPINGS = [
+    Grouping(COLOURS, lambda versions: versions, ("colour",)),
+    Grouping(FLAGS, lambda versions: versions.withColumnRenamed("colour", "flag"), ("flag",)),
+]
 
 
 class Inbox:
@@ -157,10 +162,6 @@ def test_fact_row_waits_for_its_owner_and_is_emitted_once(items, owners, sink):
 
 def test_counts_match_brute_force_after_every_delivery(items, owners, sink):
     offers = [Offer.of(items.stream, [OWNERSHIP, COLOURS]), Offer.of(owners.stream, [FLAGS])]
-    groupings = [
-        Grouping(COLOURS, lambda versions: versions, ("colour",)),
-        Grouping(FLAGS, lambda versions: versions.withColumnRenamed("colour", "flag"), ("flag",)),
-    ]
     chance, links, colours, flags = random.Random(3), set(), {}, {}
     for number in range(1, 5):
         recoloured = {item: chance.choice(["r", "g", None]) for item in chance.sample(range(8), 4)}
@@ -168,13 +169,41 @@ def test_counts_match_brute_force_after_every_delivery(items, owners, sink):
         linked = {(item, chance.randrange(5)) for item in recoloured}
         items.deliver(*((item, owner, recoloured[item], number) for item, owner in linked))
         owners.deliver(*((0, owner, flag, number) for owner, flag in reflagged.items()))
-        stream_link_counts(offers, OWNERSHIP, groupings, "report", sink).awaitTermination()
+        stream_link_counts(offers, OWNERSHIP, GROUPINGS, "report", sink).awaitTermination()
 
         links, colours, flags = links | linked, colours | recoloured, flags | reflagged
         counts = Counter((colours[item], flags[owner]) for item, owner in links if owner in flags)
         assert_rows(sink.store.read("report"), [(*labels, n) for labels, n in counts.items()])
 
 
+@pytest.fixture
+def loaded_sink(sink):
+    """A store into which a batch has put 300 red items of owner 7 and one of the unknown 8."""
+    items = staged(*((item, 7, "red", 1) for item in range(300)), (300, 8, "red", 1))
+    owner = staged((0, 7, "x", 1))
+    with sink.store.run() as run:
+        load_vault(run, Offer(items, [ITEM, OWNERSHIP, COLOURS]), Offer.of(owner, [OWNER, FLAGS]))
+    return sink
+
+
+def test_fact_takes_over_a_vault_that_a_batch_has_loaded(items, owners, loaded_sink, as_if_large):
+    offers = [Offer.of(items.stream, [ITEM, OWNERSHIP]), Offer.of(owners.stream, [OWNER])]
+    for owner in (9, 8):
+        owners.deliver((0, owner, "y", 2))
+        stream_fact(offers, OWNERSHIP, "fact", loaded_sink).awaitTermination()
+    assert_rows(loaded_sink.store.read("fact").groupBy("owner").count(), [(7, 300), (8, 1)])
+
+
+def test_counts_take_over_a_vault_that_a_batch_has_loaded(items, owners, loaded_sink, as_if_large):
+    offers = [Offer.of(items.stream, [OWNERSHIP, COLOURS]), Offer.of(owners.stream, [FLAGS])]
+    for owner, flag in [(8, "y"), (7, "z")]:
+        items.deliver((owner, 7, "blue", 2))
+        owners.deliver((0, owner, flag, 2))
+        stream_link_counts(offers, OWNERSHIP, GROUPINGS, "report", loaded_sink).awaitTermination()
+    expected = [("red", "z", 298), ("blue", "z", 2), ("red", "y", 1)]
+    assert_rows(loaded_sink.store.read("report"), expected)
+
+
 def test_monitor_adds_late_rows_to_their_own_hour(items, sink):
     delay = F.make_dt_interval(mins=F.col("owner").cast("int"))
     stream = items.stream.withColumn("visible_at", F.col("load_datetime") + delay)
