@@ -11,11 +11,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from strongroom.runtime import in_parallel, is_small
+from strongroom.runtime import in_parallel
 
-# Few rows have many local optima, and trying more starts on them costs little.
 _KMEANS_STARTS = 3
-_KMEANS_STARTS_IF_SMALL = 8
+# Few rows have many local optima, and trying more starts on them costs little.
+_KMEANS_STARTS_FOR_FEW_ROWS = 8
+_FEW_ROWS = 2_000
 _KMEANS_MAX_STEPS = 50
 # In standard deviations. Centres that move less than this hardly reassign a row.
 _KMEANS_TOLERANCE = 0.01
@@ -29,7 +30,8 @@ def with_clusters(rows: DataFrame, features: Sequence[Column], k: int, name: str
     The best of several starts is kept, since a single one can settle far from the optimum.
     """
     values = [feature.cast("double") for feature in features]
-    moments = rows.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in values)).first()
+    summaries = (F.struct(F.avg(value), F.stddev_pop(value)) for value in values)
+    count, *moments = rows.agg(F.count("*"), *summaries).first()
     scaled = [
         (value - mean) / deviation
         for value, (mean, deviation) in zip(values, moments, strict=True)
@@ -46,7 +48,7 @@ def with_clusters(rows: DataFrame, features: Sequence[Column], k: int, name: str
         maxIter=_KMEANS_MAX_STEPS,
         tol=_KMEANS_TOLERANCE,
     )
-    seeds = range(_KMEANS_STARTS_IF_SMALL if is_small(rows) else _KMEANS_STARTS)
+    seeds = range(_KMEANS_STARTS_FOR_FEW_ROWS if count < _FEW_ROWS else _KMEANS_STARTS)
     starts = (partial(kmeans(seed=seed).fit, located) for seed in seeds)
     best = min(in_parallel(rows.sparkSession, starts), key=lambda model: model.summary.trainingCost)
     return best.transform(located).drop("_point")

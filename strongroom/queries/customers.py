@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 def customer_same_as(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's firm, found through chains of shared phone or name and address."""
-    return customer_groups.same_as(landed_warehouse(spark, data_dir).dim_customer())
+    return customer_groups.same_as(landed_warehouse(spark, data_dir).current_customers())
 
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

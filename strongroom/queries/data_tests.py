@@ -7,6 +7,7 @@ from strongroom.model import LOAD_TIME
 from strongroom.operators import quality
 from strongroom.operators.landing_audit import ROW_IDENTITY
 from strongroom.operators.marts import EFFECTIVE_TIME
+from strongroom.operators.raw_vault import current
 from strongroom.operators.relations import labelled_union, with_hex_hashes
 from strongroom.operators.spine import AS_OF
 from strongroom.queries.defaults import landed_warehouse
@@ -56,7 +57,8 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = landed_warehouse(spark, data_dir)
     links = warehouse.scannable(LINK_CUSTOMER_ORDER)
     link_key = LINK_CUSTOMER_ORDER.hash_key
-    customers = warehouse.bv_sat_customer().select("customer_hk", "c_nationkey", LOAD_TIME)
+    latest = current(warehouse[SAT_CUSTOMER], SAT_CUSTOMER.hash_key, SAT_CUSTOMER.hashdiff)
+    customers = latest.select("customer_hk", "c_nationkey", LOAD_TIME)
 
     def orphans(child: DataFrame, own_key: str, column: str, parent: DataFrame) -> DataFrame:
         found = with_hex_hashes(quality.relationships(child, column, parent))

@@ -13,7 +13,9 @@ from strongroom.filesystem import ScratchFolder
 
 SLICE_ROWS_SETTING = "spark.strongroom.sliceRows"
 _DEFAULT_SLICE_ROWS = 50_000
-_STORED_BYTES_PER_ROW = 160
+_SMALL_INPUT_SLICES = 3
+# How much smaller a row typically is in Parquet than Spark's nominal size for its types.
+_COMPRESSION = 4
 _MEGABYTE = 2**20
 _MAX_SPREAD_TASKS = 32
 _MAX_PARALLEL_ACTIONS = 16
@@ -34,7 +36,8 @@ def parallelism(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the input is only a few slices in all, so that no key can overload a task."""
-    return _input_bytes(rows) <= slice_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    most_rows = _SMALL_INPUT_SLICES * slice_rows(rows.sparkSession)
+    return all(size * _COMPRESSION <= most_rows * width for size, width in _input_sizes(rows))
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -43,10 +46,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     Parquet packs rows so tightly that parsing a few megabytes of JSON keeps one core busy for
     seconds. Larger inputs, which scan in parallel anyway, tiny ones and streams are left alone.
     """
-    if rows.isStreaming or not _MEGABYTE < _input_bytes(rows) < 64 * _MEGABYTE:
+    if rows.isStreaming:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, _MAX_SPREAD_TASKS))
+    size = sum(size for size, _ in _input_sizes(rows))
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD_TASKS)
+    return rows.repartition(tasks) if _MEGABYTE < size < 64 * _MEGABYTE else rows
 
 
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
@@ -99,7 +103,8 @@ def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> l
     return [future.result() for future in futures]
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest table that ``rows`` reads; huge when Spark cannot tell."""
+def _input_sizes(rows: DataFrame) -> Iterator[tuple[int, int]]:
+    """The stored bytes, huge if Spark cannot tell, and the nominal row width of each table read."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
+    for table in map(tables.apply, range(tables.size())):
+        yield int(str(table.stats().sizeInBytes())), max(1, table.schema().defaultSize())

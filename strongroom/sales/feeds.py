@@ -104,11 +104,21 @@ class Feed(ABC):
         return self.staged_orders()
 
 
+@dataclass(frozen=True)
 class LandingFeed(Feed):
     """Every record that has landed, with its true load time, sender and file lineage."""
 
     name = "landing"
 
+    since: datetime | None = None
+    until: datetime | None = None
+
+    def table(self, name: str) -> DataFrame:
+        rows = super().table(name)
+        if (self.since or self.until) and "visible_at" in INPUTS[name].names:
+            return rows.where(during(F.col("visible_at"), self.since, self.until))
+        return rows
+
     def customers(self) -> DataFrame:
         return typed_customers(on_all_cores(self.table("landing_customer")))
 
@@ -117,9 +127,7 @@ class LandingFeed(Feed):
 
     def visible(self, since: datetime | None = None, until: datetime | None = None) -> Self:
         """Only the rows that became readable at or after ``since`` and before ``until``."""
-        seen = during(F.col("visible_at"), since, until)
-        landed = ("landing_customer", "landing_orders")
-        return self.using(**{name: self.table(name).where(seen) for name in landed})
+        return replace(self, since=since, until=until)
 
     @cached_property
     def _customer_stage(self) -> DataFrame:

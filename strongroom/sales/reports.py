@@ -92,7 +92,7 @@ def orphan_backlog_daily(warehouse: Warehouse) -> DataFrame:
 
 
 def customer_activity(warehouse: Warehouse) -> DataFrame:
-    """The customer dimension with the number, value and latest date of each customer's orders."""
+    """Each customer's attributes with the number, value and latest date of their orders."""
     orders = warehouse.orders().select("order_hk", "o_totalprice", "o_orderdate", TIER)
     measures = (
         warehouse.facts(order_hk=orders)
@@ -105,13 +105,13 @@ def customer_activity(warehouse: Warehouse) -> DataFrame:
         )
     )
     zero_if_none = ("order_count", "tier1_count", "total_price")
-    customers = warehouse.customers().join(measures, "customer_hk", "left").drop("customer_hk")
+    customers = warehouse.current_customers().join(measures, "customer_hk", "left")
     return customers.withColumns({name: F.coalesce(name, F.lit(0)) for name in zero_if_none})
 
 
 def customer_order_summary(warehouse: Warehouse) -> DataFrame:
     """Each customer's order measures, and their rank by total price within their nation."""
-    customers = customer_activity(warehouse).select(
+    customers = warehouse.with_geography(customer_activity(warehouse)).select(
         "customer_id",
         "nation_name",
         "region_name",

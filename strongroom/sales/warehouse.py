@@ -71,10 +71,15 @@ class Warehouse(ABC):
         """Register the views for SQL in this session and return them by their plain names."""
         return {name: publish_view(self[name], prefix + name) for name in VIEWS}
 
+    def current_customers(self, versions: DataFrame | None = None) -> DataFrame:
+        """Each customer's keys and current attributes, from all versions or the given ones."""
+        versions = self[SAT_CUSTOMER] if versions is None else versions
+        latest = current(versions, SAT_CUSTOMER.hash_key, SAT_CUSTOMER.hashdiff)
+        return dimension(self.customer_ids(), latest, "customer_hk")
+
     def customers(self, versions: DataFrame | None = None) -> DataFrame:
-        """The customer dimension with its hash key, from all satellite rows or the given ones."""
-        described = self._located(self[SAT_CUSTOMER] if versions is None else versions)
-        return dimension(self.customer_ids(), described, "customer_hk").select(
+        """The customer dimension with its hash key, from all versions or the given ones."""
+        return self.with_geography(self.current_customers(versions)).select(
             "customer_hk",
             "customer_id",
             *_CUSTOMER_ATTRIBUTES,
@@ -111,13 +116,11 @@ class Warehouse(ABC):
         ]
         return enrich(customers, lookups).drop("_regionkey")
 
-    def _located(self, versions: DataFrame) -> DataFrame:
-        return self.with_geography(current(versions, SAT_CUSTOMER.hash_key, SAT_CUSTOMER.hashdiff))
-
     def bv_sat_customer(self) -> DataFrame:
         """Each customer's current version, by hash key, with nation and region names."""
         columns = [LOAD_TIME, *_CUSTOMER_ATTRIBUTES, "c_nationkey", RECORD_SOURCE, *GEOGRAPHY]
-        return self._located(self[SAT_CUSTOMER]).select("customer_hk", *columns)
+        latest = current(self[SAT_CUSTOMER], SAT_CUSTOMER.hash_key, SAT_CUSTOMER.hashdiff)
+        return self.with_geography(latest).select("customer_hk", *columns)
 
     def dim_customer(self) -> DataFrame:
         """Each customer's business key and current attributes."""

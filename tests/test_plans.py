@@ -1,14 +1,16 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+import shutil
 
 import pytest
 
 from strongroom.operators.raw_vault import current, new_rows
 from strongroom.queries import extracts, history, marts, staging
 from strongroom.queries.defaults import landed_warehouse
+from strongroom.sales.feeds import LandingFeed
 from strongroom.sales.tables import HUB_ORDER, LINK_CUSTOMER_ORDER, SAT_CUSTOMER, SAT_ORDER
-from tests.support import plan_of, settings
+from tests.support import day, plan_of, settings
 
 SHUFFLE = "Exchange hashpartitioning"
 
@@ -72,3 +74,10 @@ def test_reports_stay_in_the_jvm_and_join_on_keys(spark, folder, job):
 
 def test_point_in_time_needs_no_join(warehouse):
     assert "Join" not in plan_of(warehouse["pit_customer"])
+
+
+def test_a_run_opens_only_its_own_landing_table_and_filters_at_the_scan(spark, folder, tmp_path):
+    shutil.copy(f"{folder}/landing_orders.parquet", tmp_path)
+    feed = LandingFeed(spark, str(tmp_path)).visible(until=day(11))
+    (offer,) = feed.offers([HUB_ORDER])
+    assert "LessThan(visible_at,2024-03-11T00:00)" in plan_of(offer.staged)
