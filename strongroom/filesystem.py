@@ -15,6 +15,10 @@ class Folder:
         self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute address, with the scheme of its file system, for clients other than Spark."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 

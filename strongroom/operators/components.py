@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.skew import lookup
-from strongroom.runtime import materialize, reusable
+from strongroom.runtime import Generations, reusable
+
+_EDGES_PER_TASK = 500_000
 
 
 def ties(memberships: DataFrame, member: str, token: str) -> DataFrame:
@@ -23,19 +25,26 @@ def ties(memberships: DataFrame, member: str, token: str) -> DataFrame:
     return lookup(memberships, shared.drop("_last"), [token])
 
 
-def connected_groups(edges: DataFrame, source: str, target: str) -> DataFrame:
+def connected_groups(
+    edges: DataFrame, source: str, target: str, edges_per_task: int = _EDGES_PER_TASK
+) -> DataFrame:
     """Each ``node`` joined to another, with its group's least node ``root`` and ``group_size``.
 
     This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), whose passes grow with the logarithm of the longest chain. Its small-star
     step is widened to contract whatever is connected within a partition, which saves most passes.
-    Every pass is written to shared storage, so lineage stays short and survives lost executors.
+    There is a partition for every ``edges_per_task`` edges, and a task that gets many more works
+    through them in parts. Every pass replaces the last in shared storage, so lineage stays short
+    and survives lost executors.
     """
     pairs = edges.select(F.col(source).cast("bigint"), F.col(target).cast("bigint"))
-    pairs = pairs.toDF("node", "root").where(F.col("node") != F.col("root"))
+    passes = Generations()
+    pairs = passes.next(pairs.toDF("node", "root").where(F.col("node") != F.col("root")))
+    tasks = pairs.count() // edges_per_task + 1
     while True:
         # After the first contraction a task holds one edge per node, so no node can be hot.
-        stars = materialize(_contracted(_contracted(pairs).repartition("node")))
+        by_node = _contracted(pairs, edges_per_task).repartition(tasks, "node")
+        stars = passes.next(_contracted(by_node.sortWithinPartitions("node"), edges_per_task))
         members = stars.select(F.explode(F.array("node", "root")).alias("node"), "root")
         roots = members.groupBy("node").agg(
             F.min("root").alias("root"), F.max("root").alias("_max")
@@ -55,14 +64,11 @@ def _raised(stars: DataFrame) -> DataFrame:
     return raised.select("node", F.coalesce("_above", "root").alias("root"))
 
 
-def _contracted(pairs: DataFrame) -> DataFrame:
+def _contracted(pairs: DataFrame, edges_per_task: int) -> DataFrame:
     """Replace each partition's edges by one edge from each node to the least that it reaches."""
 
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not ends:
-            return
+    # Nested, so that they are shipped by value and executors need not have this package installed.
+    def contract(ends: list[np.ndarray]) -> pa.RecordBatch:
         nodes, indices = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
         left, right = indices.reshape(2, -1)
         parent = np.arange(len(nodes))
@@ -73,6 +79,16 @@ def _contracted(pairs: DataFrame) -> DataFrame:
                 parent = grandparent
             left, right = parent[left], parent[right]
         below = parent != np.arange(len(nodes))
-        yield pa.record_batch({"node": nodes[below], "root": nodes[parent[below]]})
+        return pa.record_batch({"node": nodes[below], "root": nodes[parent[below]]})
+
+    def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends: list[np.ndarray] = []
+        for batch in batches:
+            ends.append(np.stack([column.to_numpy() for column in batch.columns]))
+            if sum(part.shape[1] for part in ends) >= 2 * edges_per_task:
+                yield contract(ends)
+                ends = []
+        if ends:
+            yield contract(ends)
 
-    return pairs.mapInArrow(contract, "node bigint, root bigint")
+    return pairs.mapInArrow(in_parts, "node bigint, root bigint")

@@ -54,14 +54,16 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
-    """A new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """A new folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local master, whose tasks run in this very process, can do without that setting.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="strongroom-")
-        context.setCheckpointDir(shared)
+        shared = f"file://{tempfile.gettempdir()}"
     return ScratchFolder(spark, shared)
 
 
@@ -70,12 +72,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table can be read column by column and has a size that Spark knows.
     """
-    folder = scratch_folder(rows.sparkSession)
-    if (scope := _scope.get()) is not None:
-        scope.callback(folder.discard)
-    path = f"{folder.path}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Generations().next(rows)
+
+
+class Generations:
+    """The scratch tables of an iteration, of which only the newest is kept."""
+
+    def __init__(self) -> None:
+        self._newest: ScratchFolder | None = None
+
+    def next(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, which may read the table before them, and then discard that."""
+        folder = scratch_folder(rows.sparkSession)
+        if (scope := _scope.get()) is not None:
+            scope.callback(folder.discard)
+        path = f"{folder.path}/rows"
+        rows.write.parquet(path)
+        if self._newest is not None:
+            self._newest.discard()
+        self._newest = folder
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
