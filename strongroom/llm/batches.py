@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from strongroom.llm.ragged import opens_run, run_offsets, running_total
 
@@ -33,7 +34,10 @@ def sliced(batches: Iterable[pa.RecordBatch], limit: int = MEGABYTE) -> Iterator
 
 
 def over_texts(
-    compute: Callable[[pa.Array], pa.Array], text: Column, returns: str, limit: int = MEGABYTE
+    compute: Callable[[pa.Array], pa.Array],
+    text: Column,
+    returns: DataType | str,
+    limit: int = MEGABYTE,
 ) -> Column:
     """A column with one value of ``compute`` per text. A null text is passed as an empty one."""
 
