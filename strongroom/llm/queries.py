@@ -2,11 +2,29 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strongroom.llm.archive_reader import read_index, read_records, resolve_revisits
+from strongroom.llm.archive_writer import write_archives
 from strongroom.llm.byte_bpe import ByteVocabulary, decode, encode, packed
+from strongroom.llm.decontamination import contamination
+from strongroom.llm.jaccard import JaccardJoin
+from strongroom.llm.quality import QualityModel, score_quality
+from strongroom.llm.secret_scan import DETECTORS, scan_secrets
 from strongroom.llm.token_counts import count_tokens
+from strongroom.llm.toxicity import ToxicityModel, score_toxicity
+from strongroom.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from strongroom.llm.warc import PAGE_ID_FIELD
+from strongroom.runtime import scratch_folder
+
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -27,6 +45,20 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return count_tokens(read(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles, link by link."""
+    return JaccardJoin(read(spark, sf_dir, "documents"), width=3, threshold=0.9).components()
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a fifth are held out, to test on."""
+    docs = read(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = ToxicityModel.fit(docs, read(spark, sf_dir, "labels").where(~held_out))
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def byte_bpe_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests show that nothing was lost on the way."""
     vocabulary, ids = training_vocabulary(), F.col("ids")
@@ -36,3 +68,59 @@ def byte_bpe_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(packed(ids), 256).alias("ids_sha256"),
         F.sha2(decode(ids, vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds credentials, and how many of them look live.
+
+    A source is taken for an owner, and each of its documents for a repository. The counts by kind
+    and the digest cover the detectors that are certain; ``spans`` lists every finding.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(spans, ",")
+
+    certain = [detector.kind for detector in DETECTORS if detector.certain]
+    return scan_secrets(read(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
+        F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        F.size(F.filter("findings", lambda f: f["live"])).cast("long").alias("n_live"),
+        F.size(F.filter("findings", lambda f: ~f["live"])).cast("long").alias("n_examples"),
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score the quality of every document, by its content, by its metadata and by both."""
+    docs = read(spark, sf_dir, "documents")
+    return score_quality(docs, QualityModel.fit(docs, read(spark, sf_dir, "labels")))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block the URL of every page, by its own rule or else by those of its aliases."""
+    return filter_urls(read(spark, sf_dir, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive every page in ``folder`` (by default scratch space) and list what is read back."""
+    packages = write_archives(read(spark, sf_dir, "pages"), folder or scratch_folder(spark).path)
+    page_id = F.col("fields")[PAGE_ID_FIELD.lower()].cast("long").alias("page_id")
+    payload = ["payload_bytes", "payload_digest"]
+    records = read_records(read_index(packages))
+    records = records.select("record_id", "record_type", "refers_to", page_id, *payload)
+    return resolve_revisits(records, "page_id", *payload).select(
+        "page_id",
+        *(F.coalesce(name, f"original.{name}").alias(name) for name in payload),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document overlaps the benchmark, with how many items and by how many words."""
+    return contamination(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
