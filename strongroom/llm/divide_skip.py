@@ -89,9 +89,11 @@ class SetIndex:
         cursors, ends = self._lists.starts[lists].tolist(), self._lists.ends[lists].tolist()
         weights = self._weights[lists].tolist()
         heap: list[tuple[int, int]] = []
-        popped, head = range(len(lists)), 0
+        popped, head = list(range(len(lists))), 0
         while (at := bisect_left(targets, head)) < len(targets):
             target = targets[at]
+            while heap and heap[0][0] < target:
+                popped.append(heappop(heap)[1])
             for i in popped:
                 cursors[i] = bisect_left(members, target, cursors[i], ends[i])
                 if cursors[i] < ends[i]:
