@@ -15,9 +15,9 @@ from strongroom.llm.batches import MEGABYTE, sliced, text_slices
 from strongroom.llm.ragged import Ragged
 from strongroom.llm.words import SPACE, code_points, mix
 
-# A state is the last three letters of the word so far, padded with spaces, at 21 bits each.
-_CONTEXT = 3
-_LETTER_BITS = 21
+# A state is the last four letters of the word so far, padded with spaces, at 15 bits each.
+_CONTEXT = 4
+_LETTER_BITS = 15
 WORD_START = sum(SPACE << _LETTER_BITS * back for back in range(_CONTEXT))
 NO_CONTEXT = 0
 
@@ -29,7 +29,7 @@ _LETTER = regex.compile(r"[\p{L}\p{M}]")
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Counts of up to four letters in a row, hashed into a table of fixed size.
+    """Counts of up to five letters in a row, hashed into a table of fixed size.
 
     Each order is smoothed towards the next lower one. The space stands for the end of a word.
     """
@@ -95,7 +95,7 @@ def _add_words(table: np.ndarray, tokens: pa.Array, times: np.ndarray) -> None:
 
 
 def _advance(states: np.ndarray, letters: np.ndarray) -> np.ndarray:
-    recent = _last_letters(states, _CONTEXT - 1) << _LETTER_BITS | letters
+    recent = _last_letters(states, _CONTEXT - 1) << _LETTER_BITS | _last_letters(letters, 1)
     return np.where(letters == SPACE, WORD_START, recent)
 
 
