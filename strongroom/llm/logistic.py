@@ -25,10 +25,17 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def fit_ridge(features: np.ndarray, targets: np.ndarray, penalty: float, prior: float = 0) -> Linear:
+def fit_ridge(
+    features: np.ndarray,
+    targets: np.ndarray,
+    penalty: float,
+    *,
+    prior: float = 0.0,
+    intercept_penalty: float = _INTERCEPT_PENALTY,
+) -> Linear:
     """Newton's method, with every weight drawn towards ``prior``. Targets may be fractions."""
     design = np.column_stack([features, np.ones(len(features))])
-    penalties = np.append(np.full(features.shape[1], penalty), _INTERCEPT_PENALTY)
+    penalties = np.append(np.full(features.shape[1], penalty), intercept_penalty)
     centre = np.append(np.full(features.shape[1], prior), 0.0)
 
     def loss(weights: np.ndarray) -> float:

@@ -22,8 +22,8 @@ from strongroom.runtime import materialize, scratch_scope
 
 _TEACHER = {"content": "metadata", "metadata": "content"}
 _CALIBRATION_SHARE = 4
-_VIEW_PENALTY = 0.03
-_CALIBRATION_PENALTY = 5.0
+_VIEW_PENALTY = 0.001
+_SLOPE_PENALTY, _SHIFT_PENALTY = 30.0, 3.0
 _SCORES = "struct<content_score: double, metadata_score: double, score: double>"
 
 
@@ -82,7 +82,7 @@ class QualityModel:
                 unlabelled = unlabelled.join(chosen, "key", "left_anti")
 
         odds = np.column_stack([classifiers[view](_matrix(held[view], view)) for view in WIDTHS])
-        blend = fit_ridge(odds, _smoothed(held), _CALIBRATION_PENALTY, prior=1 / len(WIDTHS))
+        blend = _calibration(odds, held)
         learned = {view: sum(len(targets) for _, targets in lessons[view][1:]) for view in WIDTHS}
         return cls(classifiers, blend, attributes, learned)
 
@@ -171,16 +171,17 @@ def _examples(rows: pa.Table, view: str, label: str) -> tuple[np.ndarray, np.nda
 
 
 def _calibrated(lessons: list[tuple[np.ndarray, np.ndarray]], held: pa.Table, view: str) -> Linear:
-    """Fit one view, and scale its log-odds to true labels that it has not seen (Platt, 1999)."""
+    """Fit one view, and scale its log-odds to true labels that it has not seen."""
     raw = fit_ridge(*map(np.concatenate, zip(*lessons, strict=True)), _VIEW_PENALTY)
-    odds = raw(_matrix(held[view], view))[:, None]
-    scaling = fit_ridge(odds, _smoothed(held), _CALIBRATION_PENALTY, prior=1)
+    scaling = _calibration(raw(_matrix(held[view], view))[:, None], held)
     (slope,) = scaling.weights
     return Linear(raw.weights * slope, raw.intercept * slope + scaling.intercept)
 
 
-def _smoothed(held: pa.Table) -> np.ndarray:
-    """The labels, moved from 0 and 1 by as much as their numbers leave in doubt."""
+def _calibration(odds: np.ndarray, held: pa.Table) -> Linear:
+    """Platt scaling of columns of log-odds. With few labels it stays close to their plain mean."""
     labels = held["label"].to_numpy()
     good, bad = labels.sum(), len(labels) - labels.sum()
-    return np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
+    targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
+    mean = 1 / odds.shape[1]
+    return fit_ridge(odds, targets, _SLOPE_PENALTY, prior=mean, intercept_penalty=_SHIFT_PENALTY)
