@@ -11,6 +11,8 @@ SELECT
     order_hk, load_datetime,
     o_orderstatus, o_totalprice, o_orderdate, o_orderpriority, o_clerk, o_shippriority, o_comment,
     order_hashdiff, record_source, order_priority_bucket, run_no,
-    coalesce(load_datetime > max(load_datetime) OVER earlier_runs, true) AS is_above_mark
+    coalesce(load_datetime > (
+        SELECT max(earlier.load_datetime) FROM versions AS earlier
+        WHERE earlier.run_no < versions.run_no
+    ), true) AS is_above_mark
 FROM versions
-WINDOW earlier_runs AS (ORDER BY run_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
