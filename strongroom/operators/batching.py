@@ -8,12 +8,9 @@ from strongroom.operators.ordered import Ordered, position
 KEY_RANK = "key_rank"
 BATCH_NO = "batch_no"
 
-# A top-n sends n rows from every task to a single one, which is right only for a small n.
-_LARGEST_TOP_N = 100
-
 
 def first_n(rows: DataFrame, key: str, n: int) -> DataFrame:
-    """The ``n`` rows with the lowest keys; all rows if ``n`` is zero or less."""
+    """The ``n`` rows with the lowest keys; all if ``n`` is zero or less. Nulls rank last."""
     return rows if n <= 0 else batch(rows, key, number=1, size=n)
 
 
@@ -38,12 +35,18 @@ def batch(rows: DataFrame, key: str, number: int = 1, size: int = 1000) -> DataF
     """The rows of one batch of ``numbered_batches``."""
     if number < 1 or size < 1:
         raise ValueError(f"batch number and size must be positive, not {number} and {size}")
-    if number * size <= _LARGEST_TOP_N:
-        return rows.orderBy(F.asc_nulls_last(key)).offset((number - 1) * size).limit(size)
     # Ranking the keys alone turns the batch into a key range, which the scan can filter by.
     keys = numbered_batches(rows.select(key), key, size).where(F.col(BATCH_NO) == number)
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(lowest, highest))
+    lowest, highest, nulls = keys.agg(F.min(key), F.max(key), F.count_if(F.isnull(key))).first()
+    keyed = rows.where(F.col(key).between(lowest, highest))
+    if not nulls:
+        return keyed
+    # Rows without a key have no range. They are ranked by a hash of their content.
+    keyless = rows.where(F.isnull(key)).withColumn("_content", F.xxhash64(F.to_json(F.struct("*"))))
+    skipped = max(0, (number - 1) * size - rows.where(F.isnotnull(key)).count())
+    placed = Ordered.of(keyless, [], ["_content"]).add(_keyless_rank=position()).rows
+    chosen = placed.where(F.col("_keyless_rank").between(skipped + 1, skipped + nulls))
+    return keyed.unionByName(chosen.select(*rows.columns))
 
 
 def beyond(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Learning groups and labels from numeric features."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -8,30 +7,27 @@ from typing import Self
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.runtime import in_parallel
+from strongroom.runtime import in_parallel, materialize
 
-_KMEANS_STARTS = 3
-# Few rows have many local optima, and trying more starts on them costs little.
-_KMEANS_STARTS_FOR_FEW_ROWS = 8
-_FEW_ROWS = 2_000
 _KMEANS_MAX_STEPS = 50
 # In standard deviations. Centres that move less than this hardly reassign a row.
 _KMEANS_TOLERANCE = 0.01
-_MOST_LABELS = 100
 _LEAST_VARIANCE = 1e-9
 
 
-def with_clusters(rows: DataFrame, features: Sequence[Column], k: int, name: str) -> DataFrame:
+def with_clusters(
+    rows: DataFrame, features: Sequence[Column], k: int, name: str, *, starts: int = 8
+) -> DataFrame:
     """Add each row's cluster, from 0, by k-means on the standardized non-null ``features``.
 
-    The best of several starts is kept, since a single one can settle far from the optimum.
+    The best of the ``starts`` is kept, since a single one can settle far from the optimum.
     """
     values = [feature.cast("double") for feature in features]
     summaries = (F.struct(F.avg(value), F.stddev_pop(value)) for value in values)
-    count, *moments = rows.agg(F.count("*"), *summaries).first()
+    moments = rows.agg(*summaries).first()
     scaled = [
         (value - mean) / deviation
         for value, (mean, deviation) in zip(values, moments, strict=True)
@@ -48,9 +44,8 @@ def with_clusters(rows: DataFrame, features: Sequence[Column], k: int, name: str
         maxIter=_KMEANS_MAX_STEPS,
         tol=_KMEANS_TOLERANCE,
     )
-    seeds = range(_KMEANS_STARTS_FOR_FEW_ROWS if count < _FEW_ROWS else _KMEANS_STARTS)
-    starts = (partial(kmeans(seed=seed).fit, located) for seed in seeds)
-    best = min(in_parallel(rows.sparkSession, starts), key=lambda model: model.summary.trainingCost)
+    fits = (partial(kmeans(seed=seed).fit, located) for seed in range(starts))
+    best = min(in_parallel(rows.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return best.transform(located).drop("_point")
 
 
@@ -58,61 +53,48 @@ def with_clusters(rows: DataFrame, features: Sequence[Column], k: int, name: str
 class LabelRule:
     """A soft rule that proposes the likeliest label for some features (Gaussian naive Bayes).
 
-    It is learned in one aggregation, involves no randomness, and is applied as a plain expression.
-    A null feature is simply no evidence, so no row is dropped and no value made up.
+    It is learned in one aggregation and involves no randomness. ``labels`` is a table with a row
+    for every label seen, however rare. A null feature is simply no evidence, so no row is dropped
+    and no value made up.
     """
 
     features: Sequence[Column]
-    labels: Sequence[Row]
+    labels: DataFrame
 
     @classmethod
     def learn(cls, examples: DataFrame, label: str, features: Sequence[Column]) -> Self:
-        """Learn from the examples that have a label. The rule knows the 100 commonest labels."""
+        """Learn from the examples that have a label."""
         features = [feature.cast("double") for feature in features]
-        moments = (
-            F.struct(F.count(x).alias("n"), F.avg(x).alias("mean"), F.var_pop(x).alias("variance"))
-            for x in features
+        examples = examples.where(F.isnotnull(label))
+        population = examples.agg(*(F.struct(F.avg(x), F.var_pop(x)) for x in features)).first()
+        curves = (_bell_curve(x, *moments) for x, moments in zip(features, population, strict=True))
+        labels = examples.groupBy(F.col(label).alias("_label")).agg(
+            F.count("*").alias("_examples"), F.array(*curves).alias("_curves")
         )
-        labels = (
-            examples.where(F.isnotnull(label))
-            .groupBy(F.col(label).alias("label"))
-            .agg(F.count("*").alias("n"), F.array(*moments).alias("moments"))
-            .orderBy(F.desc("n"), "label")
-        )
-        return cls(features, labels.take(_MOST_LABELS))
+        return cls(features, materialize(labels))
 
     @property
     def commonest(self) -> str | None:
         """The label with the most examples, which is the baseline for any rule to beat."""
-        return self.labels[0].label if self.labels else None
-
-    def proposal(self) -> Column:
-        """The likeliest label; null if there were no examples."""
-        if not self.labels:
-            return F.lit(None).cast("string")
-        scored = (
-            F.struct(self._log_likelihood(known).alias("score"), F.lit(known.label).alias("label"))
-            for known in self.labels
-        )
-        return F.array_max(F.array(*scored))["label"]
+        first = self.labels.orderBy(F.desc("_examples"), "_label").first()
+        return first and first["_label"]
 
-    def _log_likelihood(self, known: Row) -> Column:
-        score = F.lit(math.log(known.n))
+    def propose(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the likeliest label to distinct rows; it is null if there were no examples."""
+        score = F.log("_examples")
         for index, value in enumerate(self.features):
-            seen = [other.moments[index] for other in self.labels if other.moments[index].n]
-            if seen:
-                # One imagined example from the whole population steadies rarely seen labels.
-                population = _pooled([(m.n, m.mean, m.variance) for m in seen])
-                own = [tuple(known.moments[index])] if known.moments[index].n else []
-                mean, variance = _pooled([(1, *population), *own])
-                density = -((value - mean) ** 2 / variance + math.log(variance)) / 2
-                score += F.coalesce(density, F.lit(0.0))
-        return score
-
-
-def _pooled(parts: Sequence[tuple[int, float, float]]) -> tuple[float, float]:
-    """The mean and variance of several ``(count, mean, variance)`` groups taken together."""
-    count = sum(n for n, _, _ in parts)
-    mean = sum(n * centre for n, centre, _ in parts) / count
-    variance = sum(n * (spread + (centre - mean) ** 2) for n, centre, spread in parts) / count
-    return mean, max(variance, _LEAST_VARIANCE)
+            mean, variance = (F.col("_curves")[index][part] for part in ("mean", "variance"))
+            score -= F.zeroifnull((value - mean) ** 2 / variance + F.log(variance)) / 2
+        # Spark broadcasts the labels once it has checked their size, and a row's scores are
+        # reduced to the best one in the task that computes them.
+        scored = rows.join(self.labels, F.lit(True), "left").groupBy(*rows.columns)
+        return scored.agg(F.max_by("_label", F.struct(score, "_label")).alias(name))
+
+
+def _bell_curve(value: Column, usual_mean: float | None, usual_variance: float | None) -> Column:
+    """A group's mean and variance. One imagined example from everyone steadies small groups."""
+    count, usual = F.count(value), F.lit(usual_mean).cast("double")
+    shift = F.zeroifnull(F.avg(value) - usual)
+    spread = count * (F.zeroifnull(F.var_pop(value)) + shift**2 / (count + 1))
+    variance = F.greatest((spread + F.lit(usual_variance)) / (count + 1), F.lit(_LEAST_VARIANCE))
+    return F.struct((usual + shift * count / (count + 1)).alias("mean"), variance.alias("variance"))

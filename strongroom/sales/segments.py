@@ -48,9 +48,8 @@ def propose_segments(activity: DataFrame) -> SegmentProposals:
     )
     features = [F.col("c_acctbal"), F.log(_mean_price())]
     rule = LabelRule.learn(customers.where(F.col("subset") == "train"), "known_segment", features)
-    proposed = customers.select(
-        "customer_id", known, "subset", rule.proposal().alias("predicted_segment")
-    )
+    proposed = rule.propose(customers, "predicted_segment")
+    proposed = proposed.select("customer_id", known, "subset", "predicted_segment")
     guesses = (F.col("predicted_segment"), F.lit(rule.commonest))
     accuracies = proposed.where(F.col("subset") == "holdout").agg(
         *(F.avg(known.eqNullSafe(guess).cast("int")) for guess in guesses)

@@ -29,6 +29,18 @@ def test_first_n_takes_the_lowest_keys_or_all(keyed, n, expected):
     assert keys_of(first_n(keyed, "key", n)) == sorted(KEYS)[:expected]
 
 
+@pytest.mark.parametrize(("n", "expected"), [(50, 50), (51, 51), (100, 52), (101, 52)])
+def test_null_keys_rank_last_whatever_the_limit(n, expected):
+    rows = table("key bigint", [(key,) for key in (None, *range(50), None)])
+    assert_rows(first_n(rows, "key", n), [(key,) for key in (*range(50), None, None)][:expected])
+
+
+def test_batches_share_out_the_rows_without_a_key():
+    records = [(1, "a"), (None, "b"), (None, "c"), (None, "d")]
+    rows = table("key bigint, note string", records)
+    assert_rows(batch(rows, "key", 1, 2).union(batch(rows, "key", 2, 2)), records)
+
+
 def test_batches_follow_key_rank_whatever_the_gaps(keyed):
     expected = [(index // 3 + 1, index + 1, key) for index, key in enumerate(sorted(KEYS))]
     assert_rows(numbered_batches(keyed, "key", 3), expected)

@@ -2,7 +2,9 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from strongroom.operators.learning import LabelRule
 from strongroom.queries.customers import customer_value_clusters, predict_market_segment
 from strongroom.sales.segments import propose_segments, value_clusters
 from tests.support import assert_rows, rows_of, table
@@ -32,7 +34,7 @@ def best_cost_of_many_starts(points, k):
     return min(costs)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_clusters_are_near_the_best_known(spark, data_root, scale):
     clustered = rows_of(customer_value_clusters(spark, str(data_root / scale)))
     features = [(cash or 0, np.log1p(n), n and total / n) for _, cash, n, total, _ in clustered]
@@ -70,6 +72,15 @@ def test_held_out_labels_are_never_learned_and_every_customer_gets_a_proposal():
     assert_rows(others, [(5, "SECRET", "holdout", "RICH"), (7, None, "unlabelled", "POOR")])
 
 
+def test_even_the_rarest_of_many_labels_is_proposed():
+    common = [(f"L{label}", float(label + step)) for label in range(119) for step in (-1, 0, 1)]
+    examples = table("label string, x double", [*common, ("RARE", 5000.0)])
+    rule = LabelRule.learn(examples, "label", [F.col("x")])
+    proposed = rule.propose(table("x double", [(4990.0,), (60.0,)]), "label")
+    assert rule.labels.count() == 120
+    assert_rows(proposed, [(4990.0, "RARE"), (60.0, "L60")])
+
+
 def test_nothing_is_proposed_without_training_rows():
     proposals = propose_segments(table(ACTIVITY, [(1, None, None, 0, Decimal(0))]))
     assert_rows(proposals.customers, [(1, None, "unlabelled", None)])
