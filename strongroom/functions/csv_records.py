@@ -19,6 +19,11 @@ CSV_DIALECT = {
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
+def is_properly_quoted(line: Column) -> Column:
+    """Whether every quote in the line encloses a whole field or is doubled inside one."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
 def has_fields(line: Column, count: int) -> Column:
     """Whether the line consists of exactly ``count`` properly quoted fields."""
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")

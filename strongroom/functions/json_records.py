@@ -1,6 +1,5 @@
 """Strict reading of records that are delivered as one JSON object each."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -9,7 +8,11 @@ from pyspark.sql import types as T
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "strongroom:end"
-_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NO_BRACKET = rf'(?:{_STRING}|[^"{{}}\[\]]++)'
+_SECOND_OPENING = rf"\A\s*+\{{{_NO_BRACKET}*+[{{\[]"
+_UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+[-0-9]))*+:\s*+)({_NUMBER})'
 
 # How the names of Spark's variant types begin, for the JSON types other than number.
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
@@ -18,13 +21,15 @@ _JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array",
 def member_texts(document: Column, members: Sequence[str]) -> Column:
     """A struct with the text of the named top-level members; null unless it is a JSON object.
 
-    Names are case-sensitive. A string gives its content and any other value its JSON text.
+    Names are case-sensitive, and of repeated ones the last counts. A string gives its content. Any
+    other value gives its JSON text as it was written, less the white space between its tokens.
     """
-    names = "|".join(re.escape(member) for member in members)
-    # Spark reads a bare fraction through a double; in quotes it keeps every digit.
-    exact = F.regexp_replace(document, rf'"({names})"\s*+:\s*+({_FRACTION})', '"$1":"$2"')
+    # Spark would print other values anew, numbers through a double, so they are put in quotes.
+    nested = F.when(document.rlike(_SECOND_OPENING), document)
+    flat = F.coalesce(_with_containers_quoted(nested), document)
+    quoted = F.regexp_replace(flat, _UP_TO_NEXT_NUMBER, '$1"$2"')
     fields = [T.StructField(name, T.StringType()) for name in (*members, _END_MARK)]
-    return _whole_object(exact, T.StructType(fields))
+    return _whole_object(document, T.StructType(fields), rewritten=quoted, if_valid=nested)
 
 
 def is_object(document: Column) -> Column:
@@ -45,17 +50,50 @@ def member_types(document: Column) -> Column:
     return F.array_distinct(F.transform(F.map_entries(members), described))
 
 
-def _whole_object(document: Column, object_type: T.StructType | T.MapType) -> Column:
+def _with_containers_quoted(document: Column) -> Column:
+    """Turn each array or object inside the outer object into a string that holds its text."""
+
+    def extend(done: Column, part: Column) -> Column:
+        opens, closes = part.isin("{", "["), part.isin("}", "]")
+        depth = done["depth"] + opens.cast("int")
+        text = F.concat_ws(
+            "",
+            done["text"],
+            F.when(opens & (depth == 2), '"'),
+            F.when(depth >= 2, F.regexp_replace(part, r'["\\]', r"\\$0")).otherwise(part),
+            F.when(closes & (depth == 2), '"'),
+        )
+        return F.struct((depth - closes.cast("int")).alias("depth"), text.alias("text"))
+
+    compact = F.regexp_replace(document, rf"({_STRING})|\s++", "$1")
+    parts = F.regexp_extract_all(compact, F.lit(rf"{_NO_BRACKET}++|."), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, extend)["text"]
+
+
+def _whole_object(
+    document: Column,
+    object_type: T.StructType | T.MapType,
+    *,
+    rewritten: Column | None = None,
+    if_valid: Column | None = None,
+) -> Column:
     """Parse an object, refusing the trailing text that Spark's parser would overlook.
 
     The text is parsed as the first item of a list that ends with a mark. Only a single complete
-    object leaves that mark as the second item.
+    object leaves that mark as the second item, and no text can forge it, for it is the text's own
+    hash. ``rewritten`` is parsed in place of the text, and ``if_valid`` is further JSON that is
+    checked in the same pass, unless it is null.
     """
-    listed = F.concat(F.lit("["), document, F.lit(f',{{"{_END_MARK}":""}}]'))
+    mark = F.sha1(document)
+    further = F.lit("0") if if_valid is None else F.coalesce(if_valid, F.lit("0"))
+    ending = F.concat(F.lit(',{"":'), further, F.lit(f',"{_END_MARK}":"'), mark, F.lit('"}]'))
+    listed = F.concat(F.lit("["), document if rewritten is None else rewritten, ending)
     parsed = F.from_json(listed, T.ArrayType(object_type), _STANDARD_JSON)
 
     def checked(items: Column) -> Column:
-        return F.when(F.get(items, 1)[_END_MARK].isNotNull(), F.get(items, 0))
+        is_marked = F.get(items, 1)[_END_MARK].cast("string") == mark
+        return F.when((F.size(items) == 2) & is_marked, F.get(items, 0))
 
     # Binding the list to a lambda variable parses it once, however often it is referred to.
     return F.transform(F.array(parsed), checked)[0]

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strongroom.functions.csv_records import field_text, has_fields, split_fields
+from strongroom.functions.csv_records import (
+    field_text,
+    has_fields,
+    is_properly_quoted,
+    split_fields,
+)
 from strongroom.functions.json_records import is_object
 from strongroom.functions.text_values import plain_value
 from strongroom.operators.relations import evaluated_once
@@ -32,7 +37,8 @@ def csv_lines(schema: T.StructType) -> LineFormat:
     def parse(lines: DataFrame) -> DataFrame:
         line = F.col("line_text")
         reason = F.when(line == "", "empty_line")
-        reason = reason.when(~has_fields(line, len(schema)), "wrong_field_count")
+        malformed = F.when(is_properly_quoted(line), "wrong_field_count").otherwise("bad_quoting")
+        reason = reason.when(~has_fields(line, len(schema)), malformed)
         values = []
         for index, field in enumerate(schema):
             text = field_text(F.get("_fields", index))

@@ -1,3 +1,4 @@
+import json
 from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -6,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strongroom.functions.instants import epoch_micros, instant, start_of_hour, utc_instant
+from strongroom.functions.json_records import member_texts
 from strongroom.operators.staging import unpack_json, with_audit
+from strongroom.sales.schemas import CUSTOMER
 from strongroom.sources.tables import as_declared
 from tests.support import rows_of, table
 
@@ -24,6 +27,17 @@ DOCUMENTS = {
     '{"K": "\\t7", "T": "\\u00e9\\"\\\\", "M": "n/a"}': (None, 'é"\\', None),
     '{"K": true, "T": {"K": [1, "x"]}, "M": "NaN"}': (None, '{"K":[1,"x"]}', None),
     '{"K": 1, "T": "\\"M\\": 2.5"}': (1, '"M": 2.5', None),
+    '{"T":{"M":1.5}}': (None, '{"M":1.5}', None),
+    '{"T":{"lat":12345678.123456789012}}': (None, '{"lat":12345678.123456789012}', None),
+    '{"\\u0054":12345678.90}': (None, "12345678.90", None),
+    '{"T": [ "a \\" ]", {"b": [1E2]} ], "M": 2}': (None, '["a \\" ]",{"b":[1E2]}]', Decimal(2)),
+    '{"T": -0, "K": 1, "K": 2}': (2, "-0", None),
+    '{"K": 3},{"strongroom:end":""}': NOTHING,
+    '{"K": 3},{"strongroom:end":""}]': NOTHING,
+    '{"K": 3, "T": [1 2]}': NOTHING,
+    '{"K": 3, "T": [1,]}': NOTHING,
+    '{"K": 3, "T": [1]}, "M": 1': NOTHING,
+    '{"K": 3, 1.5: 2}': NOTHING,
     '{"k": 1, "T": null, "inner": {"K": 7}}': NOTHING,
     '{"K": 1, "T": "cut o': NOTHING,
     '{"K": 1} trailing': NOTHING,
@@ -76,3 +90,23 @@ def test_instants_ignore_the_sessions_clock_change(spark):
     moment = instant(skipped_locally)
     values = spark.range(1).select(start_of_hour(moment), epoch_micros(moment), from_zoned)
     assert rows_of(values) == [(datetime(2024, 3, 10, 2), 1_710_037_800_000_001, skipped_locally)]
+
+
+def test_hand_edited_lines_are_read_as_a_strict_parser_reads_them(spark, data_root):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def parsed(text):
+        return json.loads(text, parse_float=str, parse_int=str, parse_constant=refuse)
+
+    names = [name.upper() for name in CUSTOMER.names]
+    lines = spark.read.parquet(str(data_root / "sf0.1" / "customer_edited_lines.parquet"))
+    for line, found in rows_of(lines.select("line_text", member_texts(lines.line_text, names))):
+        try:
+            members = parsed(line)
+        except ValueError:
+            members = None
+        assert (found is not None) == isinstance(members, dict), line
+        for name, text in (found.asDict() if found else {}).items():
+            value = members.get(name)
+            assert value == (text if isinstance(value, str | None) else parsed(text)), line
