@@ -1,6 +1,7 @@
 """Small-file access on any file system that the session can reach (HDFS, S3, local, ...)."""
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -16,16 +17,22 @@ class Folder:
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        """The absolute address, with the scheme of its file system, for clients other than Spark."""
+        """The absolute address with its file system's scheme, for clients other than Spark."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
     def names(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, or None if nothing matches."""
-        matches = self._files.globStatus(self._entry(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
+    def find(self, pattern: str) -> Iterator[str]:
+        """The paths, at any depth, whose last name matches a glob pattern."""
+        above = ""
+        while self._files.globStatus(self._entry(f"{above}*")):
+            matches = self._files.globStatus(self._entry(above + pattern))
+            yield from (match.getPath().toString() for match in matches)
+            above += "*/"
 
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._entry(name))) as stream:
@@ -47,15 +54,23 @@ class Folder:
         return self._hadoop_path(self._location, name)
 
 
-class ScratchFolder(Folder):
-    """A folder that this object makes under a fresh name; it lasts until the application ends."""
+class NewFolder(Folder):
+    """A folder under a fresh name, which therefore holds only what its maker puts there."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/strongroom-{uuid.uuid4().hex}")
-        self.create()
-        self._files.deleteOnExit(self._location)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
     def discard(self) -> None:
-        """Give the space back early."""
+        """Give the space back."""
         self._files.delete(self._location, True)
         self._files.cancelDeleteOnExit(self._location)
+
+
+class ScratchFolder(NewFolder):
+    """A new folder that lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent, "strongroom")
+        self.create()
+        self._files.deleteOnExit(self._location)

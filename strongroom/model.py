@@ -68,7 +68,8 @@ class Satellite:
 
     ``source_filter`` ignores records that are not newer than their key's latest stored row. Turn
     it off only for a feed that offers each record once: it then keeps late records, but would
-    store a replayed history again.
+    store a replayed history again. ``by_load_day`` lays the table out in a folder per day, so that
+    a business satellite that follows it reads only the newest days.
     """
 
     name: str
@@ -76,6 +77,7 @@ class Satellite:
     hashdiff: str
     payload: tuple[str, ...]
     source_filter: bool = True
+    by_load_day: bool = False
 
     @property
     def hash_key(self) -> str:

@@ -21,7 +21,6 @@ from strongroom.model import (
 )
 from strongroom.operators.ordered import Ordered, previous
 from strongroom.operators.relations import first_per_key, require_keys, sort_position, union_all
-from strongroom.operators.sieve import narrowed_to
 from strongroom.operators.skew import HotKeys, lookup
 from strongroom.runtime import materialize
 
@@ -60,7 +59,7 @@ def satellite(staged: DataFrame, table: Satellite, stored: DataFrame | None = No
     order = [LOAD_TIME, table.hashdiff]
     ties = _tie_breakers(table)
     records = keyed_records(staged, table).select(*table.columns)
-    latest = None if stored is None else _latest_stored(narrowed_to(stored, records, key), table)
+    latest = None if stored is None else _latest_stored(stored, table)
     hot = HotKeys.find(records, key)
     if hot is None:
         return _changes(Ordered(_candidates(records, table, latest), key, order, ties), table)
@@ -80,7 +79,6 @@ def late_records(staged: DataFrame, table: Satellite, stored: DataFrame | None)
     records = keyed_records(staged, table).select(*table.columns)
     if stored is None:
         return records.where(F.lit(False))
-    stored = narrowed_to(stored, records, [table.hash_key])
     marks = stored.groupBy(table.hash_key).agg(F.max(LOAD_TIME).alias("_stored_time"))
     known = lookup(records, marks, [table.hash_key])
     return known.where(F.col(LOAD_TIME) <= F.col("_stored_time")).drop("_stored_time").distinct()
@@ -104,10 +102,7 @@ def _first_seen(
     earliest = F.min(sort_position([*AUDIT_COLUMNS, *columns])).alias("_first")
     record = [f"_first.{name}" for name in (*columns, *AUDIT_COLUMNS)]
     firsts = keyed.groupBy(hash_key).agg(earliest).select(hash_key, *record)
-    if stored is None:
-        return firsts
-    known = narrowed_to(stored.select(hash_key), keyed, [hash_key])
-    return firsts.join(known, hash_key, "left_anti")
+    return firsts if stored is None else firsts.join(stored.select(hash_key), hash_key, "left_anti")
 
 
 def _latest_stored(stored: DataFrame, table: Satellite) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.plans.loading import MARTS_LAYER
+from strongroom.runtime import materialize, scratch_scope
 from strongroom.sources.store import Run
 
 
@@ -26,4 +27,5 @@ def merge_dimension(run: Run, name: str, changed: DataFrame, key: str) -> None:
         return merged.select(key, "_member.*", "inserted_run", updated_run)
 
     stamps = {"inserted_run": F.lit(run.number), "updated_run": F.lit(None).cast("int")}
-    run.upsert(name, changed.withColumns(stamps), MARTS_LAYER, [key], newest)
+    with scratch_scope():
+        run.upsert(name, materialize(changed.withColumns(stamps)), MARTS_LAYER, [key], newest)

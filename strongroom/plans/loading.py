@@ -9,11 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import STANDARD_HASHING, HashConfig
-from strongroom.model import AUDIT_COLUMNS, BusinessSatellite, Hub, Link, VaultTable, required_keys
+from strongroom.model import (
+    AUDIT_COLUMNS,
+    LOAD_TIME,
+    BusinessSatellite,
+    Hub,
+    Link,
+    Satellite,
+    VaultTable,
+    required_keys,
+)
 from strongroom.operators.business_vault import business_satellite, skipped_versions
 from strongroom.operators.raw_vault import new_rows
 from strongroom.operators.relations import census, labelled_union, with_hex_hashes
 from strongroom.operators.staging import stage_for
+from strongroom.plans.withdrawals import not_withdrawn
 from strongroom.runtime import in_parallel, scratch_scope
 from strongroom.sources.store import RUN_NO, Run, Snapshot
 
@@ -59,12 +69,13 @@ def load_vault(run: Run, *offers: Offer) -> dict[str, DataFrame]:
             pin_hashing(run, table, offer.hashing)
 
     def append(table: VaultTable, staged: DataFrame) -> DataFrame:
-        stored = run.after.find(table.name)
         if isinstance(table, BusinessSatellite):
-            rows = business_satellite(run.after.read(table.source.name), table, stored)
-            return run.append(table.name, rows, BUSINESS_VAULT_LAYER)
+            rows = _above_mark(run.after, table)
+            return run.append(table.name, rows, BUSINESS_VAULT_LAYER, day_of=day_column(table))
         with scratch_scope():
-            return run.append(table.name, new_rows(staged, table, stored), RAW_VAULT_LAYER)
+            valid = not_withdrawn(staged, table, run.after)
+            rows = new_rows(valid, table, run.after.find(table.name))
+            return run.append(table.name, rows, RAW_VAULT_LAYER, day_of=day_column(table))
 
     appended = {}
     for derived in (False, True):
@@ -78,6 +89,22 @@ def load_vault(run: Run, *offers: Offer) -> dict[str, DataFrame]:
     return appended
 
 
+def day_column(table: VaultTable) -> str | None:
+    """The column by whose days a table is laid out. A business satellite follows its source."""
+    source = table.source if isinstance(table, BusinessSatellite) else table
+    return LOAD_TIME if isinstance(source, Satellite) and source.by_load_day else None
+
+
+def _above_mark(vault: Snapshot, table: BusinessSatellite) -> DataFrame:
+    """A business satellite's new rows. Where there are days, those before its mark stay unread."""
+    names = (table.source.name, table.name)
+    if all(map(vault.last_day, names)):
+        versions, stored = (vault.read_days(name, vault.last_day(table.name)) for name in names)
+    else:
+        versions, stored = vault.read(table.source.name), vault.find(table.name)
+    return business_satellite(versions, table, stored)
+
+
 def pin_hashing(run: Run, table: VaultTable, config: HashConfig) -> None:
     """Record a table's hash settings, or refuse settings other than the recorded ones.
 

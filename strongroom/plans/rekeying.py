@@ -15,7 +15,7 @@ from strongroom.model import LOAD_TIME, Hub, Link, RawTable, Satellite
 from strongroom.operators.relations import labelled_union
 from strongroom.operators.skew import lookup
 from strongroom.operators.staging import stage_for
-from strongroom.plans.loading import AUDIT_LAYER, RAW_VAULT_LAYER, pin_hashing
+from strongroom.plans.loading import AUDIT_LAYER, RAW_VAULT_LAYER, day_column, pin_hashing
 from strongroom.runtime import in_parallel, materialize, scratch_scope
 from strongroom.sources.store import Run, Snapshot, Store
 
@@ -50,7 +50,8 @@ def _move(run: Run, old: Snapshot, table: RawTable, config: HashConfig) -> DataF
             F.col(table.hash_key).alias("new_hk"),
             hashdiff.alias("new_hashdiff"),
         )
-        run.replace(table.name, rehashed.select(*table.columns), RAW_VAULT_LAYER)
+        rows = rehashed.select(*table.columns)
+        run.replace(table.name, rows, RAW_VAULT_LAYER, day_of=day_column(table))
         return run.replace(f"{table.name}_key_map", key_map, AUDIT_LAYER)
 
 

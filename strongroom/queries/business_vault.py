@@ -5,8 +5,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.model import AUDIT_COLUMNS, LOAD_TIME, Satellite
-from strongroom.operators.point_in_time import point_in_time, restatements, state_as_of
+from strongroom.model import LOAD_TIME, Satellite
+from strongroom.operators.point_in_time import point_in_time, restatements
 from strongroom.operators.relations import with_hex_hashes
 from strongroom.operators.skew import lookup
 from strongroom.operators.spine import AS_OF, END_OF_DAY, Spine
@@ -16,7 +16,6 @@ from strongroom.queries.defaults import CLOCK, SCHEDULE, Schedule, landed_wareho
 from strongroom.runtime import reusable
 from strongroom.sales.feeds import LandingFeed
 from strongroom.sales.tables import BV_SAT_ORDER, HUB_CUSTOMER, SAT_CUSTOMER, SAT_ORDER
-from strongroom.sales.warehouse import customer_pit
 from strongroom.sources.store import Store
 from strongroom.sources.tables import publish_view
 
@@ -81,7 +80,7 @@ def as_of_dates(spark: SparkSession, data_dir: str, *, today: date = CLOCK.date(
 def pit_customer(spark: SparkSession, data_dir: str, *, today: date = CLOCK.date()) -> DataFrame:
     """Rebuild the table that points, for every customer and day, at the version then current."""
     warehouse = landed_warehouse(spark, data_dir, _end_of(today))
-    return _rebuilt("pit_customer", warehouse["pit_customer"])
+    return _rebuilt("pit_customer", warehouse["pit_customer"], day_of=AS_OF)
 
 
 def pit_multi_satellite(
@@ -94,19 +93,15 @@ def pit_multi_satellite(
         satellites = load_vault(run, Offer(staged, tables))
         hub = satellites.pop(HUB_CUSTOMER.name)
         pit = point_in_time(hub, satellites, HUB_CUSTOMER.hash_key, Spine.covering(hub, today))
-        return with_hex_hashes(run.replace("pit_customer_split", pit, BUSINESS_VAULT_LAYER))
+        stored = run.replace("pit_customer_split", pit, BUSINESS_VAULT_LAYER, day_of=AS_OF)
+    return with_hex_hashes(stored)
 
 
 def customer_state_as_of(
     spark: SparkSession, data_dir: str, *, day: date = date(2024, 3, 15)
 ) -> DataFrame:
     """Every customer's attributes at the end of ``day``, through the point-in-time pointers."""
-    warehouse = landed_warehouse(spark, data_dir)
-    versions = warehouse.scannable(SAT_CUSTOMER)
-    pit = customer_pit(warehouse, warehouse.spine.between(day, day))
-    state = state_as_of(pit, versions, SAT_CUSTOMER, _end_of(day))
-    named = state.join(warehouse.customer_ids(), "customer_hk")
-    return named.select("customer_id", AS_OF, *SAT_CUSTOMER.payload, *AUDIT_COLUMNS)
+    return landed_warehouse(spark, data_dir, _end_of(day)).customers_as_of(day)
 
 
 def pit_restatements(
@@ -140,6 +135,6 @@ def _end_of(day: date) -> datetime:
     return datetime.combine(day, END_OF_DAY)
 
 
-def _rebuilt(name: str, rows: DataFrame) -> DataFrame:
+def _rebuilt(name: str, rows: DataFrame, day_of: str | None = None) -> DataFrame:
     with Store.scratch(rows.sparkSession).run() as run:
-        return with_hex_hashes(run.replace(name, rows, BUSINESS_VAULT_LAYER))
+        return with_hex_hashes(run.replace(name, rows, BUSINESS_VAULT_LAYER, day_of=day_of))

@@ -16,8 +16,6 @@ _DEFAULT_SLICE_ROWS = 50_000
 _SMALL_INPUT_SLICES = 3
 # How much smaller a row typically is in Parquet than Spark's nominal size for its types.
 _COMPRESSION = 4
-_MEGABYTE = 2**20
-_MAX_SPREAD_TASKS = 32
 _MAX_PARALLEL_ACTIONS = 16
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -40,19 +38,6 @@ def is_small(rows: DataFrame) -> bool:
     return all(size * _COMPRESSION <= most_rows * width for size, width in _input_sizes(rows))
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that Spark would scan in a few tasks, ahead of costly work on each row.
-
-    Parquet packs rows so tightly that parsing a few megabytes of JSON keeps one core busy for
-    seconds. Larger inputs, which scan in parallel anyway, tiny ones and streams are left alone.
-    """
-    if rows.isStreaming:
-        return rows
-    size = sum(size for size, _ in _input_sizes(rows))
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD_TASKS)
-    return rows.repartition(tasks) if _MEGABYTE < size < 64 * _MEGABYTE else rows
-
-
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
     """A new folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -1,7 +1,7 @@
 """Building the stored warehouse. The same call makes the first build and every later one."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from itertools import pairwise
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from strongroom.functions.instants import instant
 from strongroom.model import VaultTable
 from strongroom.operators.business_vault import reference_table
-from strongroom.operators.quality import assert_clean, report
-from strongroom.operators.spine import Spine
+from strongroom.operators.quality import DataTest, assert_clean, report
+from strongroom.operators.spine import AS_OF, Spine
 from strongroom.plans.loading import AUDIT_LAYER, BUSINESS_VAULT_LAYER, load_vault
 from strongroom.runtime import in_parallel, scratch_scope
 from strongroom.sales.data_tests import data_tests
@@ -30,6 +30,9 @@ from strongroom.sources.store import Run, Snapshot, Store
 
 STAGING_LAYER = "staging"
 
+# Given a run whose tables are loaded, and its feed, returns further tests for that build.
+type MoreTests = Callable[[Run, Feed], Iterable[DataTest]]
+
 
 @dataclass(frozen=True)
 class Build:
@@ -48,7 +51,9 @@ class Build:
         assert_clean(self.test_results)
 
 
-def build_warehouse(feed: Feed, clock: datetime, location: str) -> Build:
+def build_warehouse(
+    feed: Feed, clock: datetime, location: str, *, more_tests: MoreTests = lambda run, feed: ()
+) -> Build:
     """Load what is new in a feed, rebuild what is derived, test it all and publish it at once.
 
     Each feed has its own store under ``location``, with a folder per layer, and its own views,
@@ -64,12 +69,12 @@ def build_warehouse(feed: Feed, clock: datetime, location: str) -> Build:
     def load_orders() -> None:
         load_vault(run, *feed.offers(ORDER_TABLES))
 
-    with feed_store(feed, location).run() as run:
+    with feed_store(feed, location).run() as run, scratch_scope():
         load_lookups = partial(refresh_references, run, feed)
         in_parallel(run.spark, [load_customers, load_orders, load_lookups])
         warehouse = StoredWarehouse(run.after)
-        with scratch_scope():
-            results = run.append("test_results", report(data_tests(warehouse)), AUDIT_LAYER)
+        tests = [*data_tests(warehouse), *more_tests(run, feed)]
+        results = run.append("test_results", report(tests), AUDIT_LAYER)
         run.append("builds", _status(results, feed.clock), AUDIT_LAYER)
     return Build(warehouse, warehouse.publish(f"{feed.name}_"), results)
 
@@ -103,9 +108,10 @@ def rebuild_point_in_time(run: Run, clock: datetime) -> None:
     """Replace ``as_of_dates`` and ``pit_customer``: a late record can restate any past day."""
     warehouse = StoredWarehouse(run.after)
     spine = Spine.covering(warehouse[SAT_CUSTOMER], clock.date())
-    tables = {"as_of_dates": spine.dates(run.spark), "pit_customer": customer_pit(warehouse, spine)}
-    writes = (partial(run.replace, *table, BUSINESS_VAULT_LAYER) for table in tables.items())
-    in_parallel(run.spark, writes)
+    store = partial(run.replace, layer=BUSINESS_VAULT_LAYER)
+    dates = partial(store, "as_of_dates", spine.dates(run.spark))
+    pointers = partial(store, "pit_customer", customer_pit(warehouse, spine), day_of=AS_OF)
+    in_parallel(run.spark, [dates, pointers])
 
 
 def scheduled_feeds(
@@ -125,8 +131,9 @@ def load_in_runs(
     """Load vault tables from each feed in a run of its own; return the store after each run."""
     snapshots = []
     for feed in feeds:
-        with store.run() as run:
-            load_vault(run, *feed.offers(tables))
+        with store.run() as run, scratch_scope():
+            # A copy of the feed, because the stage that it keeps ends with this scope.
+            load_vault(run, *replace(feed).offers(tables))
         snapshots.append(store.snapshot())
     return snapshots
 

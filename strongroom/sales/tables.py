@@ -62,6 +62,7 @@ SAT_ORDER = Satellite(
     HUB_ORDER,
     "order_hashdiff",
     payload=tuple(name for name in ORDER.names if name not in LINK_CUSTOMER_ORDER.business_key),
+    by_load_day=True,
 )
 BV_SAT_ORDER = BusinessSatellite("bv_sat_order", SAT_ORDER, _tiered_versions)
 

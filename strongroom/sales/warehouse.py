@@ -6,6 +6,7 @@ from a feed on the spot.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,9 @@ from strongroom.operators.business_vault import business_satellite, enrich, refe
 from strongroom.operators.history import timeline
 from strongroom.operators.marts import EFFECTIVE_TIME, dimension, fact
 from strongroom.operators.ordered import Ordered
-from strongroom.operators.point_in_time import point_in_time
+from strongroom.operators.point_in_time import point_in_time, state_as_of
 from strongroom.operators.raw_vault import current, keyed_records, new_rows
-from strongroom.operators.spine import Spine
+from strongroom.operators.spine import AS_OF, END_OF_DAY, Spine
 from strongroom.runtime import reusable
 from strongroom.sales.feeds import Feed
 from strongroom.sales.tables import (
@@ -67,6 +68,17 @@ class Warehouse(ABC):
         """A satellite's versions in order, for the operators in ``history``."""
         return timeline(self[table], table, attributes, keyed_like=self.keyed_like(table))
 
+    def pointers_on(self, day: date) -> DataFrame:
+        """One day of the customers' point-in-time table; empty for a day outside the spine."""
+        return customer_pit(self, self.spine.between(day, day))
+
+    def customers_as_of(self, day: date) -> DataFrame:
+        """Every customer's attributes at the end of a day of the spine."""
+        versions, end = self.scannable(SAT_CUSTOMER), datetime.combine(day, END_OF_DAY)
+        state = state_as_of(self.pointers_on(day), versions, SAT_CUSTOMER, end)
+        named = state.join(self.customer_ids(), "customer_hk")
+        return named.select("customer_id", AS_OF, *SAT_CUSTOMER.payload, LOAD_TIME, RECORD_SOURCE)
+
     def publish(self, prefix: str = "") -> dict[str, DataFrame]:
         """Register the views for SQL in this session and return them by their plain names."""
         return {name: publish_view(self[name], prefix + name) for name in VIEWS}
@@ -164,6 +176,9 @@ class StoredWarehouse(Warehouse):
     def spine(self) -> Spine:
         return Spine.listed_in(self["as_of_dates"])
 
+    def pointers_on(self, day: date) -> DataFrame:
+        return self.snapshot.read_days("pit_customer", day, day)
+
 
 class DerivedWarehouse(Warehouse):
     """What a first build from a feed would hold. Only the tables that are read get computed."""

@@ -5,15 +5,15 @@ deliver a folder ``filename=<name>`` whose parts, in the order of their names, m
 The name alone identifies a delivery: the same name in another subfolder is taken for a repeat.
 """
 
-from collections.abc import Iterator
+import re
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from strongroom.filesystem import Folder
 from strongroom.functions.instants import instant, utc_instant
 from strongroom.runtime import in_parallel, materialize, scratch_scope
 from strongroom.sources.line_formats import LineFormat
@@ -23,8 +23,8 @@ LANDING_LAYER = "landing"
 LINEAGE_COLUMNS = ("ldts", "rsrc", "filename", "file_row_seq")
 
 _PARTED_FILE = r"/filename=([^/]+)/[^/]+$"
-_GLOB_CHARACTER = r"[*?\[\]{}\\]"
-_FILES_PER_READ = 10_000
+# What Spark and Hadoop writers leave beside their output.
+_WRITERS_OWN = re.compile(r"/_(?:SUCCESS$|temporary\b|spark_metadata\b|started_|committed_)")
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class LandingTable:
         return f"{self.name}_files"
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines under a path, each with the file and the block of it that it was read from."""
     lines = reader.text(path, lineSep="\n", recursiveFileLookup=True)
     line = F.col("value")
@@ -62,16 +62,26 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]
 def land_folder(
     run: Run, folder: str, table: LandingTable, arrivals: DataFrame | None = None
 ) -> None:
-    """Land the files under ``folder`` whose names have not been landed; the others stay unopened.
+    """Land the files under ``folder`` whose names have not been landed, all in one plan.
 
-    ``arrivals`` is as for ``land_lines``.
+    Files older than every waiting one stay unopened. ``arrivals`` is as for ``land_lines``.
     """
-    ledger = run.after.find(table.ledger)
-    if ledger is None:
-        land_lines(run, read_lines(run.spark.read, folder), table, arrivals)
-        return
-    for paths in batched(_waiting_paths(folder, ledger), _FILES_PER_READ):
-        land_lines(run, read_lines(run.spark.read, list(paths)), table, arrivals)
+    refuse_hidden_files(run.spark, folder)
+    lines = read_lines(run.spark.read, folder)
+    if (ledger := run.after.find(table.ledger)) is None:
+        land_lines(run, lines, table, arrivals)
+    elif (oldest := _oldest_waiting(folder, ledger)) is not None:
+        land_lines(run, lines.where(F.unix_micros("modified_at") >= oldest), table, arrivals)
+
+
+def refuse_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Raise if a delivery's name starts with an underscore, for Spark would silently skip it.
+
+    A name that starts with a dot is no delivery: that is how senders mark unfinished uploads.
+    """
+    hidden = (path for path in Folder(spark, folder).find("_*") if not _WRITERS_OWN.search(path))
+    if path := next(hidden, None):
+        raise ValueError(f"{path} cannot be landed while its name starts with an underscore")
 
 
 def land_lines(
@@ -120,15 +130,17 @@ def rows_to_load(run: Run, table: LandingTable) -> DataFrame:
     return landed.where(F.lit(False) if earliest is None else F.col("ldts") >= instant(earliest))
 
 
-def _waiting_paths(folder: str, ledger: DataFrame) -> Iterator[str]:
-    """One path for each delivery that is not in the ledger, found from the listing alone."""
-    listing = ledger.sparkSession.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    file_or_folder = _unescaped(F.regexp_replace(path, _PARTED_FILE, "/filename=$1"))
-    not_a_pattern = F.regexp_replace(file_or_folder, _GLOB_CHARACTER, r"\\$0")
-    files = listing.select(_filename(path).alias("filename"), not_a_pattern.alias("path"))
-    waiting = _not_landed(files, ledger).groupBy("filename").agg(F.min("path").alias("path"))
-    return (row.path for row in waiting.toLocalIterator())
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``filename`` and ``modified_at`` of each file or part in a folder, from the listing alone."""
+    listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    name = _filename(F.col("_metadata.file_path"))
+    return listing.select(name, "modificationTime").toDF("filename", "modified_at")
+
+
+def _oldest_waiting(folder: str, ledger: DataFrame) -> int | None:
+    """When the oldest file that is not in the ledger was modified, in microseconds."""
+    waiting = _not_landed(delivered_files(ledger.sparkSession, folder), ledger)
+    return waiting.agg(F.min(F.unix_micros("modified_at"))).first()[0]
 
 
 def _new_blocks(

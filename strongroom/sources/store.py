@@ -4,29 +4,35 @@ Spark appends to one folder at a time, and a job that dies can leave part of its
 vault cannot recover from that: its loaders would take the fragment for history. So every write goes
 to a new folder, and a run ends by creating one small record of the parts that make up each table:
 
-    <root>/<layer>/<table>/<run>-<attempt>/part-*.parquet
+    <root>/<layer>/<table>/<run>-<attempt>/[<day or bucket>/]part-*.parquet
     <root>/runs/<run>.json
 
-Readers go by the latest record and see a run entirely or not at all. Nothing here is overwritten or
-removed, so earlier runs stay readable. A store takes one writer at a time.
+Readers go by the latest record and see a run entirely or not at all. Nothing published is
+overwritten or removed, so earlier runs stay readable. A store takes one writer at a time.
 """
 
 import json
-import uuid
+import math
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
+from itertools import pairwise
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strongroom.filesystem import Folder
-from strongroom.operators.sieve import narrowed_to
-from strongroom.runtime import materialize, scratch_folder, scratch_scope
+from strongroom.filesystem import Folder, NewFolder
+from strongroom.runtime import parallelism, scratch_folder
 
 RUN_NO = "run_no"
+MOST_PARTS = 24
+
+_DAY = "stored_day"
+_BUCKET = "stored_bucket"
 
 
 class ConcurrentRunError(RuntimeError):
@@ -35,11 +41,17 @@ class ConcurrentRunError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableState:
-    """A table's layer, its schema in Spark's JSON form, and its subfolders or files with rows."""
+    """A table's layer, its schema in Spark's JSON form, and its folders with rows.
+
+    Rows are laid out by the day of the column ``day_of``, or in ``buckets`` by key, or not at all.
+    """
 
     layer: str
     schema: dict
     parts: list[str]
+    day_of: str | None = None
+    last_day: str = date.min.isoformat()
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -68,14 +80,29 @@ class Snapshot:
         rows = self.read_parts(name, recent, with_run_no=True)
         return rows.where(F.col(RUN_NO).isin(*runs)).drop(RUN_NO)
 
+    def read_days(self, name: str, first: date, last: date = date.max) -> DataFrame:
+        """Some days of a table that is laid out by day; the files of other days stay unopened."""
+        state = self.tables[name]
+        if state.day_of is None:
+            raise ValueError(f"{name} is not laid out by day")
+        bounds = (F.lit(day.isoformat()).cast("date") for day in (first, last))
+        return self._scan(name, state.parts).where(F.col(_DAY).between(*bounds)).drop(RUN_NO, _DAY)
+
+    def last_day(self, name: str) -> date | None:
+        """The latest day with rows; None unless the table exists and is laid out by day."""
+        state = self.tables.get(name)
+        return date.fromisoformat(state.last_day) if state and state.day_of else None
+
     def read_parts(self, name: str, parts: list[str], *, with_run_no: bool = False) -> DataFrame:
         """The rows in some of a table's parts."""
+        return self._scan(name, parts).drop(_DAY, *([] if with_run_no else [RUN_NO]))
+
+    def _scan(self, name: str, parts: list[str]) -> DataFrame:
         state = self.tables[name]
-        schema = T.StructType.fromJson(state.schema)
-        if with_run_no:
-            schema = schema.add(RUN_NO, T.IntegerType())
-        paths = (f"{self.root}/{state.layer}/{name}/{part}" for part in parts)
-        return self.spark.read.schema(schema).parquet(*paths)
+        schema = T.StructType.fromJson(state.schema).add(RUN_NO, "integer").add(_DAY, "date")
+        # Without this option Spark refuses days that lie under more than one folder.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(f"{self.root}/{state.layer}/{name}/{part}" for part in parts))
 
 
 class Store:
@@ -93,10 +120,10 @@ class Store:
 
     def snapshot(self, run_no: int | None = None) -> Snapshot:
         """The store after the given run, or after the latest."""
-        name = self.records.last_name("*.json") if run_no is None else f"{_padded(run_no)}.json"
-        if name is None:
+        run_no = self._latest_run() if run_no is None else run_no
+        if run_no == 0:
             return Snapshot(self.spark, self.root)
-        record = json.loads(self.records.read_text(name))
+        record = json.loads(self.records.read_text(_record_name(run_no)))
         tables = {table: TableState(**state) for table, state in record["tables"].items()}
         return Snapshot(self.spark, self.root, record[RUN_NO], tables, record["notes"])
 
@@ -129,6 +156,17 @@ class Store:
             if folder not in live and folder < _padded(latest.run_no + 1)
         ]
 
+    def _latest_run(self) -> int:
+        """Runs are numbered without gaps, so a few probes find the last without listing them."""
+
+        def is_to_come(run_no: int) -> bool:
+            return not self.records.has(_record_name(run_no))
+
+        beyond = 1
+        while not is_to_come(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_to_come) - 1
+
 
 class Run:
     """Writes that become visible together. Different tables may be written from several threads.
@@ -145,16 +183,30 @@ class Run:
         )
         self._records = records
 
-    def append(self, name: str, rows: DataFrame, layer: str) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, layer: str, *, day_of: str | None = None
+    ) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns just these rows, as stored."""
         state = self.after.tables.get(name)
         if state is None:
-            return self.replace(name, rows, layer)
-        return self._write(name, _matching(name, rows, state), state.layer, kept=state.parts)
+            return self.replace(name, rows, layer, day_of=day_of)
+        return self._write(name, self._stamped(name, _matching(name, rows, state)), state)
+
+    def replace(
+        self, name: str, rows: DataFrame, layer: str, *, day_of: str | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole content of a table. Returns them as stored.
+
+        ``day_of`` names a time column by whose days to lay the table out, for ``read_days``.
+        """
+        state = TableState(layer, rows.schema.jsonValue(), [], day_of)
+        return self._write(name, self._stamped(name, rows), state)
 
-    def replace(self, name: str, rows: DataFrame, layer: str) -> DataFrame:
-        """Make ``rows`` the whole content of a table. Returns them as stored."""
-        return self._write(name, rows, layer, kept=[])
+    def correct(self, name: str, kept: DataFrame, added: DataFrame) -> None:
+        """Rewrite a table as the ``kept`` rows, with their own run numbers, and the ``added``."""
+        old = self.after.tables[name]
+        rows = self._stamped(name, _matching(name, added, old)).unionByName(kept)
+        self._write(name, rows, TableState(old.layer, old.schema, [], old.day_of))
 
     def upsert(
         self,
@@ -163,52 +215,83 @@ class Run:
         layer: str,
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
+        *,
+        buckets: int | None = None,
     ) -> None:
-        """Merge rows, one per non-null key, into a table that has one row per key.
+        """Merge rows, which are read twice, into a table that is laid out in buckets of keys.
 
-        ``merge`` is given stored and new rows together and returns one row per key. Only the files
-        that hold one of the keys are rewritten; files are cut by key range to keep those few.
+        ``merge`` is given stored and new rows together and returns those to keep. Only the buckets
+        of the new rows are read and replaced. The first run fixes their number, by default that of
+        the shuffle partitions.
         """
-        state = self.after.tables.get(name)
-        untouched = []
-        with scratch_scope():
-            offered = materialize(rows if state is None else _matching(name, rows, state))
-            if state is not None:
-                touched, untouched = _split_files(self.after.read(name), offered, keys)
-                offered = offered.unionByName(self.after.read_parts(name, touched))
-            merged = merge(offered.repartitionByRange(*keys)).select(*offered.columns)
-            self._write(name, merged, layer if state is None else state.layer, kept=untouched)
+        state = self.after.tables.setdefault(name, TableState(layer, rows.schema.jsonValue(), []))
+        rows = _matching(name, rows, state)
+        buckets = state.buckets or buckets or parallelism(self.spark)
+        bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+        named = tuple(f"={number}" for (number,) in rows.select(bucket).distinct().collect())
+        untouched = [part for part in state.parts if state.buckets and not part.endswith(named)]
+        stored = self.after.read_parts(name, sorted(set(state.parts).difference(untouched)))
+        # Spark deals rows out by the same hash, so each of these tasks writes to one bucket only.
+        tasks = buckets * math.ceil(parallelism(self.spark) / buckets)
+        merged = merge(rows.unionByName(stored).repartition(tasks, *keys)).select(*rows.columns)
+        state = replace(state, parts=untouched, buckets=buckets)
+        self._write(name, self._stamped(name, merged), state, bucket)
 
     def compact(self, name: str, since_run: int = 1) -> None:
         """Rewrite the appends from a run on as well-sized files; rows keep their run number."""
         state = self.after.tables[name]
-        part = self._new_part()
+        if state.buckets:
+            raise ValueError(f"{name} is merged bucket by bucket and needs no compaction")
         older = [old for old in state.parts if old < _padded(since_run)]
         recent = [new for new in state.parts if new > _padded(since_run)]
         rows = self.after.read_parts(name, recent, with_run_no=True)
-        rows.hint("rebalance").write.parquet(f"{self.after.root}/{state.layer}/{name}/{part}")
-        self.after.tables[name] = replace(state, parts=[*older, part])
+        if state.day_of is None:
+            rows = rows.hint("rebalance")
+        else:
+            rows = rows.withColumn(_DAY, F.to_date(state.day_of)).hint("rebalance", _DAY)
+        self._write(name, rows, replace(state, parts=older))
 
     def publish(self) -> None:
-        """Make all of the run's writes visible at once."""
+        """Make all of the run's writes visible at once, with no table in too many parts."""
+        for name, state in list(self.after.tables.items()):
+            if len(state.parts) > MOST_PARTS and not state.buckets:
+                self.compact(name, _compaction_start(state.parts))
         tables = {name: asdict(state) for name, state in self.after.tables.items()}
         record = {RUN_NO: self.number, "tables": tables, "notes": self.after.notes}
         try:
-            self._records.create_text(f"{_padded(self.number)}.json", json.dumps(record))
+            self._records.create_text(_record_name(self.number), json.dumps(record))
         except FileExistsError as error:
             raise ConcurrentRunError(f"run {self.number} of {self.after.root} exists") from error
 
-    def _write(self, name: str, rows: DataFrame, layer: str, kept: list[str]) -> DataFrame:
-        if RUN_NO in rows.columns:
-            raise ValueError(f"{name}: the column name {RUN_NO} is reserved for the store")
-        part = self._new_part()
-        stamped = rows.withColumn(RUN_NO, F.lit(self.number))
-        stamped.write.parquet(f"{self.after.root}/{layer}/{name}/{part}")
-        self.after.tables[name] = TableState(layer, rows.schema.jsonValue(), [*kept, part])
-        return self.after.read_parts(name, [part])
-
-    def _new_part(self) -> str:
-        return f"{_padded(self.number)}-{uuid.uuid4().hex[:12]}"
+    def _stamped(self, name: str, rows: DataFrame) -> DataFrame:
+        if taken := {RUN_NO, _DAY, _BUCKET}.intersection(rows.columns):
+            raise ValueError(f"{name}: the column name {min(taken)} is reserved for the store")
+        return rows.withColumn(RUN_NO, F.lit(self.number))
+
+    def _write(
+        self, name: str, rows: DataFrame, state: TableState, bucket: Column | None = None
+    ) -> DataFrame:
+        """Add stamped rows to the parts that ``state`` keeps. No rows make no part."""
+        table = f"{self.after.root}/{state.layer}/{name}"
+        folder = NewFolder(self.spark, table, _padded(self.number))
+        if bucket is not None:
+            rows.withColumn(_BUCKET, bucket).write.partitionBy(_BUCKET).parquet(folder.path)
+            parts = [f"{folder.name}/{_BUCKET}={number}" for number in _values(folder, _BUCKET)]
+        elif state.day_of is not None:
+            dated = rows.withColumn(_DAY, F.to_date(state.day_of))
+            dated.write.partitionBy(_DAY).parquet(folder.path)
+            days = _values(folder, _DAY)
+            parts = [folder.name] if days else []
+            known_days = (day for day in days if day[0].isdigit())
+            state = replace(state, last_day=max([state.last_day, *known_days]))
+        else:
+            rows.write.parquet(folder.path)
+            is_empty = self.spark.read.schema(rows.schema).parquet(folder.path).isEmpty()
+            parts = [] if is_empty else [folder.name]
+        if not parts:
+            folder.discard()
+        self.after.tables[name] = replace(state, parts=[*state.parts, *parts])
+        return self.after.read_parts(name, parts)
 
 
 def _padded(run_no: int) -> str:
@@ -216,23 +299,28 @@ def _padded(run_no: int) -> str:
     return f"{run_no:010d}"
 
 
+def _record_name(run_no: int) -> str:
+    return f"{_padded(run_no)}.json"
+
+
+def _values(folder: Folder, column: str) -> list[str]:
+    """The values for which a partitioned write has made subfolders."""
+    return [name.partition("=")[2] for name in folder.names() if name.startswith(f"{column}=")]
+
+
+def _compaction_start(parts: Sequence[str]) -> int:
+    """The run of the oldest part, after the first, that spans no more runs than all newer ones.
+
+    A part is thus rewritten only when its span doubles, so old history is seldom touched.
+    """
+    runs = [int(part.partition("-")[0]) for part in parts]
+    outgrown = (run for before, run in pairwise(runs) if run - before <= runs[-1] - run)
+    return next(outgrown, runs[-2])
+
+
 def _matching(name: str, rows: DataFrame, state: TableState) -> DataFrame:
     """``rows`` in the table's column order. Other names or types are refused, not coerced."""
     stored = {f.name: f.dataType.simpleString() for f in T.StructType.fromJson(state.schema)}
     if dict(rows.dtypes) != stored:
         raise ValueError(f"{name} is stored as {stored} and cannot take {dict(rows.dtypes)}")
     return rows.select(*stored)
-
-
-def _split_files(
-    stored: DataFrame, offered: DataFrame, keys: Sequence[str]
-) -> tuple[list[str], list[str]]:
-    """A table's files that hold one of the offered keys, and its other files."""
-    located = narrowed_to(stored.select(*keys, "_metadata.file_name"), offered, keys)
-    hits = located.join(offered, list(keys), "left_semi").select("file_name").distinct()
-    names = {row.file_name for row in hits.collect()}
-    touched, untouched = [], []
-    for path in stored.inputFiles():
-        *_, folder, file = path.split("/")
-        (touched if file in names else untouched).append(f"{folder}/{file}")
-    return touched, untouched

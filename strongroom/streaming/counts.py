@@ -1,8 +1,8 @@
 """A report of a link's rows by its members' current labels, kept up to date from streams.
 
-The report is never recomputed. Every intermediate result is an append-only table of signed counts,
-to which a delivery adds only its own effect. That effect passes through one join per kind of
-member, by the rule
+The report is never recomputed. Every intermediate result is a table of net counts, into which a
+delivery merges only its own signed effect, so state grows with the keys and not with their history.
+That effect passes through one join per kind of member, by the rule
 
     change of (counts x labels) = new counts x all labels + earlier counts x changes of labels
 
@@ -20,10 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.model import Link, Satellite
 from strongroom.operators.raw_vault import current
-from strongroom.operators.sieve import narrowed_to
 from strongroom.operators.skew import lookup
 from strongroom.plans.loading import BUSINESS_VAULT_LAYER, MARTS_LAYER, Offer, load_vault
-from strongroom.runtime import in_parallel
+from strongroom.runtime import in_parallel, materialize
 from strongroom.sources.store import Run
 from strongroom.streaming.sink import StoreSink
 
@@ -45,15 +44,11 @@ class Grouping:
 
 @dataclass(frozen=True)
 class _Counts:
-    """A table of signed counts: what it held before a delivery, if anything, and what that adds."""
+    """A table of net counts: what it held before a delivery, if anything, and what that adds."""
 
     earlier: DataFrame | None
     added: DataFrame
 
-    @property
-    def whole(self) -> DataFrame:
-        return self.added if self.earlier is None else self.earlier.unionByName(self.added)
-
 
 def stream_link_counts(
     offers: Sequence[Offer], link: Link, groupings: Sequence[Grouping], name: str, sink: StoreSink
@@ -67,8 +62,7 @@ def stream_link_counts(
 
     def update(run: Run, delivered: list[Offer]) -> None:
         added = load_vault(run, *delivered)
-        earlier_report = run.before.find(name)
-        if earlier_report is None:
+        if name not in run.before.tables:
             added = {table: run.after.read(table) for table in added}
             earlier_links = None
         else:
@@ -76,34 +70,39 @@ def stream_link_counts(
         counts = _Counts(earlier_links, _each_once(added[link.name], link.foreign_keys))
 
         relabels = (partial(_relabel, run, name, g, added[g.satellite.name]) for g in groupings)
-        for grouping, labels in zip(groupings, in_parallel(run.spark, relabels), strict=True):
-            effect = _effect(counts, labels, grouping.satellite.hash_key)
-            counts = _extend(run, f"{name}_by_{grouping.satellite.name}", effect)
-        run.replace(name, _net(_Counts(earlier_report, counts.added).whole), MARTS_LAYER)
+        for grouping, moves in zip(groupings, in_parallel(run.spark, relabels), strict=True):
+            labels = run.after.read(labels_table(name, grouping))
+            effect = _effect(counts, labels, moves, grouping.satellite.hash_key)
+            if grouping is groupings[-1]:
+                _merge(run, name, effect, MARTS_LAYER)
+            else:
+                counts = _merge(run, f"{name}_by_{grouping.satellite.name}", effect)
 
     return sink.start_offers(offers, update)
 
 
-def _relabel(run: Run, report: str, grouping: Grouping, versions: DataFrame) -> _Counts:
-    """Record +1 for the labels that keys gain by their new versions and -1 for those they lose."""
-    satellite = grouping.satellite
-    table = f"{report}_labels_of_{satellite.name}"
+def labels_table(report: str, grouping: Grouping) -> str:
+    """The name of the table with one row for each member: its current label."""
+    return f"{report}_labels_of_{grouping.satellite.name}"
+
+
+def _relabel(run: Run, report: str, grouping: Grouping, versions: DataFrame) -> DataFrame:
+    """Store the labels of new versions; return +1 for each label gained and -1 for each lost."""
+    satellite, table = grouping.satellite, labels_table(report, grouping)
     key = satellite.hash_key
     latest = grouping.label(current(versions, key, satellite.hashdiff))
     moves = _each_once(latest, [key, *grouping.columns])
     if (earlier := run.before.find(table)) is not None:
-        changed = versions.select(key)
-        former = narrowed_to(earlier, changed, [key]).join(changed.distinct(), key, "left_semi")
+        former = earlier.join(versions.select(key).distinct(), key, "left_semi")
         moves = moves.unionByName(former.withColumn(COUNT, -F.col(COUNT)))
-    return _extend(run, table, moves)
+    return _merge(run, table, moves).added
 
 
-def _effect(counts: _Counts, labels: _Counts, key: str) -> DataFrame:
-    of_new_counts = _labelled(counts.added, narrowed_to(labels.whole, counts.added, [key]), key)
+def _effect(counts: _Counts, labels: DataFrame, moves: DataFrame, key: str) -> DataFrame:
+    of_new_counts = _labelled(counts.added, labels, key)
     if counts.earlier is None:
         return of_new_counts
-    of_moves = _labelled(narrowed_to(counts.earlier, labels.added, [key]), labels.added, key)
-    return of_new_counts.unionByName(of_moves)
+    return of_new_counts.unionByName(_labelled(counts.earlier, moves, key))
 
 
 def _labelled(counts: DataFrame, labels: DataFrame, key: str) -> DataFrame:
@@ -112,8 +111,10 @@ def _labelled(counts: DataFrame, labels: DataFrame, key: str) -> DataFrame:
     return joined.withColumn(COUNT, F.col(COUNT) * F.col("_sign")).drop(key, "_sign")
 
 
-def _extend(run: Run, table: str, counts: DataFrame) -> _Counts:
-    return _Counts(run.before.find(table), run.append(table, _net(counts), BUSINESS_VAULT_LAYER))
+def _merge(run: Run, table: str, counts: DataFrame, layer: str = BUSINESS_VAULT_LAYER) -> _Counts:
+    added = materialize(_net(counts))
+    run.upsert(table, added, layer, added.drop(COUNT).columns, _net)
+    return _Counts(run.before.find(table), added)
 
 
 def _each_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,7 +11,8 @@ from strongroom.functions.instants import start_of_hour
 from strongroom.model import LOAD_TIME, RECORD_SOURCE
 from strongroom.operators.relations import labelled_union
 from strongroom.plans.loading import AUDIT_LAYER
-from strongroom.sources.files import LandingTable, land_lines, read_lines
+from strongroom.runtime import materialize
+from strongroom.sources.files import LandingTable, land_lines, read_lines, refuse_hidden_files
 from strongroom.sources.store import Run
 from strongroom.streaming.sink import StoreSink
 
@@ -29,9 +30,11 @@ def stream_files(
 
     Files must appear whole. ``arrivals`` reads the delivery log afresh for every delivery.
     """
+    refuse_hidden_files(sink.store.spark, folder)
     reader = sink.store.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
 
     def land(run: Run, lines: DataFrame) -> None:
+        refuse_hidden_files(run.spark, folder)
         land_lines(run, lines, table, arrivals())
 
     return sink.start(read_lines(reader, folder), land)
@@ -67,7 +70,7 @@ def stream_monitor(
         return rows.groupBy(*groups).agg(*sums, F.max("newest_ldts").alias("newest_ldts"))
 
     def update(run: Run, delivery: DataFrame) -> None:
-        run.upsert(name, totalled(delivery), AUDIT_LAYER, groups, totalled)
+        run.upsert(name, materialize(totalled(delivery)), AUDIT_LAYER, groups, totalled)
 
     streams = {feed: observed(rows, key) for feed, (rows, key) in feeds.items()}
     return sink.start(labelled_union("feed", streams), update)

@@ -10,11 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from strongroom.model import LOAD_TIME, RECORD_SOURCE, Link, Satellite
 from strongroom.operators.marts import EFFECTIVE_TIME
 from strongroom.operators.raw_vault import newest_records
-from strongroom.operators.sieve import narrowed_to
 from strongroom.operators.skew import lookup
 from strongroom.plans.loading import BUSINESS_VAULT_LAYER, MARTS_LAYER, Offer, load_vault
 from strongroom.runtime import materialize
-from strongroom.sources.store import RUN_NO, Run, Snapshot
+from strongroom.sources.store import Run, Snapshot
 from strongroom.streaming.sink import StoreSink
 
 
@@ -26,7 +25,7 @@ def stream_newest(
     newest = partial(newest_records, table=table, keys=keys)
 
     def upsert(run: Run, delivery: DataFrame) -> None:
-        run.upsert(name, newest(delivery), MARTS_LAYER, keys, newest)
+        run.upsert(name, materialize(newest(delivery)), MARTS_LAYER, keys, newest)
 
     return sink.start(staged, upsert)
 
@@ -35,43 +34,34 @@ def stream_fact(offers: Sequence[Offer], link: Link, name: str, sink: StoreSink)
     """Append each relationship, by its business keys, as soon as all of its members have arrived.
 
     The offers must feed the link and its hubs. The store may already hold these, but from the first
-    delivery on only this stream may load them. Relationships that come early are kept in
-    ``<name>_waiting``. Each is emitted by the one run that stored the last of its parts, so nothing
-    has to be rewritten and the fact itself is never read.
+    delivery on only this stream may load them. ``<name>_waiting`` holds exactly the relationships
+    that still lack a member. Each leaves it in the run that emits it, so the fact is never read.
     """
     waiting = f"{name}_waiting"
     business_keys = [column for hub in link.hubs for column in hub.business_key]
 
     def emit(run: Run, delivered: list[Offer]) -> None:
         new_links = load_vault(run, *delivered)[link.name]
-        this_run = F.lit(run.number)
-        if waiting in run.before.tables:
-            earlier = run.before.read(waiting, with_run_no=True)
-            candidates = new_links.withColumn(RUN_NO, this_run).unionByName(earlier)
+        if (earlier := run.before.find(waiting)) is None:
+            candidates = run.after.read(link.name)
         else:
-            candidates = run.after.read(link.name).withColumn(RUN_NO, this_run)
-        resolved = _with_members(candidates, link, run.after)
-        news = materialize(resolved.where(F.col("_latest_run") == this_run))
-        facts = news.where("_is_complete").withColumnRenamed(LOAD_TIME, EFFECTIVE_TIME)
-        early = news.where(~F.col("_is_complete") & (F.col(RUN_NO) == this_run))
+            candidates = new_links.unionByName(earlier)
+        resolved = materialize(_with_members(candidates, link, run.after))
+        facts = resolved.where("_is_complete").withColumnRenamed(LOAD_TIME, EFFECTIVE_TIME)
+        orphans = resolved.where("NOT _is_complete").select(*link.columns)
         run.append(name, facts.select(*business_keys, EFFECTIVE_TIME, RECORD_SOURCE), MARTS_LAYER)
-        run.append(waiting, early.select(*link.columns), BUSINESS_VAULT_LAYER)
+        run.replace(waiting, orphans, BUSINESS_VAULT_LAYER)
 
     return sink.start_offers(offers, emit)
 
 
 def _with_members(relationships: DataFrame, link: Link, vault: Snapshot) -> DataFrame:
-    """Add the members' business keys, whether all have arrived, and the run of the latest part."""
-    start = {"_is_complete": F.lit(True), "_latest_run": F.col(RUN_NO)}
-    resolved = relationships.withColumns(start)
+    """Add the members' business keys, and whether all of them have arrived."""
+    resolved = relationships.withColumn("_is_complete", F.lit(True))
+    is_complete = F.col("_is_complete") & F.isnotnull("_has_arrived")
     for hub in link.hubs:
-        key = [hub.hash_key]
-        stored = vault.read(hub.name, with_run_no=True).toDF(*hub.columns, "_arrival")
-        members = narrowed_to(stored.drop(LOAD_TIME, RECORD_SOURCE), relationships, key)
-        progress = {
-            "_is_complete": F.col("_is_complete") & F.isnotnull("_arrival"),
-            "_latest_run": F.greatest("_latest_run", "_arrival"),
-        }
-        joined = lookup(resolved, members, key, "left", keyed_like=relationships)
-        resolved = joined.withColumns(progress).drop("_arrival")
+        stored = vault.read(hub.name).toDF(*hub.columns)
+        members = stored.select(hub.hash_key, *hub.business_key, F.lit(True).alias("_has_arrived"))
+        joined = lookup(resolved, members, [hub.hash_key], "left", keyed_like=relationships)
+        resolved = joined.withColumn("_is_complete", is_complete).drop("_has_arrived")
     return resolved

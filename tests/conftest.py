@@ -14,12 +14,13 @@ _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         session_builder("strongroom-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Tests run thousands of tiny jobs, too short for the optimizing compiler to pay off.
         .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.ui.showConsoleProgress", "false")

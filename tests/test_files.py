@@ -25,7 +25,9 @@ CSV_LINES = {
     "KEY,NOTE,PRICE,DAY": "bad_value:key",
     "export interrupted": "wrong_field_count",
     "1,a,1,2024-01-01,": "wrong_field_count",
-    '1,"open,1,2024-01-01': "wrong_field_count",
+    '1,"open,1,2024-01-01': "bad_quoting",
+    '1,5" pipe,1,2024-01-01': "bad_quoting",
+    '1,"a"b,1,2024-01-01': "bad_quoting",
     " 1,a,1,": "bad_value:key",
     "1.0,a,1,": "bad_value:key",
     "9223372036854775808,a,1,": "bad_value:key",
@@ -91,6 +93,30 @@ def test_each_file_name_is_landed_once(store, inbox):
     assert_rows(landed, [("{}", day(1), "SHOP", "a.json", 1), ("{}", day(2), "SHOP", odd_name, 1)])
 
 
+def test_landed_files_stay_unopened_and_a_backdated_one_still_lands(store, inbox):
+    (inbox / "old.json.gz").write_bytes(gzip.compress(b"{}"))
+    land(store, inbox)
+    deliver(inbox / "backdated.json", "{}", arrival=1)
+    land(store, inbox)
+    # Made up for the test: no longer valid gzip, so that opening it again would fail.
+    deliver(inbox / "old.json.gz", "damaged", arrival=2)
+    deliver(inbox / "new.json", "{}", arrival=3)
+    names = [("old.json.gz",), ("backdated.json",), ("new.json",)]
+    assert_rows(land(store, inbox).select("filename"), names)
+
+
+@pytest.mark.parametrize("name", ["_b.json", "march/monday/_b.json", "_resent/b.json"])
+def test_delivery_that_spark_would_hide_is_refused(store, inbox, tmp_path, name):
+    deliver(inbox / "a.json", "{}")
+    deliver(inbox / "_SUCCESS", "")
+    assert land(store, inbox).count() == 1
+    deliver(inbox / name, "{}")
+    with pytest.raises(ValueError, match="underscore"):
+        land(store, inbox)
+    with pytest.raises(ValueError, match="underscore"):
+        stream_files(str(inbox), JSON, StoreSink(store, str(tmp_path / "progress")))
+
+
 def test_delivery_log_overrides_the_modification_time(store, inbox):
     deliver(inbox / "logged.json", "{}")
     deliver(inbox / "other.json", "{}")

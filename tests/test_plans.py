@@ -14,6 +14,8 @@ from tests.support import day, plan_of, settings
 
 SHUFFLE = "Exchange hashpartitioning"
 
+pytestmark = pytest.mark.usefixtures("any_size")
+
 
 @pytest.fixture
 def folder(data_root):
@@ -37,6 +39,18 @@ def test_a_load_shuffles_each_side_once(warehouse, store, table):
         assert plan_of(new_rows(warehouse.feed.stage_of(table), table, stored)).count(SHUFFLE) == 2
 
 
+@pytest.mark.parametrize("table", [HUB_ORDER, LINK_CUSTOMER_ORDER], ids=lambda t: t.name)
+def test_planning_a_later_load_runs_no_job(spark, warehouse, store, table):
+    stored = store.begin().append(table.name, warehouse[table], "raw")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", store.root)
+    try:
+        plan_of(new_rows(warehouse.feed.stage_of(table), table, stored))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not jobs(store.root)
+
+
 def test_hub_reads_three_columns_and_hashes_once(warehouse):
     plan = plan_of(warehouse[HUB_ORDER])
     assert "ReadSchema: struct<o_orderkey:bigint,ldts:timestamp_ntz,rsrc:string>" in plan
@@ -45,7 +59,9 @@ def test_hub_reads_three_columns_and_hashes_once(warehouse):
 
 
 def test_json_is_parsed_once_per_row(warehouse):
-    assert plan_of(warehouse[SAT_CUSTOMER]).count("from_json") == 1
+    assert plan_of(warehouse.feed.staged_customers()).count("from_json") == 1
+    is_stored = "from_json" not in plan_of(warehouse.feed.stage_of(SAT_CUSTOMER))
+    assert plan_of(warehouse[SAT_CUSTOMER]).count("from_json") == (0 if is_stored else 1)
 
 
 def test_current_rows_are_chosen_before_the_shuffle(warehouse):

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from strongroom import HashConfig, Offer, load_vault
 from strongroom.operators.raw_vault import current, hub, late_records, link, new_rows, satellite
 from strongroom.plans.loading import load_report
-from tests.support import COLOURS, ITEM, OWNERSHIP, assert_rows, day, plan_of, rows_of, sha1, staged
+from tests.support import COLOURS, ITEM, OWNERSHIP, assert_rows, day, rows_of, sha1, staged
 
 TABLES = (ITEM, OWNERSHIP, COLOURS)
 
@@ -155,10 +155,9 @@ def test_two_offers_for_one_table_are_refused(store):
         load_vault(store.begin(), offer, offer)
 
 
-def test_small_load_into_a_large_vault_sieves_the_stored_keys(store, as_if_large):
+def test_small_load_into_a_large_vault_adds_only_what_is_new(store, as_if_large):
     stored = load(store, [(item, 1, "red", 1) for item in range(2_000)])
     batch = staged((5, 1, "RED", 2), (6, 2, "blue", 2), (9_999, 1, "red", 2))
     for table, expected in {ITEM: [9_999], OWNERSHIP: [6, 9_999], COLOURS: [6, 9_999]}.items():
         rows = new_rows(batch, table, stored.read(table.name))
-        assert "bit_or" in plan_of(rows)
         assert_rows(rows.select("item_hk"), [(sha1(item),) for item in expected])

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from strongroom.operators import ordered
 from strongroom.operators.ordered import Ordered
-from strongroom.operators.sieve import narrowed_to
 from strongroom.operators.skew import HotKeys, lookup
 from strongroom.runtime import parallelism
 from tests.support import assert_rows, day, plan_of, rows_of, settings, table
@@ -125,15 +124,6 @@ def test_lookup_refuses_joins_that_would_repeat_rows(events):
         lookup(events, events, ["key"], "full")
 
 
-def test_sieve_keeps_every_batch_key_and_little_else(spark, as_if_large):
-    stored, batch = spark.range(200_000), spark.range(0, 200_000, 100)
-    kept = {key for (key,) in rows_of(narrowed_to(stored, batch, ["id"]))}
-    assert kept >= set(range(0, 200_000, 100))
-    assert len(kept) < 2_100
-    assert narrowed_to(batch, stored, ["id"]) is batch
-
-
 def test_keys_of_different_types_still_match(spark, events, as_if_large):
     narrow = table("key int", [(7,)])
     assert lookup(events, narrow, ["key"]).count() == 1000
-    assert narrowed_to(events, narrow, ["key"]).where("key = 7").count() == 1000

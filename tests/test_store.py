@@ -6,9 +6,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from strongroom.plans.dimensions import merge_dimension
-from strongroom.runtime import in_parallel, materialize, scratch_scope
-from strongroom.sources.store import ConcurrentRunError, Store
-from tests.support import assert_rows, table
+from strongroom.runtime import Generations, in_parallel, materialize, scratch_scope
+from strongroom.sources.store import MOST_PARTS, ConcurrentRunError, Store
+from tests.support import assert_rows, day, plan_of, table
 
 
 def numbers(*values):
@@ -79,6 +79,32 @@ def test_compaction_keeps_rows_and_their_runs(store):
     assert_rows(latest.appended("numbers", [3, 4]), [(3,)])
 
 
+def test_parts_stay_few_over_many_runs_and_empty_runs_add_none(store):
+    for value in range(1, 51):
+        append(store, value)
+        assert len(store.snapshot().tables["numbers"].parts) <= MOST_PARTS
+    parts = store.snapshot().tables["numbers"].parts
+    append(store)
+    assert (store.snapshot().run_no, store.snapshot().tables["numbers"].parts) == (51, parts)
+    assert parts[0] == store.snapshot(1).tables["numbers"].parts[0]
+    assert not list(Path(store.root).glob("raw/numbers/0000000051-*"))
+    assert_rows(store.read("numbers", with_run_no=True), [(n, n) for n in range(1, 51)])
+
+
+def test_table_laid_out_by_day_is_read_by_day(store):
+    for times in ([1.5, 2.5, None], [], [2.75, 10.1]):
+        with store.run() as run:
+            rows = table("at timestamp_ntz", [(day(time),) for time in times])
+            run.append("events", rows, "raw", day_of="at")
+    with store.run() as run:
+        run.compact("events")
+    for snapshot in (store.snapshot(3), store.snapshot()):
+        second = snapshot.read_days("events", day(2).date(), day(2).date())
+        assert_rows(second, [(day(2.5),), (day(2.75),)])
+        assert "PartitionFilters: [isnotnull(stored_day" in plan_of(second)
+        assert (snapshot.read("events").count(), snapshot.last_day("events")) == (5, day(10).date())
+
+
 def test_copied_store_reads_its_own_files(spark, store, tmp_path):
     append(store, 1)
     copy = Store(spark, str(shutil.copytree(store.root, tmp_path / "a copy")))
@@ -86,7 +112,7 @@ def test_copied_store_reads_its_own_files(spark, store, tmp_path):
     assert all("copy/raw" in path for path in copy.read("numbers").inputFiles())
 
 
-def test_merge_rewrites_only_files_with_changed_members(store):
+def test_merge_rewrites_only_buckets_with_changed_members(store):
     def merge(*members):
         with store.run() as run:
             for _ in range(2):
@@ -106,6 +132,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
         (rows,) = in_parallel(spark, [lambda: materialize(numbers(1))])
         file = Path(rows.inputFiles()[0].removeprefix("file://"))
         assert file.exists()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert file.is_relative_to(shared.removeprefix("file:"))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert file.is_relative_to(shared)
+    assert not file.exists()
+
+
+def test_an_iteration_keeps_only_its_newest_table():
+    passes = Generations()
+    first = passes.next(numbers(1))
+    file = Path(first.inputFiles()[0].removeprefix("file://"))
+    assert_rows(passes.next(first.union(first)), [(1,), (1,)])
     assert not file.exists()

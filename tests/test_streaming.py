@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strongroom import BusinessSatellite, Offer, Satellite, Store, load_vault
 from strongroom.operators.raw_vault import new_rows
 from strongroom.operators.staging import stage_for
-from strongroom.streaming.counts import Grouping, stream_link_counts
+from strongroom.streaming.counts import Grouping, labels_table, stream_link_counts
 from strongroom.streaming.landing import stream_monitor
 from strongroom.streaming.marts import stream_fact, stream_newest
 from strongroom.streaming.sink import StoreSink
@@ -37,10 +37,10 @@ GROUPINGS = [
 class Inbox:
     """A watched folder of records."""
 
-    def __init__(self, spark, folder):
+    def __init__(self, spark, folder, **options):
         folder.mkdir()
         self._paths = (str(folder / str(number)) for number in count())
-        reader = spark.readStream.schema(RECORD).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(RECORD).options(recursiveFileLookup=True, **options)
         self.stream = reader.parquet(str(folder))
 
     def deliver(self, *records):
@@ -157,7 +157,36 @@ def test_fact_row_waits_for_its_owner_and_is_emitted_once(items, owners, sink):
         stream_fact(offers, OWNERSHIP, "fact", sink).awaitTermination()
     emitted = sink.store.read("fact", with_run_no=True)
     assert_rows(emitted, [(1, 7, day(1), "SHOP", 2), (3, 7, day(3), "SHOP", 3)])
-    assert sink.store.read("fact_waiting").count() == 2
+    assert_rows(sink.store.read("fact_waiting").select("item_hk"), [(sha1(2),)])
+
+
+def test_state_stays_bounded_over_twenty_deliveries(spark, tmp_path):
+    """Item n waits for owner n + 1, who comes a delivery later. Owner 1 changes flag each time."""
+    inbox = Inbox(spark, tmp_path / "records", maxFilesPerTrigger=1)
+    for n in range(1, 21):
+        flags = [(None, n, "x", n), (None, 1, str(n), n + 0.5)]
+        inbox.deliver((n, n + 1, "r", n), (n, 1, "r", n), *flags)
+    items, owners = (inbox.stream.where(f"item IS {test}") for test in ("NOT NULL", "NULL"))
+    facts, counts = (
+        StoreSink(Store(spark, str(tmp_path / name)), str(tmp_path / f"{name}-progress"))
+        for name in ("facts", "counts")
+    )
+    members = [Offer.of(items, [ITEM, OWNERSHIP]), Offer.of(owners, [OWNER])]
+    labels = [Offer.of(items, [OWNERSHIP, COLOURS]), Offer.of(owners, [FLAGS])]
+    queries = [
+        stream_fact(members, OWNERSHIP, "fact", facts),
+        stream_link_counts(labels, OWNERSHIP, GROUPINGS, "report", counts),
+    ]
+    for query in queries:
+        query.awaitTermination()
+
+    assert facts.store.snapshot().run_no == counts.store.snapshot().run_no == 20
+    pairs = [(n, owner) for n in range(1, 21) for owner in (1, n + 1) if owner <= 20]
+    assert_rows(facts.store.read("fact").select("item", "owner"), pairs)
+    assert_rows(facts.store.read("fact_waiting").select("owner_hk"), [(sha1(21),)])
+    flags = counts.store.read(labels_table("report", GROUPINGS[1]))
+    assert_rows(flags, [(sha1(1), "20", 1), *((sha1(owner), "x", 1) for owner in range(2, 21))])
+    assert_rows(counts.store.read("report"), [("r", "20", 20), ("r", "x", 19)])
 
 
 def test_counts_match_brute_force_after_every_delivery(items, owners, sink):
