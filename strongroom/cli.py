@@ -1,34 +1,39 @@
 """Commands for running the customer and order warehouse from a scheduler."""
 
 import argparse
+import csv
+import sys
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.operators.quality import DataQualityError
-from strongroom.queries.landing import source_freshness
+from strongroom.plans.withdrawals import Withdrawal
 from strongroom.sales.build import build_warehouse
+from strongroom.sales.corrections import back_out_orders, control_vault_tests
 from strongroom.sales.deliveries import (
     CUSTOMER_LANDING,
     ORDER_LANDING,
+    export_new_orders,
+    landing_freshness,
     load_deliveries,
     with_own_landing,
 )
-from strongroom.sales.feeds import LandingFeed, TableFeed
+from strongroom.sales.feeds import Feed, LandingFeed, TableFeed
 from strongroom.sales.reports import orders_by_region_tier
 from strongroom.sales.warehouse import StoredWarehouse
 from strongroom.session import session_builder
 from strongroom.sources.store import Store
 
 _FEEDS = {feed.name: feed for feed in (LandingFeed, TableFeed)}
-_SHOWN_ROWS = 1000
 
 
 def build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a feed, rebuild the derived tables and run the data tests."""
     feed = with_own_landing(_FEEDS[options.feed](spark, options.inputs), options.location)
-    result = build_warehouse(feed, options.clock, options.location)
+    gate = {"more_tests": control_vault_tests} if options.reconcile else {}
+    result = build_warehouse(feed, options.clock, options.location, **gate)
     _show(result.test_results.orderBy("passed", "relation", "column_name", "test_name"))
     result.raise_if_failed()
 
@@ -39,6 +44,18 @@ def deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     load_deliveries(LandingFeed(spark, options.inputs).at(options.clock), options.location, folders)
 
 
+def export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Unload the source orders that have not landed to CSV files, ready to be delivered."""
+    feed = _loaded_feed(spark, options).at(options.clock)
+    print(export_new_orders(feed, options.order_files, options.batch_size))
+
+
+def withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Back one sender's order deliveries of some days out of the vault and list the corrections."""
+    withdrawal = Withdrawal(options.sender, options.first_day, options.last_day)
+    _show(back_out_orders(_loaded_feed(spark, options), options.location, withdrawal))
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the order counts by region, nation and tier of a stored warehouse."""
     store = Store(spark, f"{options.location}/{options.feed}")
@@ -48,7 +65,7 @@ def report(spark: SparkSession, options: argparse.Namespace) -> None:
 def freshness(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show how long each landing table has been silent. A warning does not fail the command."""
     limit = timedelta(hours=options.warn_after_hours)
-    _show(source_freshness(spark, options.inputs, now=options.clock, warn_after=limit))
+    _show(landing_freshness(_loaded_feed(spark, options), options.clock, limit))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -69,12 +86,19 @@ def _parser() -> argparse.ArgumentParser:
         "customer-files": {"required": True, "help": "folder of delivered JSON files"},
         "order-files": {"required": True, "help": "folder of delivered CSV files"},
         "warn-after-hours": {"type": float, "default": 24},
+        "reconcile": {"action": "store_true", "help": "also compare with a vault built afresh"},
+        "batch-size": {"type": int, "default": 1_000_000, "help": "orders per file"},
+        "sender": {"required": True, "help": "record source of the faulty deliveries"},
+        "first-day": {"required": True, "type": date.fromisoformat, "help": "ISO date"},
+        "last-day": {"required": True, "type": date.fromisoformat, "help": "ISO date"},
     }
     usage = {
-        build: ["inputs", "location", "feed", "clock"],
+        build: ["inputs", "location", "feed", "clock", "reconcile"],
         deliver: ["inputs", "location", "customer-files", "order-files", "clock"],
+        export: ["inputs", "location", "order-files", "batch-size", "clock"],
+        withdraw: ["inputs", "location", "sender", "first-day", "last-day"],
         report: ["location", "feed"],
-        freshness: ["inputs", "clock", "warn-after-hours"],
+        freshness: ["inputs", "location", "clock", "warn-after-hours"],
     }
     parser = argparse.ArgumentParser(prog="strongroom", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -86,5 +110,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _loaded_feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
+    """The landing tables that a build reads: the warehouse's own, once it has any."""
+    return with_own_landing(LandingFeed(spark, options.inputs), options.location)
+
+
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+    """Print every row as tab-separated text, fetching one partition at a time."""
+    output = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    output.writerow(rows.columns)
+    output.writerows(rows.toLocalIterator())

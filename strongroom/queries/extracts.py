@@ -1,19 +1,20 @@
 """Taking rows out of the source tables: lookups, limited loads, backfill batches and exports."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.model import AUDIT_COLUMNS
-from strongroom.operators.batching import beyond, first_n, numbered_batches
+from strongroom.operators.batching import first_n, numbered_batches
 from strongroom.operators.relations import labelled_union
 from strongroom.queries.defaults import CLOCK
 from strongroom.runtime import scratch_folder
 from strongroom.sales.build import refresh_references
+from strongroom.sales.deliveries import export_new_orders
 from strongroom.sales.feeds import TableFeed
 from strongroom.sales.schemas import ORDER
-from strongroom.sources.export import export_batches, read_export
+from strongroom.sources.export import read_export
 from strongroom.sources.store import Store
 
 BATCH_SIZE = 1000
@@ -53,10 +54,19 @@ def order_backfill_batches(
     return numbered_batches(orders, "o_orderkey", size, only=batch_no)
 
 
-def keyset_export(spark: SparkSession, data_dir: str, *, size: int = BATCH_SIZE) -> DataFrame:
-    """Unload the source orders beyond the highest landed key to CSV batches and read them back."""
-    feed = TableFeed(spark, data_dir)
-    unexported = beyond(feed.table("source_orders"), "o_orderkey", feed.table("landing_orders"))
-    folder = f"{scratch_folder(spark).path}/orders"
-    export_batches(unexported, "o_orderkey", size, folder)
-    return read_export(spark, folder, ORDER)
+def keyset_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    size: int = BATCH_SIZE,
+    clock: datetime | None = None,
+) -> DataFrame:
+    """Unload the source orders beyond the highest landed key to CSV batches and read them back.
+
+    The files go to a subfolder of ``folder`` that is named for the clock, by default the present.
+    Without a folder they go to scratch space and last only as long as the application.
+    """
+    feed = TableFeed(spark, data_dir).at(clock or datetime.now(UTC))
+    exported = export_new_orders(feed, folder or scratch_folder(spark).path, size)
+    return read_export(spark, exported, ORDER)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from strongroom.model import LOAD_TIME, RECORD_SOURCE
 from strongroom.operators import anomalies, landing_audit
 from strongroom.operators.lineage import OUTCOMES, load_outcomes, version_lineage
-from strongroom.operators.quality import freshness
 from strongroom.operators.relations import labelled_union, with_hex_hashes
 from strongroom.runtime import materialize
+from strongroom.sales.deliveries import landing_freshness
 from strongroom.sales.feeds import LandingFeed
 from strongroom.sales.schemas import CUSTOMER, CUSTOMER_LENGTHS, ORDER
 from strongroom.sales.tables import SAT_CUSTOMER, SAT_ORDER
@@ -27,9 +27,7 @@ def source_freshness(
     warn_after: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """The age of each landing table's newest row, with a warning for a silent feed."""
-    feed = LandingFeed(spark, data_dir)
-    ages = {t: freshness(feed.table(t), "ldts", now, warn_after) for t in LANDING_TABLES.values()}
-    return labelled_union("source_name", ages)
+    return landing_freshness(LandingFeed(spark, data_dir), now, warn_after)
 
 
 def landing_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:

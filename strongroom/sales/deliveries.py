@@ -1,12 +1,17 @@
 """Taking a day's delivered files all the way to the marts."""
 
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.instants import instant
+from strongroom.operators.batching import beyond
 from strongroom.operators.marts import EFFECTIVE_TIME
+from strongroom.operators.quality import freshness
+from strongroom.operators.relations import labelled_union
 from strongroom.operators.skew import lookup
 from strongroom.runtime import in_parallel, reusable
 from strongroom.sales.build import feed_store, load_feed
@@ -14,8 +19,10 @@ from strongroom.sales.feeds import CUSTOMER_SOURCE, ORDER_SOURCE, Feed, LandingF
 from strongroom.sales.schemas import LANDED_ORDER
 from strongroom.sales.tables import TIER
 from strongroom.sales.warehouse import StoredWarehouse
-from strongroom.sources.files import LandingTable, adopt, land_folder, rows_to_load
+from strongroom.sources.export import export_batches
+from strongroom.sources.files import LandingTable, adopt, delivered_files, land_folder, rows_to_load
 from strongroom.sources.line_formats import csv_lines, json_lines
+from strongroom.sources.store import Run
 
 CUSTOMER_LANDING = LandingTable("landing_customer", CUSTOMER_SOURCE, json_lines("raw_json"))
 ORDER_LANDING = LandingTable("landing_orders", ORDER_SOURCE, csv_lines(LANDED_ORDER))
@@ -24,13 +31,39 @@ LANDING_TABLES = (CUSTOMER_LANDING, ORDER_LANDING)
 
 def take_over_landing(feed: LandingFeed, location: str) -> None:
     """Start a store from another loader's landing tables: copy them and load the vault."""
+    with feed_store(feed, location).run() as run:
+        in_parallel(run.spark, [partial(copy_landing, run, feed), partial(load_feed, run, feed)])
+
+
+def copy_landing(run: Run, feed: LandingFeed) -> None:
+    """Make the feed's landing tables the store's own. Load them before any further delivery."""
 
     def copy(table: LandingTable) -> None:
         adopt(run, feed.table(table.name).drop("visible_at"), table)
 
-    with feed_store(feed, location).run() as run:
-        copies = [partial(copy, table) for table in LANDING_TABLES]
-        in_parallel(run.spark, [*copies, partial(load_feed, run, feed)])
+    in_parallel(run.spark, (partial(copy, table) for table in LANDING_TABLES))
+
+
+def export_new_orders(feed: Feed, folder: str, size: int) -> str:
+    """Unload the source orders beyond the highest landed key, in CSV batches of ``size`` rows.
+
+    They go to a new subfolder of ``folder`` that is named for the feed's clock, so earlier exports
+    stay as they are. Returns that subfolder.
+    """
+    unexported = beyond(feed.table("source_orders"), "o_orderkey", feed.table(ORDER_LANDING.name))
+    subfolder = f"{folder}/orders-{feed.clock:%Y%m%dT%H%M%S}"
+    export_batches(unexported, "o_orderkey", size, subfolder)
+    return subfolder
+
+
+def export_and_load(feed: LandingFeed, location: str, folder: str, size: int) -> None:
+    """Export the orders that a store has not landed, land them at the feed's clock and load them.
+
+    A cycle that dies before its load is published leaves files that the next one lands.
+    """
+    exported = export_new_orders(with_own_landing(feed, location), folder, size)
+    log = delivered_files(feed.spark, exported).withColumn("delivered_at", instant(feed.clock))
+    load_deliveries(feed, location, {ORDER_LANDING: folder}, {ORDER_LANDING: log})
 
 
 def load_deliveries(
@@ -60,6 +93,12 @@ def with_own_landing(feed: Feed, location: str) -> Feed:
     return feed.using(**{name: stored.read(name) for name in kept})
 
 
+def landing_freshness(feed: Feed, now: datetime, warn_after: timedelta) -> DataFrame:
+    """The age of the newest row in each of the feed's landing tables, with a warning if old."""
+    ages = {t.name: freshness(feed.table(t.name), "ldts", now, warn_after) for t in LANDING_TABLES}
+    return labelled_union("source_name", ages)
+
+
 def order_star(views: Mapping[str, DataFrame]) -> DataFrame:
     """Each row of the published fact with its customer's and its order's main attributes."""
     customers = views["dim_customer"].select(

@@ -7,7 +7,7 @@ import pytest
 from strongroom.cli import main
 from strongroom.operators.quality import DataQualityError
 from strongroom.sales import streams
-from strongroom.sales.build import build_warehouse, feed_store
+from strongroom.sales.build import build_warehouse, feed_store, load_feed
 from strongroom.sales.deliveries import (
     CUSTOMER_LANDING,
     load_deliveries,
@@ -135,9 +135,26 @@ def test_commands_deliver_build_report_and_warn(data_root: Path, tmp_path, capsy
     main(["deliver", *inputs, *location, *folders])
     main(["build", *inputs, *location])
     main(["report", *location])
-    main(["freshness", *inputs, "--clock", "2024-04-15"])
+    main(["freshness", *inputs, *location, "--clock", "2999-01-01"])
     shown = capsys.readouterr().out
     assert shown.count("Tier-1") == 1 and shown.count("warn") == 2
+    main(["freshness", *inputs, *location])
+    assert capsys.readouterr().out.count("pass") == 2
+
+
+def test_report_command_prints_every_row(spark, tmp_path, capsys):
+    keys = range(1_200)
+    feed = feed_of(
+        TableFeed,
+        spark,
+        source_nation=[(key, f"NATION {key}", 2, None) for key in keys],
+        source_customer=[(key, None, None, key, None, None, None, None) for key in keys],
+        source_orders=[order(key, key) for key in keys],
+    )
+    with feed_store(feed, str(tmp_path)).run() as run:
+        load_feed(run, feed)
+    main(["report", "--location", str(tmp_path), "--feed", "tables"])
+    assert capsys.readouterr().out.count("Tier-1") == len(keys)
 
 
 def test_build_command_exits_with_the_failed_tests(data_root: Path, tmp_path):
