@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from strongroom.filesystem import Folder
 from strongroom.llm import warc, zip_directory
+from strongroom.llm.archive_writer import MANIFEST
 from strongroom.llm.batches import MEGABYTE
 from strongroom.llm.zip_directory import DamagedArchive
 from strongroom.operators.skew import lookup
@@ -51,11 +53,13 @@ _BATCH_BYTES = 4 * MEGABYTE
 
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``package`` path of every ``.wacz`` file under a folder."""
-    files = spark.read.format("binaryFile").options(
-        pathGlobFilter="*.wacz", recursiveFileLookup=True
-    )
-    return files.load(folder).select(F.col("_metadata.file_path").alias("package"))
+    """The ``package`` paths in a folder's manifest or, without one, of all its ``.wacz`` files."""
+    place = Folder(spark, folder)
+    if place.has(MANIFEST):
+        listed = spark.read.parquet(f"{place.path}/{MANIFEST}")
+        return listed.select(F.concat(F.lit(f"{place.uri()}/"), "name").alias("package"))
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.wacz", recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("package"))
 
 
 def read_index(packages: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from strongroom.llm.batches import MEGABYTE, or_empty, sliced
 from strongroom.llm.tables import broadcast_if_small, one_per_key
 from strongroom.runtime import materialize
 
+MANIFEST = "manifest.parquet"
+
 _ARCHIVE = "data.warc.gz"
 # An index is sorted in memory, so it ends its package when it reaches this size.
 _INDEX_BYTES = 32 * MEGABYTE
@@ -43,7 +45,8 @@ def write_archives(
     Of pages with the same payload of at least ``least_revisit_bytes``, the one with the least
     integer ``key`` is a response and the others revisit it. Tasks write straight to ``folder``,
     which may be on any file system that both Spark and PyArrow reach. Every attempt writes under
-    fresh names, and only those of attempts that succeeded are returned.
+    fresh names. Only those of attempts that succeeded are returned and added to the folder's
+    manifest, so what a lost executor leaves behind is never read.
 
     Null HTML is an empty payload, and payloads of any length are stored whole. A page without a
     URL gets ``urn:page:<key>``. Rows without a key are left out, and of rows that share a key the
@@ -66,7 +69,10 @@ def write_archives(
     rows = one_per_key(rows, "id")
     revisits = broadcast_if_small(materialize(_revisits(rows, least_revisit_bytes)))
     planned = rows.join(revisits, "id", "left").withColumn("sort_key", _sort_key(F.col("url")))
-    return materialize(planned.mapInArrow(write, "package string, n_records long"))
+    packages = materialize(planned.mapInArrow(write, "package string, n_records long"))
+    names = packages.select(F.substring_index("package", "/", -1).alias("name"), "n_records")
+    names.write.mode("append").parquet(f"{target.path}/{MANIFEST}")
+    return packages
 
 
 def _revisits(rows: DataFrame, least_bytes: int) -> DataFrame:

@@ -72,24 +72,26 @@ def test_packages_are_standard_and_payloads_exact(spark, tmp_path, no_broadcasts
             for part in json.loads(zipped.read("datapackage.json"))["resources"]:
                 assert part["hash"][7:] == hashlib.sha256(zipped.read(part["path"])).hexdigest()
 
+    (folder / "left by a lost executor.wacz").write_bytes(b"PK")
     index = read_index(list_packages(spark, str(folder)))
-    payloads = [None if key in (-5, -6) else (html or "").encode() for key, _, html in AWKWARD_PAGES]
-    assert_rows(read_records(index).select("payload"), zip(payloads))
+    stored = [(html or "").encode() for key, _, html in AWKWARD_PAGES if key not in (-5, -6)]
+    assert_rows(read_records(index).select("payload"), zip([*stored, None, None]))
     chosen = read_records(index.where("url = 'http://a.test/'"))
     assert_rows(chosen.select("record_type", "payload"), [("response", b"<p>same</p>")])
 
 
 def test_no_pages_make_no_package(tmp_path):
     assert_rows(read_records(read_index(write_archives(pages([]), str(tmp_path)))), [])
-    assert not list(tmp_path.iterdir())
+    assert not list(tmp_path.glob("*.wacz"))
 
 
-def test_zip64_package_of_another_tool_is_read(tmp_path, monkeypatch):
+def test_zip64_package_of_another_tool_is_read(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
     packages = foreign_package(tmp_path / "wide.wacz")
     assert b"PK\x06\x06" in (tmp_path / "wide.wacz").read_bytes()
-    records = read_records(read_index(packages))
-    assert_rows(records.select("record_type", "payload"), [("resource", b"hello")])
+    for listed in (packages, list_packages(spark, str(tmp_path))):
+        records = read_records(read_index(listed))
+        assert_rows(records.select("record_type", "payload"), [("resource", b"hello")])
 
 
 def test_damage_is_reported(tmp_path):
