@@ -17,7 +17,7 @@ from strongroom.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-_RULES_BY_HOST = "map<string, array<struct<length: int, allows: boolean, name: string, path: string>>>"
+_RULE = "struct<length: int, allows: boolean, name: string, path: string>"
 
 
 class UrlRule(NamedTuple):
@@ -53,7 +53,8 @@ def filter_urls(
     declared = urls.declared_targets(F.col(url), F.col(html))
     links = materialize(pages.select(key, url, declared).toDF("key", "url", "targets"))
     roots = component_roots(_alias_edges(links, redirects), "source", "target")
-    aliases = roots.select("node.address", F.col("root.address").alias("alias_group"))
+    aliases = roots.where("node.is_address").select("node.name", "root.name")
+    aliases = aliases.toDF("address", "alias_group")
 
     explicit = _best_rule(F.col("address"), rules)["allows"]
     groups = aliases.groupBy("alias_group").agg(F.max(explicit).alias("alias_allows"))
@@ -77,23 +78,25 @@ def filter_urls(
 def _alias_edges(links: DataFrame, redirects: DataFrame | None) -> DataFrame:
     """Each address with its canonical form, and the canonical forms of each jump's two ends.
 
-    Nodes order by length first. So the root of a group is a canonical form, which no rule fits
-    because it has no scheme, and every real address is a node that points at it.
+    Canonical forms order before addresses, so every address ends up pointing at one.
     """
 
-    def node(address: Column) -> Column:
-        ordered = F.struct(F.length(address).alias("length"), address.alias("address"))
-        return F.when(address.isNotNull(), ordered)
+    def form(url: str) -> Column:
+        return _node(urls.canonical_form(F.col(url)), is_address=False)
 
     jumps = links.select(F.col("url").alias("source"), F.explode("targets").alias("target"))
     if redirects is not None:
         jumps = jumps.union(redirects.select("source", "target"))
     jumps = jumps.dropna()
     known = links.select("url").union(jumps.select(F.explode(F.array("source", "target"))))
-    spellings = known.select(urls.without_fragment(F.col("url")), urls.canonical_form(F.col("url")))
-    edges = spellings.union(jumps.select(*(urls.canonical_form(jumps[end]) for end in jumps.columns)))
-    edges = edges.toDF("source", "target")
-    return edges.select(*(node(F.col(end)).alias(end) for end in edges.columns))
+    address = _node(urls.without_fragment(F.col("url")), is_address=True)
+    edges = known.select(address, form("url")).union(jumps.select(form("source"), form("target")))
+    return edges.toDF("source", "target")
+
+
+def _node(name: Column, *, is_address: bool) -> Column:
+    node = F.struct(F.lit(is_address).alias("is_address"), name.alias("name"))
+    return F.when(name.isNotNull(), node)
 
 
 def _best_rule(url: Column, rules: Sequence[UrlRule]) -> Column:
@@ -105,7 +108,7 @@ def _best_rule(url: Column, rules: Sequence[UrlRule]) -> Column:
         name = host.lower() + path
         entry = {"length": len(name), "allows": verdict == ALLOW, "name": name, "path": path}
         by_host.setdefault(host.lower(), []).append(entry)
-    table = F.from_json(F.lit(json.dumps(by_host)), _RULES_BY_HOST)
+    table = F.from_json(F.lit(json.dumps(by_host)), f"map<string, array<{_RULE}>>")
     depth = max((host.count(".") + 1 for host in by_host), default=1)
     suffixes = [F.substring_index(urls.host(url), ".", -labels) for labels in range(1, depth + 1)]
     nearby = F.flatten(F.array_compact(F.array(*(F.try_element_at(table, s) for s in suffixes))))

@@ -24,7 +24,7 @@ def path(url: Column) -> Column:
 
 def without_fragment(url: Column) -> Column:
     """The address that is actually fetched; null for a URL without a host."""
-    return F.when(_part(url, 1) != "", F.substring_index(url, "#", 1))
+    return F.when(_part(url, 1) != "", F.regexp_extract(url, "(?s)^.*?://[^#]*", 0))
 
 
 def canonical_form(url: Column) -> Column:

@@ -36,7 +36,7 @@ def by_the_rules(key, url):
 
 def test_the_longest_rule_decides_without_python(spark, corpus, tmp_path):
     odd = [None, "", "example.org/es/", "://", "x://org", "http://ORG/", "http://notorg/"]
-    odd += ["HTTP://É.Example.ORG/en/12?a#b", "a://b.com?/de/", "a://b.com:80/de/", "?a://com/de/\n"]
+    odd += ["HTTP://É.Example.ORG/en/12?a#b", "a://com?/de/", "a://b.com:80/de/", "?a://com/de/\n"]
     given = pq.read_table(corpus / "pages.parquet")["url"].to_pylist()
     rows = [*enumerate(given + odd), (None, given[0]), (0, given[0]), (0, given[1])]
     pages(*((*row, None) for row in rows)).write.parquet(str(tmp_path / "pages.parquet"))
@@ -61,7 +61,8 @@ def test_blocks_reach_aliases_unless_one_of_them_is_allowed():
     }
     hops = [("http://short.test/4", "http://hop.test/"), ("http://hop.test", "http://a.test/1")]
     redirects = table("source string, target string", [*hops, (None, "http://bad.test/x")])
-    judged = filter_urls(pages(*((key, *page) for key, page in enumerate(expected))), RULES, redirects)
+    crawled = pages(*((key, *page) for key, page in enumerate(expected)))
+    judged = filter_urls(crawled, RULES, redirects)
     outcomes = [(key, *outcome) for key, outcome in enumerate(expected.values())]
     assert_rows(judged.select("page_id", "verdict", "decided_by"), outcomes)
 
