@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -54,6 +54,8 @@ DETECTORS = (
 LIVE_MASK = "[SECRET]"
 EXAMPLE_MASK = "[EXAMPLE]"
 
+_WORD_OR_NUMBER = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+_MEAN_RANDOM_RUN = 4
 _CANDIDATES = pa.list_(
     pa.struct(
         {
@@ -162,11 +164,10 @@ def _matches(detector: Detector, order: int, text: str) -> Iterator[tuple]:
 
 
 def _entropy(value: str) -> float:
-    """Bits per character; none for a word or a number, which lack digits or letters."""
-    counts = Counter(value)
-    if not (any(map(str.isdigit, counts)) and any(map(str.isalpha, counts))):
+    """Bits per character; none for a value that reads as words and numbers, like a path."""
+    if len(value) > _MEAN_RANDOM_RUN * len(_WORD_OR_NUMBER.findall(value)):
         return 0.0
-    return sum(n * math.log2(len(value) / n) for n in counts.values()) / len(value)
+    return sum(n * math.log2(len(value) / n) for n in Counter(value).values()) / len(value)
 
 
 def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
