@@ -23,7 +23,7 @@ _STEM_LETTERS = (3, 4, 5, 6, 7, 8)
 _RESTORED_AT_ONCE = 8 * MEGABYTE
 _LEAST_TOXIC_TEXTS = 3
 _LEAST_ODDS_RATIO = 4
-_SPARSITY = 0.3
+_SPARSITY = 0.7
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,7 @@ def restored(text: Column, spelling: CharacterModel) -> Column:
 
 
 class _Occurrences(NamedTuple):
-    """Which of the ``stems`` each text has, by row, and the logarithm of one more than how often."""
+    """Which of the ``stems`` each text has, by row, with a strength of ``log(1 + count)``."""
 
     stems: pa.Array
     row: np.ndarray
@@ -113,7 +113,8 @@ def _occurrences(texts: pa.Array, stems: pa.Array | None = None) -> _Occurrences
     words = by_text.flatten().dictionary_encode()
     distinct = words.dictionary
     letters = pc.utf8_length(distinct)
-    forms = [pc.if_else(pc.greater(letters, 0), pc.binary_join_element_wise(distinct, "", " "), None)]
+    whole = pc.binary_join_element_wise(distinct, "", " ")
+    forms = [pc.if_else(pc.greater(letters, 0), whole, None)]
     for length in _STEM_LETTERS:
         start = pc.utf8_slice_codeunits(distinct, 0, length)
         forms.append(pc.if_else(pc.greater_equal(letters, length), start, None))

@@ -27,7 +27,8 @@ DISGUISES = {
 
 @pytest.fixture(scope="module")
 def model(spark, corpus):
-    return ToxicityModel.fit(*(queries.read(spark, str(corpus), t) for t in ("documents", "labels")))
+    docs, labels = (queries.read(spark, str(corpus), name) for name in ("documents", "labels"))
+    return ToxicityModel.fit(docs, labels)
 
 
 def test_disguises_are_undone(model):
