@@ -94,7 +94,8 @@ def encode(
                 texts = batch["chunks"][rows].to_pylist()
                 ids = vocabulary.ids(map(pattern.stitch, texts))
                 encoded = batch[rows].select(["key"]).append_column("ids", ids)
-                yield encoded.take(np.repeat(np.arange(len(texts)), batch["copies"][rows]))
+                copies = batch["copies"][rows].to_numpy()
+                yield from (encoded.filter(copies > made) for made in range(copies.max()))
 
     texts = docs.select(F.col(key).alias("key"), or_empty(text).alias("text"))
     schema = T.StructType([texts.schema["key"], T.StructField("ids", T.ArrayType(T.IntegerType()))])

@@ -104,9 +104,14 @@ def _decode(units: pa.Array, model: CharacterModel) -> pa.Array:
             chosen[places] = letters
     plain = Ragged(chosen, written.offsets).where(chosen != _NOTHING)
     plain = plain.where((plain.values != SPACE) | (np.roll(plain.values, 1) != SPACE))
-    data = np.frombuffer(plain.values.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
+    return _as_strings(plain)
+
+
+def _as_strings(points: Ragged) -> pa.Array:
+    text = points.values.astype("<u4").tobytes().decode("utf-32-le")
+    data = np.frombuffer(text.encode(), np.uint8)
     character_starts = run_offsets(data & 0xC0 != 0x80)
-    return Ragged(data, character_starts[plain.offsets]).to_strings()
+    return Ragged(data, character_starts[points.offsets]).to_strings()
 
 
 def _lattice(written: Ragged) -> _Lattice:

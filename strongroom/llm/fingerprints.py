@@ -134,7 +134,7 @@ def _likeness(left: np.ndarray, right: np.ndarray) -> float | None:
     if np.array_equal(left, right):
         return 1.0
     few, many = sorted((chain.reshape(-1, FILTER_BITS // 64) for chain in (left, right)), key=len)
-    few_bits, many_bits = (np.bitwise_count(chain).sum(axis=1, dtype=float) for chain in (few, many))
+    few_bits, many_bits = (np.bitwise_count(chain).sum(1, dtype=float) for chain in (few, many))
     credit, many_credit = 0.0, np.zeros(len(many))
     for one, bits in zip(few, few_bits, strict=True):
         expected = bits * many_bits / FILTER_BITS

@@ -130,9 +130,9 @@ def _features(docs: DataFrame, key: str, text: str, attributes: Sequence[str]) -
             }
             yield pa.record_batch({"key": batch["key"], **packed})
 
-    pages = docs.select(key, text, tags(attributes)).toDF("key", "text", "tags").dropna(subset="key")
-    key_type = pages.schema["key"].dataType.simpleString()
-    return pages.mapInArrow(describe, f"key {key_type}, content binary, metadata binary")
+    pages = docs.select(key, text, tags(attributes)).toDF("key", "text", "tags")
+    schema = pages.select("key").schema.add("content", "binary").add("metadata", "binary")
+    return pages.dropna(subset="key").mapInArrow(describe, schema)
 
 
 def _confident(

@@ -60,7 +60,8 @@ def _content(texts: pa.Array) -> np.ndarray:
     """Which words are used, how they end, how long they are, and how much they repeat."""
     text = translated(Ragged.of_bytes(texts), _FOLDING)
     starts, ends = word_bounds(text)
-    words = Ragged(span_hashes(text.values, starts, ends - starts), starts.searchsorted(text.offsets))
+    hashes = span_hashes(text.values, starts, ends - starts)
+    words = Ragged(hashes, starts.searchsorted(text.offsets))
     counts = np.maximum(words.lengths(), 1)[:, None]
     buckets = [
         (words.values, _WORD_BUCKETS),
@@ -80,7 +81,8 @@ def _metadata(texts: pa.Array, page_tags: pa.Array) -> np.ndarray:
     pages = [text[row] for row in range(len(text))]
     make_up = np.array([np.bincount(page, minlength=256) for page in pages]) @ _IN_CLASS
     make_up /= sizes[:, None]
-    saved = np.maximum(1 - np.array([pa.compress(page, "snappy").size for page in pages]) / sizes, 0)
+    compressed = np.array([pa.compress(page, "snappy").size for page in pages])
+    saved = np.maximum(1 - compressed / sizes, 0)
     scale = np.minimum(np.log(sizes) / 10, 1)
     origin = _histograms(Ragged.of_lists(page_tags), _TAG_BUCKETS) / 10
     columns = [origin, make_up, np.sqrt(make_up), saved, saved**2, scale, scale**2, sizes**-0.5]

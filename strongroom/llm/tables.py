@@ -21,15 +21,16 @@ def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
 
 
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Drop rows without a key, and keep the greatest, column by column, of those that share one.
+    """Drop rows without a key, and of those that share one keep the greatest, compared as text.
 
     Keys are usually unique. A pass over the key column finds that out and spares the shuffle.
     """
     keyed = rows.where(F.col(key).isNotNull())
     if keyed.groupBy(F.col(key).alias("key")).count().where("count > 1").count() == 0:
         return keyed
-    whole = keyed.select(F.col(key).alias("key"), F.struct("*").alias("row"))
-    return whole.groupBy("key").agg(F.max("row").alias("row")).select("row.*")
+    as_text = F.struct(*(keyed[place].cast("string") for place in range(len(keyed.columns))))
+    whole = keyed.select(key, F.struct("*"), as_text).toDF("key", "row", "order")
+    return whole.groupBy("key").agg(F.max_by("row", "order").alias("row")).select("row.*")
 
 
 def without_keys(docs: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:

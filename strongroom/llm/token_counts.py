@@ -18,6 +18,7 @@ from strongroom.llm.words import SPACE, code_points
 # A word is merged once per slice, so large slices save work.
 _SLICE_BYTES = 16 * MEGABYTE
 _MERGED_AT_ONCE = MEGABYTE // 8
+_PROBE = " It's one  Probe,\n of 1234 words: é! " * 3
 # The last UTF-8 byte of every white-space character; U+3000 is the highest of them.
 _MAY_END_SPACE = np.isin(
     np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
@@ -76,6 +77,11 @@ class TokenCounter:
             Merge(ids[a], ids[b], ids[a + b], rank, junction(byte[a[-1]], byte[b[0]]))
             for rank, (a, b) in enumerate(model["merges"])
         )
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        expected = len(tokenizer.encode(_PROBE, add_special_tokens=False))
+        if self.count(pa.array([_PROBE])).to_pylist() != [expected]:
+            raise ValueError("this tokenizer's counts are not the sums of those of single words")
 
     def count(self, texts: pa.Array) -> pa.Array:
         words, by_text = _cut_before_spaces(Ragged.of_bytes(texts))

@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, normalizers
 
 from strongroom.llm import queries
 from strongroom.llm.byte_bpe import SPLIT_PATTERN, ByteVocabulary, decode, encode
@@ -29,8 +29,8 @@ def library_counts(name, texts):
 def library_encoder(name="byte_bpe_50k.tiktoken"):
     lines = map(bytes.split, Path(tokenizer_file(name)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return library.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +73,11 @@ def test_other_kinds_of_tokenizer_are_refused(tmp_path):
     Tokenizer(models.WordLevel({"a": 0}, "a")).save(str(tmp_path / "words.json"))
     with pytest.raises(ValueError, match="byte-level"):
         TokenCounter(str(tmp_path / "words.json"))
+    prefixing = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    prefixing.normalizer = normalizers.Prepend("#")
+    prefixing.save(str(tmp_path / "prefixing.json"))
+    with pytest.raises(ValueError, match="single words"):
+        TokenCounter(str(tmp_path / "prefixing.json"))
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -105,10 +110,8 @@ def test_stitching_is_exact_for_any_chunk_and_overlap(vocabulary, text, size, ov
 def test_every_awkward_row_is_encoded_in_chunks_and_decoded(vocabulary):
     rows, library = awkward_rows(prose(2, 30_000)), library_encoder()
     encoded = encode(documents(rows), vocabulary, chunk_chars=50, overlap_chars=12)
-    decoded = encoded.select("doc_id", F.to_json("ids"), decode(F.col("ids"), vocabulary))
-    expected = [
-        (key, str(library(text or "")).replace(" ", ""), (text or "").encode()) for key, text in rows
-    ]
+    decoded = encoded.select("doc_id", encoded.ids.cast("string"), decode(encoded.ids, vocabulary))
+    expected = [(key, str(library(text or "")), (text or "").encode()) for key, text in rows]
     assert_rows(decoded, expected)
     assert_rows(encode(documents([]), vocabulary), [])
 
