@@ -7,7 +7,6 @@ words around each hit are then compared position by position.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from strongroom.llm.batches import or_empty, sliced
 from strongroom.llm.ragged import Ragged
 from strongroom.llm.tables import broadcast_if_small
 from strongroom.llm.words import fits, folding, pattern_hashes, word_hashes
+from strongroom.operators.relations import evaluated_once
 from strongroom.runtime import materialize
 
 _FOLDING = folding("".join(c for c in map(chr, range(128)) if not c.isalnum()))
@@ -43,8 +43,8 @@ class SeedDesign:
     substitutions: int = 3
 
     def __post_init__(self) -> None:
-        if not max(map(len, self.masks)) <= self.window <= 32:
-            raise ValueError("the window must hold every mask, and at most 32 words")
+        if self.window < max(self.substitutions + 1, *map(len, self.masks)):
+            raise ValueError("the window must hold every mask, and more than the substitutions")
 
     @property
     def reach(self) -> int:
@@ -72,21 +72,10 @@ def overlaps(
     training = _seeds(texts, design, _screen(tests))
     cells = tests.count() * (design.reach + design.window)
     hits = training.alias("doc").join(broadcast_if_small(tests, cells).alias("test"), "seed")
-    hits = hits.select(
-        "key",
-        "text_hash",
-        "item",
-        F.col("test.n_words").alias("item_words"),
-        (F.col("doc.position") - F.col("test.position")).alias("diagonal"),
-        (F.col("doc.position") - design.reach).alias("origin"),
-        _agreement(F.col("doc.context"), F.col("test.context"), design).alias("agreement"),
-    )
-    verified = hits.withColumn("matches", _within_good_windows(design)).where("matches != 0")
-    places = F.sequence(F.lit(0), F.lit(design.reach + design.window - 1))
-    places = F.filter(places, lambda place: F.getbit("matches", place) == 1)
-    words = F.flatten(F.collect_list(F.transform(places, lambda place: place + F.col("origin"))))
-    aligned = verified.groupBy("key", "text_hash", "item", "item_words", "diagonal")
-    return aligned.agg(F.array_distinct(words).alias("words")).select(
+    diagonal = F.col("doc.position") - F.col("test.position")
+    item_words = F.col("test.n_words").alias("item_words")
+    aligned = _verified(hits, design).groupBy("key", "text_hash", "item", item_words, diagonal)
+    return aligned.agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words")).select(
         F.col("key").alias(key),
         "text_hash",
         F.col("item").alias(item_key),
@@ -204,18 +193,19 @@ def _screen(tests: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return passes
 
 
-def _agreement(left: Column, right: Column, design: SeedDesign) -> Column:
-    """One bit for each place of two contexts, set where they have the same word."""
-    return sum(
-        F.when((left[i] == right[i]) & (left[i] != 0), 1 << i).otherwise(0).cast("long")
-        for i in range(design.reach + design.window)
-    )
-
-
-def _within_good_windows(design: SeedDesign) -> Column:
-    """The bits of ``agreement`` that lie in a window in which enough words agree."""
-    needed = F.least(F.lit(design.window - design.substitutions), "item_words")
-    full = 2**design.window - 1
-    windows = [F.col("agreement").bitwiseAND(full << start) for start in range(design.reach + 1)]
-    good = [F.when(F.bit_count(window) >= needed, window).otherwise(0) for window in windows]
-    return reduce(lambda left, right: left.bitwiseOR(right), good)
+def _verified(hits: DataFrame, design: SeedDesign) -> DataFrame:
+    """The hits that lie in a window where enough words agree, with those ``words``' positions."""
+    doc, test = F.col("doc.context"), F.col("test.context")
+    places = F.sequence(F.lit(0), F.lit(design.reach + design.window - 1))
+    agreeing = F.filter(places, lambda at: (doc[at] == test[at]) & (doc[at] != 0))
+    needed = F.least(F.lit(design.window - design.substitutions), "test.n_words")
+
+    def opens_window(at: Column, index: Column) -> Column:
+        return F.when(F.get("agreeing", index + needed - 1) - at < design.window, index)
+
+    hits = evaluated_once(hits, "agreeing", agreeing)
+    hits = evaluated_once(hits, "openings", F.transform("agreeing", opens_window))
+    first, last = F.array_min("openings"), F.array_max("openings")
+    within = F.slice("agreeing", first + 1, last - first + needed)
+    words = F.transform(within, lambda at: F.col("doc.position") - design.reach + at)
+    return hits.where(first.isNotNull()).withColumn("words", words)
