@@ -59,7 +59,7 @@ class JaccardJoin:
         texts = one_per_key(texts, "id")
         self._members = materialize(_with_representatives(texts, width))
         self._sets = materialize(self._linkable_sets(texts, width))
-        self._blocks = materialize(self._block_members())
+        self._blocks = materialize(self._with_partners(materialize(self._block_members())))
 
     def members(self) -> DataFrame:
         """Each document's key, ``n_shingles`` and the ``representative`` of its shingle set."""
@@ -137,6 +137,14 @@ class JaccardJoin:
         prefixes = ranked.where(self._can_link(F.col("shared")))
         return prefixes.groupBy("block", "id", "size").agg(F.max("shared").alias("shared"))
 
+    def _with_partners(self, members: DataFrame) -> DataFrame:
+        """Drop the members that share too little to link even with their block's smallest set."""
+        part, whole = self._threshold.as_integer_ratio()
+        blocks = members.groupBy("block").agg(F.min("size").alias("smallest"))
+        needed = (F.col("size") + F.col("smallest")) * part
+        sized = members.join(materialize(blocks), "block")
+        return sized.where(F.col("shared") * (part + whole) >= needed).drop("smallest")
+
     def _block_summaries(self) -> DataFrame:
         """The number of ``shards`` and the most typical set of each block of two or more."""
         blocks = self._blocks.groupBy("block").agg(
