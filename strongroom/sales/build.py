@@ -91,7 +91,7 @@ def load_feed(
 
     Returns the appended rows by table name.
     """
-    steps = [lambda: load_vault(run, *feed.offers(tables)), partial(refresh_references, run, feed)]
+    steps = [partial(_load_tables, run, feed, tables), partial(refresh_references, run, feed)]
     return in_parallel(run.spark, steps)[0]
 
 
@@ -131,13 +131,18 @@ def load_in_runs(
     """Load vault tables from each feed in a run of its own; return the store after each run."""
     snapshots = []
     for feed in feeds:
-        with store.run() as run, scratch_scope():
-            # A copy of the feed, because the stage that it keeps ends with this scope.
-            load_vault(run, *replace(feed).offers(tables))
+        with store.run() as run:
+            _load_tables(run, feed, tables)
         snapshots.append(store.snapshot())
     return snapshots
 
 
+def _load_tables(run: Run, feed: Feed, tables: Sequence[VaultTable]) -> dict[str, DataFrame]:
+    with scratch_scope():
+        # A copy of the feed, because the stage that it keeps ends with this scope.
+        return load_vault(run, *replace(feed).offers(tables))
+
+
 def _status(results: DataFrame, clock: datetime) -> DataFrame:
     failed = F.count_if(~F.col("passed"))
     return results.agg(
