@@ -73,12 +73,7 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     Every distinct unit, a word or a run of short fragments, is decoded once.
     """
     text = translated(Ragged.of_bytes(texts), _FOLDING)
-    starts, ends = word_bounds(text)
-    is_fragment = ends - starts <= _FRAGMENT_BYTES
-    cuts = np.zeros(len(text.values) + 1, bool)
-    cuts[starts[1:]] = ~(is_fragment[1:] & is_fragment[:-1])
-    cuts[text.offsets] = True
-    bounds = np.flatnonzero(cuts)
+    bounds = _unit_bounds(text)
     units = Ragged(text.values, bounds).to_strings().dictionary_encode()
 
     distinct = pc.ascii_trim_whitespace(units.dictionary)
@@ -87,6 +82,27 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     return Ragged.of_bytes(decoded).joined(np.searchsorted(bounds, text.offsets)).to_strings()
 
 
+def _unit_bounds(text: Ragged) -> np.ndarray:
+    starts, ends = word_bounds(text)
+    is_fragment = ends - starts <= _FRAGMENT_BYTES
+    cuts = np.zeros(len(text.values) + 1, bool)
+    cuts[starts[1:]] = ~(is_fragment[1:] & is_fragment[:-1])
+    cuts[text.offsets] = True
+
+    # A unit too large to decode at once is cut as well, between two characters.
+    units = Ragged(text.values, np.flatnonzero(cuts))
+    parts = (units.lengths() - 1) // _DECODED_AT_ONCE
+    inner = np.repeat(units.starts, parts) + _DECODED_AT_ONCE * ranges(np.ones_like(parts), parts)
+    while (within_character := _is_continuation(text.values[inner])).any():
+        inner -= within_character
+    cuts[inner] = True
+    return np.flatnonzero(cuts)
+
+
+def _is_continuation(utf8: np.ndarray) -> np.ndarray:
+    return utf8 & 0xC0 == 0x80
+
+
 def _decode(units: pa.Array, model: CharacterModel) -> pa.Array:
     """Units of any length are decoded in stretches, which bounds the number of steps."""
     written = characters(units)
@@ -110,7 +126,7 @@ def _decode(units: pa.Array, model: CharacterModel) -> pa.Array:
 def _as_strings(points: Ragged) -> pa.Array:
     text = points.values.astype("<u4").tobytes().decode("utf-32-le")
     data = np.frombuffer(text.encode(), np.uint8)
-    character_starts = run_offsets(data & 0xC0 != 0x80)
+    character_starts = run_offsets(~_is_continuation(data))
     return Ragged(data, character_starts[points.offsets]).to_strings()
 
 

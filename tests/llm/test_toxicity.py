@@ -41,6 +41,11 @@ def test_plain_words_are_left_as_they_are(model):
     assert restore(plain, model.spelling).to_pylist() == ["it is a the of to in on ", "", ""]
 
 
+def test_a_huge_word_is_read_whole(model):
+    word = "森の中" * 50_000
+    assert restore(pa.array([word]), model.spelling)[0].as_py().replace(" ", "") == word
+
+
 def test_a_text_is_restored_alike_in_any_company(model, texts):
     batch = [*ODD_TEXTS, *DISGUISES, *list(texts.values())[:20]]
     alone = [restore(pa.array([text]), model.spelling)[0].as_py() for text in batch]
