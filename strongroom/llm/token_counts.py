@@ -2,10 +2,12 @@
 
 import json
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +21,9 @@ from strongroom.llm.words import SPACE, code_points
 _SLICE_BYTES = 16 * MEGABYTE
 _MERGED_AT_ONCE = MEGABYTE // 8
 _PROBE = " It's one  Probe,\n of 1234 words: é! " * 3
+_NOTHING = r"[^\s\S]"
+_END_OF_CYRILLIC = 0x530
+_IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 # The last UTF-8 byte of every white-space character; U+3000 is the highest of them.
 _MAY_END_SPACE = np.isin(
     np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
@@ -52,10 +57,11 @@ def count_tokens(
 
 
 class TokenCounter:
-    """A byte-level BPE ``tokenizer.json`` whose pre-tokens end before a space.
+    """A byte-level BPE ``tokenizer.json`` in which no pre-token runs on past the end of a word.
 
-    The file's own normaliser and pre-tokeniser cut each distinct word of a slice into pre-tokens.
-    These are merged together as ragged arrays, and the symbols that survive are counted.
+    A slice's distinct words are pre-tokens as they stand if they have only plain letters. The
+    file's own normaliser and pre-tokeniser cut up the others. All are then merged together as
+    ragged arrays, and the symbols that survive are counted.
     """
 
     def __init__(self, path: str) -> None:
@@ -77,6 +83,9 @@ class TokenCounter:
             Merge(ids[a], ids[b], ids[a + b], rank, junction(byte[a[-1]], byte[b[0]]))
             for rank, (a, b) in enumerate(model["merges"])
         )
+        self._dropped_spaces = len(" a") - len("".join(self._pre_tokens([" a"])))
+        self._plain_word = f"^ (?:{'|'.join(self._plain_letters(letters)) or _NOTHING})+$"
+
         tokenizer.no_padding()
         tokenizer.no_truncation()
         expected = len(tokenizer.encode(_PROBE, add_special_tokens=False))
@@ -84,24 +93,38 @@ class TokenCounter:
             raise ValueError("this tokenizer's counts are not the sums of those of single words")
 
     def count(self, texts: pa.Array) -> pa.Array:
-        words, by_text = _cut_before_spaces(Ragged.of_bytes(texts))
+        words, by_text = _cut_after_words(Ragged.of_bytes(texts))
         words = words.dictionary_encode()
         distinct = words.dictionary
         counts = np.zeros(len(distinct), np.int64)
         for rows in text_slices(distinct, _MERGED_AT_ONCE):
-            counts[rows] = self._count_words(distinct[rows].to_pylist())
+            is_plain = np.asarray(pc.match_substring_regex(distinct[rows], self._plain_word))
+            plain = pc.utf8_slice_codeunits(distinct[rows].filter(is_plain), self._dropped_spaces)
+            counts[rows][is_plain] = self._surviving(Ragged.of_bytes(plain))
+            counts[rows][~is_plain] = self._count_words(distinct[rows].filter(~is_plain))
         return pa.array(Ragged(counts[words.indices.to_numpy()], by_text).sums())
 
-    def _count_words(self, words: list[str]) -> np.ndarray:
-        between_added = [self._added.split(word) for word in words]
+    def _count_words(self, words: pa.Array) -> np.ndarray:
+        between_added = [self._added.split(word) for word in words.to_pylist()]
         pre_tokens = [self._pre_tokens(parts) for parts in between_added]
         letters = code_points(list(chain.from_iterable(pre_tokens)))
-        pieces = Ragged(self._byte_of_letter[letters.values], letters.offsets)
+        surviving = self._surviving(Ragged(self._byte_of_letter[letters.values], letters.offsets))
+        ordinary = Ragged.of_lengths(surviving, np.fromiter(map(len, pre_tokens), int)).sums()
+        return ordinary + np.fromiter(map(len, between_added), int) - 1
+
+    def _surviving(self, pieces: Ragged) -> np.ndarray:
+        """How many symbols are left of each pre-token once it is merged."""
         symbols = self._inner_symbol[pieces.values]
         symbols[pieces.ends - 1] = self._last_symbol[pieces.values[pieces.ends - 1]]
-        surviving = self._merges.apply(pieces, symbols).lengths()
-        ordinary = Ragged.of_lengths(surviving, np.array(list(map(len, pre_tokens)))).sums()
-        return ordinary + np.array(list(map(len, between_added))) - 1
+        return self._merges.apply(pieces, symbols).lengths()
+
+    def _plain_letters(self, byte_letters: list[str]) -> Iterator[str]:
+        """The small Latin, Greek and Cyrillic letters that the tokenizer leaves as they are."""
+        for letter in filter(str.islower, map(chr, range(_END_OF_CYRILLIC))):
+            word = f" {letter}a{letter}"
+            spelled = "".join(byte_letters[value] for value in word.encode())
+            if letter.isalpha() and self._pre_tokens([word]) == [spelled[self._dropped_spaces :]]:
+                yield letter
 
     def _pre_tokens(self, parts: list[str]) -> list[str]:
         if self._normalizer is not None:
@@ -109,11 +132,17 @@ class TokenCounter:
         return [piece for part in parts for piece, _ in self._pre_tokenizer.pre_tokenize_str(part)]
 
 
-def _cut_before_spaces(text: Ragged) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut wherever a space follows a visible character, and the offsets of each text."""
-    spaces = np.flatnonzero(text.values[1:] == SPACE)
+def _cut_after_words(text: Ragged) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces, and the offsets of each text among them.
+
+    A piece ends where a space follows a visible character, or a stop or comma follows a letter.
+    """
+    before, after = text.values[:-1], text.values[1:]
+    spaces = np.flatnonzero(after == SPACE)
+    marks = np.flatnonzero((after == ord(".")) | (after == ord(",")))
     cuts = np.zeros(len(text.values) + 1, bool)
-    cuts[1:][spaces] = ~_MAY_END_SPACE[text.values[spaces]]
+    cuts[1:][spaces] = ~_MAY_END_SPACE[before[spaces]]
+    cuts[1:][marks] = _IS_LETTER[before[marks]]
     cuts[text.offsets] = True
     bounds = np.flatnonzero(cuts)
     return Ragged(text.values, bounds).to_strings(), np.searchsorted(bounds, text.offsets)
@@ -134,7 +163,8 @@ def _require_supported(settings: dict) -> None:
     used = [option for option in options if model.get(option)]
     for token in settings["added_tokens"]:
         used += [option for option in ("single_word", "lstrip", "rstrip") if token[option]]
-        if " " in token["content"] or (token["normalized"] and settings["normalizer"]):
+        spans_words = any(mark in token["content"] for mark in " .,")
+        if spans_words or (token["normalized"] and settings["normalizer"]):
             used.append(f"added token {token['content']!r}")
     if used:
         raise ValueError(f"unsupported tokenizer settings: {', '.join(used)}")

@@ -18,7 +18,7 @@ from strongroom.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.support import ODD_TEXTS, awkward_rows, documents, prose
 from tests.support import assert_rows, plan_of, table
 
-TRICKY_TEXT = st.text(st.sampled_from(" \n\u00a0'srel1!é") | st.characters(codec="utf-8"))
+TRICKY_TEXT = st.text(st.sampled_from(" \n\u00a0'srel1!é.,A\u0301") | st.characters(codec="utf-8"))
 
 
 def library_counts(name, texts):
