@@ -11,6 +11,7 @@ The work narrows in four steps, none of which can lose a link:
 Shingles are compared by 64-bit hashes.
 """
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -28,12 +29,13 @@ from strongroom.runtime import materialize, parallelism
 _SHINGLES_PER_BUCKET = 2_000_000
 # What a set weighs besides its shingles; this bounds the number of tiny sets in a tile.
 _SET_WEIGHT = 100
+_SETS_WORTH_A_SHARD = 64
 
 
 class JaccardJoin:
     """Links between documents whose sets of ``width``-word shingles reach ``threshold``.
 
-    ``key`` is an integer column. A task holds two shards of about ``shard_shingles`` shingles.
+    ``key`` is an integer column. A task holds two shards, each of up to about ``shard_shingles``.
 
     A null, empty or blank text has no shingles and is linked with nothing. Texts of any length
     count whole, and a similarity equal to the threshold links. Rows without a key are left out,
@@ -149,7 +151,7 @@ class JaccardJoin:
         """The number of ``shards`` and the most typical set of each block of two or more."""
         blocks = self._blocks.groupBy("block").agg(
             F.count("*").alias("members"),
-            _shards_for(F.lit(True), self._shard_shingles).alias("shards"),
+            self._shards_for(F.lit(True)).alias("shards"),
             F.max_by("id", F.struct(F.col("shared") / F.col("size"), "id")).alias("pivot"),
         )
         return blocks.where("members > 1").drop("members")
@@ -165,8 +167,8 @@ class JaccardJoin:
         """Pair each shard of a block's loose sets with every other shard of the block."""
         settled, loose, fixed = F.col("settled"), F.col("loose"), F.col("fixed")
         blocks = members.groupBy("block").agg(
-            _shards_for(~settled, self._shard_shingles).alias("loose"),
-            _shards_for(settled, self._shard_shingles).alias("fixed"),
+            self._shards_for(~settled).alias("loose"),
+            self._shards_for(settled).alias("fixed"),
         )
         own = F.when(settled, loose + _deal(fixed)).otherwise(_deal(loose))
         others = F.sequence(F.lit(0), F.when(settled, loose).otherwise(loose + fixed) - 1)
@@ -175,6 +177,13 @@ class JaccardJoin:
         placed = members.join(materialize(blocks.where(loose > 0)), "block")
         return placed.select("block", "id", "settled", tiles.alias("tiles"))
 
+    def _shards_for(self, chosen: Column) -> Column:
+        """Enough shards for a block's chosen sets to fit, and for their pairs to use all tasks."""
+        weight = F.sum(F.when(chosen, F.col("size") + _SET_WEIGHT).otherwise(0))
+        sets, tasks = F.count_if(chosen), parallelism(self._sets.sparkSession)
+        for_speed = F.least(F.ceil(sets / _SETS_WORTH_A_SHARD), F.lit(math.isqrt(tasks)))
+        return F.least(sets, F.greatest(F.ceil(weight / self._shard_shingles), for_speed))
+
     def _grouped(self, placed: DataFrame) -> GroupedData:
         with_sets = placed.join(self._sets, "id").withColumn("tile", F.explode("tiles"))
         return with_sets.drop("tiles").groupBy("block", "tile")
@@ -222,11 +231,5 @@ def _with_representatives(texts: DataFrame, width: int) -> DataFrame:
     return summaries.join(copied, digest, "left").select("id", "size", representative)
 
 
-def _shards_for(chosen: Column, shard_shingles: int) -> Column:
-    """The number of shards that the chosen sets of a block fill."""
-    weight = F.sum(F.when(chosen, F.col("size") + _SET_WEIGHT).otherwise(0))
-    return F.least(F.ceil(weight / shard_shingles), F.count_if(chosen))
-
-
 def _deal(shards: Column) -> Column:
     return F.pmod(F.xxhash64("id"), shards)
