@@ -1,5 +1,6 @@
 """Strict reading of records that are delivered as one JSON object each."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -11,8 +12,9 @@ _END_MARK = "strongroom:end"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _NO_BRACKET = rf'(?:{_STRING}|[^"{{}}\[\]]++)'
-_SECOND_OPENING = rf"\A\s*+\{{{_NO_BRACKET}*+[{{\[]"
-_UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+[-0-9]))*+:\s*+)({_NUMBER})'
+# A quote after one of these is escaped or opens a string. After anything else it closes one.
+_BEFORE_OTHER_QUOTE = r"[{,:\[\s\\]"
+_NAMED_NUMBER = rf'"(?<!{_BEFORE_OTHER_QUOTE}")\s*+:\s*+({_NUMBER})'
 
 # How the names of Spark's variant types begin, for the JSON types other than number.
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
@@ -24,10 +26,12 @@ def member_texts(document: Column, members: Sequence[str]) -> Column:
     Names are case-sensitive, and of repeated ones the last counts. A string gives its content. Any
     other value gives its JSON text as it was written, less the white space between its tokens.
     """
+    if any(re.fullmatch(f"{_BEFORE_OTHER_QUOTE}?", name[-1:]) for name in members):
+        raise ValueError("a member's name cannot be empty or end in white space or a JSON mark")
     # Spark would print other values anew, numbers through a double, so they are put in quotes.
-    nested = F.when(document.rlike(_SECOND_OPENING), document)
+    nested = F.when(document.contains("[") | F.substr(document, F.lit(2)).contains("{"), document)
     flat = F.coalesce(_with_containers_quoted(nested), document)
-    quoted = F.regexp_replace(flat, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace(flat, _NAMED_NUMBER, '":"$1"')
     fields = [T.StructField(name, T.StringType()) for name in (*members, _END_MARK)]
     return _whole_object(document, T.StructType(fields), rewritten=quoted, if_valid=nested)
 
