@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -14,6 +14,18 @@ from strongroom.llm.ragged import opens_run, run_offsets, running_total
 
 MEGABYTE = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB at a time, unless it has a setting of its own.
+
+    Each task holds several copies of a batch outside the heap. That matters in jobs whose shuffles
+    also fill the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * MEGABYTE)
+
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of rows, each smaller than ``limit`` but for its last row."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.archive_reader import read_index, read_records, resolve_revisits
 from strongroom.llm.archive_writer import write_archives
+from strongroom.llm.batches import prefer_small_batches
 from strongroom.llm.byte_bpe import ByteVocabulary, decode, encode, packed
 from strongroom.llm.decontamination import contamination
 from strongroom.llm.jaccard import JaccardJoin
@@ -47,6 +48,7 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents that share nine tenths of their three-word shingles, link by link."""
+    prefer_small_batches(spark)
     return JaccardJoin(read(spark, sf_dir, "documents"), width=3, threshold=0.9).components()
 
 
@@ -61,6 +63,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_bpe_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests show that nothing was lost on the way."""
+    prefer_small_batches(spark)
     vocabulary, ids = training_vocabulary(), F.col("ids")
     return encode(read(spark, sf_dir, "documents"), vocabulary).select(
         "doc_id",

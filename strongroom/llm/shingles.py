@@ -11,7 +11,7 @@ from strongroom.llm.ragged import Ragged, opens_run, run_offsets
 from strongroom.llm.words import WHITE_SPACE, fits, folding, mix, pattern_hashes, word_hashes
 
 _FOLDING = folding(WHITE_SPACE)
-_COMBINED_BYTES = 8 * MEGABYTE
+_COMBINED_BYTES = 4 * MEGABYTE
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
