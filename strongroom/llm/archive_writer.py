@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from strongroom.filesystem import Folder
 from strongroom.llm import urls, warc
 from strongroom.llm.batches import MEGABYTE, or_empty, sliced
-from strongroom.llm.tables import broadcast_if_small, one_per_key
+from strongroom.llm.tables import broadcast_if_small, join_by_group, one_per_key
 from strongroom.runtime import materialize
 
 MANIFEST = "manifest.parquet"
@@ -80,7 +80,7 @@ def _revisits(rows: DataFrame, least_bytes: int) -> DataFrame:
     large = rows.where(F.octet_length("text") >= least_bytes)
     digests = materialize(large.select("id", F.unhex(F.sha2("text", 256)).alias("digest")))
     firsts = digests.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n"))
-    repeated = digests.join(broadcast_if_small(materialize(firsts.where("n > 1"))), "digest")
+    repeated = join_by_group(digests, materialize(firsts.where("n > 1")), ["digest"])
     return repeated.where("id > original").select("id", "original")
 
 

@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 
 from strongroom.llm.batches import or_empty, sliced
 from strongroom.llm.ragged import Ragged
-from strongroom.llm.tables import broadcast_if_small
+from strongroom.llm.tables import broadcast_if_small, fits_broadcast
 from strongroom.llm.words import fits, folding, pattern_hashes, word_hashes
 from strongroom.operators.relations import evaluated_once
+from strongroom.operators.skew import lookup
 from strongroom.runtime import materialize
 
 _FOLDING = folding("".join(c for c in map(chr, range(128)) if not c.isalnum()))
@@ -69,13 +70,11 @@ def overlaps(
     """
     tests = materialize(_seeds(benchmark.select(item_key, text).toDF("item", "text"), design))
     texts = docs.select(key, _text_hash(F.col(text)), text).toDF("key", "text_hash", "text")
-    training = _seeds(texts, design, _screen(tests))
-    cells = tests.count() * (design.reach + design.window)
-    hits = training.alias("doc").join(broadcast_if_small(tests, cells).alias("test"), "seed")
+    hits = _hits(_seeds(texts, design, _screen(tests)), tests, design)
     diagonal = F.col("doc.position") - F.col("test.position")
     item_words = F.col("test.n_words").alias("item_words")
     aligned = _verified(hits, design).groupBy("key", "text_hash", "item", item_words, diagonal)
-    return aligned.agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words")).select(
+    return aligned.agg(F.array_distinct(F.flatten(F.collect_set("words"))).alias("words")).select(
         F.col("key").alias(key),
         "text_hash",
         F.col("item").alias(item_key),
@@ -193,6 +192,19 @@ def _screen(tests: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return passes
 
 
+def _hits(training: DataFrame, tests: DataFrame, design: SeedDesign) -> DataFrame:
+    """Equal seeds of both sides, whose surroundings are the structs ``doc`` and ``test``.
+
+    If the benchmark is too large to broadcast, the seeds of stock phrases are salted.
+    """
+    surroundings = F.struct("position", "n_words", "context")
+    training = training.select("key", "text_hash", "seed", surroundings.alias("doc"))
+    tests = tests.select("item", "seed", surroundings.alias("test"))
+    if fits_broadcast(tests, tests.count() * (design.reach + design.window)):
+        return training.join(F.broadcast(tests), "seed")
+    return lookup(materialize(training), tests, ["seed"])
+
+
 def _verified(hits: DataFrame, design: SeedDesign) -> DataFrame:
     """The hits that lie in a window where enough words agree, with those ``words``' positions."""
     doc, test = F.col("doc.context"), F.col("test.context")

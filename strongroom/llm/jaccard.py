@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from strongroom.llm.divide_skip import SetIndex
 from strongroom.llm.ragged import Ragged
 from strongroom.llm.shingles import private_counts, set_summary, shingle_array
-from strongroom.llm.tables import broadcast_if_small, one_per_key, without_keys
+from strongroom.llm.tables import broadcast_if_small, join_by_group, one_per_key, without_keys
 from strongroom.operators.components import connected_groups
+from strongroom.operators.skew import lookup
 from strongroom.runtime import materialize, parallelism
 
 _SHINGLES_PER_BUCKET = 2_000_000
@@ -77,11 +78,11 @@ class JaccardJoin:
         """
         blocks = materialize(self._block_summaries())
         first = materialize(self._connected(self._shards(blocks)))
-        divided = first.join(blocks.where("shards > 1"), "block", "left_semi")
+        divided = join_by_group(first, blocks.where("shards > 1"), ["block"], "left_semi")
         second = self._connected(self._tiles(divided.drop("root").distinct()))
         groups = connected_groups(first.union(second), "id", "root")
         roots = materialize(groups.select(F.col("node").alias("representative"), "root"))
-        labelled = self._members.join(broadcast_if_small(roots), "representative", "left")
+        labelled = join_by_group(self._members, roots, ["representative"], "left")
         columns = labelled.select("id", "size", F.coalesce("root", "representative"))
         return columns.toDF(self._key, "n_shingles", "component_id")
 
@@ -131,7 +132,7 @@ class JaccardJoin:
         lists = holdings.groupBy("shingle").agg(
             F.count("*").alias("holders"), F.min("id").alias("block")
         )
-        listed = holdings.join(materialize(lists.where("holders > 1")), "shingle")
+        listed = lookup(holdings, materialize(lists.where("holders > 1")), ["shingle"])
         classes = listed.repartition("id").groupBy("id", "size", "holders", "block").count()
         commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("block"))
         # The rarest shingle that two linked sets share has all their other shared ones before it.
@@ -144,7 +145,7 @@ class JaccardJoin:
         part, whole = self._threshold.as_integer_ratio()
         blocks = members.groupBy("block").agg(F.min("size").alias("smallest"))
         needed = (F.col("size") + F.col("smallest")) * part
-        sized = members.join(materialize(blocks), "block")
+        sized = join_by_group(members, materialize(blocks), ["block"])
         return sized.where(F.col("shared") * (part + whole) >= needed).drop("smallest")
 
     def _block_summaries(self) -> DataFrame:
@@ -158,7 +159,7 @@ class JaccardJoin:
 
     def _shards(self, blocks: DataFrame) -> DataFrame:
         """Deal each block into shards, all of which also get its most typical set, as settled."""
-        members = self._blocks.join(blocks, "block")
+        members = join_by_group(self._blocks, blocks, ["block"])
         is_pivot, shards = F.col("id") == F.col("pivot"), F.col("shards")
         tiles = F.when(is_pivot, F.sequence(F.lit(0), shards - 1)).otherwise(F.array(_deal(shards)))
         return members.select("block", "id", is_pivot.alias("settled"), tiles.alias("tiles"))
@@ -174,7 +175,7 @@ class JaccardJoin:
         others = F.sequence(F.lit(0), F.when(settled, loose).otherwise(loose + fixed) - 1)
         others = F.filter(others, lambda other: (other != own) | (loose + fixed == 1))
         tiles = F.transform(others, lambda to: F.greatest(own, to) * loose + F.least(own, to))
-        placed = members.join(materialize(blocks.where(loose > 0)), "block")
+        placed = join_by_group(members, materialize(blocks.where(loose > 0)), ["block"])
         return placed.select("block", "id", "settled", tiles.alias("tiles"))
 
     def _shards_for(self, chosen: Column) -> Column:
@@ -226,9 +227,9 @@ def _with_representatives(texts: DataFrame, width: int) -> DataFrame:
     digest = ["size", "high", "low"]
     classes = summaries.where("size > 0").groupBy(*digest)
     classes = classes.agg(F.min("id").alias("least"), F.count("*").alias("copies"))
-    copied = broadcast_if_small(materialize(classes.where("copies > 1").drop("copies")))
+    copied = materialize(classes.where("copies > 1").drop("copies"))
     representative = F.coalesce("least", "id").alias("representative")
-    return summaries.join(copied, digest, "left").select("id", "size", representative)
+    return join_by_group(summaries, copied, digest, "left").select("id", "size", representative)
 
 
 def _deal(shards: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from strongroom.llm.batches import or_empty, over_texts
-from strongroom.llm.tables import broadcast_if_small
+from strongroom.llm.tables import broadcast_if_small, join_by_group
 from strongroom.runtime import materialize
 
 
@@ -111,7 +111,7 @@ def scan_secrets(
         F.count("*").alias("owners"), F.sum("repositories").alias("repositories")
     )
     live = (F.col("owners") < example_owners) | (F.col("repositories") < example_repositories)
-    judged = candidates.join(materialize(ownership), "digest").withColumn("live", live)
+    judged = join_by_group(candidates, materialize(ownership), ["digest"]).withColumn("live", live)
 
     fields = ["start", "order", "kind", "value_start", "end", "owners", "repositories", "live"]
     reported = F.when(F.col("certain") | F.col("live"), F.struct(*fields))

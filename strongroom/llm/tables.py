@@ -1,23 +1,45 @@
 """Table steps that several corpus operators share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.operators.skew import lookup
 from strongroom.runtime import materialize
 
 BROADCAST_ROWS_SETTING = "spark.strongroom.llm.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
-    """Hint a broadcast for a stored table of a few fixed-width columns, if it has few rows.
+def fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
+    """Whether a stored table of a few fixed-width columns has few enough rows to be broadcast.
 
-    The texts that it is joined to then stay where they are. A table with more rows than
-    ``spark.strongroom.llm.broadcastRows`` is joined by a shuffle, where Spark splits hot keys.
-    ``count`` is the number of rows, or of array elements, if that is known already.
+    The bound is ``spark.strongroom.llm.broadcastRows``. ``count`` is the number of rows, or of
+    array elements, if that is known already.
     """
     most = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(rows) if (rows.count() if count is None else count) <= most else rows
+    return (rows.count() if count is None else count) <= most
+
+
+def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Hint a broadcast if the table ``fits_broadcast``, so that texts joined to it need not move.
+
+    This is for joins by document. Where many documents can share a key, use ``join_by_group``.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows, count) else rows
+
+
+def join_by_group(
+    members: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``members`` to the stored table ``groups`` without bringing any group to one task.
+
+    ``groups`` is broadcast if it ``fits_broadcast``, and otherwise the large groups are salted.
+    """
+    if fits_broadcast(groups):
+        return members.join(F.broadcast(groups), list(keys), how)
+    return lookup(members, groups, keys, how)
 
 
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
