@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.runtime import in_parallel, materialize
+from strongroom.runtime import Generations, in_parallel, materialize
 
 _KMEANS_MAX_STEPS = 50
 # In standard deviations. Centres that move less than this hardly reassign a row.
@@ -79,16 +79,28 @@ class LabelRule:
         first = self.labels.orderBy(F.desc("_examples"), "_label").first()
         return first and first["_label"]
 
-    def propose(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the likeliest label to distinct rows; it is null if there were no examples."""
-        score = F.log("_examples")
+    def propose(self, rows: DataFrame, name: str, *, labels_per_pass: int = 2_000) -> DataFrame:
+        """Add the likeliest of all labels to every row; it is null if there were no examples.
+
+        Rows are never joined or shuffled. Each pass over them weighs about ``labels_per_pass``
+        labels against the best so far, so no task holds more of them than that.
+        """
+        blocks, passes = self.labels.count() // labels_per_pass + 1, Generations()
+        best = F.greatest("_best", F.array_max(F.transform("_labels", self._scored)))
+        rows = rows.withColumn("_best", F.lit(None))
+        for block in range(blocks):
+            labels = self.labels.where(F.pmod(F.xxhash64("_label"), F.lit(blocks)) == block)
+            offered = rows.withColumn("_labels", labels.agg(F.collect_list(F.struct("*"))).scalar())
+            rows = passes.next(offered.withColumn("_best", best).drop("_labels"))
+        return rows.withColumn(name, F.col("_best.label")).drop("_best")
+
+    def _scored(self, label: Column) -> Column:
+        """A row of ``labels`` as its log-likelihood for the current row, and then its name."""
+        score = F.log(label["_examples"])
         for index, value in enumerate(self.features):
-            mean, variance = (F.col("_curves")[index][part] for part in ("mean", "variance"))
+            mean, variance = (label["_curves"][index][part] for part in ("mean", "variance"))
             score -= F.zeroifnull((value - mean) ** 2 / variance + F.log(variance)) / 2
-        # Spark broadcasts the labels once it has checked their size, and a row's scores are
-        # reduced to the best one in the task that computes them.
-        scored = rows.join(self.labels, F.lit(True), "left").groupBy(*rows.columns)
-        return scored.agg(F.max_by("_label", F.struct(score, "_label")).alias(name))
+        return F.struct(score.alias("score"), label["_label"].alias("label"))
 
 
 def _bell_curve(value: Column, usual_mean: float | None, usual_variance: float | None) -> Column:

@@ -72,13 +72,15 @@ def test_held_out_labels_are_never_learned_and_every_customer_gets_a_proposal():
     assert_rows(others, [(5, "SECRET", "holdout", "RICH"), (7, None, "unlabelled", "POOR")])
 
 
-def test_even_the_rarest_of_many_labels_is_proposed():
+@pytest.mark.parametrize("labels_per_pass", [50, 2_000])
+def test_even_the_rarest_of_many_labels_is_proposed(labels_per_pass):
     common = [(f"L{label}", float(label + step)) for label in range(119) for step in (-1, 0, 1)]
     examples = table("label string, x double", [*common, ("RARE", 5000.0)])
     rule = LabelRule.learn(examples, "label", [F.col("x")])
-    proposed = rule.propose(table("x double", [(4990.0,), (60.0,)]), "label")
+    rows = table("x double", [(4990.0,), (60.0,), (60.0,)])
+    proposed = rule.propose(rows, "label", labels_per_pass=labels_per_pass)
     assert rule.labels.count() == 120
-    assert_rows(proposed, [(4990.0, "RARE"), (60.0, "L60")])
+    assert_rows(proposed, [(4990.0, "RARE"), (60.0, "L60"), (60.0, "L60")])
 
 
 def test_nothing_is_proposed_without_training_rows():
