@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from strongroom.llm import queries
 from strongroom.llm.decontamination import SeedDesign, contamination, drop_contaminated, overlaps
 from tests.llm.support import awkward_rows, documents, prose, with_clashes
-from tests.support import assert_rows, rows_of, table
+from tests.support import assert_rows, plan_of, rows_of, table
 
 ITEM = prose(1, 40)
 SHORT_ITEM = "Où est la bibliothèque, s'il vous plaît?"
@@ -52,6 +52,13 @@ def test_overlaps_are_located(no_broadcasts):
     assert_rows(found, expected)
 
 
+def test_a_passage_in_a_third_of_all_documents_is_salted_and_found_in_each(no_broadcasts):
+    rows = [(key, f"{prose(key, 5)} {'' if key % 3 else SHORT_ITEM}") for key in range(900)]
+    found = overlaps(documents(rows), benchmark((8, SHORT_ITEM)))
+    assert "_salt" in plan_of(found)
+    assert_rows(found.drop("text_hash"), [(key, 8, 5, 12, 8, 8) for key in range(0, 900, 3)])
+
+
 def test_every_awkward_row_is_judged_by_its_own_text():
     items = benchmark((1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, ""), (4, "same id"))
     clean, leaked = awkward_rows(prose(4, 100)), [(-2, ITEM), (-2, ITEM), (None, ITEM)]
