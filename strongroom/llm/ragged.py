@@ -1,5 +1,6 @@
 """Rows of different lengths in one flat array: how tasks hold texts, words and tokens."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -33,6 +34,12 @@ class Ragged:
         lengths = column.value_lengths().fill_null(0).to_numpy()
         return cls.of_lengths(column.flatten().to_numpy(), lengths)
 
+    @classmethod
+    def stacked(cls, parts: Sequence[Self]) -> Self:
+        """The rows of one or more parts, in order."""
+        lengths = np.concatenate([part.lengths() for part in parts])
+        return cls.of_lengths(np.concatenate([part.values for part in parts]), lengths)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -63,23 +63,10 @@ def private_counts(texts: DataFrame, width: int, buckets: int) -> DataFrame:
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, _COMBINED_BYTES):
-            column = batch["text"]
-            parts = [shingle_sets(column[rows], width) for rows in text_slices(column)]
-            shingles = np.concatenate([part.values for part in parts])
-            sizes = np.concatenate([part.lengths() for part in parts])
-            alone, repeated = _single_and_repeated(shingles)
-            holders = np.repeat(batch["id"].to_numpy(), sizes)[alone]
-            bucket, code = (shingles >> 32) % buckets, shingles.astype(np.uint32)
-            yield _packed(bucket[alone], codes=code[alone], holders=holders)
-            known_shared = _packed(bucket[repeated], codes=code[repeated])
-            yield known_shared.append_column("holders", pa.nulls(len(known_shared), pa.binary()))
+            yield from _postings(batch, width, buckets)
 
     def credit(postings: pa.Table) -> pa.Table:
-        is_held = postings["holders"].is_valid().to_numpy()
-        postings = postings.take(np.argsort(~is_held, kind="stable"))
-        holders = _unpacked(postings["holders"], np.int64)
-        alone, _ = _single_and_repeated(_unpacked(postings["codes"], np.uint32))
-        ids, counts = np.unique(holders[alone[alone < len(holders)]], return_counts=True)
+        ids, counts = _private_holders(postings)
         credits = _packed(mix(ids) % buckets, ids=ids, counts=counts.astype(np.uint32))
         return pa.Table.from_batches([credits])
 
@@ -88,28 +75,58 @@ def private_counts(texts: DataFrame, width: int, buckets: int) -> DataFrame:
         counts = np.bincount(index, _unpacked(credits["counts"], np.uint32))
         return pa.table({"id": ids, "private": counts.astype(np.int64)})
 
-    postings = texts.mapInArrow(post, "bucket long, codes binary, holders binary")
+    postings = texts.mapInArrow(post, "bucket long, codes binary, holders binary, shared binary")
     credit_schema = "bucket long, ids binary, counts binary"
     credits = postings.groupBy("bucket").applyInArrow(credit, credit_schema)
     return credits.groupBy("bucket").applyInArrow(total, "id long, private long")
 
 
-def _single_and_repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the values that occur once, ascending, and one place for each other value."""
+def _postings(batch: pa.RecordBatch, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """By bucket: the ``codes`` that just one text has, their ``holders``, the ``shared`` rest."""
+
+    def bucket_of(shingles: np.ndarray) -> np.ndarray:
+        return (shingles >> 32) % buckets
+
+    texts = batch["text"]
+    sets = Ragged.stacked([shingle_sets(texts[rows], width) for rows in text_slices(texts)])
+    once = _occurs_once(sets.values)
+    shared, sets = np.sort(sets.values[~once]), sets.where(once)
+    shared, holders = shared[opens_run(shared)], np.repeat(batch["id"].to_numpy(), sets.lengths())
+    codes = sets.values.astype(np.uint32)
+    yield _packed(bucket_of(sets.values), codes=codes, holders=holders, shared=None)
+    yield _packed(bucket_of(shared), codes=None, holders=None, shared=shared.astype(np.uint32))
+
+
+def _private_holders(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The holders of the codes that occur once in a whole bucket, and how many each has."""
+    every_code = pa.chunked_array(postings["codes"].chunks + postings["shared"].chunks)
+    once = _occurs_once(_unpacked(every_code, np.uint32))
+    holders = _unpacked(postings["holders"], np.int64)
+    holders = holders[once[: len(holders)]]
+    holders.sort()
+    offsets = run_offsets(opens_run(holders))
+    return holders[offsets[:-1]], np.diff(offsets)
+
+
+def _occurs_once(values: np.ndarray) -> np.ndarray:
     order = np.argsort(values)
-    runs = Ragged(order, run_offsets(opens_run(values[order])))
-    first, is_single = order[runs.starts], runs.lengths() == 1
-    return np.sort(first[is_single]), first[~is_single]
+    opens, once = opens_run(values[order]), np.empty(len(values), bool)
+    once[order] = opens & np.roll(opens, -1)
+    return once
 
 
-def _packed(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with its part of each column, still in order, as bytes."""
+def _packed(bucket: np.ndarray, **columns: np.ndarray | None) -> pa.RecordBatch:
+    """One row per bucket, with its part of each column, still in order, as bytes; None has none."""
     places = np.sort(bucket << 32 | np.arange(len(bucket), dtype=np.uint64)).view(np.int64)
-    bucket, order = places >> 32, places & 0xFFFFFFFF
-    offsets = run_offsets(opens_run(bucket))
-    parts = {name: Ragged(values[order], offsets).to_binary() for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[offsets[:-1]], **parts})
+    offsets, order = run_offsets(opens_run(places >> 32)), places & 0xFFFFFFFF
+    nothing = pa.repeat(b"", len(offsets) - 1)
+    parts = {
+        name: nothing if values is None else Ragged(values[order], offsets).to_binary()
+        for name, values in columns.items()
+    }
+    return pa.record_batch({"bucket": places[offsets[:-1]] >> 32, **parts})
 
 
 def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return Ragged.of_bytes(column.combine_chunks(), dtype).values
+    """All the numbers of a packed column. NumPy joins them, since Arrow hoards freed memory."""
+    return np.concatenate([Ragged.of_bytes(chunk, dtype).values for chunk in column.chunks])

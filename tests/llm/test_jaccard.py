@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import chain, combinations
 
@@ -11,9 +12,9 @@ from strongroom.llm import queries
 from strongroom.llm.divide_skip import SetIndex
 from strongroom.llm.jaccard import JaccardJoin
 from strongroom.llm.ragged import Ragged
-from strongroom.llm.shingles import shingle_sets
+from strongroom.llm.shingles import private_counts, shingle_sets
 from tests.llm.support import awkward_rows, documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, table
 
 
 def shingles(text, width):
@@ -76,6 +77,16 @@ def test_divide_skip_finds_what_brute_force_finds(sets, threshold):
     assert dict(enumerate(roots.tolist())) == least_reachable(numbered, links)
 
 
+def test_private_shingles_are_counted_across_partitions():
+    chance, original = random.Random(3), prose(1, 80)
+    texts = [f"{edited(original, chance, key % 3)} {prose(key // 2, key % 9)}" for key in range(60)]
+    rows = list(enumerate([*texts, None, "", "one"]))
+    holders = Counter(chain.from_iterable(shingles(text, 3) for _, text in rows))
+    private = [(key, sum(holders[run] == 1 for run in shingles(text, 3))) for key, text in rows]
+    counted = private_counts(table("id long, text string", rows).repartition(5), 3, buckets=7)
+    assert_rows(counted, [(key, count) for key, count in private if count])
+
+
 def test_corpus_components_equal_brute_force(spark, corpus, texts):
     expected = expected_components(texts, 3, Fraction(9, 10))
     assert any(key != root and texts[key] != texts[root] for key, _, root in expected)
