@@ -73,6 +73,13 @@ def hash_key(texts: Sequence[Column], config: HashConfig = STANDARD_HASHING) ->
     return F.when(joined != nothing, _digest(joined, config))
 
 
+def tells_keys_apart(fields: Sequence[T.StructField], config: HashConfig) -> bool:
+    """Whether different complete values of these columns never share the text that is hashed."""
+    is_separated = config.delimiter != "" and not any(map(str.isdigit, config.delimiter))
+    are_integers = all(isinstance(field.dataType, T.IntegralType) for field in fields)
+    return are_integers and (len(fields) == 1 or is_separated)
+
+
 def hashdiff(texts: Sequence[Column], config: HashConfig = STANDARD_HASHING) -> Column:
     """The binary fingerprint of a payload's hash texts; never null."""
     return _digest(_joined(texts, config), config)

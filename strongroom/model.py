@@ -109,6 +109,13 @@ type RawTable = Hub | Link | Satellite
 type VaultTable = RawTable | BusinessSatellite
 
 
+def record_columns(table: RawTable) -> tuple[str, ...]:
+    """The columns of a record from which a table's own, hashes included, can be computed."""
+    is_satellite = isinstance(table, Satellite)
+    hashed = (*table.parent.business_key, *table.payload) if is_satellite else table.business_key
+    return tuple(dict.fromkeys((*hashed, *AUDIT_COLUMNS)))
+
+
 def required_keys(table: RawTable) -> tuple[str, ...]:
     """The hash keys that a record must have to enter a table."""
     owner = table.parent if isinstance(table, Satellite) else table

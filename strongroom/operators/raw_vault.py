@@ -2,6 +2,9 @@
 
 Each rule takes staged rows and the table as stored so far (None for a first load) and returns the
 rows to append. Stored rows are never revised, so offering the same rows again appends nothing.
+
+Hashes do not compress and outweigh the values behind them. A rule that is told the ``hashing`` with
+which ``stage_for`` staged the rows shuffles records with integer keys bare and hashes afterwards.
 """
 
 from collections.abc import Sequence
@@ -9,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.hashing import HashConfig, hash_key, hash_text, tells_keys_apart
 from strongroom.model import (
     AUDIT_COLUMNS,
     LOAD_TIME,
@@ -17,18 +21,25 @@ from strongroom.model import (
     Link,
     RawTable,
     Satellite,
+    record_columns,
     required_keys,
 )
 from strongroom.operators.ordered import Ordered, previous
 from strongroom.operators.relations import first_per_key, require_keys, sort_position, union_all
 from strongroom.operators.skew import HotKeys, lookup
+from strongroom.operators.staging import stage_for
 from strongroom.runtime import materialize
 
 
-def new_rows(staged: DataFrame, table: RawTable, stored: DataFrame | None = None) -> DataFrame:
+def new_rows(
+    staged: DataFrame,
+    table: RawTable,
+    stored: DataFrame | None = None,
+    hashing: HashConfig | None = None,
+) -> DataFrame:
     """The rows to append to any declared raw vault table."""
     rule = {Hub: hub, Link: link, Satellite: satellite}[type(table)]
-    return rule(staged, table, stored)
+    return rule(staged, table, stored, hashing)
 
 
 def keyed_records(staged: DataFrame, table: RawTable) -> DataFrame:
@@ -36,20 +47,35 @@ def keyed_records(staged: DataFrame, table: RawTable) -> DataFrame:
     return require_keys(staged, required_keys(table))
 
 
-def hub(staged: DataFrame, table: Hub, stored: DataFrame | None = None) -> DataFrame:
+def hub(
+    staged: DataFrame,
+    table: Hub,
+    stored: DataFrame | None = None,
+    hashing: HashConfig | None = None,
+) -> DataFrame:
     """The earliest record of every business key that is not stored yet."""
-    return _first_seen(keyed_records(staged, table), table.hash_key, table.business_key, stored)
+    return _first_seen(keyed_records(staged, table), table, table.business_key, stored, hashing)
 
 
-def link(staged: DataFrame, table: Link, stored: DataFrame | None = None) -> DataFrame:
+def link(
+    staged: DataFrame,
+    table: Link,
+    stored: DataFrame | None = None,
+    hashing: HashConfig | None = None,
+) -> DataFrame:
     """The earliest record of every complete relationship that is not stored yet.
 
     The hubs are not consulted: a relationship may arrive before the keys that it joins.
     """
-    return _first_seen(keyed_records(staged, table), table.hash_key, table.foreign_keys, stored)
+    return _first_seen(keyed_records(staged, table), table, table.foreign_keys, stored, hashing)
 
 
-def satellite(staged: DataFrame, table: Satellite, stored: DataFrame | None = None) -> DataFrame:
+def satellite(
+    staged: DataFrame,
+    table: Satellite,
+    stored: DataFrame | None = None,
+    hashing: HashConfig | None = None,
+) -> DataFrame:
     """The records whose fingerprint differs from that of the record before them.
 
     A key's records are ordered by load time, fingerprint, record source and payload, and the first
@@ -58,18 +84,22 @@ def satellite(staged: DataFrame, table: Satellite, stored: DataFrame | None = No
     key = [table.hash_key]
     order = [LOAD_TIME, table.hashdiff]
     ties = _tie_breakers(table)
-    records = keyed_records(staged, table).select(*table.columns)
+    keyed = keyed_records(staged, table)
+    records = keyed.select(*table.columns)
     latest = None if stored is None else _latest_stored(stored, table)
     hot = HotKeys.find(records, key)
+    ordinary = keyed if hot is None else keyed.where(~hot.covers)
+    if _travels_bare(staged, table.parent, hashing):
+        ordinary = _hashed_after_shuffle(ordinary, table, hashing)
+    others = _candidates(ordinary.select(*table.columns), table, latest)
     if hot is None:
-        return _changes(Ordered(_candidates(records, table, latest), key, order, ties), table)
+        return _changes(Ordered(others, key, order, ties), table)
 
     # Copies of a record cannot be sliced apart, so hot keys shed theirs first, before any shuffle.
     # The broadcast holds one row per hot key.
     hot_latest = None if latest is None else F.broadcast(latest.where(hot.covers))
     copies = _candidates(records.where(hot.covers), table, hot_latest)
     distinct = materialize(first_per_key(copies, key + order, [*map(F.asc_nulls_last, ties)]))
-    others = _candidates(records.where(~hot.covers), table, latest)
     histories = [Ordered(others, key, order, ties), Ordered.of(distinct, key, order)]
     return union_all(_changes(history, table) for history in histories)
 
@@ -97,12 +127,43 @@ def newest_records(staged: DataFrame, table: Satellite, keys: Sequence[str]) ->
 
 
 def _first_seen(
-    keyed: DataFrame, hash_key: str, columns: Sequence[str], stored: DataFrame | None
+    keyed: DataFrame,
+    table: Hub | Link,
+    columns: Sequence[str],
+    stored: DataFrame | None,
+    hashing: HashConfig | None,
 ) -> DataFrame:
+    identity = [table.hash_key]
+    if not _travels_bare(keyed, table, hashing):
+        firsts = _earliest(keyed, identity, columns)
+    elif isinstance(table, Link) and stored is not None:
+        # A stored link has no business keys to be matched by.
+        firsts = _hashed_after_shuffle(_earliest(keyed, table.business_key), table, hashing)
+    else:
+        identity = list(table.business_key)
+        firsts = stage_for(_earliest(keyed, identity), [table], hashing)
+    if stored is not None:
+        firsts = firsts.join(stored.select(*identity), identity, "left_anti")
+    return firsts.select(*table.columns)
+
+
+def _earliest(keyed: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     earliest = F.min(sort_position([*AUDIT_COLUMNS, *columns])).alias("_first")
     record = [f"_first.{name}" for name in (*columns, *AUDIT_COLUMNS)]
-    firsts = keyed.groupBy(hash_key).agg(earliest).select(hash_key, *record)
-    return firsts if stored is None else firsts.join(stored.select(hash_key), hash_key, "left_anti")
+    return keyed.groupBy(*keys).agg(earliest).select(*keys, *record)
+
+
+def _travels_bare(staged: DataFrame, owner: Hub | Link, hashing: HashConfig | None) -> bool:
+    if hashing is None:
+        return False
+    return tells_keys_apart([staged.schema[name] for name in owner.business_key], hashing)
+
+
+def _hashed_after_shuffle(records: DataFrame, table: RawTable, hashing: HashConfig) -> DataFrame:
+    """Partition records by a hash key that they do not carry; joins on it need no other shuffle."""
+    owner = table.parent if isinstance(table, Satellite) else table
+    key = hash_key([hash_text(records.schema[name]) for name in owner.business_key], hashing)
+    return stage_for(records.select(*record_columns(table)).repartition(key), [table], hashing)
 
 
 def _latest_stored(stored: DataFrame, table: Satellite) -> DataFrame:

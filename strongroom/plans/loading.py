@@ -35,18 +35,23 @@ AUDIT_LAYER = "audit"
 
 @dataclass(frozen=True)
 class Offer:
-    """Staged rows of a table or stream, the tables that they feed, and how they were hashed."""
+    """Staged rows of a table or stream, the tables that they feed, and how they were hashed.
+
+    ``rehashable`` says that the hashes are those of ``stage_for``, so that a load may drop them
+    and compute them again instead of moving them.
+    """
 
     staged: DataFrame
     tables: Sequence[VaultTable]
     hashing: HashConfig = STANDARD_HASHING
+    rehashable: bool = False
 
     @classmethod
     def of(
         cls, rows: DataFrame, tables: Sequence[VaultTable], config: HashConfig = STANDARD_HASHING
     ) -> Self:
         """Stage typed rows that have their audit columns."""
-        return cls(stage_for(rows, tables, config), tables, config)
+        return cls(stage_for(rows, tables, config), tables, config, rehashable=True)
 
     def needed(self) -> DataFrame:
         """The staged rows with only the columns that the tables read, for storing them first."""
@@ -68,19 +73,20 @@ def load_vault(run: Run, *offers: Offer) -> dict[str, DataFrame]:
         for table in offer.tables:
             pin_hashing(run, table, offer.hashing)
 
-    def append(table: VaultTable, staged: DataFrame) -> DataFrame:
+    def append(table: VaultTable, offer: Offer) -> DataFrame:
         if isinstance(table, BusinessSatellite):
             rows = _above_mark(run.after, table)
             return run.append(table.name, rows, BUSINESS_VAULT_LAYER, day_of=day_column(table))
         with scratch_scope():
-            valid = not_withdrawn(staged, table, run.after)
-            rows = new_rows(valid, table, run.after.find(table.name))
+            valid = not_withdrawn(offer.staged, table, run.after)
+            hashing = offer.hashing if offer.rehashable else None
+            rows = new_rows(valid, table, run.after.find(table.name), hashing)
             return run.append(table.name, rows, RAW_VAULT_LAYER, day_of=day_column(table))
 
     appended = {}
     for derived in (False, True):
         loads = {
-            table.name: partial(append, table, offer.staged)
+            table.name: partial(append, table, offer)
             for offer in offers
             for table in offer.tables
             if isinstance(table, BusinessSatellite) == derived

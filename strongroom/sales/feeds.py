@@ -92,7 +92,8 @@ class Feed(ABC):
     def offers(self, tables: Sequence[VaultTable] = VAULT_TABLES) -> list[Offer]:
         """One offer for each stage that feeds any of ``tables``."""
         groups = [[t for t in tables if _is_fed_by_customers(t) == side] for side in (True, False)]
-        return [Offer(self.stage_of(group[0]), group, self.hashing) for group in groups if group]
+        rehashable = all(table in VAULT_TABLES for table in tables)
+        return [Offer(self.stage_of(g[0]), g, self.hashing, rehashable) for g in groups if g]
 
     @cached_property
     def _customer_stage(self) -> DataFrame:
