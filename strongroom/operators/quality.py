@@ -6,12 +6,15 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strongroom.functions.hashing import hash_text
 from strongroom.functions.instants import instant
 from strongroom.model import Satellite
+from strongroom.operators.narrowing import split_by_code
 from strongroom.operators.relations import census, each_that_holds, labelled_union, require_keys
 from strongroom.operators.skew import lookup
+from strongroom.runtime import is_small, materialize
 
 
 class DataQualityError(Exception):
@@ -107,10 +110,16 @@ def hash_collisions(staged: DataFrame, table: Satellite) -> DataFrame:
     )
 
 
-def reconcile(sides: Mapping[str, DataFrame], exclude: Collection[str] = ()) -> DataFrame:
+def reconcile(
+    sides: Mapping[str, DataFrame], exclude: Collection[str] = (), *, keys: Sequence[str] = ()
+) -> DataFrame:
     """The distinct rows that only one of two named relations has, with that ``side``.
 
     Nulls equal nulls and repeats do not count. Both directions come out of one aggregation.
+
+    Given ``keys``, large sides are read twice instead of being shuffled whole. A key counts as
+    equal if its rows have the same 64-bit checksums on both sides. Other keys are compared value
+    by value.
     """
     left_name, right_name = sides
     left, right = (rows.drop(*exclude) for rows in sides.values())
@@ -118,7 +127,10 @@ def reconcile(sides: Mapping[str, DataFrame], exclude: Collection[str] = ()) ->
         raise ValueError(f"cannot compare columns {left.columns} with {right.columns}")
     seen_in = F.bit_or("_side")
     side = F.when(seen_in == 1, left_name).when(seen_in == 2, right_name)
-    rows = labelled_union("_side", {1: left, 2: right}).groupBy(*left.columns)
+    both = labelled_union("_side", {1: left, 2: right})
+    if keys and set(keys) <= set(left.columns) and _suits_checksums(both):
+        both = _of_unequal_keys(both, keys)
+    rows = both.groupBy(*left.columns)
     return require_keys(rows.agg(side.alias("side")), ["side"]).select("side", *left.columns)
 
 
@@ -146,3 +158,21 @@ def assert_clean(results: DataFrame) -> None:
     if failed:
         findings = (f"{t.test_name} on {t.relation}.{t.column_name}: {t.failures}" for t in failed)
         raise DataQualityError("; ".join(findings))
+
+
+def _of_unequal_keys(both: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of every key with a checksum that only one ``_side`` has."""
+    columns, code = both.drop("_side").columns, F.hash(*keys)
+    # Spark's hashes pass over nulls, which would let a value move between columns unseen.
+    checksum = F.xxhash64(*columns, *map(F.isnull, columns))
+    seen = both.groupBy(code.alias("code"), checksum).agg(F.bit_or("_side").alias("sides"))
+    unequal = seen.where(F.col("sides") != 3).select("code").distinct()
+    return split_by_code(both, code, materialize(unequal))[0]
+
+
+def _suits_checksums(rows: DataFrame) -> bool:
+    """Whether rows are many enough for a second pass, and equal just when their bytes are."""
+    exact = T.IntegralType | T.DecimalType | T.BinaryType | T.BooleanType
+    exact |= T.DateType | T.TimestampType | T.TimestampNTZType
+    types = (field.dataType for field in rows.schema)
+    return all(isinstance(t, exact) or t == T.StringType() for t in types) and not is_small(rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import hex_text, normalized
 from strongroom.functions.json_records import member_texts
-from strongroom.model import RECORD_SOURCE, Hub
+from strongroom.model import RECORD_SOURCE, Hub, RawTable
 from strongroom.operators.marts import EFFECTIVE_TIME
 from strongroom.operators.quality import reconcile
 from strongroom.operators.relations import evaluated_once, labelled_union, with_hex_hashes
@@ -27,10 +27,12 @@ def reconcile_vaults(
     schedules = {"one_pass": [None], "scheduled": schedule}
     loads = (partial(scheduled_store, spark, data_dir, RAW_TABLES, s) for s in schedules.values())
     stores = dict(zip(schedules, in_parallel(spark, loads), strict=True))
-    differences = {}
-    for table in RAW_TABLES:
+
+    def compare(table: RawTable) -> tuple[str, DataFrame]:
         sides = {side: store.read(table.name) for side, store in stores.items()}
-        differences[table.name] = identities(reconcile(sides), table, "side")
+        return table.name, identities(reconcile(sides, keys=[table.hash_key]), table, "side")
+
+    differences = dict(in_parallel(spark, (partial(compare, table) for table in RAW_TABLES)))
     return with_hex_hashes(labelled_union("relation", differences))
 
 

@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from strongroom import HashConfig, Offer, load_vault
+from strongroom.operators import narrowing, quality
 from strongroom.operators.raw_vault import new_rows
 from tests.support import COLOURS, ITEM, OWNER, OWNERSHIP, assert_rows, rows_of, staged
 
@@ -45,6 +47,16 @@ def hashes_in(shuffle):
     return shuffle.schema().catalogString().count(":binary")
 
 
+def hashed_rows_shuffled(rows):
+    rows.collect()
+    sent = (s.metrics().apply("shuffleRecordsWritten") for s in shuffles(rows) if hashes_in(s))
+    return sum(metric.value() for metric in sent)
+
+
+def hashed_range(spark, start, stop):
+    return spark.range(start, stop).select("id", F.unhex(F.sha1(F.hex("id"))).alias("hk"))
+
+
 def load(store, records, tables=TABLES):
     with store.run() as run:
         load_vault(run, Offer.of(records, tables))
@@ -64,3 +76,23 @@ def test_hashing_after_the_shuffle_changes_no_row(config):
         for stored in (None, new_rows(first, table)):
             expected = rows_of(new_rows(both, table, stored))
             assert_rows(new_rows(both, table, stored, config), expected)
+
+
+def test_only_the_keys_that_differ_are_shuffled_whole(spark):
+    sides = {"ours": hashed_range(spark, 0, 500), "theirs": hashed_range(spark, 1, 501)}
+    differences = quality.reconcile(sides, keys=["hk"])
+    assert hashed_rows_shuffled(differences) == 2
+    assert_rows(differences.drop("hk"), [("ours", 0), ("theirs", 500)])
+
+
+@pytest.mark.parametrize("most_codes", [1, 100], ids=["too many to broadcast", "few"])
+def test_checksums_see_moved_nulls_and_ignore_repeats(spark, monkeypatch, most_codes):
+    monkeypatch.setattr(narrowing, "MOST_BROADCAST_CODES", most_codes)
+    shared = [(1, "a", "b"), (3, None, None)]
+    own = {"ours": [(1, "x", None), (None, "", "c")], "theirs": [(1, None, "x"), (None, "c", "")]}
+    sides = {
+        side: spark.createDataFrame(rows + shared * len(side), "id int, a string, b string")
+        for side, rows in own.items()
+    }
+    expected = [(side, *row) for side, rows in own.items() for row in rows]
+    assert_rows(quality.reconcile(sides, keys=["id"]), expected)
