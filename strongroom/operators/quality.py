@@ -41,6 +41,19 @@ def unique_combination(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("n")).where(F.col("n") > 1)
 
 
+def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of at least those rows of a stored table in which they repeat.
+
+    Hashes are costly to shuffle, so rows with one are first counted by a short checksum. A test of
+    uniqueness finds in the result exactly what it would find in the table.
+    """
+    values, checksum = rows.select(*columns), F.xxhash64(*columns)
+    if "binary" not in dict(values.dtypes).values() or not _suits_checksums(values):
+        return values
+    repeated = unique(values.select(checksum.alias("checksum")), "checksum").drop("n")
+    return split_by_code(values, checksum, materialize(repeated))[0]
+
+
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """Each row once for every tested column that is null in it, named in ``column_name``."""
     # The plain filter comes first because Parquet statistics can answer it without a scan.

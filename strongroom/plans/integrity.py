@@ -13,7 +13,8 @@ WHOLE_ROW = "*"
 
 def key_tests(relation: str, rows: DataFrame, column: str) -> Iterator[DataTest]:
     """The two tests that make a column a primary key."""
-    yield DataTest(relation, column, "unique", quality.unique(rows, column))
+    suspects = quality.possible_repeats(rows, [column])
+    yield DataTest(relation, column, "unique", quality.unique(suspects, column))
     yield DataTest(relation, column, "not_null", quality.not_null(rows, column))
 
 
@@ -41,5 +42,9 @@ def structure_tests(vault: Mapping[RawTable, DataFrame]) -> Iterator[DataTest]:
             yield DataTest(table.name, key, "not_null", quality.not_null(rows, key))
             yield foreign_key_test(table.name, rows, key, vault[stored], stored.hash_key)
     if satellites:
-        repeats = quality.duplicate_hashdiffs(satellites)
+        suspects = {
+            table: quality.possible_repeats(versions, [table.hash_key, table.hashdiff])
+            for table, versions in satellites.items()
+        }
+        repeats = quality.duplicate_hashdiffs(suspects)
         yield DataTest("satellites", WHOLE_ROW, "duplicate_hashdiff", repeats)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from strongroom import HashConfig, Offer, load_vault
 from strongroom.operators import narrowing, quality
 from strongroom.operators.raw_vault import new_rows
+from strongroom.plans.integrity import key_tests
 from tests.support import COLOURS, ITEM, OWNER, OWNERSHIP, assert_rows, rows_of, staged
 
 TABLES = (ITEM, OWNER, OWNERSHIP, COLOURS)
@@ -96,3 +97,10 @@ def test_checksums_see_moved_nulls_and_ignore_repeats(spark, monkeypatch, most_c
     }
     expected = [(side, *row) for side, rows in own.items() for row in rows]
     assert_rows(quality.reconcile(sides, keys=["id"]), expected)
+
+
+def test_a_key_test_shuffles_only_the_hashes_that_repeat(spark):
+    rows = hashed_range(spark, 0, 500).union(hashed_range(spark, 499, 900))
+    unique, _ = key_tests("hub", rows, "hk")
+    assert hashed_rows_shuffled(unique.violations) == 2
+    assert_rows(unique.violations, [(*rows_of(hashed_range(spark, 499, 500), "hk")[0], 2)])
