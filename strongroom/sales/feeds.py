@@ -133,8 +133,10 @@ class LandingFeed(Feed):
     @cached_property
     def _customer_stage(self) -> DataFrame:
         # Parsing JSON costs more than storing the result, and no column can be read without it.
-        staged = self.staged_customers()
-        return staged if staged.isStreaming else reusable(staged)
+        # The hashes cost less to compute than to store.
+        typed = self.customers()
+        parsed = typed if typed.isStreaming else reusable(typed)
+        return stage_for(parsed, CUSTOMER_TABLES, self.hashing)
 
 
 class TableFeed(Feed):

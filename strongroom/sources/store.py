@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strongroom.filesystem import Folder, NewFolder
-from strongroom.runtime import parallelism, scratch_folder
+from strongroom.runtime import PARQUET_CODEC, parallelism, scratch_folder
 
 RUN_NO = "run_no"
 MOST_PARTS = 24
@@ -275,17 +275,18 @@ class Run:
         table = f"{self.after.root}/{state.layer}/{name}"
         folder = NewFolder(self.spark, table, _padded(self.number))
         if bucket is not None:
-            rows.withColumn(_BUCKET, bucket).write.partitionBy(_BUCKET).parquet(folder.path)
+            dealt = rows.withColumn(_BUCKET, bucket)
+            dealt.write.partitionBy(_BUCKET).parquet(folder.path, compression=PARQUET_CODEC)
             parts = [f"{folder.name}/{_BUCKET}={number}" for number in _values(folder, _BUCKET)]
         elif state.day_of is not None:
             dated = rows.withColumn(_DAY, F.to_date(state.day_of))
-            dated.write.partitionBy(_DAY).parquet(folder.path)
+            dated.write.partitionBy(_DAY).parquet(folder.path, compression=PARQUET_CODEC)
             days = _values(folder, _DAY)
             parts = [folder.name] if days else []
             known_days = (day for day in days if day[0].isdigit())
             state = replace(state, last_day=max([state.last_day, *known_days]))
         else:
-            rows.write.parquet(folder.path)
+            rows.write.parquet(folder.path, compression=PARQUET_CODEC)
             is_empty = self.spark.read.schema(rows.schema).parquet(folder.path).isEmpty()
             parts = [] if is_empty else [folder.name]
         if not parts:

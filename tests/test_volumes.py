@@ -1,5 +1,7 @@
 """What loads, tests and corrections send through shuffles and write to storage."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -8,7 +10,11 @@ from strongroom import HashConfig, Offer, load_vault
 from strongroom.operators import narrowing, quality
 from strongroom.operators.raw_vault import new_rows
 from strongroom.plans.integrity import key_tests
+from strongroom.sales.build import load_in_runs
+from strongroom.sales.feeds import LandingFeed
+from strongroom.sales.tables import CUSTOMER_TABLES
 from tests.support import COLOURS, ITEM, OWNER, OWNERSHIP, assert_rows, rows_of, staged
+from tests.test_build import feed_of, landed_customer
 
 TABLES = (ITEM, OWNER, OWNERSHIP, COLOURS)
 
@@ -58,6 +64,17 @@ def hashed_range(spark, start, stop):
     return spark.range(start, stop).select("id", F.unhex(F.sha1(F.hex("id"))).alias("hk"))
 
 
+def hashes_in_scratch(written):
+    """The number of hash columns in each scratch table."""
+    scratch = (rows for path, rows in written.items() if path.endswith("/rows"))
+    return sorted(rows.schema.simpleString().count(":binary") for rows in scratch)
+
+
+def customer_feed(spark):
+    customers = [landed_customer(key, "Same", 1) for key in range(200)]
+    return feed_of(LandingFeed, spark, landing_customer=customers, landing_orders=[])
+
+
 def load(store, records, tables=TABLES):
     with store.run() as run:
         load_vault(run, Offer.of(records, tables))
@@ -104,3 +121,9 @@ def test_a_key_test_shuffles_only_the_hashes_that_repeat(spark):
     unique, _ = key_tests("hub", rows, "hk")
     assert hashed_rows_shuffled(unique.violations) == 2
     assert_rows(unique.violations, [(*rows_of(hashed_range(spark, 499, 500), "hk")[0], 2)])
+
+
+def test_a_load_stores_hashes_only_in_its_tables_and_packs_those_tightly(spark, store, written):
+    load_in_runs(store, [customer_feed(spark)], CUSTOMER_TABLES)
+    assert hashes_in_scratch(written) == [0]
+    assert {file.suffixes[-2] for file in Path(store.root).rglob("*.parquet")} == {".zstd"}
