@@ -28,8 +28,10 @@ def control_vault_tests(run: Run, feed: Feed, exclude: Collection[str] = ()) ->
     """
     differences = {}
     for table in RAW_TABLES:
-        control = new_rows(not_withdrawn(feed.stage_of(table), table, run.after), table)
-        rows = reconcile({"stored": run.after.read(table.name), "control": control}, exclude)
+        valid = not_withdrawn(feed.stage_of(table), table, run.after)
+        control = new_rows(valid, table, hashing=feed.hashing)
+        sides = {"stored": run.after.read(table.name), "control": control}
+        rows = reconcile(sides, exclude, keys=[table.hash_key])
         as_json = F.to_json(F.struct(*rows.drop("side").columns)).alias("row")
         differences[table.name] = with_hex_hashes(rows).select("side", as_json)
     kept = run.append(DIFFERENCES, labelled_union("relation", differences), AUDIT_LAYER)

@@ -11,6 +11,7 @@ from strongroom.operators import narrowing, quality
 from strongroom.operators.raw_vault import new_rows
 from strongroom.plans.integrity import key_tests
 from strongroom.sales.build import load_in_runs
+from strongroom.sales.corrections import control_vault_tests
 from strongroom.sales.feeds import LandingFeed
 from strongroom.sales.tables import CUSTOMER_TABLES
 from tests.support import COLOURS, ITEM, OWNER, OWNERSHIP, assert_rows, rows_of, staged
@@ -127,3 +128,13 @@ def test_a_load_stores_hashes_only_in_its_tables_and_packs_those_tightly(spark,
     load_in_runs(store, [customer_feed(spark)], CUSTOMER_TABLES)
     assert hashes_in_scratch(written) == [0]
     assert {file.suffixes[-2] for file in Path(store.root).rglob("*.parquet")} == {".zstd"}
+
+
+def test_a_vault_that_reconciles_has_no_hash_shuffled(spark, store, written):
+    customers = [landed_customer(key, "Same", 1) for key in range(200)]
+    orders = [(key, key, *[None] * 7, day(1), "SHOP", "a.csv", key, day(1)) for key in range(200)]
+    feed = feed_of(LandingFeed, spark, landing_customer=customers, landing_orders=orders)
+    load_in_runs(store, [feed])
+    written.clear()
+    quality.assert_clean(quality.report(control_vault_tests(store.begin(), feed)))
+    assert {hashes_in(shuffle) for rows in written.values() for shuffle in shuffles(rows)} == {0}
