@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.model import BusinessSatellite, VaultTable
+from strongroom.operators.narrowing import split_by_code
 from strongroom.operators.quality import reconcile
 from strongroom.operators.raw_vault import new_rows
 from strongroom.operators.skew import lookup
@@ -36,8 +37,10 @@ def back_out(run: Run, history: Offer, withdrawal: Withdrawal) -> dict[str, Data
         with scratch_scope():
             touched = materialize(history.staged.where(withdrawal.covers).select(*key).distinct())
 
-            def of_touched_keys(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-                return lookup(rows, touched, key, how).select(*rows.columns)
+            def of_touched_keys(rows: DataFrame) -> DataFrame:
+                near, _ = split_by_code(rows, F.hash(*key), touched.select(F.hash(*key)))
+                found = lookup(near, touched, key, "left_semi", keyed_like=rows)
+                return found.select(*rows.columns)
 
             if isinstance(table, BusinessSatellite):
                 right = table.derive(of_touched_keys(run.after.read(table.source.name)))
@@ -65,5 +68,8 @@ def back_out(run: Run, history: Offer, withdrawal: Withdrawal) -> dict[str, Data
 def _apply(run: Run, table: VaultTable, changes: DataFrame) -> None:
     removed, added = (changes.where(F.col(ACTION) == a).drop(ACTION) for a in (REMOVED, ADDED))
     stored = run.after.read(table.name, with_run_no=True)
-    same_row = [stored[name].eqNullSafe(removed[name]) for name in removed.columns]
-    run.correct(table.name, stored.join(removed, same_row, "left_anti"), added)
+    code = F.hash(table.hash_key)
+    near, untouched = split_by_code(stored, code, removed.select(code))
+    same_row = [F.col(f"near.`{n}`").eqNullSafe(F.col(f"removed.`{n}`")) for n in removed.columns]
+    spared = near.alias("near").join(removed.alias("removed"), same_row, "left_anti")
+    run.correct(table.name, untouched.unionByName(spared), added)

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from strongroom import HashConfig, Offer, load_vault
 from strongroom.operators import narrowing, quality
 from strongroom.operators.raw_vault import new_rows
+from strongroom.plans.backing_out import back_out
 from strongroom.plans.integrity import key_tests
+from strongroom.plans.withdrawals import Withdrawal
 from strongroom.sales.build import load_in_runs
 from strongroom.sales.corrections import control_vault_tests
 from strongroom.sales.feeds import LandingFeed
 from strongroom.sales.tables import CUSTOMER_TABLES
-from tests.support import COLOURS, ITEM, OWNER, OWNERSHIP, assert_rows, rows_of, staged
+from tests.support import COLOURS, ITEM, OWNER, OWNERSHIP, assert_rows, day, rows_of, staged
 from tests.test_build import feed_of, landed_customer
 
 TABLES = (ITEM, OWNER, OWNERSHIP, COLOURS)
@@ -138,3 +140,20 @@ def test_a_vault_that_reconciles_has_no_hash_shuffled(spark, store, written):
     written.clear()
     quality.assert_clean(quality.report(control_vault_tests(store.begin(), feed)))
     assert {hashes_in(shuffle) for rows in written.values() for shuffle in shuffles(rows)} == {0}
+
+
+def test_backing_out_shuffles_only_the_touched_keys(store, monkeypatch):
+    records = staged(*((item, 7, "a", 1) for item in range(300)), (0, 7, "b", 2, "FAULTY"))
+    load(store, records, [COLOURS])
+    sent, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, path, **options):
+        sent.append(hashed_rows_shuffled(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    faulty = Withdrawal("FAULTY", day(2).date(), day(2).date())
+    with store.run() as run:
+        back_out(run, Offer.of(records, [COLOURS]), faulty)
+    assert sum(sent) < 30
+    assert rows_of(store.read(COLOURS.name), "colour") == [("a",)] * 300
