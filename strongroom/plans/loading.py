@@ -1,7 +1,7 @@
 """Loading declared vault tables into a store."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -17,6 +17,7 @@ from strongroom.model import (
     Link,
     Satellite,
     VaultTable,
+    record_columns,
     required_keys,
 )
 from strongroom.operators.business_vault import business_satellite, skipped_versions
@@ -54,11 +55,22 @@ class Offer:
         return cls(stage_for(rows, tables, config), tables, config, rehashable=True)
 
     def needed(self) -> DataFrame:
-        """The staged rows with only the columns that the tables read, for storing them first."""
-        raw_tables = (table for table in self.tables if not isinstance(table, BusinessSatellite))
+        """The staged rows with only the columns that the tables read, for storing them first.
+
+        Hashes that ``restored`` can compute again give way to the values behind them.
+        """
+        raw_tables = [table for table in self.tables if not isinstance(table, BusinessSatellite)]
         wanted = {name for table in raw_tables for name in (*table.columns, *required_keys(table))}
+        if self.rehashable:
+            values = {name for table in raw_tables for name in record_columns(table)}
+            wanted = wanted.difference(*(table.columns for table in raw_tables)) | values
         return self.staged.select(*(name for name in self.staged.columns if name in wanted))
 
+    def restored(self, needed: DataFrame) -> Self:
+        """This offer for rows that were stored as ``needed`` gave them."""
+        staged = stage_for(needed, self.tables, self.hashing) if self.rehashable else needed
+        return replace(self, staged=staged)
+
 
 def load_vault(run: Run, *offers: Offer) -> dict[str, DataFrame]:
     """Append what is new in the offers and return the appended rows by table name.

@@ -1,7 +1,7 @@
 """Writing a stream to a store, with every delivery applied exactly once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +54,8 @@ class StoreSink:
     ) -> StreamingQuery:
         """Follow several staged streams in one query, so that the store keeps a single writer.
 
-        Each delivery is parsed and hashed once, into a table from which every loader reads only its
-        own columns. A feed with nothing new is offered as empty.
+        Each delivery is parsed once, into a table from which every loader reads only its own
+        columns. A feed with nothing new is offered as empty.
         """
         feeds = {f"feed_{index}": offer for index, offer in enumerate(offers)}
         boxed = (offer.needed().select(F.struct("*").alias(name)) for name, offer in feeds.items())
@@ -63,7 +63,7 @@ class StoreSink:
         def apply_all(run: Run, delivery: DataFrame) -> None:
             rows = materialize(delivery)
             delivered = [
-                replace(offer, staged=rows.where(F.isnotnull(name)).select(f"{name}.*"))
+                offer.restored(rows.where(F.isnotnull(name)).select(f"{name}.*"))
                 for name, offer in feeds.items()
             ]
             apply(run, delivered)

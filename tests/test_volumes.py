@@ -16,6 +16,8 @@ from strongroom.sales.build import load_in_runs
 from strongroom.sales.corrections import control_vault_tests
 from strongroom.sales.feeds import LandingFeed
 from strongroom.sales.tables import CUSTOMER_TABLES
+from strongroom.streaming.sink import StoreSink
+from strongroom.streaming.vault import stream_vault
 from tests.support import COLOURS, ITEM, OWNER, OWNERSHIP, assert_rows, day, rows_of, staged
 from tests.test_build import feed_of, landed_customer
 
@@ -157,3 +159,13 @@ def test_backing_out_shuffles_only_the_touched_keys(store, monkeypatch):
         back_out(run, Offer.of(records, [COLOURS]), faulty)
     assert sum(sent) < 30
     assert rows_of(store.read(COLOURS.name), "colour") == [("a",)] * 300
+
+
+def test_a_streamed_delivery_is_kept_without_its_hashes(spark, store, tmp_path, written):
+    records, inbox = staged((1, 7, "a", 1), (1, 8, "b", 2)), str(tmp_path / "inbox")
+    records.write.parquet(inbox)
+    offer = Offer.of(spark.readStream.schema(records.schema).parquet(inbox), TABLES)
+    stream_vault([offer], StoreSink(store, str(tmp_path / "progress"))).awaitTermination()
+    assert hashes_in_scratch(written) == [0]
+    for table in TABLES:
+        assert_rows(store.read(table.name), rows_of(new_rows(records, table)))
