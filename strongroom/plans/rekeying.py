@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import STANDARD_HASHING, HashConfig
-from strongroom.model import LOAD_TIME, Hub, Link, RawTable, Satellite
+from strongroom.model import LOAD_TIME, Hub, Link, RawTable, Satellite, record_columns
 from strongroom.operators.relations import labelled_union
 from strongroom.operators.skew import lookup
 from strongroom.operators.staging import stage_for
@@ -38,11 +38,15 @@ def _move(run: Run, old: Snapshot, table: RawTable, config: HashConfig) -> DataF
     pin_hashing(run, table, config)
     has_hashdiff = isinstance(table, Satellite)
     hashdiff = F.col(table.hashdiff) if has_hashdiff else F.lit(None).cast("binary")
-    keyed = _with_business_key(old, table).withColumns(
-        {"old_hk": F.col(table.hash_key), "old_hashdiff": hashdiff}
+    keyed = _with_business_key(old, table).select(
+        *record_columns(table),
+        F.col(table.hash_key).alias("old_hk"),
+        hashdiff.alias("old_hashdiff"),
     )
     with scratch_scope():
-        rehashed = materialize(stage_for(keyed, [table], config))
+        # Only the joins are worth storing for the two writes, and a hub has none.
+        joined = keyed if isinstance(table, Hub) else materialize(keyed)
+        rehashed = stage_for(joined, [table], config)
         key_map = rehashed.select(
             "old_hk",
             "old_hashdiff",
@@ -56,11 +60,16 @@ def _move(run: Run, old: Snapshot, table: RawTable, config: HashConfig) -> DataF
 
 
 def _with_business_key(old: Snapshot, table: RawTable) -> DataFrame:
-    """A table's stored rows with the business key columns behind its hash keys."""
+    """A table's stored rows with the business key columns behind its hash keys.
+
+    A link's foreign keys are dropped as they are resolved.
+    """
     rows = stored = old.read(table.name)
     if isinstance(table, Hub):
         return stored.toDF(*table.columns)
     for parent in table.hubs if isinstance(table, Link) else [table.parent]:
         keys = _with_business_key(old, parent).select(parent.hash_key, *parent.business_key)
         rows = lookup(rows, keys, [parent.hash_key], "left", keyed_like=stored)
+        if isinstance(table, Link):
+            rows = rows.drop(parent.hash_key)
     return rows

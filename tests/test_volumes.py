@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from strongroom import HashConfig, Offer, load_vault
+from strongroom import HashConfig, Offer, Store, load_vault
 from strongroom.operators import narrowing, quality
 from strongroom.operators.raw_vault import new_rows
 from strongroom.plans.backing_out import back_out
 from strongroom.plans.integrity import key_tests
+from strongroom.plans.rekeying import rekey_vault
 from strongroom.plans.withdrawals import Withdrawal
 from strongroom.sales.build import load_in_runs
 from strongroom.sales.corrections import control_vault_tests
@@ -169,3 +170,9 @@ def test_a_streamed_delivery_is_kept_without_its_hashes(spark, store, tmp_path,
     assert hashes_in_scratch(written) == [0]
     for table in TABLES:
         assert_rows(store.read(table.name), rows_of(new_rows(records, table)))
+
+
+def test_rekeying_keeps_only_the_old_hashes_of_the_key_map_in_scratch(spark, store, written):
+    load(store, staged((1, 7, "a", 1), (2, 7, "b", 2)))
+    rekey_vault(store.snapshot(), TABLES, Store(spark, f"{store.root}-md5"), HashConfig("MD5"))
+    assert hashes_in_scratch(written) == [2, 2]
