@@ -9,7 +9,7 @@ which ``stage_for`` staged the rows shuffles records with integer keys bare and
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import HashConfig, hash_key, hash_text, tells_keys_apart
@@ -91,17 +91,17 @@ def satellite(
     ordinary = keyed if hot is None else keyed.where(~hot.covers)
     if _travels_bare(staged, table.parent, hashing):
         ordinary = _hashed_after_shuffle(ordinary, table, hashing)
-    others = _candidates(ordinary.select(*table.columns), table, latest)
+    others = _changes_since(Ordered(ordinary, key, order, ties), table, latest)
     if hot is None:
-        return _changes(Ordered(others, key, order, ties), table)
+        return others
 
     # Copies of a record cannot be sliced apart, so hot keys shed theirs first, before any shuffle.
     # The broadcast holds one row per hot key.
     hot_latest = None if latest is None else F.broadcast(latest.where(hot.covers))
     copies = _candidates(records.where(hot.covers), table, hot_latest)
     distinct = materialize(first_per_key(copies, key + order, [*map(F.asc_nulls_last, ties)]))
-    histories = [Ordered(others, key, order, ties), Ordered.of(distinct, key, order)]
-    return union_all(_changes(history, table) for history in histories)
+    compared = Ordered.of(distinct, key, order).add(_before=previous(table.hashdiff))
+    return union_all([others, _changes(compared.rows, table)])
 
 
 def late_records(staged: DataFrame, table: Satellite, stored: DataFrame | None) -> DataFrame:
@@ -179,14 +179,25 @@ def _candidates(records: DataFrame, table: Satellite, latest: DataFrame | None)
     if latest is None:
         return records.withColumn("_stored_hashdiff", F.lit(None).cast("binary"))
     records = records.join(latest, table.hash_key, "left")
-    if not table.source_filter:
-        return records
-    is_new_key = F.isnull("_stored_hashdiff")
-    return records.where(is_new_key | (F.col(LOAD_TIME) > F.col("_stored_time")))
+    return records.where(_is_newer(LOAD_TIME)) if table.source_filter else records
 
 
-def _changes(candidates: Ordered, table: Satellite) -> DataFrame:
-    compared = candidates.add(_before=previous(table.hashdiff)).rows
+def _is_newer(load_time: str) -> Column:
+    return F.isnull("_stored_hashdiff") | (F.col(load_time) > F.col("_stored_time"))
+
+
+def _changes_since(records: Ordered, table: Satellite, latest: DataFrame | None) -> DataFrame:
+    """Neighbours are found before the join, so that one sort of the records serves both."""
+    compared = records.add(_before=previous(table.hashdiff), _time_before=previous(LOAD_TIME))
+    candidates = _candidates(compared.rows, table, latest)
+    if latest is not None and table.source_filter:
+        candidates = candidates.withColumn(
+            "_before", F.when(_is_newer("_time_before"), F.col("_before"))
+        )
+    return _changes(candidates, table)
+
+
+def _changes(compared: DataFrame, table: Satellite) -> DataFrame:
     is_same = F.coalesce("_before", "_stored_hashdiff").eqNullSafe(F.col(table.hashdiff))
     return compared.where(~is_same).select(*table.columns)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strongroom import HashConfig, Offer, Store, load_vault
 from strongroom.operators import narrowing, quality
-from strongroom.operators.raw_vault import new_rows
+from strongroom.operators.raw_vault import current, new_rows
 from strongroom.plans.backing_out import back_out
 from strongroom.plans.integrity import key_tests
 from strongroom.plans.rekeying import rekey_vault
@@ -19,7 +19,17 @@ from strongroom.sales.feeds import LandingFeed
 from strongroom.sales.tables import CUSTOMER_TABLES
 from strongroom.streaming.sink import StoreSink
 from strongroom.streaming.vault import stream_vault
-from tests.support import COLOURS, ITEM, OWNER, OWNERSHIP, assert_rows, day, rows_of, staged
+from tests.support import (
+    COLOURS,
+    ITEM,
+    OWNER,
+    OWNERSHIP,
+    assert_rows,
+    day,
+    plan_of,
+    rows_of,
+    staged,
+)
 from tests.test_build import feed_of, landed_customer
 
 TABLES = (ITEM, OWNER, OWNERSHIP, COLOURS)
@@ -176,3 +186,11 @@ def test_rekeying_keeps_only_the_old_hashes_of_the_key_map_in_scratch(spark, sto
     load(store, staged((1, 7, "a", 1), (2, 7, "b", 2)))
     rekey_vault(store.snapshot(), TABLES, Store(spark, f"{store.root}-md5"), HashConfig("MD5"))
     assert hashes_in_scratch(written) == [2, 2]
+
+
+def test_a_later_satellite_load_sorts_the_offered_records_once(store):
+    records = staged((1, 7, "a", 1), (1, 7, "b", 2))
+    load(store, records, [COLOURS])
+    stored = store.read(COLOURS.name)
+    of_stored = plan_of(current(stored, COLOURS.hash_key, COLOURS.hashdiff)).count("Sort [")
+    assert plan_of(new_rows(records, COLOURS, stored)).count("Sort [") == of_stored + 1
