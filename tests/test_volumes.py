@@ -194,3 +194,12 @@ def test_a_later_satellite_load_sorts_the_offered_records_once(store):
     stored = store.read(COLOURS.name)
     of_stored = plan_of(current(stored, COLOURS.hash_key, COLOURS.hashdiff)).count("Sort [")
     assert plan_of(new_rows(records, COLOURS, stored)).count("Sort [") == of_stored + 1
+
+
+def test_a_restarted_load_shuffles_no_hash_of_the_records_offered_again(store, written):
+    records = staged((1, 7, "a", 1), (2, 7, "b", 2))
+    load(store, records)
+    written.clear()
+    load(store, records)
+    sent = {p.split("/")[-2]: sorted(map(hashes_in, shuffles(rows))) for p, rows in written.items()}
+    assert [sent[table.name] for table in TABLES] == [[0, 0], [0, 0], [0, 0, 1], [0, 2]]
