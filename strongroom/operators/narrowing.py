@@ -1,9 +1,20 @@
 """Keeping most of a large table out of a shuffle when only a few of its keys matter."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.bits import bit_at
+from strongroom.runtime import materialize
+
 MOST_BROADCAST_CODES = 4_000_000
+MOST_FILTER_BLOCKS = 2_000_000
+
+_KEYS_PER_BLOCK = 32
+_WORDS_PER_BLOCK = 4
 
 
 def split_by_code(rows: DataFrame, code: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -19,3 +30,47 @@ def split_by_code(rows: DataFrame, code: Column, wanted: DataFrame) -> tuple[Dat
         return rows, rows.where(F.lit(False))
     codes, is_wanted = F.broadcast(wanted.toDF("_wanted")), code == F.col("_wanted")
     return rows.join(codes, is_wanted, "left_semi"), rows.join(codes, is_wanted, "left_anti")
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter that passes every row of the keys that it was made of, and few others.
+
+    It is a broadcast table of at most ``MOST_FILTER_BLOCKS`` rows. With more keys than those hold
+    it passes more of the others, so the caller's result must not depend on which.
+    """
+
+    keys: Sequence[str]
+    blocks: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], count: int) -> Self:
+        """The filter for the keys of about ``count`` rows."""
+        size = min(MOST_FILTER_BLOCKS, count // _KEYS_PER_BLOCK + 1)
+        words = (F.bit_or(bit).alias(word) for word, bit in _bits(keys).items())
+        blocks = rows.groupBy(_block(keys, size).alias("_block")).agg(*words)
+        return cls(keys, materialize(blocks), size)
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key, which must have the same types, may be one of the filter's."""
+        return self._probed(rows, "left_semi")
+
+    def refused(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not ``passed``."""
+        return self._probed(rows, "left_anti")
+
+    def _probed(self, rows: DataFrame, how: str) -> DataFrame:
+        in_block = _block(self.keys, self.size) == F.col("_block")
+        are_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(self.keys).items())
+        return rows.join(F.broadcast(self.blocks), [in_block, *are_set], how)
+
+
+def _block(keys: Sequence[str], size: int) -> Column:
+    return F.pmod(F.shiftright(F.xxhash64(*keys), 6 * _WORDS_PER_BLOCK), F.lit(size))
+
+
+def _bits(keys: Sequence[str]) -> dict[str, Column]:
+    """A key's bit in each word of its block."""
+    code = F.xxhash64(*keys)
+    return {f"_word_{n}": bit_at(F.shiftright(code, 6 * n)) for n in range(_WORDS_PER_BLOCK)}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strongroom.functions.bits import bit_at
 from strongroom.functions.hashing import hash_text
 from strongroom.functions.instants import instant
 from strongroom.model import Satellite
@@ -54,6 +55,22 @@ def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return split_by_code(values, checksum, materialize(repeated))[0]
 
 
+def possible_daily_repeats(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """``possible_repeats`` of a key and a time, for a table with about one row per key and day.
+
+    A key's days are shuffled as bits, 64 to a word. Only more rows than bits can hide a repeat.
+    """
+    values = rows.select(key, time)
+    if not _suits_checksums(values):
+        return values
+    day = F.coalesce(F.unix_date(F.to_date(time)), F.lit(0))
+    checksum = F.xxhash64(key, F.shiftright(day, 6))
+    is_crowded = F.count("*") > F.bit_count(F.bit_or(bit_at(day)))
+    words = values.groupBy(checksum.alias("checksum")).agg(is_crowded.alias("is_crowded"))
+    crowded = words.where("is_crowded").select("checksum")
+    return split_by_code(values, checksum, materialize(crowded))[0]
+
+
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """Each row once for every tested column that is null in it, named in ``column_name``."""
     # The plain filter comes first because Parquet statistics can answer it without a scan.

@@ -24,6 +24,7 @@ from strongroom.operators.business_vault import business_satellite, skipped_vers
 from strongroom.operators.raw_vault import new_rows
 from strongroom.operators.relations import census, labelled_union, with_hex_hashes
 from strongroom.operators.staging import stage_for
+from strongroom.plans.increments import stored_near
 from strongroom.plans.withdrawals import not_withdrawn
 from strongroom.runtime import in_parallel, scratch_scope
 from strongroom.sources.store import RUN_NO, Run, Snapshot
@@ -92,7 +93,7 @@ def load_vault(run: Run, *offers: Offer) -> dict[str, DataFrame]:
         with scratch_scope():
             valid = not_withdrawn(offer.staged, table, run.after)
             hashing = offer.hashing if offer.rehashable else None
-            rows = new_rows(valid, table, run.after.find(table.name), hashing)
+            rows = new_rows(valid, table, stored_near(run.after, table, valid), hashing)
             return run.append(table.name, rows, RAW_VAULT_LAYER, day_of=day_column(table))
 
     appended = {}

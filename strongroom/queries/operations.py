@@ -23,8 +23,8 @@ from strongroom.sales.deliveries import (
     with_own_landing,
 )
 from strongroom.sales.feeds import LandingFeed
+from strongroom.sales.successive import successive_warehouses
 from strongroom.sales.tables import ORDER_TABLES, RAW_TABLES
-from strongroom.sales.warehouse import StoredWarehouse
 from strongroom.sources.store import RUN_NO
 
 FAULTY_DELIVERIES = Withdrawal("DEALER_LINK", date(2024, 3, 10), date(2024, 3, 12))
@@ -59,13 +59,11 @@ def warehouse_export_cycle(
     """
     folder = folder or scratch_folder(spark).path
     location = location or scratch_folder(spark).path
-    feed, measured, ages = LandingFeed(spark, data_dir), {}, {}
+    feed, snapshots, ages = LandingFeed(spark, data_dir), [], {}
     store = feed_store(feed, location)
 
     def measure(cycle_no: int) -> None:
-        warehouse = StoredWarehouse(store.snapshot())
-        for name, columns in _FOLLOWED.items():
-            measured[cycle_no, name] = warehouse[name].select(*columns.values()).toDF(*columns)
+        snapshots.append(store.snapshot())
         ages[cycle_no] = landing_freshness(with_own_landing(feed, location), now, warn_after)
 
     with store.run() as run:
@@ -76,6 +74,11 @@ def warehouse_export_cycle(
         export_and_load(feed.at(clock), location, folder, BATCH_SIZE)
         measure(cycle_no)
 
+    measured = {
+        (cycle_no, name): warehouse[name].select(*columns.values()).toDF(*columns)
+        for cycle_no, warehouse in enumerate(successive_warehouses(snapshots))
+        for name, columns in _FOLLOWED.items()
+    }
     grain, price = ["cycle_no", "relation"], F.col("price").cast("decimal(38,2)")
     totals = census(grain, measured, latest_time=F.max("time"), total_price=F.sum(price))
     statuses = labelled_union("cycle_no", ages).select("cycle_no", "source_name", "status")

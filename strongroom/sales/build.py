@@ -110,7 +110,8 @@ def rebuild_point_in_time(run: Run, clock: datetime) -> None:
     spine = Spine.covering(warehouse[SAT_CUSTOMER], clock.date())
     store = partial(run.replace, layer=BUSINESS_VAULT_LAYER)
     dates = partial(store, "as_of_dates", spine.dates(run.spark))
-    pointers = partial(store, "pit_customer", customer_pit(warehouse, spine), day_of=AS_OF)
+    pit = customer_pit(warehouse, spine)
+    pointers = partial(store, "pit_customer", pit, day_of=AS_OF, by_week=True)
     in_parallel(run.spark, [dates, pointers])
 
 

@@ -39,7 +39,7 @@ def data_tests(warehouse: Warehouse) -> Iterator[DataTest]:
     pit = warehouse["pit_customer"]
     customers = warehouse[HUB_CUSTOMER]
     grain = [HUB_CUSTOMER.hash_key, AS_OF]
-    repeated_days = quality.unique_combination(quality.possible_repeats(pit, grain), grain)
+    repeated_days = quality.unique_combination(quality.possible_daily_repeats(pit, *grain), grain)
     pointer = f"{SAT_CUSTOMER.name}_pk"
     yield from key_tests("as_of_dates", warehouse["as_of_dates"], AS_OF)
     yield DataTest("pit_customer", WHOLE_ROW, "unique_combination", repeated_days)

@@ -44,6 +44,7 @@ class TableState:
     """A table's layer, its schema in Spark's JSON form, and its folders with rows.
 
     Rows are laid out by the day of the column ``day_of``, or in ``buckets`` by key, or not at all.
+    With ``by_week`` the days of a week share the folder of their Monday.
     """
 
     layer: str
@@ -52,6 +53,12 @@ class TableState:
     day_of: str | None = None
     last_day: str = date.min.isoformat()
     buckets: int = 0
+    by_week: bool = False
+
+    def folder_day(self, moment: Column | str) -> Column:
+        """The day whose folder holds a moment."""
+        day = F.to_date(moment)
+        return F.trunc(day, "week") if self.by_week else day
 
 
 @dataclass(frozen=True)
@@ -81,15 +88,17 @@ class Snapshot:
         return rows.where(F.col(RUN_NO).isin(*runs)).drop(RUN_NO)
 
     def read_days(self, name: str, first: date, last: date = date.max) -> DataFrame:
-        """Some days of a table that is laid out by day; the files of other days stay unopened."""
+        """Some days of a table that is laid out by day; folders without them stay unopened."""
         state = self.tables[name]
         if state.day_of is None:
             raise ValueError(f"{name} is not laid out by day")
-        bounds = (F.lit(day.isoformat()).cast("date") for day in (first, last))
-        return self._scan(name, state.parts).where(F.col(_DAY).between(*bounds)).drop(RUN_NO, _DAY)
+        bounds = [F.lit(day.isoformat()).cast("date") for day in (first, last)]
+        in_folders = F.col(_DAY).between(*map(state.folder_day, bounds))
+        rows = self._scan(name, state.parts).where(in_folders).drop(RUN_NO, _DAY)
+        return rows.where(F.to_date(state.day_of).between(*bounds)) if state.by_week else rows
 
     def last_day(self, name: str) -> date | None:
-        """The latest day with rows; None unless the table exists and is laid out by day."""
+        """The latest day with a folder; None unless the table exists and is laid out by day."""
         state = self.tables.get(name)
         return date.fromisoformat(state.last_day) if state and state.day_of else None
 
@@ -193,20 +202,28 @@ class Run:
         return self._write(name, self._stamped(name, _matching(name, rows, state)), state)
 
     def replace(
-        self, name: str, rows: DataFrame, layer: str, *, day_of: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        layer: str,
+        *,
+        day_of: str | None = None,
+        by_week: bool = False,
     ) -> DataFrame:
         """Make ``rows`` the whole content of a table. Returns them as stored.
 
         ``day_of`` names a time column by whose days to lay the table out, for ``read_days``.
+        ``by_week`` suits rows that recur from day to day, which compress only within a file.
         """
-        state = TableState(layer, rows.schema.jsonValue(), [], day_of)
+        state = TableState(layer, rows.schema.jsonValue(), [], day_of, by_week=by_week)
         return self._write(name, self._stamped(name, rows), state)
 
     def correct(self, name: str, kept: DataFrame, added: DataFrame) -> None:
         """Rewrite a table as the ``kept`` rows, with their own run numbers, and the ``added``."""
         old = self.after.tables[name]
         rows = self._stamped(name, _matching(name, added, old)).unionByName(kept)
-        self._write(name, rows, TableState(old.layer, old.schema, [], old.day_of))
+        state = TableState(old.layer, old.schema, [], old.day_of, by_week=old.by_week)
+        self._write(name, rows, state)
 
     def upsert(
         self,
@@ -248,7 +265,7 @@ class Run:
         if state.day_of is None:
             rows = rows.hint("rebalance")
         else:
-            rows = rows.withColumn(_DAY, F.to_date(state.day_of)).hint("rebalance", _DAY)
+            rows = rows.withColumn(_DAY, state.folder_day(state.day_of)).hint("rebalance", _DAY)
         self._write(name, rows, replace(state, parts=older))
 
     def publish(self) -> None:
@@ -279,7 +296,7 @@ class Run:
             dealt.write.partitionBy(_BUCKET).parquet(folder.path, compression=PARQUET_CODEC)
             parts = [f"{folder.name}/{_BUCKET}={number}" for number in _values(folder, _BUCKET)]
         elif state.day_of is not None:
-            dated = rows.withColumn(_DAY, F.to_date(state.day_of))
+            dated = rows.withColumn(_DAY, state.folder_day(state.day_of))
             dated.write.partitionBy(_DAY).parquet(folder.path, compression=PARQUET_CODEC)
             days = _values(folder, _DAY)
             parts = [folder.name] if days else []
