@@ -25,6 +25,7 @@ from strongroom.operators.raw_vault import new_rows
 from strongroom.operators.relations import census, labelled_union, with_hex_hashes
 from strongroom.operators.staging import stage_for
 from strongroom.plans.increments import stored_near
+from strongroom.plans.receipts import Intake
 from strongroom.plans.withdrawals import not_withdrawn
 from strongroom.runtime import in_parallel, scratch_scope
 from strongroom.sources.store import RUN_NO, Run, Snapshot
@@ -40,13 +41,15 @@ class Offer:
     """Staged rows of a table or stream, the tables that they feed, and how they were hashed.
 
     ``rehashable`` says that the hashes are those of ``stage_for``, so that a load may drop them
-    and compute them again instead of moving them.
+    and compute them again instead of moving them. ``arrival`` names a column with the time at which
+    each row came in, by which such a load can recognise the rows that it was offered before.
     """
 
     staged: DataFrame
     tables: Sequence[VaultTable]
     hashing: HashConfig = STANDARD_HASHING
     rehashable: bool = False
+    arrival: str | None = None
 
     @classmethod
     def of(
@@ -93,8 +96,12 @@ def load_vault(run: Run, *offers: Offer) -> dict[str, DataFrame]:
         with scratch_scope():
             valid = not_withdrawn(offer.staged, table, run.after)
             hashing = offer.hashing if offer.rehashable else None
-            rows = new_rows(valid, table, stored_near(run.after, table, valid), hashing)
-            return run.append(table.name, rows, RAW_VAULT_LAYER, day_of=day_column(table))
+            intake = Intake.of(run.after, table, valid, hashing, offer.arrival)
+            stored = stored_near(run.after, table, intake.records)
+            rows = new_rows(intake.records, table, stored, hashing)
+            added = run.append(table.name, rows, RAW_VAULT_LAYER, day_of=day_column(table))
+            intake.acknowledge(run)
+            return added
 
     appended = {}
     for derived in (False, True):

@@ -48,6 +48,7 @@ class Feed(ABC):
     """
 
     name: ClassVar[str]
+    arrival: ClassVar[str | None] = None
 
     spark: SparkSession
     folder: str
@@ -93,7 +94,11 @@ class Feed(ABC):
         """One offer for each stage that feeds any of ``tables``."""
         groups = [[t for t in tables if _is_fed_by_customers(t) == side] for side in (True, False)]
         rehashable = all(table in VAULT_TABLES for table in tables)
-        return [Offer(self.stage_of(g[0]), g, self.hashing, rehashable) for g in groups if g]
+        return [
+            Offer(self.stage_of(g[0]), g, self.hashing, rehashable, self.arrival)
+            for g in groups
+            if g
+        ]
 
     @cached_property
     def _customer_stage(self) -> DataFrame:
@@ -110,6 +115,7 @@ class LandingFeed(Feed):
     """Every record that has landed, with its true load time, sender and file lineage."""
 
     name = "landing"
+    arrival = "visible_at"
 
     since: datetime | None = None
     until: datetime | None = None
