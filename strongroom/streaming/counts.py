@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.model import Link, Satellite
 from strongroom.operators.raw_vault import current
+from strongroom.operators.relations import labelled_union
 from strongroom.operators.skew import lookup
 from strongroom.plans.loading import BUSINESS_VAULT_LAYER, MARTS_LAYER, Offer, load_vault
 from strongroom.runtime import in_parallel, materialize
@@ -49,6 +50,11 @@ class _Counts:
     earlier: DataFrame | None
     added: DataFrame
 
+    def both(self, is_added: str) -> DataFrame:
+        """The earlier and the added counts, told apart by a column of the given name."""
+        parts = {False: self.earlier, True: self.added}
+        return labelled_union(is_added, {k: rows for k, rows in parts.items() if rows is not None})
+
 
 def stream_link_counts(
     offers: Sequence[Offer], link: Link, groupings: Sequence[Grouping], name: str, sink: StoreSink
@@ -69,14 +75,22 @@ def stream_link_counts(
             earlier_links = _each_once(run.before.read(link.name), link.foreign_keys)
         counts = _Counts(earlier_links, _each_once(added[link.name], link.foreign_keys))
 
-        relabels = (partial(_relabel, run, name, g, added[g.satellite.name]) for g in groupings)
-        for grouping, moves in zip(groupings, in_parallel(run.spark, relabels), strict=True):
-            labels = run.after.read(labels_table(name, grouping))
-            effect = _effect(counts, labels, moves, grouping.satellite.hash_key)
-            if grouping is groupings[-1]:
-                _merge(run, name, effect, MARTS_LAYER)
-            else:
-                counts = _merge(run, f"{name}_by_{grouping.satellite.name}", effect)
+        changes = (partial(_moves, run, name, g, added[g.satellite.name]) for g in groupings)
+        labels = dict(zip(groupings, in_parallel(run.spark, changes), strict=True))
+        # The report does not read the merged labels, so it need not wait for them.
+        relabels = (partial(_merge, run, labels_table(name, g), labels[g].added) for g in groupings)
+        in_parallel(run.spark, [partial(recount, run, counts, labels), *relabels])
+
+    def recount(run: Run, counts: _Counts, labels: dict[Grouping, _Counts]) -> None:
+        grouping, *others = labels
+        table = f"{name}_by_{grouping.satellite.name}" if others else name
+        effect = materialize(_net(_effect(counts, labels[grouping], grouping.satellite.hash_key)))
+        if not others:
+            _merge(run, table, effect, MARTS_LAYER)
+            return
+        counts, labels = _Counts(run.before.find(table), effect), {g: labels[g] for g in others}
+        steps = [partial(recount, run, counts, labels), partial(_merge, run, table, effect)]
+        in_parallel(run.spark, steps)
 
     return sink.start_offers(offers, update)
 
@@ -86,8 +100,8 @@ def labels_table(report: str, grouping: Grouping) -> str:
     return f"{report}_labels_of_{grouping.satellite.name}"
 
 
-def _relabel(run: Run, report: str, grouping: Grouping, versions: DataFrame) -> DataFrame:
-    """Store the labels of new versions; return +1 for each label gained and -1 for each lost."""
+def _moves(run: Run, report: str, grouping: Grouping, versions: DataFrame) -> _Counts:
+    """The stored labels, with +1 for each that the new versions bring and -1 for each they end."""
     satellite, table = grouping.satellite, labels_table(report, grouping)
     key = satellite.hash_key
     latest = grouping.label(current(versions, key, satellite.hashdiff))
@@ -95,26 +109,19 @@ def _relabel(run: Run, report: str, grouping: Grouping, versions: DataFrame) ->
     if (earlier := run.before.find(table)) is not None:
         former = earlier.join(versions.select(key).distinct(), key, "left_semi")
         moves = moves.unionByName(former.withColumn(COUNT, -F.col(COUNT)))
-    return _merge(run, table, moves).added
-
-
-def _effect(counts: _Counts, labels: DataFrame, moves: DataFrame, key: str) -> DataFrame:
-    of_new_counts = _labelled(counts.added, labels, key)
-    if counts.earlier is None:
-        return of_new_counts
-    return of_new_counts.unionByName(_labelled(counts.earlier, moves, key))
+    return _Counts(earlier, materialize(_net(moves)))
 
 
-def _labelled(counts: DataFrame, labels: DataFrame, key: str) -> DataFrame:
-    """Replace a key by its signed labels."""
-    joined = lookup(counts, labels.withColumnRenamed(COUNT, "_sign"), [key])
-    return joined.withColumn(COUNT, F.col(COUNT) * F.col("_sign")).drop(key, "_sign")
+def _effect(counts: _Counts, labels: _Counts, key: str) -> DataFrame:
+    """What a delivery adds to the counts once their key is replaced by its labels."""
+    signs = labels.both("_is_moved").withColumnRenamed(COUNT, "_sign")
+    joined = lookup(counts.both("_is_new"), signs, [key]).where("_is_new OR _is_moved")
+    signed = joined.withColumn(COUNT, F.col(COUNT) * F.col("_sign"))
+    return signed.drop(key, "_sign", "_is_new", "_is_moved")
 
 
-def _merge(run: Run, table: str, counts: DataFrame, layer: str = BUSINESS_VAULT_LAYER) -> _Counts:
-    added = materialize(_net(counts))
+def _merge(run: Run, table: str, added: DataFrame, layer: str = BUSINESS_VAULT_LAYER) -> None:
     run.upsert(table, added, layer, added.drop(COUNT).columns, _net)
-    return _Counts(run.before.find(table), added)
 
 
 def _each_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import threading
 from collections import Counter
 from itertools import count
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from strongroom import BusinessSatellite, Offer, Satellite, Store, load_vault
 from strongroom.operators.raw_vault import new_rows
 from strongroom.operators.staging import stage_for
+from strongroom.sources.store import Run
 from strongroom.streaming.counts import Grouping, labels_table, stream_link_counts
 from strongroom.streaming.landing import stream_monitor
 from strongroom.streaming.marts import stream_fact, stream_newest
@@ -233,6 +235,25 @@ def test_counts_take_over_a_vault_that_a_batch_has_loaded(items, owners, loaded_
     assert_rows(loaded_sink.store.read("report"), expected)
 
 
+def test_counts_do_not_wait_for_the_labels_to_be_stored(items, owners, sink, monkeypatch):
+    upsert, reported = Run.upsert, threading.Event()
+
+    def store_labels_last(run, name, *arguments):
+        if name in (labels_table("report", grouping) for grouping in GROUPINGS):
+            assert reported.wait(60)
+        upsert(run, name, *arguments)
+        if name == "report":
+            reported.set()
+
+    monkeypatch.setattr(Run, "upsert", store_labels_last)
+    offers = [Offer.of(items.stream, [OWNERSHIP, COLOURS]), Offer.of(owners.stream, [FLAGS])]
+    items.deliver((1, 7, "red", 1))
+    owners.deliver((0, 7, "x", 1))
+    stream_link_counts(offers, OWNERSHIP, GROUPINGS, "report", sink).awaitTermination()
+    assert_rows(sink.store.read("report"), [("red", "x", 1)])
+    assert_rows(sink.store.read(labels_table("report", GROUPINGS[0])), [(sha1(1), "red", 1)])
+
+
 def test_monitor_adds_late_rows_to_their_own_hour(items, sink):
     delay = F.make_dt_interval(mins=F.col("owner").cast("int"))
     stream = items.stream.withColumn("visible_at", F.col("load_datetime") + delay)
