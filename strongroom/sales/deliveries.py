@@ -99,8 +99,12 @@ def landing_freshness(feed: Feed, now: datetime, warn_after: timedelta) -> DataF
     return labelled_union("source_name", ages)
 
 
-def order_star(views: Mapping[str, DataFrame]) -> DataFrame:
-    """Each row of the published fact with its customer's and its order's main attributes."""
+def order_star(views: Mapping[str, DataFrame], landed: DataFrame | None = None) -> DataFrame:
+    """Each row of the published fact with its customer's and its order's main attributes.
+
+    Given the ``landed`` orders, hot keys are sought there. The fact then need not be stored for
+    sampling, and it shares the shuffle of the order hub with the order dimension.
+    """
     customers = views["dim_customer"].select(
         "customer_id",
         "c_name",
@@ -112,6 +116,11 @@ def order_star(views: Mapping[str, DataFrame]) -> DataFrame:
     orders = views["dim_order"].select(
         "order_id", "o_totalprice", TIER, F.col(EFFECTIVE_TIME).alias("order_effective_dts")
     )
-    facts = reusable(views["fct_customer_order"].select("customer_id", "order_id", EFFECTIVE_TIME))
-    star = lookup(lookup(facts, orders, ["order_id"]), customers, ["customer_id"], keyed_like=facts)
+    facts = views["fct_customer_order"].select("customer_id", "order_id", EFFECTIVE_TIME)
+    if landed is None:
+        facts = sampled = reusable(facts)
+    else:
+        sampled = landed.select("o_custkey", "o_orderkey").toDF("customer_id", "order_id")
+    star = lookup(facts, orders, ["order_id"], keyed_like=sampled)
+    star = lookup(star, customers, ["customer_id"], keyed_like=sampled)
     return star.select(*facts.columns, *customers.columns[1:], *orders.columns[1:])
